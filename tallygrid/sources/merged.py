@@ -1,0 +1,107 @@
+"""A partitioned Parquet table into which numbered batches are merged exactly once."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from tallygrid.functions.sql import one_of
+from tallygrid.operators.frames import aggregate, literal_table
+from tallygrid.sources import files
+from tallygrid.sources.scratch import checkpointed
+from tallygrid.sources.specs import TableSpec
+from tallygrid.sources.tables import TableFolder
+
+
+def add_up(spec: TableSpec, rows: DataFrame, **other_aggregates: str) -> DataFrame:
+    """Combine rows by key, summing every column for which no other SQL aggregate is given."""
+    sums = {
+        name: f"cast(sum({name}) AS {data_type})"
+        for name, data_type in spec.columns.items()
+        if name not in spec.key
+    }
+    return aggregate(rows, spec.key, **(sums | other_aggregates))
+
+
+@dataclass(frozen=True)
+class MergedTable:
+    """A table with one row per key, kept current by a single writer.
+
+    A merge reads and rewrites only the partitions that its batch touches. Their new rows are
+    staged in full before any old ones are replaced, and marker files record which batches are
+    staged and which are applied. A merge that died half way is therefore finished from its
+    staged rows by the next one, and a batch that is delivered again is skipped.
+
+    Attributes:
+        folder: Holds the table, with its staging area and markers beside it.
+        spec: The table's name and columns.
+        partition: An integer SQL expression over the key that takes a bounded set of values.
+        combine: Reduces rows with the table's columns to one per key.
+    """
+
+    folder: TableFolder
+    spec: TableSpec
+    partition: str
+    combine: Callable[[DataFrame], DataFrame]
+
+    def read(self) -> DataFrame:
+        """The current rows. They can be read until the next merge."""
+        applied = self.applied_batches()
+        if unfinished := self._marked("staged") - applied:
+            raise RuntimeError(f"batch {min(unfinished)} is half merged; deliver it again")
+        if not applied:
+            return literal_table(self.folder.spark, self.spec.columns, [])
+        return self._scan(self._table_path).drop("part")
+
+    def applied_batches(self) -> set[int]:
+        """The numbers of the batches that the table includes."""
+        return self._marked("applied")
+
+    def merge(self, batch_id: int, rows: DataFrame) -> None:
+        """Combine ``rows``, which have one row per key, with the stored ones."""
+        applied = self.applied_batches()
+        for unfinished in self._marked("staged") - applied:
+            self._publish_staged(unfinished)
+            applied.add(unfinished)
+        if batch_id in applied:
+            return
+        if applied:
+            self._stage(batch_id, rows)
+            self._publish_staged(batch_id)
+        else:
+            self._publish(batch_id, self._with_partition(rows), overwrite="static")
+
+    def _stage(self, batch_id: int, rows: DataFrame) -> None:
+        arriving = checkpointed(self._with_partition(rows))
+        touched = [row.part for row in arriving.select("part").distinct().collect()]
+        stored = self._scan(self._table_path).where(one_of("part", touched))
+        merged = self.combine(stored.unionByName(arriving).drop("part"))
+        self._with_partition(merged).write.mode("overwrite").parquet(self._log_path("rows"))
+        self._mark("staged", batch_id)
+
+    def _publish_staged(self, batch_id: int) -> None:
+        self._publish(batch_id, self._scan(self._log_path("rows")), overwrite="dynamic")
+
+    def _publish(self, batch_id: int, rows: DataFrame, overwrite: str) -> None:
+        writer = rows.hint("rebalance", "part").write.option("partitionOverwriteMode", overwrite)
+        writer.parquet(self._table_path, mode="overwrite", partitionBy="part")
+        self._mark("applied", batch_id)
+
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*self.spec.columns, f"coalesce(int({self.partition}), 0) AS part")
+
+    def _scan(self, path: str) -> DataFrame:
+        return self.folder.spark.read.schema(f"{self.spec.ddl()}, part int").parquet(path)
+
+    def _marked(self, state: str) -> set[int]:
+        return set(map(int, files.list_names(self.folder.spark, self._log_path(state))))
+
+    def _mark(self, state: str, batch_id: int) -> None:
+        files.touch(self.folder.spark, self._log_path(f"{state}/{batch_id}"))
+
+    @property
+    def _table_path(self) -> str:
+        return self.folder.path_of(self.spec.name)
+
+    def _log_path(self, name: str) -> str:
+        return f"{self._table_path}_merges/{name}"
