@@ -22,6 +22,11 @@ def fits_in_broadcast(df: DataFrame) -> bool:
     return stored_bytes(df) <= broadcast_limit(df.sparkSession)
 
 
+def measured(df: DataFrame) -> DataFrame:
+    """``df`` with a known size: checkpointed, unless its inputs are small already."""
+    return df if fits_in_broadcast(df) else checkpointed(df)
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Mark ``df`` for a broadcast join if it fits, and leave it to a shuffle join if not."""
     return df.hint("broadcast") if fits_in_broadcast(df) else df
