@@ -1,4 +1,4 @@
-"""A partitioned Parquet table into which numbered batches are merged exactly once."""
+"""Parquet tables that take numbered batches exactly once, by appending or by merging."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -13,6 +13,25 @@ from tallygrid.sources.specs import TableSpec
 from tallygrid.sources.tables import TableFolder
 
 
+class AppendedTable:
+    """A table that grows by one partition per batch; writing a batch again replaces it."""
+
+    def __init__(self, folder: TableFolder, spec: TableSpec) -> None:
+        self._folder = folder.subfolder(spec.name)
+        self._spec = spec
+
+    def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Store the rows of a batch and return them as written."""
+        return self._folder.write(f"batch_id={batch_id}", rows.selectExpr(*self._spec.columns))
+
+    def read(self) -> DataFrame:
+        """All rows so far, each with its ``batch_id``."""
+        spark, path = self._folder.spark, self._folder.path
+        if not files.exists(spark, path):
+            return literal_table(spark, {**self._spec.columns, "batch_id": "bigint"}, [])
+        return spark.read.schema(f"{self._spec.ddl()}, batch_id bigint").parquet(path)
+
+
 def add_up(spec: TableSpec, rows: DataFrame, **other_aggregates: str) -> DataFrame:
     """Combine rows by key, summing every column for which no other SQL aggregate is given."""
     sums = {

@@ -1,5 +1,6 @@
 """Audit and load the feed and the census tables, setting bad rows aside."""
 
+from dataclasses import replace
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from tallygrid.functions.text import empty_as_null, without_outer_quotes
 from tallygrid.operators import loading, quality
 from tallygrid.operators.frames import stack_labelled, union_all
 from tallygrid.operators.repair import update_where
-from tallygrid.sources.csv import parse_lines, read_csv_text, read_csv_typed, read_lines
+from tallygrid.sources.csv import parse_lines, read_csv, read_csv_text, read_csv_typed, read_lines
 from tallygrid.sources.specs import TableSpec
 from tallygrid.sources.tables import LazyTables, TableFolder, Tables
 from tallygrid.transit import tables
@@ -61,6 +62,16 @@ def screen_gtfs_files(spark: SparkSession, feed_dir: str) -> Tables:
     return LazyTables(**{name: partial(screen, spec) for name, spec in FEED.items()})
 
 
+def load_trips_file(path: str, folder: TableFolder) -> DataFrame:
+    """Load trips in the feed's column order as they are, and return the written table.
+
+    Missing ids are kept for the audits to find, but a record that cannot be read fails the load.
+    """
+    spec = replace(TRIPS, required=())
+    trips = read_csv(folder.spark, path, spec, tables.TRIPS_FILE_ORDER, multi_line=True)
+    return folder.write(spec.name, trips)
+
+
 def load_tables(screened: Tables, folder: TableFolder) -> DataFrame:
     """Load screened tables under their keys and links, and return the counts per table.
 

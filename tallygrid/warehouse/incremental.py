@@ -10,7 +10,7 @@ from tallygrid.operators.frames import aggregate, extend
 from tallygrid.operators.loading import QUARANTINE
 from tallygrid.operators.quality import find_nulls
 from tallygrid.operators.repair import drop_null_keys
-from tallygrid.sources.merged import MergedTable, add_up
+from tallygrid.sources.batched import AppendedTable, MergedTable, add_up
 from tallygrid.sources.tables import TableFolder, Tables
 from tallygrid.warehouse.cleaning import DEFAULT_RULES, CleaningRules, settle_hires
 from tallygrid.warehouse.sources import SALES
@@ -67,13 +67,13 @@ class CurrentSales:
     ) -> None:
         partition = f"pmod(sales_id DIV {ids_per_run}, {partitions})"
         self.table = MergedTable(folder, SALES, partition, latest_sales)
-        self.quarantine = folder.subfolder(QUARANTINE).subfolder(SALES.name)
+        self.quarantine = AppendedTable(folder.subfolder(QUARANTINE), SALES)
 
     def merge(self, batch_id: int, sales: DataFrame) -> None:
         """Insert new sales, update corrected ones and quarantine those without an id."""
         if batch_id in self.table.applied_batches():
             return
-        self.quarantine.write(f"batch_id={batch_id}", find_nulls(sales, "sales_id"))
+        self.quarantine.write(batch_id, find_nulls(sales, "sales_id"))
         self.table.merge(batch_id, latest_sales(drop_null_keys(sales, "sales_id")))
 
 

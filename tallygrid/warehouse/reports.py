@@ -16,7 +16,7 @@ from tallygrid.functions.numbers import as_revenue, revenue_sum, rounded_percent
 from tallygrid.functions.sql import decode, literal
 from tallygrid.operators.frames import aggregate, extend, union_all
 from tallygrid.sources.tables import LazyTables, Tables
-from tallygrid.warehouse.star import DEFAULT_BANDS
+from tallygrid.warehouse.star import DEFAULT_BANDS, DIM_CATEGORY
 
 CUBE_DIMENSIONS = ("year", "season", "company_branch", "category_id", "customer_type_id")
 
@@ -114,7 +114,7 @@ def kpi_by_category(star: Tables) -> DataFrame:
     return (
         _with_share(categories, _TOTAL_REVENUE, "total_rev_share_pct")
         .selectExpr("category_id", "category_description", *_INDICATORS, "total_rev_share_pct")
-        .orderBy(F.desc("total_rev_share_pct"), F.asc_nulls_last("category_id"))
+        .orderBy(F.desc("total_rev_share_pct"), *map(F.asc_nulls_last, DIM_CATEGORY.columns))
     )
 
 
