@@ -1,6 +1,9 @@
-"""Scalar building blocks, as Spark SQL expression text.
+"""Building blocks that work on one row at a time.
 
-Every helper takes SQL expressions (a column name is one) and returns another. Text nests inside
-``selectExpr``, ``where``, ``expr`` and array lambdas alike, reaches the JVM in a single call
-however long the formula, and runs there without any Python worker.
+Most take SQL expressions as text (a column name is one) and return another. Text nests inside
+``selectExpr``, ``where`` and ``expr`` alike, reaches the JVM in a single call however long the
+formula, and runs there as generated code.
+
+Loops over the vertices of a polygon are the exception. Spark interprets array lambdas, which
+makes them several times slower than NumPy on an Arrow batch, so those few are Arrow UDFs.
 """

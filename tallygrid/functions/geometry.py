@@ -1,90 +1,165 @@
-"""Plane geometry on longitudes and latitudes.
+"""Exact tests and measures on polygons, for the pairs that a spatial join has brought together.
 
-A *geometry* is an array of polygons, each an array of closed rings with its shell first. A ring
-is a struct of two arrays, ``xs`` and ``ys``. Edges are straight on the map and winding is free.
+A *geometry* is an array of parts, each an array of closed rings with its shell first. A ring is a
+flat array of longitude, latitude, longitude, and so on. Edges are straight on the map and winding
+is free.
 """
 
+import numpy as np
+import pyarrow as pa
+
+from tallygrid.functions.kernels import kernel, struct_of
+from tallygrid.functions.metrics import ground_metres, lon_weight
+
+GEOMETRY_TYPE = "array<array<array<double>>>"
+
 # A point this many degrees (0.1 micrometres) from an edge is on it. Decimal coordinates that are
 # exactly on a slanted edge come this close once they are doubles, but seldom to zero.
 EDGE_TOLERANCE = 1e-12
 
 
 def is_position(lon: str, lat: str) -> str:
-    """Whether coordinates are in range; NaN is not."""
+    """SQL for whether coordinates are in range; NaN is not."""
     return f"({lon} BETWEEN -180 AND 180 AND {lat} BETWEEN -90 AND 90)"
 
 
-def has_closed_rings(geom: str) -> str:
-    """Whether every ring has at least four points and ends where it began."""
-    closed = " AND ".join(f"r.{axis}[0] = element_at(r.{axis}, -1)" for axis in ("xs", "ys"))
-    return f"forall(flatten({geom}), r -> size(r.xs) >= 4 AND {closed})"
-
-
-def bounding_box(geom: str) -> dict[str, str]:
-    """The four limits of a geometry, by column name."""
-    return {
-        f"{end}_{name}": f"array_{end}(transform(flatten({geom}), r -> array_{end}(r.{axis})))"
-        for end in ("min", "max")
-        for name, axis in (("lon", "xs"), ("lat", "ys"))
-    }
-
-
-def structure(geom: str) -> dict[str, str]:
-    """The numbers of polygons, holes and written points of a geometry, by column name."""
-    return {
-        "part_count": f"array_size({geom})",
-        "hole_count": f"array_size(flatten({geom})) - array_size({geom})",
-        "vertex_count": f"aggregate(flatten({geom}), 0, (n, r) -> n + size(r.xs))",
-    }
+class Rings:
+    """The non-null geometries of a batch as flat arrays.
 
+    Attributes:
+        present: Which rows of the batch have a geometry; "row" below counts only those.
+        x, y: All vertices.
+        dx, dy: The edge that leaves each vertex; of no length at the end of a ring.
+        start, end: The first and last vertex of each ring.
+        part, row, is_shell: Where each ring belongs.
+        row_start: The first vertex of each row.
+    """
 
-def holds(geom: str, lon: str, lat: str) -> str:
-    """Whether a point is on any ring, or inside a shell and outside that polygon's holes."""
-    sides = f"transform({geom}, part -> transform(part, r -> {_side_of_ring(lon, lat)}))"
-    in_shell_only = "sides[0] = -1 AND size(array_remove(sides, 1)) = 1"
-    return f"exists({sides}, sides -> array_contains(sides, 0) OR {in_shell_only})"
-
-
-def _side_of_ring(lon: str, lat: str) -> str:
-    """0 on ring ``r``, -1 inside and 1 outside: each edge to the east of the point flips it."""
-    x0, y0 = f"(r.xs[i - 1] - {lon})", f"(r.ys[i - 1] - {lat})"
-    x1, y1 = f"(r.xs[i] - {lon})", f"(r.ys[i] - {lat})"
-    level_edges = f"filter(sequence(1, size(r.ys) - 1), i -> {y0} * {y1} <= 0)"
-    turn = f"({x0} * {y1} - {x1} * {y0})"
-    length = f"(abs({x1} - {x0}) + abs({y1} - {y0}))"
-    return f"""aggregate({level_edges}, 1, (side, i) -> CASE
-        WHEN {x0} * {x1} <= 0 AND abs({turn}) <= {EDGE_TOLERANCE}D * {length} THEN 0
-        WHEN ({y0} > 0) != ({y1} > 0) AND ({turn} > 0) = ({y1} > 0) THEN -side
-        ELSE side END)"""
-
-
-def centre_of_area(geom: str) -> str:
-    """A struct of ``lon``, ``lat`` and ``area`` in square degrees; null if there is no area.
-
-    Shells add and holes subtract. Each ring is summed as a fan of triangles around its own first
-    point, so that a tiny ring far from the origin loses no precision.
+    def __init__(self, geom: pa.ListArray) -> None:
+        self.present = geom.is_valid().to_numpy(zero_copy_only=False)
+        level, offsets = geom.drop_null(), []
+        for _ in range(3):
+            offsets.append(level.offsets.to_numpy() - level.offsets[0].as_py())
+            level = level.flatten()
+        parts, rings, numbers = offsets
+        self.x, self.y = np.ascontiguousarray(level.to_numpy().reshape(-1, 2).T)
+        self.start, self.end = numbers[:-1] // 2, numbers[1:] // 2 - 1
+        self.dx, self.dy = np.diff(self.x, append=0), np.diff(self.y, append=0)
+        self.dx[self.end] = self.dy[self.end] = 0
+        self.part = np.repeat(np.arange(len(rings) - 1), np.diff(rings))
+        self.row = np.repeat(np.arange(len(parts) - 1), np.diff(parts))[self.part]
+        self.is_shell = np.diff(self.part, prepend=-1) > 0
+        self.row_start = self.start[rings[parts[:-1]]]
+
+    def values(self, column: pa.Array) -> np.ndarray:
+        """Another column of the batch, for the rows that have a geometry."""
+        return column.to_numpy(zero_copy_only=False)[self.present]
+
+    def per_vertex(self, per_row: np.ndarray) -> np.ndarray:
+        """Repeat each row's value for all of its vertices."""
+        return np.repeat(per_row, np.diff(self.row_start, append=len(self.x)))
+
+    def ring_of(self, vertices: np.ndarray) -> np.ndarray:
+        """The ring of each of some vertices."""
+        return np.searchsorted(self.end, vertices)
+
+
+@kernel("boolean")
+def holds(geom: pa.Array, lon: pa.Array, lat: pa.Array) -> pa.Array:
+    """Whether a point is on any ring, or inside a shell and outside that part's holes."""
+    rings = Rings(geom)
+    x, y = rings.x - rings.per_vertex(rings.values(lon)), rings.y - rings.per_vertex(rings.values(lat))
+    held = np.zeros(len(geom), bool)
+    held[rings.present] = _holds_origin(rings, x, y)
+    return pa.array(held)
+
+
+def _holds_origin(rings: Rings, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Ray casting to the east, with each row's vertices given relative to its point."""
+    level = y[:-1] * y[1:] <= 0
+    level[rings.end[:-1]] = False
+    i = np.flatnonzero(level)
+    ring = rings.ring_of(i)
+    turn = x[i] * y[i + 1] - x[i + 1] * y[i]
+    length = abs(rings.dx[i]) + abs(rings.dy[i])
+    touches = (x[i] * x[i + 1] <= 0) & (abs(turn) <= EDGE_TOLERANCE * length)
+    crosses = ((y[i] > 0) != (y[i + 1] > 0)) & ((turn > 0) == (y[i + 1] > 0))
+    encloses = np.bincount(ring[crosses], minlength=len(rings.start)) % 2 == 1
+    objections = np.bincount(rings.part, encloses != rings.is_shell)
+
+    held = np.zeros(len(rings.row_start), bool)
+    held[rings.row[ring[touches]]] = held[rings.row[rings.is_shell][objections == 0]] = True
+    return held
+
+
+@kernel("degrees double, metres double")
+def distance_to(geom: pa.Array, lon: pa.Array, lat: pa.Array) -> pa.Array:
+    """From a point to the nearest point of any ring in both metrics; 0 if the polygon holds it."""
+    rings = Rings(geom)
+    lon, lat = rings.values(lon), rings.values(lat)
+    x, y = rings.x - rings.per_vertex(lon), rings.y - rings.per_vertex(lat)
+    outside = ~_holds_origin(rings, x, y)
+    _, on_map = _nearest_on_edges(x, y, rings.dx, rings.dy)
+
+    # A flat map scaled at the point leaves the few edges that can be nearest on the ground.
+    weight = rings.per_vertex(lon_weight(lat))
+    along, scaled = _nearest_on_edges(x * weight, y, rings.dx * weight, rings.dy)
+    least = np.minimum.reduceat(scaled, rings.row_start)
+    reach = 2 * np.sqrt(least)
+    stretch = lon_weight((abs(lat) - reach).clip(0)) / lon_weight((abs(lat) + reach).clip(0, 90))
+    i = np.flatnonzero(scaled <= rings.per_vertex(least * (1.001 * stretch) ** 2))
+    row = rings.row[rings.ring_of(i)]
+
+    metres = np.full(len(lon), np.inf)
+    edges = rings.x[i], rings.y[i], rings.dx[i], rings.dy[i]
+    np.minimum.at(metres, row, _metres_to_edges(lon[row], lat[row], *edges, along[i]))
+    degrees = np.sqrt(np.minimum.reduceat(on_map, rings.row_start))
+    return struct_of(rings.present, degrees=degrees * outside, metres=metres * outside)
+
+
+def _nearest_on_edges(
+    x: np.ndarray, y: np.ndarray, dx: np.ndarray, dy: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """How far along each edge, from 0 to 1, it is nearest the origin, and the squared distance."""
+    along = (-(x * dx + y * dy) / (dx * dx + dy * dy + np.finfo(float).tiny)).clip(0, 1)
+    return along, (x + along * dx) ** 2 + (y + along * dy) ** 2
+
+
+def _metres_to_edges(lon, lat, x, y, dx, dy, guess: np.ndarray) -> np.ndarray:
+    """Correct a guess of each edge's nearest point on a map with true directions from there."""
+    at_lon, at_lat = x + guess * dx, y + guess * dy
+    turn, parallel = np.radians(lon - at_lon), np.cos(np.radians(lat))
+    seen_lon = at_lon + np.degrees(np.sin(turn)) * parallel / np.cos(np.radians(at_lat))
+    seen_lat = lat + np.degrees(1 - np.cos(turn)) * parallel * np.sin(np.radians(at_lat))
+    weight = lon_weight(at_lat)
+    along, _ = _nearest_on_edges((x - seen_lon) * weight, y - seen_lat, dx * weight, dy)
+    return ground_metres(lon, lat, x + along * dx, y + along * dy)
+
+
+@kernel("lon double, lat double")
+def centre_of_area(geom: pa.Array) -> pa.Array:
+    """The centroid on the map, where shells add and holes subtract; null if there is no area.
+
+    Each ring is summed as a fan of triangles around its own first vertex, so that a tiny ring far
+    from the origin loses no precision.
     """
-    x0, y0 = "(r.xs[i - 1] - r.xs[0])", "(r.ys[i - 1] - r.ys[0])"
-    x1, y1 = "(r.xs[i] - r.xs[0])", "(r.ys[i] - r.ys[0])"
-    triangles = f"""transform(sequence(2, size(r.xs) - 2), i -> struct(
-        ({x0} * {y1} - {x1} * {y0}) / 2 AS area, {x0} + {x1} AS x, {y0} + {y1} AS y))"""
-    first = f"{geom}[0][0]"
-    weight = "sign(m.area) * if(ring_no = 0, 1, -1)"
-    ring = f"""aggregate(
-        {triangles},
-        struct(0D AS area, 0D AS x, 0D AS y),
-        (m, t) -> struct(m.area + t.area AS area, m.x + t.area * t.x AS x, m.y + t.area * t.y AS y),
-        m -> array(
-            {weight} * m.area,
-            {weight} * (m.x / 3 + m.area * (r.xs[0] - {first}.xs[0])),
-            {weight} * (m.y / 3 + m.area * (r.ys[0] - {first}.ys[0])),
-            array_max(r.xs) - array_min(r.xs) + array_max(r.ys) - array_min(r.ys)))"""
-    area, x_moment, y_moment, extent = (f"total[{i}]" for i in range(4))
-    return f"""aggregate(
-        flatten(transform({geom}, part -> transform(part, (r, ring_no) -> {ring}))),
-        array(0D, 0D, 0D, 0D),
-        (total, ring) -> zip_with(total, ring, (a, b) -> a + b),
-        total -> CASE WHEN abs({area}) > {EDGE_TOLERANCE}D * {extent} THEN struct(
-            {first}.xs[0] + {x_moment} / {area} AS lon,
-            {first}.ys[0] + {y_moment} / {area} AS lat,
-            abs({area}) AS area) END)"""
+    rings = Rings(geom)
+    first = np.repeat(rings.start, rings.end + 1 - rings.start)
+    x, y = rings.x - rings.x[first], rings.y - rings.y[first]
+    triangles = (x * rings.dy - y * rings.dx) / 2
+    sign = np.sign(np.add.reduceat(triangles, rings.start)) * np.where(rings.is_shell, 1, -1)
+    triangles *= np.repeat(sign, rings.end + 1 - rings.start)
+
+    area = np.add.reduceat(triangles, rings.row_start)
+    outline = np.add.reduceat(abs(rings.dx) + abs(rings.dy), rings.row_start)
+    has_area = abs(area) > EDGE_TOLERANCE * outline
+
+    def mean(absolute: np.ndarray, relative: np.ndarray, step: np.ndarray) -> np.ndarray:
+        origin = absolute[rings.row_start]
+        centres = absolute[first] - rings.per_vertex(origin) + (2 * relative + step) / 3
+        moment = np.add.reduceat(triangles * centres, rings.row_start)
+        return origin[has_area] + moment[has_area] / area[has_area]
+
+    present = rings.present.copy()
+    present[rings.present] = has_area
+    return struct_of(present, lon=mean(rings.x, x, rings.dx), lat=mean(rings.y, y, rings.dy))

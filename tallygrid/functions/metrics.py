@@ -1,7 +1,14 @@
-"""Two ways to measure between longitudes and latitudes: in plane degrees, and in metres."""
+"""Two ways to measure between longitudes and latitudes: in map degrees, and in metres.
+
+Metres are on the ellipsoid, by the haversine formula with the two local radii of curvature. That
+is within 0.1 mm of the geodesic up to 10 km, 10 cm up to 100 km and 0.01% up to 1,000 km, where
+a plain haversine is off by up to 0.5%.
+"""
 
 import math
-from abc import ABC, abstractmethod
+from enum import Enum
+
+import numpy as np
 
 # The GRS80 ellipsoid: equatorial radius in metres, and flattening.
 EQUATORIAL_RADIUS = 6_378_137.0
@@ -11,102 +18,74 @@ _E2 = FLATTENING * (2 - FLATTENING)
 _EQUATOR_DEGREE = math.radians(EQUATORIAL_RADIUS)
 
 
-class Metric(ABC):
-    """What a spatial join needs to know about a distance. Arguments and results are SQL.
-
-    Attributes:
-        degree: The least length of one degree of latitude.
-        resolution: Distances closer than this differ only by float noise, and count as equal.
-    """
-
-    degree: float
-    resolution: float
-
-    @abstractmethod
-    def between(self, lon1: str, lat1: str, lon2: str, lat2: str) -> str:
-        """The distance between two points."""
-
-    @abstractmethod
-    def lon_weight(self, lat: str) -> str:
-        """The length of a degree of longitude at a latitude, in degrees of latitude."""
-
-    @abstractmethod
-    def lon_reach(self, lat_reach: str, min_lat: str, max_lat: str) -> str:
-        """The most longitude that a path from a band of latitudes gains, given its lat_reach."""
-
-    @abstractmethod
-    def seen_from(self, lon: str, lat: str, at_lon: str, at_lat: str) -> tuple[str, str]:
-        """Where a point lies on a flat map on which directions from a second point are true."""
-
-    def lat_reach(self, distance: str) -> str:
-        """The most latitude, in degrees, that a path of this length gains."""
-        return f"(({distance} + {2 * self.resolution}D) / {self.degree}D)"
-
-
-class _Degrees(Metric):
-    """Straight lines on the map, with a degree of longitude as long as one of latitude."""
-
-    degree = 1.0
-    resolution = 1e-12
+class Metric(Enum):
+    """A distance, with the bounds that a spatial join needs to lose no candidate.
 
-    def between(self, lon1: str, lat1: str, lon2: str, lat2: str) -> str:
-        return f"sqrt(pow({lon2} - {lon1}, 2) + pow({lat2} - {lat1}, 2))"
-
-    def lon_weight(self, lat: str) -> str:
-        return "1D"
-
-    def lon_reach(self, lat_reach: str, min_lat: str, max_lat: str) -> str:
-        return lat_reach
-
-    def seen_from(self, lon: str, lat: str, at_lon: str, at_lat: str) -> tuple[str, str]:
-        return lon, lat
-
-
-class _Metres(Metric):
-    """Metres on the ellipsoid: the haversine formula with the two local radii of curvature.
-
-    It is within 0.1 mm of the geodesic up to 10 km, 5 cm up to 100 km and 0.005% up to 1,000 km,
-    where a plain haversine is off by up to 0.5%.
+    ``DEGREES`` draws straight lines on the map, with longitude and latitude as equal units.
     """
 
-    degree = _EQUATOR_DEGREE * (1 - _E2)
-    resolution = 1e-6
+    DEGREES = "degrees"
+    METRES = "metres"
 
     def between(self, lon1: str, lat1: str, lon2: str, lat2: str) -> str:
+        """SQL for the distance between two points."""
+        if self is Metric.DEGREES:
+            return f"sqrt(pow({lon2} - {lon1}, 2) + pow({lat2} - {lat1}, 2))"
         w = _curvature_term(f"({lat1} + {lat2}) / 2")
         north = f"pow(sin(radians({lat2} - {lat1}) * {(1 - _E2) / 2}D / {w}), 2)"
         east = f"pow(sin(radians({lon2} - {lon1}) / 2), 2)"
         haversine = f"{north} + cos(radians({lat1})) * cos(radians({lat2})) * {east}"
         return f"({2 * EQUATORIAL_RADIUS}D / sqrt({w}) * nanvl(asin(sqrt({haversine})), pi() / 2))"
 
+    def lat_reach(self, distance: float) -> float:
+        """The most degrees of latitude that a path of this length gains, with a margin for noise."""
+        least_degree = 1 if self is Metric.DEGREES else _EQUATOR_DEGREE * (1 - _E2)
+        return distance / least_degree + 1e-11
+
     def lon_weight(self, lat: str) -> str:
-        return f"(cos(radians({lat})) * {_curvature_term(lat)} / {1 - _E2}D)"
+        """SQL for the length of a degree of longitude, in degrees of latitude; never quite 0."""
+        if self is Metric.DEGREES:
+            return "1D"
+        on_globe = f"least(abs({lat}), 90D)"
+        return f"(cos(radians({on_globe})) * {_curvature_term(on_globe)} / {1 - _E2}D)"
 
-    def lon_reach(self, lat_reach: str, min_lat: str, max_lat: str) -> str:
-        poleward = f"least(greatest(abs({min_lat}), abs({max_lat})) + {lat_reach}, 90D)"
-        return f"({lat_reach} * {1 - _E2}D / cos(radians({poleward})))"
+    def stretch(self, south: str, north: str) -> str:
+        """SQL for the greatest ratio between the map's scales in a band of latitudes."""
+        if self is Metric.DEGREES:
+            return "1D"
+        inner = f"greatest({south}, -({north}), 0D)"
+        outer = f"least(greatest({north}, -({south})), 90D)"
+        return f"pow(cos(radians({inner})) / cos(radians({outer})), {1 + 3 * _E2}D)"
 
-    def seen_from(self, lon: str, lat: str, at_lon: str, at_lat: str) -> tuple[str, str]:
-        turn, parallel = f"radians({lon} - {at_lon})", f"cos(radians({lat}))"
-        return (
-            f"({at_lon} + degrees(sin({turn})) * {parallel} / cos(radians({at_lat})))",
-            f"({lat} + degrees(1 - cos({turn})) * {parallel} * sin(radians({at_lat})))",
-        )
+    @property
+    def resolution(self) -> float:
+        """Distances closer than this differ only by float noise, and count as equal."""
+        return 1e-12 if self is Metric.DEGREES else 1e-6
 
 
-def _curvature_term(lat: str) -> str:
-    return f"(1 - {_E2}D * pow(sin(radians({lat})), 2))"
+DEGREES, METRES = Metric.DEGREES, Metric.METRES
 
 
 def metres_per_lat_degree(lat: str) -> str:
-    """The length of a degree of latitude."""
+    """SQL for the length of a degree of latitude."""
     return f"({_EQUATOR_DEGREE * (1 - _E2)}D / pow({_curvature_term(lat)}, 1.5D))"
 
 
-def metres_per_lon_degree(lat: str) -> str:
-    """The length of a degree of longitude."""
-    return f"({_EQUATOR_DEGREE}D * cos(radians({lat})) / sqrt({_curvature_term(lat)}))"
+def _curvature_term(lat: str) -> str:
+    return f"(1 - {_E2}D * pow(sin(radians({lat})), 2))"
+
+
+def lon_weight(lat: np.ndarray) -> np.ndarray:
+    """``METRES.lon_weight`` on NumPy arrays."""
+    return np.cos(np.radians(lat)) * (1 - _E2 * np.sin(np.radians(lat)) ** 2) / (1 - _E2)
 
 
-DEGREES: Metric = _Degrees()
-METRES: Metric = _Metres()
+def ground_metres(
+    lon1: np.ndarray, lat1: np.ndarray, lon2: np.ndarray, lat2: np.ndarray
+) -> np.ndarray:
+    """``METRES.between`` on NumPy arrays."""
+    w = 1 - _E2 * np.sin(np.radians(lat1 + lat2) / 2) ** 2
+    north = np.sin(np.radians(lat2 - lat1) * (1 - _E2) / (2 * w)) ** 2
+    east = np.sin(np.radians(lon2 - lon1) / 2) ** 2
+    haversine = north + np.cos(np.radians(lat1)) * np.cos(np.radians(lat2)) * east
+    return 2 * EQUATORIAL_RADIUS / np.sqrt(w) * np.arcsin(np.sqrt(haversine.clip(0, 1)))

@@ -1,0 +1,68 @@
+"""Fill polygons with thin east-west strips, over which an area can be summed."""
+
+import numpy as np
+import pyarrow as pa
+
+from tallygrid.functions.geometry import EDGE_TOLERANCE, Rings
+from tallygrid.functions.kernels import kernel
+
+MIN_STRIPS = 48
+
+
+@kernel("array<struct<x: double, y: double, width: double, share: double>>")
+def strips(geom: pa.Array, max_height: pa.Array) -> pa.Array:
+    """The middle line of each strip, from (x, y) eastwards, and its share of the ground.
+
+    Cuts at the latitudes of the vertices give trapezoids that fill a polygon exactly, whatever its
+    holes and slivers. Each is cut again until no strip is higher than ``max_height`` degrees or
+    holds more than a small share of the area. A polygon without area has no strips.
+    """
+    rings = Rings(geom)
+    row, bottom, top, west, east = _trapezoids(rings)
+    middle = (bottom + top) / 2
+    area = (_lon_at(rings, east, middle) - _lon_at(rings, west, middle)) * (top - bottom)
+    by_area = MIN_STRIPS * area / np.bincount(row, area)[row]
+    cuts = np.ceil(np.maximum(by_area, (top - bottom) / rings.values(max_height)[row])).astype(int)
+
+    of, nth = _enumerate(cuts)
+    height = ((top - bottom) / cuts)[of]
+    y = bottom[of] + (nth + 0.5) * height
+    x = _lon_at(rings, west[of], y)
+    width = np.maximum(_lon_at(rings, east[of], y) - x, EDGE_TOLERANCE)
+    ground = width * height * np.cos(np.radians(y))
+    fields = {"x": x, "y": y, "width": width, "share": ground / np.bincount(row[of], ground)[row[of]]}
+
+    batch_row = np.flatnonzero(rings.present)[row[of]]
+    offsets = np.searchsorted(batch_row, np.arange(len(geom) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields.values(), fields))
+
+
+def _trapezoids(rings: Rings) -> tuple[np.ndarray, ...]:
+    """For each trapezoid: its row, its two latitudes, and the edges on its west and east."""
+    part = np.repeat(rings.part, rings.end + 1 - rings.start)
+    order = np.lexsort((rings.y, part))
+    is_new = (np.diff(part[order], prepend=-1) != 0) | (np.diff(rings.y[order], prepend=0) != 0)
+    latitudes = rings.y[order][is_new]
+    level = np.empty_like(order)
+    level[order] = np.cumsum(is_new) - 1
+
+    # Band b lies between latitudes b and b + 1. Its edges, sorted from the west, come in pairs.
+    sloped = np.flatnonzero(rings.dy)
+    of, nth = _enumerate(abs(level[sloped + 1] - level[sloped]))
+    edge = sloped[of]
+    band = np.minimum(level[edge], level[edge + 1]) + nth
+    lon = _lon_at(rings, edge, (latitudes[band] + latitudes[band + 1]) / 2)
+    pairs = np.lexsort((lon, band)).reshape(-1, 2)
+    west, east = pairs[lon[pairs[:, 1]] - lon[pairs[:, 0]] > EDGE_TOLERANCE].T
+    row = rings.row[rings.ring_of(edge[west])]
+    return row, latitudes[band[west]], latitudes[band[west] + 1], edge[west], edge[east]
+
+
+def _lon_at(rings: Rings, edge: np.ndarray, lat: np.ndarray) -> np.ndarray:
+    return rings.x[edge] + rings.dx[edge] * (lat - rings.y[edge]) / rings.dy[edge]
+
+
+def _enumerate(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For ``counts[i]`` items per i: each item's i, and its number from 0 among them."""
+    of = np.repeat(np.arange(len(counts)), counts)
+    return of, np.arange(len(of)) - (np.cumsum(counts) - counts)[of]

@@ -1,16 +1,21 @@
 """Well-known text: points out, polygons in."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from tallygrid.functions.geometry import GEOMETRY_TYPE, Rings
+from tallygrid.functions.kernels import kernel, struct_of
 from tallygrid.functions.sql import literal
 
-# Possessive repeats keep Java's matcher from recursing, however many rings there are.
-_RING = r"\s*\([-+.,0-9eE\s]*\)\s*"
-_POLYGON = rf"\s*\({_RING}(?:,{_RING})*+\)\s*"
-_MULTIPOLYGON = rf"\s*\({_POLYGON}(?:,{_POLYGON})*+\)\s*"
-_BOUNDARY = literal(rf"\A\s*(?:(?i:POLYGON){_POLYGON}|(?i:MULTIPOLYGON){_MULTIPOLYGON})\z")
-_NOTHING = literal(r"(?i)\A\s*(?:(?:[a-z]+\s+){0,2}EMPTY\s*)?\z")
-_END_OF_POLYGON = literal(r"\) *\)")
-_END_OF_RING = literal(r"\)")
-_OTHER_WHITE_SPACE = "\t\n\v\f\r"
+_NUMBER = r"[-+]?(?:\d+\.?\d*|\.\d+)(?:e[-+]?\d+)?"
+_POINT = rf"\s*{_NUMBER}\s+{_NUMBER}\s*"
+_RING = rf"\s*\({_POINT}(?:,{_POINT}){{3,}}\)\s*"
+_POLYGON = rf"\s*\({_RING}(?:,{_RING})*\)\s*"
+BOUNDARY_PATTERN = rf"(?i)\s*(?:polygon{_POLYGON}|multipolygon\s*\({_POLYGON}(?:,{_POLYGON})*\)\s*)"
+EMPTY_PATTERN = r"(?i)\s*(?:(?:[a-z]+\s+){0,2}empty\s*)?"
+
+_AROUND_A_RING = "MULTIPOLYGONmultipolygon() \t\n\f\r"
 
 
 def point_wkt(lon: str, lat: str) -> str:
@@ -21,26 +26,35 @@ def point_wkt(lon: str, lat: str) -> str:
 
 def is_empty_wkt(text: str) -> str:
     """Whether text is null, blank or an EMPTY geometry."""
-    return f"({text} IS NULL OR {text} RLIKE {_NOTHING})"
+    whole_text = literal(rf"\A{EMPTY_PATTERN}\z")
+    return f"({text} IS NULL OR {text} RLIKE {whole_text})"
 
 
-def parse_polygons(text: str) -> str:
-    """POLYGON or MULTIPOLYGON text as a geometry; null if the keyword or the brackets are wrong.
+@kernel(f"geom {GEOMETRY_TYPE}, min_lon double, min_lat double, max_lon double, max_lat double")
+def parse_boundary(texts: pa.Array) -> pa.Array:
+    """A geometry and its bounding box from two-dimensional POLYGON or MULTIPOLYGON text.
 
-    A point that is not two numbers gets NaN coordinates, which no range check lets through.
+    The result is null unless every ring is closed, has four points or more and lies on the globe.
     """
-    has_other_space = " OR ".join(f"contains({text}, {literal(c)})" for c in _OTHER_WHITE_SPACE)
-    spaces = literal(" " * len(_OTHER_WHITE_SPACE))
-    spaced = f"if({has_other_space}, translate({text}, {literal(_OTHER_WHITE_SPACE)}, {spaces}), {text})"
-    x = "coalesce(try_cast(substring_index(p, ' ', 1) AS double), double('NaN'))"
-    y = "coalesce(try_cast(substr(p, nullif(instr(p, ' '), 0)) AS double), double('NaN'))"
-    points = "transform(split(substring_index(ring, '(', -1), ','), p -> trim(p))"
-    rings = f"""transform(
-        transform({_pieces("part", _END_OF_RING)}, ring -> {points}),
-        points -> struct(transform(points, p -> {x}) AS xs, transform(points, p -> {y}) AS ys))"""
-    parts = f"transform({_pieces(spaced, _END_OF_POLYGON)}, part -> {rings})"
-    return f"CASE WHEN {text} RLIKE {_BOUNDARY} THEN {parts} END"
-
-
-def _pieces(text: str, closing: str) -> str:
-    return f"filter(split({text}, {closing}), piece -> contains(piece, '('))"
+    well_formed = pc.match_substring_regex(texts, rf"\A{BOUNDARY_PATTERN}\z").fill_null(False)
+    parts = pc.split_pattern_regex(texts.filter(well_formed), r"\)\s*\)\s*,")
+    ring_texts = pc.split_pattern_regex(parts.values, r"\)\s*,")
+    bare = pc.replace_substring(pc.ascii_trim(ring_texts.values, _AROUND_A_RING), ",", " ")
+    geom = pc.ascii_split_whitespace(bare).cast(pa.list_(pa.float64()))
+    for level in (ring_texts, parts):
+        geom = pa.ListArray.from_arrays(level.offsets, geom)
+
+    rings = Rings(geom)
+    box = {
+        f"{end}_{name}": extreme.reduceat(values, rings.row_start)
+        for end, extreme in (("min", np.minimum), ("max", np.maximum))
+        for name, values in (("lon", rings.x), ("lat", rings.y))
+    }
+    faults = (abs(rings.x) > 180) | (abs(rings.y) > 90)
+    for values in (rings.x, rings.y):
+        faults[rings.start] |= values[rings.start] != values[rings.end]
+    sound = ~np.logical_or.reduceat(faults, rings.row_start)
+
+    present = well_formed.to_numpy(zero_copy_only=False)
+    present[present.copy()] = sound
+    return struct_of(present, geom=geom.filter(sound), **{k: v[sound] for k, v in box.items()})

@@ -1,108 +1,54 @@
 """The share of each polygon's ground that lies within a distance of some point.
 
-A polygon is cut at the latitudes of its vertices into trapezoids, which fill it exactly whatever
-its holes and slivers. These are cut into thin strips, each sampled at evenly spaced spots along
-its middle. A point reaches a run of those spots, which is a bit mask, and ``bit_or`` unites the
-masks of any number of points in constant space.
+A polygon is filled with thin strips, each sampled at evenly spaced spots. A point reaches a run of
+a strip's spots, which is a bit mask, and ``bit_or`` unites the masks of any number of points in
+constant space. Overlapping reaches therefore count once, and no list of points is ever collected.
 """
 
 from pyspark.sql import DataFrame
 
-from tallygrid.functions.geometry import centre_of_area
-from tallygrid.functions.metrics import METRES, metres_per_lat_degree, metres_per_lon_degree
+from tallygrid.functions.metrics import METRES, metres_per_lat_degree
 from tallygrid.functions.sql import literal
+from tallygrid.functions.strips import strips
 from tallygrid.operators.frames import aggregate, computed_once, extend
-from tallygrid.operators.grid import box_join
+from tallygrid.operators.layers import BOUNDS
+from tallygrid.operators.spatial import points_around_boxes
+from tallygrid.sources.scratch import checkpointed
 
 SPOTS_PER_STRIP = 62
-MIN_STRIPS = 48
-# A strip is at most this many radii high, and two radii wide.
-MAX_STRIP_HEIGHT = 1 / 10
+STRIPS_PER_RADIUS = 8
 
 
 def covered_share(points: DataFrame, polygons: DataFrame, key: str, radius_m: float) -> DataFrame:
     """``covered_share``, from 0 to 1, for each polygon that has an area.
 
     The error is typically below 0.01. A polygon that no point reaches gets exactly 0.
-    ``polygons`` is scanned twice, so it should be stored or checkpointed.
     """
-    measured = computed_once(polygons.select(key, "geom"), _centre=centre_of_area("geom"))
-    with_area = measured.where("_centre IS NOT NULL")
-    radius = literal(float(radius_m))
-    reach = radius_m / METRES.degree
-    lat_reach = METRES.lat_reach(radius)
-    lon_reach = f"least({METRES.lon_reach(lat_reach, 'y', 'y')}, 360D)"
-    searches = computed_once(
-        _strips(_trapezoids(with_area, key), key, reach),
-        west=f"x - {lon_reach}",
-        south=f"y - {lat_reach}",
-        east=f"x + width + {lon_reach}",
-        north=f"y + {lat_reach}",
-        lat_metres=metres_per_lat_degree("y"),
-        lon_metres=metres_per_lon_degree("y"),
+    height = literal(METRES.lat_reach(radius_m) / STRIPS_PER_RADIUS)
+    filled = extend(polygons, height=height).select(key, *BOUNDS, strips("geom", "height").alias("strips"))
+    filled = checkpointed(filled.hint("rebalance", key)).where("size(strips) > 0")
+    discs = computed_once(
+        points.select("lon", "lat").distinct(),
+        radius=f"{literal(float(radius_m))} / {metres_per_lat_degree('lat')}",
+        weight=METRES.lon_weight(f"abs(lat) + {literal(METRES.lat_reach(radius_m))}"),
     )
-    places = points.select("lon", "lat").distinct()
-    places = extend(places, point_lon_metres=metres_per_lon_degree("lat"))
-    pairs = box_join(searches, places, ("west", "south", "east", "north"), [3 * reach])
-
-    room = f"pow({radius}, 2) - pow((lat - y) * lat_metres, 2)"
-    half_chord = f"sqrt(({room}) / (lon_metres * point_lon_metres))"
-
-    def spots_west_of(lon: str) -> str:
-        count = f"least(greatest(({lon} - x) / width, 0D), 1D) * {SPOTS_PER_STRIP}"
-        return f"shiftleft(1L, int(rint({count})))"
-
-    mask = f"{spots_west_of(f'lon + {half_chord}')} - {spots_west_of(f'lon - {half_chord}')}"
-    masks = aggregate(
-        pairs.where(f"{room} > 0"), [key, "x", "y", "share"], reached=f"bit_or({mask})"
+    crossings = (
+        points_around_boxes(discs, filled, BOUNDS, radius_m, METRES)
+        .selectExpr(key, "lon", "lat", "radius", "weight", "posexplode(strips) AS (strip_no, strip)")
+        .where("abs(lat - strip.y) < radius")
     )
-    shares = masks.selectExpr(key, f"share * bit_count(reached) / {SPOTS_PER_STRIP} AS share")
-    everything = shares.unionByName(with_area.selectExpr(key, "0D AS share"))
-    return aggregate(everything, [key], covered_share="least(round(sum(share), 6), 1D)")
-
-
-def _trapezoids(polygons: DataFrame, key: str) -> DataFrame:
-    """Rows of ``bottom``, ``top``, and the edges ``w`` and ``e`` by their longitudes at both."""
-    parts = polygons.selectExpr(key, "_centre", "explode(geom) AS part")
-    levelled = computed_once(
-        parts,
-        levels="array_sort(array_distinct(flatten(part.ys)))",
-        edges="""flatten(transform(part, r -> transform(sequence(1, size(r.xs) - 1), i -> struct(
-            least(r.ys[i - 1], r.ys[i]) AS low, greatest(r.ys[i - 1], r.ys[i]) AS high,
-            r.xs[i] AS x, r.ys[i] AS y,
-            try_divide(r.xs[i] - r.xs[i - 1], r.ys[i] - r.ys[i - 1]) AS slope))))""",
+    half_chord = "sqrt(pow(radius, 2) - pow(lat - strip.y, 2)) / weight"
+    mask = f"{_spots_west_of(f'lon + {half_chord}')} - {_spots_west_of(f'lon - {half_chord}')}"
+    reached = aggregate(
+        crossings,
+        [key, "strip_no"],
+        share=f"max(strip.share) * bit_count(bit_or({mask})) / {SPOTS_PER_STRIP}",
     )
-    bands = extend(levelled.where("size(levels) > 1"), band="explode(sequence(1, size(levels) - 1))")
-    bands = extend(bands, bottom="levels[band - 1]", top="levels[band]")
-    sides = """sort_array(transform(filter(edges, e -> e.low <= bottom AND e.high >= top), e -> struct(
-        e.x + e.slope * ((bottom + top) / 2 - e.y) AS at_middle,
-        e.x + e.slope * (bottom - e.y) AS at_bottom,
-        e.x + e.slope * (top - e.y) AS at_top)))"""
-    crossed = extend(computed_once(bands, sides=sides), i="explode(sequence(1, size(sides) DIV 2))")
-    return crossed.selectExpr(
-        key, "_centre", "bottom", "top", "get(sides, 2 * i - 2) AS w", "get(sides, 2 * i - 1) AS e"
-    ).where("e.at_middle > w.at_middle")
+    shares = reached.drop("strip_no").union(filled.selectExpr(key, "0D"))
+    return aggregate(shares, [key], covered_share="round(sum(share), 6)")
 
 
-def _strips(trapezoids: DataFrame, key: str, reach: float) -> DataFrame:
-    """Strips from (``x``, ``y``) eastwards by ``width``, with their ``share`` of the ground."""
-    share = "(e.at_middle - w.at_middle) * (top - bottom) / _centre.area"
-    rows = f"ceil(greatest(least({share}, 1D) * {MIN_STRIPS}, (top - bottom) / {MAX_STRIP_HEIGHT * reach}D))"
-    stacked = extend(computed_once(trapezoids, n_rows=rows), row_no="explode(sequence(1, n_rows))")
-    height = "((row_no - 0.5D) / n_rows)"
-    lines = computed_once(
-        stacked,
-        y=f"bottom + (top - bottom) * {height}",
-        start=f"w.at_bottom + (w.at_top - w.at_bottom) * {height}",
-        stop=f"e.at_bottom + (e.at_top - e.at_bottom) * {height}",
-    )
-    cuts = f"ceil((stop - start) / {2 * reach}D)"
-    width = f"((stop - start) / {cuts})"
-    ground = f"{width} * (top - bottom) / n_rows * cos(radians(y))"
-    return extend(lines.where("stop > start"), cut=f"explode(sequence(0, {cuts} - 1))").selectExpr(
-        key,
-        f"start + cut * {width} AS x",
-        "y",
-        f"{width} AS width",
-        f"{ground} / (_centre.area * cos(radians(_centre.lat))) AS share",
-    )
+def _spots_west_of(lon: str) -> str:
+    """Two to the power of the number of such spots, which are staggered from strip to strip."""
+    passed = f"least(greatest(({lon} - strip.x) / strip.width, 0D), 1D) * {SPOTS_PER_STRIP}"
+    return f"shiftleft(1L, int({passed} + (strip_no * 5 % 8 + 0.5D) / 8))"

@@ -3,16 +3,10 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.functions.sql import Value, literal
-from tallygrid.sources.sizes import stored_bytes
-
-# Spark never cuts a scan into pieces smaller than this.
-_SMALLEST_SCAN_BYTES = 4 * 1024 * 1024
-# Below this, a shuffle takes longer than the work that it would share out.
-_WORTH_SPREADING_BYTES = 512 * 1024
 
 
 def aggregate(df: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
@@ -35,6 +29,11 @@ def computed_once(df: DataFrame, /, **columns: str) -> DataFrame:
     return df.selectExpr("*", f"inline(array(named_struct({fields})))") if columns else df
 
 
+def unpack(df: DataFrame, struct: Column) -> DataFrame:
+    """Append the fields of a struct, which is evaluated once as in :func:`computed_once`."""
+    return df.select("*", F.inline(F.array(struct)))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that one lacks is null there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
@@ -52,14 +51,3 @@ def literal_table(
     casts = (f"cast(col{i} AS {kind}) AS {n}" for i, (n, kind) in enumerate(columns.items(), 1))
     values = (f"({', '.join(map(literal, row))})" for row in rows or [[None] * len(columns)])
     return spark.sql(f"SELECT {', '.join(casts)} FROM VALUES {', '.join(values)} WHERE {bool(rows)}")
-
-
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Share a small input among all cores ahead of heavy work per row.
-
-    An input that is large enough to be scanned in parallel anyway is not shuffled.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if _WORTH_SPREADING_BYTES < stored_bytes(df) < cores * _SMALLEST_SCAN_BYTES / 2:
-        return df.repartition(cores, key)
-    return df

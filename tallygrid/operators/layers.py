@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tallygrid.functions import geometry, wkt
 from tallygrid.functions.sql import first_match
-from tallygrid.operators.frames import computed_once, extend
+from tallygrid.operators.frames import extend, unpack
 
 BOUNDS = ("min_lon", "min_lat", "max_lon", "max_lat")
 
@@ -17,8 +17,6 @@ BOUNDS = ("min_lon", "min_lat", "max_lon", "max_lat")
 WGS84 = 4326
 GDA2020 = 7844
 
-EDGES_PER_PIECE = 64
-
 
 def make_points(
     df: DataFrame, lon: str, lat: str, source_srid: int = WGS84, srid: int = GDA2020
@@ -41,50 +39,31 @@ def make_polygons(df: DataFrame, text: str = "geom_wkt") -> DataFrame:
     """
     if "geom" in df.columns:
         return df
-    parsed = computed_once(df, _parts=wkt.parse_polygons(text))
-    measured = computed_once(
-        parsed, _closed=geometry.has_closed_rings("_parts"), **geometry.bounding_box("_parts")
-    )
-    corners = (geometry.is_position(f"{end}_lon", f"{end}_lat") for end in ("min", "max"))
-    sound = " AND ".join(["_closed", *corners])
-    status = first_match({"ok": sound, "missing": wkt.is_empty_wkt(text)}, "unreadable")
-    return measured.selectExpr(
-        *(name for name in df.columns if name != text),
-        f"{status} AS status",
-        f"if({sound}, _parts, NULL) AS geom",
-        *(f"if({sound}, {limit}, NULL) AS {limit}" for limit in BOUNDS),
+    status = first_match({"ok": "geom IS NOT NULL", "missing": wkt.is_empty_wkt(text)}, "unreadable")
+    kept = [name for name in df.columns if name != text]
+    parsed = unpack(df, wkt.parse_boundary(text))
+    return parsed.selectExpr(*kept, f"{status} AS status", "geom", *BOUNDS)
+
+
+def describe_polygons(polygons: DataFrame, key: str) -> DataFrame:
+    """Each polygon's status, numbers of parts, holes and written points, and bounding box."""
+    return polygons.selectExpr(
+        key,
+        "status",
+        "array_size(geom) AS part_count",
+        "array_size(flatten(geom)) - array_size(geom) AS hole_count",
+        "int(array_size(flatten(flatten(geom))) DIV 2) AS vertex_count",
+        *BOUNDS,
     )
 
 
 def centroids(polygons: DataFrame, *columns: str) -> DataFrame:
     """A point layer of the centres of area, with some columns of the polygons."""
-    centres = computed_once(polygons, _centre=geometry.centre_of_area("geom"))
-    return centres.selectExpr(*columns, "_centre.lon", "_centre.lat")
+    return unpack(polygons.select(*columns, "geom"), geometry.centre_of_area("geom")).drop("geom")
 
 
 def vertices(polygons: DataFrame, key: str) -> DataFrame:
-    """A point layer of every written vertex, with the key of its polygon."""
-    rings = polygons.selectExpr(key, "inline(flatten(geom)) AS (lon, lat)")
-    return rings.selectExpr(key, "inline(arrays_zip(lon, lat))")
-
-
-def outline_pieces(polygons: DataFrame, key: str) -> DataFrame:
-    """Cut every ring into chains ``xs``, ``ys`` of a few edges, each with its own bounding box.
-
-    Distances to a polygon are the least distances to its pieces. Working on pieces bounds the
-    width of a row and the cost of a pair, and spreads a huge polygon over many tasks. ``piece``
-    numbers the pieces of one key.
-    """
-    rings = polygons.selectExpr(key, "posexplode(flatten(geom)) AS (ring_no, ring)")
-    starts = extend(rings, start=f"explode(sequence(1, size(ring.xs) - 1, {EDGES_PER_PIECE}))")
-    chains = computed_once(
-        starts, **{axis: f"slice(ring.{axis}, start, {EDGES_PER_PIECE + 1})" for axis in ("xs", "ys")}
-    )
-    boxed = computed_once(
-        chains,
-        min_lon="array_min(xs)",
-        min_lat="array_min(ys)",
-        max_lon="array_max(xs)",
-        max_lat="array_max(ys)",
-    )
-    return boxed.selectExpr(key, "shiftleft(bigint(ring_no), 32) + start AS piece", "xs", "ys", *BOUNDS)
+    """A point layer of the vertices of all rings, with the key of their polygon."""
+    rings = polygons.selectExpr(key, "explode(flatten(geom)) AS ring")
+    numbered = extend(rings, i="explode(sequence(2, size(ring) - 2, 2))")
+    return numbered.selectExpr(key, "ring[i] AS lon", "ring[i + 1] AS lat")

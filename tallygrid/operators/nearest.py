@@ -1,10 +1,11 @@
 """The exact nearest point to each polygon, at any range.
 
 Widening a search radius until something is found pairs a remote polygon with a whole city. This
-join instead walks all outline pieces at once down a tree of occupied map cells, one equi-join per
-level, by branch and bound (Roussopoulos, Kelley and Vincent, "Nearest Neighbor Queries", 1995).
-One known point in each cell bounds the answer from above, and cells beyond that bound are left
-behind. A piece thus meets a few cells per level, however far it is from everything.
+join instead walks the bounding boxes of all polygons at once down a tree of occupied map cells,
+one equi-join per level, by branch and bound (Roussopoulos, Kelley and Vincent, "Nearest Neighbor
+Queries", 1995). One known point in each cell bounds the answer from above, and cells beyond that
+bound are left behind. A polygon thus meets a few cells per level, however far it is from
+everything, and its geometry is fetched only for the last few candidates.
 """
 
 import math
@@ -12,18 +13,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tallygrid.concurrency import run_concurrently
+from tallygrid.functions.geometry import distance_to
 from tallygrid.functions.metrics import METRES, Metric
 from tallygrid.functions.sql import literal
-from tallygrid.operators.frames import aggregate, computed_once, extend
+from tallygrid.operators.frames import aggregate, extend, unpack
 from tallygrid.operators.joins import broadcast_if_small
-from tallygrid.operators.layers import BOUNDS, outline_pieces
-from tallygrid.operators.spatial import edge_distances, points_in_polygons
 from tallygrid.sources.scratch import checkpointed
 
 LEAF_SIZE = 1 / 512
-# A cell has up to 8 by 8 children, so the list of them that a tree row holds is bounded.
+# A cell has up to 8 by 8 children, so the list of them that a row of the tree holds is bounded.
 _BITS_PER_LEVEL = 3
 
+# A polygon's box: its centre, half its width and height, and the weight of longitude there.
+_BOX = ("_x", "_y", "_rx", "_ry", "_weight")
+
 
 def nearest_points(
     points: DataFrame,
@@ -31,155 +35,121 @@ def nearest_points(
     key: str,
     point_id: str,
     rank_by: Metric = METRES,
-    measure_in: Metric = METRES,
-    held: DataFrame | None = None,
     leaf_size: float = LEAF_SIZE,
 ) -> DataFrame:
-    """The ``point_id`` nearest to each polygon ``key``, and its ``distance``.
+    """The ``point_id`` nearest to each polygon ``key``, and how far in ``metres`` and ``degrees``.
 
-    A point that the polygon holds is at 0. Ties go to the smallest id, and then to the smallest
-    distance. Polygons without a geometry get no row, and none does if there are no points.
+    A point that the polygon holds is at 0. Ties go to the smallest id, and then to the fewest
+    metres. Polygons without a geometry get no row, and none does if there are no points.
 
     Args:
         points: Scanned several times, so it should be stored or checkpointed.
         rank_by: The metric that chooses the point.
-        measure_in: The metric of the reported distance.
-        held: The result of :func:`points_in_polygons`, if it is at hand.
         leaf_size: The finest cell in degrees. It affects the speed and never the result.
     """
     located = points.where("lon IS NOT NULL AND lat IS NOT NULL").select(point_id, "lon", "lat")
-    if held is None:
-        held = checkpointed(points_in_polygons(located, polygons).select(key, point_id))
-    inside = aggregate(held, [key], **{point_id: f"min({point_id})"}, distance="0D")
-    tree = _CellTree.over(located, leaf_size)
-    if tree is None:
-        return inside
-
-    empty_polygons = polygons.join(broadcast_if_small(inside.select(key)), key, "left_anti")
-    pieces = checkpointed(outline_pieces(empty_polygons, key))
-    places = aggregate(located, ["lon", "lat"], **{point_id: f"min({point_id})"})
-    candidates = tree.candidates(pieces.drop("xs", "ys"), places, key, rank_by)
-    chains = broadcast_if_small(pieces.drop(*BOUNDS))
-    edges = edge_distances(
-        candidates.join(chains, [key, "piece"]), [key, point_id, "lon", "lat"], rank_by
+    boxed = polygons.where("geom IS NOT NULL").selectExpr(
+        key,
+        "geom",
+        "(min_lon + max_lon) / 2 AS _x",
+        "(min_lat + max_lat) / 2 AS _y",
+        "(max_lon - min_lon) / 2 AS _rx",
+        "(max_lat - min_lat) / 2 AS _ry",
+        f"{rank_by.lon_weight('min_lat')} AS _weight",
+    )
+    boxed, (grid, branches) = run_concurrently(
+        points.sparkSession, lambda: checkpointed(boxed), lambda: _index(located, leaf_size)
+    )
+
+    frontier = boxed.selectExpr(key, *_BOX, "0L AS _cell", "double('inf') AS _bound")
+    for level in range(1, grid.depth + 1):
+        visits = frontier.join(branches.where(f"level = {level}"), "_cell")
+        frontier = _descend(visits, key, rank_by)
+
+    places = aggregate(located, ["lon", "lat"], _id=f"min({point_id})", _cell=grid.cell(grid.depth))
+    candidates = (
+        frontier.join(broadcast_if_small(places), "_cell")
+        .where(f"{_gap('lon', 'lat', 'lon', 'lat')} <= _bound")
+        .select(key, "_id", "lon", "lat")
     )
-    pairs = aggregate(edges, [key, point_id, "lon", "lat"], distance="min(distance)")
-    order = f"rint(distance / {rank_by.resolution}D), {point_id}"
-    best = extend(pairs, place=f"rank() OVER (PARTITION BY {key} ORDER BY {order})").where("place = 1")
-    if measure_in is not rank_by:
-        chosen = best.drop("distance").join(broadcast_if_small(pieces), key)
-        best = edge_distances(chosen, [key, point_id], measure_in)
-    return inside.unionByName(aggregate(best, [key, point_id], distance="min(distance)"))
+    pairs = candidates.join(boxed.select(key, "geom").hint("merge"), key)
+    ranking = f"rint({rank_by.value} / {rank_by.resolution}D) AS rank, _id, metres, degrees"
+    best = aggregate(unpack(pairs, distance_to("geom", "lon", "lat")), [key], best=f"min(({ranking}))")
+    return best.selectExpr(key, f"best._id AS {point_id}", "best.metres", "best.degrees")
 
 
 @dataclass(frozen=True)
-class _CellTree:
-    """Nested grids over the extent of some points; level 0 is one cell and ``depth`` the finest."""
+class _NestedGrid:
+    """Ever finer grids from a corner; level 0 is a single cell and ``depth`` has the leaves."""
 
-    points: DataFrame
     west: float
     south: float
     leaf_size: float
     depth: int
 
-    @classmethod
-    def over(cls, points: DataFrame, leaf_size: float) -> "_CellTree | None":
-        span = "greatest(max(lon) - min(lon), max(lat) - min(lat))"
-        west, south, extent = points.selectExpr("min(lon)", "min(lat)", span).first()
-        if extent is None:
-            return None
-        bits = math.floor(extent / leaf_size).bit_length()
-        return cls(points, west, south, leaf_size, max(1, math.ceil(bits / _BITS_PER_LEVEL)))
-
-    def candidates(self, boxes: DataFrame, places: DataFrame, key: str, metric: Metric) -> DataFrame:
-        """Pair each piece's box with a few of ``places``, among which is the nearest one."""
-        branches = checkpointed(self._branches())
-        frontier = extend(boxes, _cell="0L", _bound="double('inf')")
-        for level in range(1, self.depth + 1):
-            children = broadcast_if_small(branches.where(f"level = {level}").drop("level"))
-            frontier = _descend(frontier.join(children, "_cell"), key, metric)
-        leaves = broadcast_if_small(extend(places, _cell=self._cell(str(self.depth))))
-        pairs = _with_reach(frontier, metric).join(leaves, "_cell")
-        return pairs.where(_in_reach("lon", "lat", "lon", "lat"))
-
-    def _cell(self, level: str) -> str:
-        size = literal(float(self.leaf_size))
+    def cell(self, level: int | str) -> str:
+        """SQL for the cell of a point at a level."""
         shift = f"({self.depth} - ({level})) * {_BITS_PER_LEVEL}"
-        x = f"shiftright(floor((lon - {literal(self.west)}) / {size}), {shift})"
-        y = f"shiftright(floor((lat - {literal(self.south)}) / {size}), {shift})"
+        x, y = (
+            f"shiftright(floor(({axis} - {literal(origin)}) / {literal(self.leaf_size)}), {shift})"
+            for axis, origin in (("lon", self.west), ("lat", self.south))
+        )
         return f"shiftleft({x}, 32) + {y}"
 
-    def _branches(self) -> DataFrame:
-        """For each cell, its occupied ``children`` at ``level`` with the box of their points.
-
-        A child's westernmost point lies at (``west``, ``west_lat``).
-        """
-        levels = extend(self.points, level=f"explode(sequence(1, {self.depth}))")
-        cells = aggregate(
-            extend(levels, _cell=self._cell("level - 1"), child=self._cell("level")),
-            ["level", "_cell", "child"],
-            west="min(lon)",
-            south="min(lat)",
-            east="max(lon)",
-            north="max(lat)",
-            west_lat="min_by(lat, lon)",
-        )
-        children = "collect_list(struct(child, west, south, east, north, west_lat))"
-        return aggregate(cells, ["level", "_cell"], children=children)
 
+def _index(points: DataFrame, leaf_size: float) -> tuple[_NestedGrid, DataFrame]:
+    """A grid over the points, and each ``_cell`` with its occupied ``children`` at ``level``.
 
-def _descend(visits: DataFrame, key: str, metric: Metric) -> DataFrame:
-    """From the cells that a piece visits to those children that may hold its nearest point."""
-    centred = computed_once(
-        visits,
-        _x="(min_lon + max_lon) / 2",
-        _y="(min_lat + max_lat) / 2",
-        _weight=metric.lon_weight("min_lat"),
-    )
-    witness = """array_min(transform(children, c -> struct(
-        pow((c.west - _x) * _weight, 2) + pow(c.west_lat - _y, 2) AS gap,
-        c.west AS lon, c.west_lat AS lat)))"""
-    bounded = computed_once(centred, _witness=witness).selectExpr(
-        key, "piece", *BOUNDS, "children", f"least(_bound, {_upper_bound(metric)}) AS _bound"
-    )
-    child_box = _in_reach("west", "south", "east", "north")
-    near = _with_reach(bounded, metric).selectExpr("*", "inline(children)").where(child_box)
-    shared = near.selectExpr(
-        key,
-        "piece",
-        *BOUNDS,
-        "west",
-        "south",
-        "east",
-        "north",
-        "child AS _cell",
-        f"min(_bound) OVER (PARTITION BY {key}, piece) AS _bound",
+    A child has the box of its points, of which the westernmost is at (``west``, ``west_lat``).
+    """
+    span = "greatest(max(lon) - min(lon), max(lat) - min(lat))"
+    west, south, extent = (v or 0.0 for v in points.selectExpr("min(lon)", "min(lat)", span).first())
+    bits = math.floor(extent / leaf_size).bit_length()
+    grid = _NestedGrid(west, south, float(leaf_size), max(1, math.ceil(bits / _BITS_PER_LEVEL)))
+
+    levels = extend(points, level=f"explode(sequence(1, {grid.depth}))")
+    cells = aggregate(
+        extend(levels, _cell=grid.cell("level - 1"), child=grid.cell("level")),
+        ["level", "_cell", "child"],
+        summary="""struct(child, min(lon) AS west, min(lat) AS south, max(lon) AS east,
+                          max(lat) AS north, min_by(lat, lon) AS west_lat)""",
     )
-    return _with_reach(shared, metric).where(child_box).select(key, "piece", *BOUNDS, "_cell", "_bound")
-
-
-def _upper_bound(metric: Metric) -> str:
-    """A piece touches every side of its box, so it is no farther than any side's far end."""
-    corners = [
-        metric.between("_witness.lon", "_witness.lat", lon, lat)
-        for lon, lat in (
-            ("min_lon", "min_lat"),
-            ("min_lon", "max_lat"),
-            ("max_lon", "max_lat"),
-            ("max_lon", "min_lat"),
-        )
-    ]
-    return f"least({', '.join(f'greatest({corners[i - 1]}, {corners[i]})' for i in range(4))})"
+    branches = aggregate(cells, ["level", "_cell"], children="collect_list(summary)")
+    return grid, broadcast_if_small(checkpointed(branches))
+
 
+def _descend(visits: DataFrame, key: str, metric: Metric) -> DataFrame:
+    """From the cells that a polygon visits to those children that may hold its nearest point.
 
-def _with_reach(df: DataFrame, metric: Metric) -> DataFrame:
-    lat_reach = metric.lat_reach("_bound")
-    lon_reach = metric.lon_reach(lat_reach, "min_lat", "max_lat")
-    return computed_once(df, _lon_reach=lon_reach, _lat_reach=lat_reach)
+    Bounds are taken on a flat map scaled at the polygon, and widened by that map's distortion. A
+    polygon touches all four sides of its box, so from a point at distance d of the box's centre it
+    is at most hypot(d, half the diagonal) away.
+    """
+    to_centre = "pow((c.west - _x) * _weight, 2) + pow(c.west_lat - _y, 2)"
+    half_diagonal = "pow(_rx * _weight, 2) + pow(_ry, 2)"
+    witnessed = extend(
+        visits, _flat=f"sqrt(array_min(transform(children, c -> {to_centre})) + {half_diagonal})"
+    )
+    band = "(_ry + 1.02D * _flat / _weight)"
+    bound = f"least(_bound, _flat * {metric.stretch(f'_y - {band}', f'_y + {band}')} + 1e-10)"
+    gap = _gap("west", "south", "east", "north")
+    return (
+        witnessed.selectExpr(key, *_BOX, "children", f"{bound} AS _bound")
+        .selectExpr("*", "inline(children)")
+        .where(f"{gap} <= _bound")
+        .selectExpr(
+            key,
+            *_BOX,
+            "child AS _cell",
+            f"{gap} AS _gap",
+            f"min(_bound) OVER (PARTITION BY {key}) AS _bound",
+        )
+        .where("_gap <= _bound")
+    )
 
 
-def _in_reach(west: str, south: str, east: str, north: str) -> str:
-    """Whether the gap between the piece's box and another fits in the ellipse of its reach."""
-    lon_gap = f"greatest({west} - max_lon, min_lon - {east}, 0D)"
-    lat_gap = f"greatest({south} - max_lat, min_lat - {north}, 0D)"
-    return f"pow({lon_gap} / _lon_reach, 2) + pow({lat_gap} / _lat_reach, 2) <= 1"
+def _gap(west: str, south: str, east: str, north: str) -> str:
+    """The flat distance between the polygon's box and another."""
+    lon_gap = f"greatest({west} - _x - _rx, _x - _rx - {east}, 0D) * _weight"
+    lat_gap = f"greatest({south} - _y - _ry, _y - _ry - {north}, 0D)"
+    return f"sqrt(pow({lon_gap}, 2) + pow({lat_gap}, 2))"

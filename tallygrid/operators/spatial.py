@@ -1,19 +1,19 @@
 """Spatial joins: points in polygons, and points within a distance of points or polygons.
 
-Each is an equi-join on map cells followed by an exact test. Layers must not straddle the 180th
-meridian or a pole.
+Each is an equi-join on map cells, a test of bounding boxes in generated code, and an exact test
+of the pairs that are left. Layers must not straddle the 180th meridian or a pole.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tallygrid.functions.geometry import holds
+from tallygrid.functions.geometry import distance_to, holds
 from tallygrid.functions.metrics import METRES, Metric
 from tallygrid.functions.sql import literal
-from tallygrid.operators.frames import aggregate, computed_once, extend
+from tallygrid.operators.frames import computed_once, unpack
 from tallygrid.operators.grid import CELL_SIZES, box_join
-from tallygrid.operators.layers import BOUNDS, outline_pieces
+from tallygrid.operators.layers import BOUNDS
 
 _SEARCH_BOX = ("_west", "_south", "_east", "_north")
 
@@ -29,6 +29,22 @@ def points_in_polygons(
     return pairs.where(holds("geom", "lon", "lat")).drop("geom", "status", *BOUNDS)
 
 
+def points_near_polygons(
+    points: DataFrame, polygons: DataFrame, radius: float, metric: Metric = METRES
+) -> DataFrame:
+    """Each point with every polygon at most ``radius`` from it, and their ``distance``.
+
+    It is 0 for a point that the polygon holds, and else runs to the nearest point of any ring.
+    """
+    pairs = points_around_boxes(points, polygons, BOUNDS, radius, metric)
+    kept = [name for name in pairs.columns if name not in ("geom", "status", *BOUNDS)]
+    return (
+        unpack(pairs, distance_to("geom", "lon", "lat"))
+        .selectExpr(*kept, f"{metric.value} AS distance")
+        .where(f"distance <= {literal(float(radius))}")
+    )
+
+
 def points_near_points(
     origins: DataFrame, points: DataFrame, radius: float, metric: Metric = METRES
 ) -> DataFrame:
@@ -36,74 +52,32 @@ def points_near_points(
 
     The position of the origin becomes ``origin_lon`` and ``origin_lat``.
     """
-    renamed = origins.withColumnsRenamed({"lon": "origin_lon", "lat": "origin_lat"})
-    searches = _with_search_box(renamed, ["origin_lon", "origin_lat"] * 2, radius, metric)
-    cell_size = max(3 * radius / metric.degree, CELL_SIZES[0] / 64)
-    pairs = box_join(searches, points, _SEARCH_BOX, [cell_size]).drop(*_SEARCH_BOX)
-    measured = computed_once(pairs, distance=metric.between("origin_lon", "origin_lat", "lon", "lat"))
+    origin = ("origin_lon", "origin_lat")
+    renamed = origins.withColumnsRenamed(dict(zip(("lon", "lat"), origin)))
+    cell_size = max(3 * metric.lat_reach(radius), CELL_SIZES[0] / 64)
+    pairs = points_around_boxes(points, renamed, origin * 2, radius, metric, [cell_size])
+    measured = computed_once(pairs, distance=metric.between(*origin, "lon", "lat"))
     return measured.where(f"distance <= {literal(float(radius))}")
 
 
-def points_near_polygons(
+def points_around_boxes(
     points: DataFrame,
-    polygons: DataFrame,
-    key: str,
+    boxes: DataFrame,
+    bounds: Sequence[str],
     radius: float,
-    metric: Metric = METRES,
-    point_columns: Sequence[str] = (),
-    held: DataFrame | None = None,
+    metric: Metric,
+    cell_sizes: Sequence[float] = CELL_SIZES,
 ) -> DataFrame:
-    """The least ``distance`` per polygon key and ``point_columns``, where at most ``radius``.
-
-    It is 0 for a point that the polygon holds, and else runs to the nearest point of any ring.
-
-    Args:
-        held: The result of :func:`points_in_polygons`, if it is at hand.
-    """
-    groups = [key, *point_columns]
-    places = points.select(*point_columns, "lon", "lat").distinct()
-    if held is None:
-        held = points_in_polygons(places, polygons)
-    searches = _with_search_box(outline_pieces(polygons, key), BOUNDS, radius, metric)
-    outside = edge_distances(box_join(searches, places, _SEARCH_BOX), groups, metric)
-    both = outside.unionByName(held.selectExpr(*groups, "0D AS distance"))
-    within = both.where(f"distance <= {literal(float(radius))}")
-    return aggregate(within, groups, distance="min(distance)")
-
-
-def edge_distances(pairs: DataFrame, columns: Sequence[str], metric: Metric) -> DataFrame:
-    """From pairs of a point and an outline piece: ``columns`` and the ``distance`` to each edge.
-
-    Edges become rows so that the arithmetic runs in generated code, which array lambdas do not.
-    Aggregating the result shrinks it again before any shuffle.
-    """
-    at_lon, at_lat = (f"least(greatest({v}, min_{v}), max_{v})" for v in ("lon", "lat"))
-    seen_lon, seen_lat = metric.seen_from("lon", "lat", at_lon, at_lat)
-    viewed = computed_once(
-        pairs, _x=seen_lon, _y=seen_lat, _weight=f"pow({metric.lon_weight(at_lat)}, 2)"
-    )
-    edges = extend(viewed, _end="explode(sequence(1, size(xs) - 1))")
-    x0, y0 = "xs[_end - 1]", "ys[_end - 1]"
-    dx, dy = f"(xs[_end] - {x0})", f"(ys[_end] - {y0})"
-    along = (
-        f"try_divide((_x - {x0}) * {dx} * _weight + (_y - {y0}) * {dy},"
-        f" {dx} * {dx} * _weight + {dy} * {dy})"
-    )
-    # An edge of no length has a null share, which `greatest` turns into 0.
-    share = f"least(greatest({along}, 0D), 1D)"
-    feet = extend(edges, _foot_lon=f"{x0} + {share} * {dx}", _foot_lat=f"{y0} + {share} * {dy}")
-    distance = metric.between("lon", "lat", "_foot_lon", "_foot_lat")
-    return computed_once(feet, distance=distance).select(*columns, "distance")
-
-
-def _with_search_box(df: DataFrame, bounds: Sequence[str], radius: float, metric: Metric) -> DataFrame:
+    """:func:`box_join` with each box widened enough to take in all points within ``radius``."""
     west, south, east, north = bounds
-    lat_reach = metric.lat_reach(literal(float(radius)))
-    lon_reach = f"least({metric.lon_reach(lat_reach, south, north)}, 360D)"
-    return computed_once(
-        df,
+    lat_reach = literal(metric.lat_reach(radius))
+    poleward = f"greatest({north}, -{south}) + {lat_reach}"
+    lon_reach = f"least({lat_reach} / {metric.lon_weight(poleward)}, 360D)"
+    widened = computed_once(
+        boxes,
         _west=f"{west} - {lon_reach}",
         _south=f"{south} - {lat_reach}",
         _east=f"{east} + {lon_reach}",
         _north=f"{north} + {lat_reach}",
     )
+    return box_join(widened, points, _SEARCH_BOX, cell_sizes).drop(*_SEARCH_BOX)

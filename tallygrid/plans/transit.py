@@ -4,12 +4,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallygrid.operators.layers import make_polygons
 from tallygrid.operators.quality import table_row_counts
 from tallygrid.plans.stages import Stage, run_stages
 from tallygrid.sources.tables import LazyTables, TableFolder, Tables
 from tallygrid.transit import access, reports
 from tallygrid.transit.feed import load_tables, screen_extracts
-from tallygrid.transit.stops import DEFAULT_STUDY, Study, block_layer, clipped_stops, served_stops
+from tallygrid.transit.stops import DEFAULT_STUDY, Study, clipped_stops, served_stops
 from tallygrid.transit.tables import LOADED
 
 REGION_TABLES = ("blocks", "stops", "clip_counts")
@@ -46,7 +47,7 @@ def run_transit(
 
 def publish_region(feed: Tables, folder: TableFolder, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Write the region's blocks, the stops in them and the clip's row counts; return the stops."""
-    blocks = folder.write("blocks", block_layer(study.region_blocks(feed["mesh_blocks"])))
+    blocks = folder.write("blocks", make_polygons(study.region_blocks(feed["mesh_blocks"])))
     stops = folder.write("stops", clipped_stops(feed, blocks, study.route_types))
     counted = {"before_clip": served_stops(feed, study.route_types), "after_clip": stops}
     folder.write("clip_counts", table_row_counts(folder.spark, counted))
@@ -64,7 +65,7 @@ def publish_access(
 
     The density, nearest and score tables keep the boundaries, ready for mapping.
     """
-    studied = block_layer(study.studied_blocks(blocks))
+    studied = make_polygons(study.studied_blocks(blocks))
     density = folder.write("density", access.stop_density(studied, stops))
     by_shape, by_centroid, nearest = folder.write_all(
         LazyTables(

@@ -14,11 +14,10 @@ from tallygrid.operators.area import covered_share
 from tallygrid.operators.frames import aggregate, extend
 from tallygrid.operators.grid import CELL_SIZES
 from tallygrid.operators.joins import broadcast_if_small
-from tallygrid.operators.layers import centroids
+from tallygrid.operators.layers import centroids, make_polygons
 from tallygrid.operators.nearest import nearest_points
 from tallygrid.operators.spatial import points_near_points, points_near_polygons
-from tallygrid.sources.scratch import checkpointed
-from tallygrid.transit.stops import BLOCK, DEFAULT_STUDY, block_layer
+from tallygrid.transit.stops import BLOCK, DEFAULT_STUDY
 
 WALK_M = DEFAULT_STUDY.radius_m
 
@@ -46,10 +45,9 @@ def stop_density(blocks: DataFrame, stops: DataFrame, per: str = "stop_count") -
 
 def stop_distances(blocks: DataFrame, stops: DataFrame, radius_m: float = WALK_M) -> DataFrame:
     """Each block with each stop id within the radius of any part of it, and ``distance_m``."""
-    near = points_near_polygons(
-        stops, block_layer(blocks), BLOCK, radius_m, METRES, ["stop_id"], _held(blocks, stops)
-    )
-    return near.withColumnRenamed("distance", "distance_m")
+    positions = stops.select("stop_id", "lon", "lat").distinct()
+    near = points_near_polygons(positions, make_polygons(blocks), radius_m)
+    return aggregate(near, [BLOCK, "stop_id"], distance_m="min(distance)")
 
 
 def coverage_by_shape(
@@ -60,49 +58,46 @@ def coverage_by_shape(
     A radius that takes in a whole district would pair each block with all of its stops, so there
     the nearest stop decides.
     """
-    holders = stops.select(BLOCK).distinct()
-    if radius / metric.degree > CELL_SIZES[0]:
-        reached = nearest_stop(blocks, stops, metric, metric).where(f"distance <= {radius}")
+    others = _without_stops(blocks, stops)
+    if metric.lat_reach(radius) > CELL_SIZES[0]:
+        nearest = nearest_points(stops, others, BLOCK, "stop_id", metric)
+        reached = nearest.where(f"{metric.value} <= {radius}")
     else:
-        others = blocks.join(broadcast_if_small(holders), BLOCK, "left_anti")
-        reached = points_near_polygons(stops, block_layer(others), BLOCK, radius, metric, held=holders)
-    return _flagged(blocks, reached)
+        reached = points_near_polygons(stops.select("lon", "lat").distinct(), others, radius, metric)
+    return _flagged(blocks, reached.select(BLOCK).union(stops.select(BLOCK)))
 
 
 def coverage_by_centroid(blocks: DataFrame, stops: DataFrame, radius_m: float = WALK_M) -> DataFrame:
     """Each block's code and whether it is ``covered``: a stop is within the radius of its centre."""
-    return _flagged(blocks, centre_distances(blocks, stops, radius_m))
+    return _flagged(blocks, stops_near_centres(blocks, stops, radius_m))
 
 
-def centre_distances(blocks: DataFrame, stops: DataFrame, radius_m: float) -> DataFrame:
-    """The ``distance`` from a block's centre to the nearest stop, where within the radius."""
-    centres = centroids(block_layer(blocks), BLOCK)
-    near = points_near_points(centres, stops.select("lon", "lat").distinct(), radius_m)
-    return aggregate(near, [BLOCK], distance="min(distance)")
+def stops_near_centres(blocks: DataFrame, stops: DataFrame, radius_m: float) -> DataFrame:
+    """Each block code with each stop position within the radius of its centre, and ``distance``."""
+    centres = centroids(make_polygons(blocks), BLOCK)
+    return points_near_points(centres, stops.select("lon", "lat").distinct(), radius_m)
 
 
 def covered_area(blocks: DataFrame, stops: DataFrame, radius_m: float = WALK_M) -> DataFrame:
     """Each block's code and the estimated ``covered_share`` of its ground; null without any."""
-    polygons = checkpointed(block_layer(blocks).select(BLOCK, "geom"))
-    return add_measure(blocks.select(BLOCK), covered_share(stops, polygons, BLOCK, radius_m))
+    shares = covered_share(stops, make_polygons(blocks), BLOCK, radius_m)
+    return add_measure(blocks.select(BLOCK), shares)
 
 
-def nearest_stop(
-    blocks: DataFrame, stops: DataFrame, rank_by: Metric = DEGREES, measure_in: Metric = METRES
-) -> DataFrame:
-    """The ``stop_id`` nearest to each block that has a boundary, and its ``distance``.
+def nearest_stop(blocks: DataFrame, stops: DataFrame, rank_by: Metric = DEGREES) -> DataFrame:
+    """The ``stop_id`` nearest to each block that has a boundary, and ``nearest_stop_m``.
 
-    By default the stop is chosen on the map, in degrees, and then measured in metres, so another
-    stop may be closer in metres. Pass ``rank_by=METRES`` for that one.
+    Other blocks that hold a stop are listed too. By default the stop is chosen on the map, in
+    degrees, so another may be closer in metres. Pass ``rank_by=METRES`` for that one.
     """
-    held = _held(blocks, stops)
-    return nearest_points(stops, block_layer(blocks), BLOCK, "stop_id", rank_by, measure_in, held)
+    inside = aggregate(stops, [BLOCK], stop_id="min(stop_id)", nearest_stop_m="0D")
+    outside = nearest_points(stops, _without_stops(blocks, stops), BLOCK, "stop_id", rank_by)
+    return inside.union(outside.select(BLOCK, "stop_id", "metres"))
 
 
 def with_nearest_distance(density: DataFrame, blocks: DataFrame, stops: DataFrame) -> DataFrame:
     """Add ``nearest_stop_m`` to the :func:`stop_density` of ``blocks``."""
-    distances = nearest_stop(blocks, stops).selectExpr(BLOCK, "distance AS nearest_stop_m")
-    return add_measure(density, distances)
+    return add_measure(density, nearest_stop(blocks, stops).drop("stop_id"))
 
 
 def with_score(nearest: DataFrame) -> DataFrame:
@@ -123,10 +118,14 @@ def with_score(nearest: DataFrame) -> DataFrame:
     return extend(scaled, access_score=rounded("(d_norm + m_norm) / 2", 4))
 
 
-def _held(blocks: DataFrame, stops: DataFrame) -> DataFrame:
-    return stops.join(broadcast_if_small(blocks.select(BLOCK)), BLOCK, "left_semi")
+def _without_stops(blocks: DataFrame, stops: DataFrame) -> DataFrame:
+    """The polygon layer of the blocks that hold no stop, which are all that a search needs."""
+    holders = broadcast_if_small(stops.select(BLOCK).distinct())
+    return make_polygons(blocks.join(holders, BLOCK, "left_anti"))
 
 
 def _flagged(blocks: DataFrame, reached: DataFrame) -> DataFrame:
-    marked = add_measure(blocks.select(BLOCK), reached.selectExpr(BLOCK, "true AS reached"))
-    return marked.selectExpr(BLOCK, "reached IS NOT NULL AS covered")
+    """Flag the blocks that occur in ``reached``, however often, with a single shuffle."""
+    marks = blocks.selectExpr(BLOCK, "false AS hit").union(reached.selectExpr(BLOCK, "true"))
+    flags = aggregate(marks, [BLOCK], covered="bool_or(hit)", listed="NOT bool_and(hit)")
+    return flags.where("listed").drop("listed")

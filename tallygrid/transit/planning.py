@@ -10,19 +10,20 @@ from pyspark.sql import DataFrame
 from tallygrid.operators.frames import aggregate, union_all
 from tallygrid.operators.graph import connected_components, hops_from
 from tallygrid.operators.joins import broadcast_if_small, lookup_join
-from tallygrid.operators.layers import centroids, vertices
+from tallygrid.operators.layers import centroids, make_polygons, vertices
 from tallygrid.operators.siting import choose_sites
 from tallygrid.operators.spatial import points_near_points
 from tallygrid.sources.scratch import checkpointed
-from tallygrid.transit.access import WALK_M, add_measure, centre_distances
-from tallygrid.transit.stops import BLOCK, ROUTE, block_layer
+from tallygrid.transit.access import WALK_M, add_measure, stops_near_centres
+from tallygrid.transit.stops import BLOCK, ROUTE
 
 
 def land_use_coverage(
     blocks: DataFrame, stops: DataFrame, radii_m: Sequence[int] = (200, 400, 600, 800)
 ) -> DataFrame:
     """For each land use, how many blocks have a stop within each radius of their centre."""
-    distances = centre_distances(blocks, stops, max(radii_m))
+    near = stops_near_centres(blocks, stops, max(radii_m))
+    distances = aggregate(near, [BLOCK], distance="min(distance)")
     within = {f"within_{radius}m": f"count_if(distance <= {radius})" for radius in radii_m}
     measured = add_measure(blocks.select(BLOCK, "mb_cat21"), distances)
     return aggregate(measured, ["mb_cat21"], total_blocks="count(*)", **within)
@@ -36,7 +37,7 @@ def sole_coverage(
     ``sole_blocks`` counts those that would lose their coverage without it.
     """
     points = stops.selectExpr(f"struct({', '.join(service)}) AS service", "stop_id", "lon", "lat")
-    centres = centroids(block_layer(blocks), BLOCK)
+    centres = centroids(make_polygons(blocks), BLOCK)
     near = points_near_points(centres, points.drop("stop_id").distinct(), radius_m)
     covering = near.select(BLOCK, "service").distinct()
     alone = aggregate(covering, [BLOCK], service="first(service)", services="count(*)")
@@ -60,7 +61,7 @@ def sole_coverage(
 def uncovered_blocks(blocks: DataFrame, coverage: DataFrame) -> DataFrame:
     """The polygon layer of the blocks that have a boundary and are not covered."""
     gaps = broadcast_if_small(coverage.where("NOT covered"))
-    return block_layer(blocks.join(gaps, BLOCK, "left_semi")).where("geom IS NOT NULL")
+    return make_polygons(blocks.join(gaps, BLOCK, "left_semi")).where("geom IS NOT NULL")
 
 
 def gap_clusters(uncovered: DataFrame) -> DataFrame:

@@ -10,11 +10,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygrid.concurrency import map_concurrently
-from tallygrid.functions.geometry import structure
 from tallygrid.functions.metrics import DEGREES, METRES
-from tallygrid.operators.frames import aggregate, extend, stack_labelled
+from tallygrid.operators.frames import aggregate, stack_labelled
 from tallygrid.operators.grid import grid_layer
-from tallygrid.operators.layers import BOUNDS, centroids
+from tallygrid.operators.layers import centroids, describe_polygons, make_polygons
 from tallygrid.operators.loading import QUARANTINE, accepted, load_screened
 from tallygrid.plans import transit as plan
 from tallygrid.sources import catalog, csv
@@ -139,10 +138,8 @@ def area_lookups_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def block_boundaries_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the blocks as a polygon layer, and report each one's status, structure and extent."""
-    blocks = stops.block_layer(tables.read_extracts(spark, data_dir)["mesh_blocks"])
-    written = scratch_folder(spark, "layers").write("blocks", blocks)
-    counts = structure("geom")
-    return extend(written, **counts).select(BLOCK, "status", *counts, *BOUNDS)
+    blocks = make_polygons(tables.read_extracts(spark, data_dir)["mesh_blocks"])
+    return describe_polygons(scratch_folder(spark, "layers").write("blocks", blocks), BLOCK)
 
 
 def spatial_grid_layers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +148,7 @@ def spatial_grid_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     written = scratch_folder(spark, "layers").write_all(
         LazyTables(
             blocks=lambda: grid_layer(
-                checkpointed(stops.block_layer(inputs["mesh_blocks"])), STORAGE_CELL_SIZE
+                checkpointed(make_polygons(inputs["mesh_blocks"])), STORAGE_CELL_SIZE
             ),
             stops=lambda: grid_layer(stops.stop_layer(inputs["stops"]), STORAGE_CELL_SIZE),
         )
@@ -213,7 +210,7 @@ def stops_in_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def block_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centre of area of every block."""
-    blocks = stops.block_layer(tables.read_extracts(spark, data_dir)["mesh_blocks"])
+    blocks = make_polygons(tables.read_extracts(spark, data_dir)["mesh_blocks"])
     return centroids(blocks, BLOCK).toDF(BLOCK, "centroid_lon", "centroid_lat")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tallygrid.functions.sql import decode, literal, one_of
 from tallygrid.functions.wkt import point_wkt
-from tallygrid.operators.frames import extend, spread
+from tallygrid.operators.frames import extend
 from tallygrid.operators.joins import broadcast_if_small, lookup_join
 from tallygrid.operators.layers import BOUNDS, make_points, make_polygons
 from tallygrid.operators.quality import find_values
@@ -64,11 +64,6 @@ class Study:
 DEFAULT_STUDY = Study()
 
 
-def block_layer(blocks: DataFrame) -> DataFrame:
-    """Blocks as a polygon layer, whether they come with boundary text or are one already."""
-    return make_polygons(spread(blocks, BLOCK))
-
-
 def stop_layer(stops: DataFrame) -> DataFrame:
     """Stops as a point layer in the blocks' coordinate system."""
     return make_points(stops, "stop_lon", "stop_lat")
@@ -119,7 +114,7 @@ def clipped_stops(feed: Tables, blocks: DataFrame, route_types: Collection[int]
     A stop on an edge between two blocks thus comes twice. Listings are placed before their routes
     are attached, so a stop is tested once however many routes it has.
     """
-    polygons = block_layer(blocks).select(BLOCK, "geom", *BOUNDS)
+    polygons = make_polygons(blocks).select(BLOCK, "geom", *BOUNDS)
     return _with_routes(points_in_polygons(_listings(feed), polygons), feed, route_types)
 
 
@@ -147,7 +142,7 @@ def stops_in_blocks(stops: DataFrame, blocks: DataFrame, suburbs: DataFrame) ->
     """Each distinct position of a stop with the blocks that hold it, or with nulls if none does."""
     columns = ["stop_id", "lon", "lat"]
     positions = stop_layer(stops).select(*columns).dropna().distinct()
-    polygons = block_layer(blocks).select(BLOCK, "mb_cat21", "geom", *BOUNDS)
+    polygons = make_polygons(blocks).select(BLOCK, "mb_cat21", "geom", *BOUNDS)
     placed = with_suburb(points_in_polygons(positions, polygons), suburbs, "left")
     return positions.join(placed, columns, "left").selectExpr(
         "stop_id", "lon AS stop_lon", "lat AS stop_lat", BLOCK, "mb_cat21", "suburb_name"
