@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from tallygrid.functions.metrics import METRES, metres_per_lat_degree
 from tallygrid.functions.sql import literal
 from tallygrid.functions.strips import strips
-from tallygrid.operators.frames import aggregate, computed_once, extend
-from tallygrid.operators.layers import BOUNDS
+from tallygrid.operators.frames import aggregate, computed_once
+from tallygrid.operators.layers import BOUNDS, centroids
 from tallygrid.operators.spatial import points_around_boxes
-from tallygrid.sources.scratch import checkpointed
+from tallygrid.sources.sizes import spread
 
 SPOTS_PER_STRIP = 62
 STRIPS_PER_RADIUS = 8
@@ -25,8 +25,8 @@ def covered_share(points: DataFrame, polygons: DataFrame, key: str, radius_m: fl
     The error is typically below 0.01. A polygon that no point reaches gets exactly 0.
     """
     height = literal(METRES.lat_reach(radius_m) / STRIPS_PER_RADIUS)
-    filled = extend(polygons, height=height).select(key, *BOUNDS, strips("geom", "height").alias("strips"))
-    filled = checkpointed(filled.hint("rebalance", key)).where("size(strips) > 0")
+    shapes = spread(polygons.selectExpr(key, "geom", *BOUNDS, f"{height} AS height"), key)
+    filled = shapes.select(key, *BOUNDS, strips("geom", "height").alias("strips"))
     discs = computed_once(
         points.select("lon", "lat").distinct(),
         radius=f"{literal(float(radius_m))} / {metres_per_lat_degree('lat')}",
@@ -34,7 +34,7 @@ def covered_share(points: DataFrame, polygons: DataFrame, key: str, radius_m: fl
     )
     crossings = (
         points_around_boxes(discs, filled, BOUNDS, radius_m, METRES)
-        .selectExpr(key, "lon", "lat", "radius", "weight", "posexplode(strips) AS (strip_no, strip)")
+        .selectExpr(key, "lon", "lat", "radius", "weight", "posexplode_outer(strips) AS (strip_no, strip)")
         .where("abs(lat - strip.y) < radius")
     )
     half_chord = "sqrt(pow(radius, 2) - pow(lat - strip.y, 2)) / weight"
@@ -44,7 +44,8 @@ def covered_share(points: DataFrame, polygons: DataFrame, key: str, radius_m: fl
         [key, "strip_no"],
         share=f"max(strip.share) * bit_count(bit_or({mask})) / {SPOTS_PER_STRIP}",
     )
-    shares = reached.drop("strip_no").union(filled.selectExpr(key, "0D"))
+    with_area = centroids(polygons, key).where("lon IS NOT NULL")
+    shares = reached.drop("strip_no").union(with_area.selectExpr(key, "0D"))
     return aggregate(shares, [key], covered_share="round(sum(share), 6)")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallygrid.functions.sql import literal
 from tallygrid.operators.frames import extend
-from tallygrid.operators.joins import fits_in_broadcast, salted_join
+from tallygrid.operators.joins import fits_in_broadcast, measured, salted_join
 from tallygrid.operators.layers import BOUNDS
 
 # About 1.7 km, 28 km and 440 km. A box uses the finest size of which it spans at most 16 cells.
@@ -32,6 +32,7 @@ def box_join(
         bounds: The west, south, east and north columns of the boxes.
         cell_sizes: In degrees, ascending. They affect the speed and never the result.
     """
+    points = measured(points)
     west, south, east, north = bounds
     size = f"array({', '.join(map(literal, map(float, cell_sizes)))})[_level]"
     extent = f"greatest({east} - {west}, {north} - {south})"

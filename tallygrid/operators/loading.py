@@ -30,22 +30,6 @@ def link_reason(column: str) -> str:
     return f"unknown_{column}"
 
 
-def rejection_reason(
-    spec: TableSpec, texts: Mapping[str, str], values: Mapping[str, str], malformed: str
-) -> str:
-    """SQL for the first fault of a record, given each column's text and typed value."""
-    converted = [name for name, data_type in spec.columns.items() if data_type != "string"]
-    return first_match(
-        {
-            "malformed": malformed,
-            "bad_value": any_of(
-                f"{values[name]} IS NULL AND {texts[name]} IS NOT NULL" for name in converted
-            ),
-            "missing_required": any_of(f"{values[name]} IS NULL" for name in spec.required),
-        }
-    )
-
-
 def type_text_columns(
     df: DataFrame,
     spec: TableSpec,
@@ -61,14 +45,22 @@ def type_text_columns(
         raw: The input columns to keep with a rejected row; all of them by default.
     """
     texts = {name: name for name in spec.columns} | dict(texts or {})
-    values = dict(texts)
-    conversions = {}
-    for name, data_type in spec.columns.items():
-        if data_type != "string":
-            values[name] = f"_typed_{name}"
-            conversions[values[name]] = parsed_as(texts[name], data_type)
-    reason = rejection_reason(spec, texts, values, malformed)
-    return extend(computed_once(df, **conversions), reason=reason).selectExpr(
+    conversions = {
+        name: parsed_as(texts[name], data_type)
+        for name, data_type in spec.columns.items()
+        if data_type != "string"
+    }
+    values = texts | {name: f"_typed_{name}" for name in conversions}
+    unreadable = (f"{values[name]} IS NULL AND {texts[name]} IS NOT NULL" for name in conversions)
+    reason = first_match(
+        {
+            "malformed": malformed,
+            "bad_value": any_of(unreadable),
+            "missing_required": any_of(f"{values[name]} IS NULL" for name in spec.required),
+        }
+    )
+    typed = computed_once(df, **{values[name]: sql for name, sql in conversions.items()})
+    return extend(typed, reason=reason).selectExpr(
         *(f"{value} AS {name}" for name, value in values.items()),
         f"if(reason IS NULL, NULL, struct({', '.join(raw or df.columns)})) AS raw",
         "reason",

@@ -20,6 +20,7 @@ from tallygrid.functions.sql import literal
 from tallygrid.operators.frames import aggregate, extend, unpack
 from tallygrid.operators.joins import broadcast_if_small
 from tallygrid.sources.scratch import checkpointed
+from tallygrid.sources.sizes import spread
 
 LEAF_SIZE = 1 / 512
 # A cell has up to 8 by 8 children, so the list of them that a row of the tree holds is bounded.
@@ -61,9 +62,12 @@ def nearest_points(
         points.sparkSession, lambda: checkpointed(boxed), lambda: _index(located, leaf_size)
     )
 
-    frontier = boxed.selectExpr(key, *_BOX, "0L AS _cell", "double('inf') AS _bound")
-    for level in range(1, grid.depth + 1):
-        visits = frontier.join(branches.where(f"level = {level}"), "_cell")
+    root = branches.where("level = 1").select("children").scalar()
+    boxes = spread(boxed.selectExpr(key, *_BOX, "double('inf') AS _bound"), key)
+    frontier = _descend(boxes.withColumn("children", root), key, rank_by)
+    lower_levels = broadcast_if_small(branches)
+    for level in range(2, grid.depth + 1):
+        visits = frontier.join(lower_levels.where(f"level = {level}"), "_cell")
         frontier = _descend(visits, key, rank_by)
 
     places = aggregate(located, ["lon", "lat"], _id=f"min({point_id})", _cell=grid.cell(grid.depth))
@@ -115,7 +119,7 @@ def _index(points: DataFrame, leaf_size: float) -> tuple[_NestedGrid, DataFrame]
                           max(lat) AS north, min_by(lat, lon) AS west_lat)""",
     )
     branches = aggregate(cells, ["level", "_cell"], children="collect_list(summary)")
-    return grid, broadcast_if_small(checkpointed(branches))
+    return grid, checkpointed(branches)
 
 
 def _descend(visits: DataFrame, key: str, metric: Metric) -> DataFrame:

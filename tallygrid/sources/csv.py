@@ -9,10 +9,9 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from tallygrid.functions.sql import literal, one_of
-from tallygrid.functions.text import parsed_as
-from tallygrid.operators.frames import computed_once
-from tallygrid.operators.loading import rejection_reason, type_text_columns
+from tallygrid.functions.sql import literal
+from tallygrid.operators.frames import computed_once, union_all
+from tallygrid.operators.loading import rejected, type_text_columns
 from tallygrid.sources.specs import TableSpec
 from tallygrid.sources.tables import read_input
 
@@ -21,11 +20,11 @@ CSV_LINES = TableSpec(
     {"file_path": "string", "line_no": "bigint", "source_name": "string", "line_text": "string"},
 )
 
-_LINE_ORIGIN = ("file_path", "line_no", "line_text")
-
 # Each match must begin where the last one ended, so broken quoting cuts the list of fields short.
 _FIELD = literal(r'\G("[^"]*(?:""[^"]*)*+"|[^",]*),')
-_FIELDS = f"regexp_extract_all(line_text || ',', {_FIELD})"
+_WRITTEN_FIELDS = f"regexp_extract_all(line_text || ',', {_FIELD})"
+_UNQUOTED = """CASE WHEN startswith(f, '"') THEN replace(substr(f, 2, length(f) - 2), '""', '"')
+                    WHEN f != '' THEN f END"""
 
 
 def write_csv(df: DataFrame, path: str, file_order: Sequence[str] | None = None) -> None:
@@ -97,44 +96,16 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """Screened rows from the data lines of one source; line 1 of each file is its header."""
-    return type_text_columns(
-        _split(lines, [spec]),
-        spec,
-        texts=_field_texts(spec),
-        malformed=_is_malformed(spec),
-        raw=_LINE_ORIGIN,
-    )
-
-
-def rejected_lines(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
-    """The data lines that :func:`parse_lines` rejects and why, for many sources in one scan."""
-    branches = []
-    for spec in specs:
-        texts = _field_texts(spec)
-        values = {name: parsed_as(texts[name], kind) for name, kind in spec.columns.items()}
-        reason = rejection_reason(spec, texts, values, _is_malformed(spec))
-        branches.append(f"WHEN {literal(spec.name)} THEN {reason}")
-    checked = computed_once(_split(lines, specs), reason=f"CASE source_name {' '.join(branches)} END")
-    return checked.where("reason IS NOT NULL").drop("fields")
-
-
-def _split(lines: DataFrame, specs: Iterable[TableSpec]) -> DataFrame:
-    wanted = one_of("source_name", [spec.name for spec in specs])
-    return computed_once(lines.where(f"{wanted} AND line_no > 1"), fields=_FIELDS)
-
-
-def _is_malformed(spec: TableSpec) -> str:
-    return (
-        f"line_text IS NULL OR size(fields) != {len(spec.columns)}"
-        " OR array_join(fields, ',') != line_text"
+    data = lines.where(f"source_name = {literal(spec.name)} AND line_no > 1")
+    whole = f"size(written) = {len(spec.columns)} AND array_join(written, ',') = line_text"
+    split = computed_once(
+        computed_once(data, written=_WRITTEN_FIELDS),
+        fields=f"if({whole}, transform(written, f -> {_UNQUOTED}), NULL)",
     )
+    texts = {name: f"get(fields, {i})" for i, name in enumerate(spec.columns)}
+    return type_text_columns(split, spec, texts, malformed="fields IS NULL", raw=lines.columns)
 
 
-def _field_texts(spec: TableSpec) -> dict[str, str]:
-    return {name: _unquoted(f"get(fields, {i})") for i, name in enumerate(spec.columns)}
-
-
-def _unquoted(field: str) -> str:
-    inner = f"substr({field}, 2, length({field}) - 2)"
-    return f"""CASE WHEN startswith({field}, '"') THEN replace({inner}, '""', '"')
-                    WHEN {field} != '' THEN {field} END"""
+def rejected_lines(lines: DataFrame, specs: Iterable[TableSpec]) -> DataFrame:
+    """The data lines of some sources that :func:`parse_lines` rejects, each with its reason."""
+    return union_all(rejected(parse_lines(lines, spec)).select("raw.*", "reason") for spec in specs)

@@ -5,6 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallygrid.sources import files
 
+# The stored input of one task, where its rows are costly enough to be worth a shuffle.
+_MIN_TASK_BYTES = 128 << 10
+_MAX_TASK_BYTES = 32 << 20
+
 
 def stored_bytes(df: DataFrame) -> int:
     """The size of the files and checkpoints behind ``df``, found without running a job.
@@ -27,3 +31,11 @@ def _leaf_bytes(spark: SparkSession, leaf: JavaObject) -> int:
 def broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Repartition ahead of heavy work per row, for which Spark's sizing by bytes is too coarse."""
+    size = stored_bytes(df)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, size // _MIN_TASK_BYTES), min(16 * cores, size // _MAX_TASK_BYTES), 1)
+    return df.repartition(tasks, key)
