@@ -42,16 +42,19 @@ def exact_median(
     or two middle ranks until at most ``max_values`` values are left around each, and only those
     are sorted. ``df`` is scanned once per histogram, so it should be stored or checkpointed.
     """
-    values = df.where(f"abs({column}) < double('inf')").selectExpr(
-        f"struct({', '.join(keys) or '0 AS everything'}) AS grp", f"double({column}) AS value"
-    )
+    # The keys travel as one struct, so that null keys join like any others.
+    packed = [f"struct({', '.join(keys)}) AS grp"] if keys else []
+    finite = df.where(f"abs({column}) < double('inf')")
+    values = finite.selectExpr(*packed, f"double({column}) AS value")
+    group = values.columns[:-1]
+
     # A span is a range of a group's values: n of them, above `below` others, out of `total`.
-    spans = checkpointed(extend(_summarise(values, ["grp"]), below="0L", total="n"))
+    spans = checkpointed(extend(_summarise(values, group), below="0L", total="n"))
     while not spans.where(f"n > {max_values} AND low < high").isEmpty():
         histogram_bin = f"floor((value / 2 - low / 2) / (high / 2 - low / 2) * {HISTOGRAM_BINS})"
         spans = checkpointed(_middle_spans(values, spans, f"if(low < high, {histogram_bin}, 0)"))
     middle = _middle_spans(values, spans, "value")
-    medians = aggregate(middle, ["grp"], median="min(low) / 2 + max(low) / 2")
+    medians = aggregate(middle, group, median="min(low) / 2 + max(low) / 2")
     return medians.selectExpr(*(f"grp.{key}" for key in keys), "median")
 
 
@@ -61,8 +64,14 @@ def _summarise(values: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _middle_spans(values: DataFrame, spans: DataFrame, part: str) -> DataFrame:
     """Cut each span by an expression that rises with the value; keep parts with a middle rank."""
-    inside = lookup_join(values, spans, ["grp"]).where("value BETWEEN low AND high")
-    parts = _summarise(extend(inside, part=part), ["grp", "total", "below", "part"])
-    earlier = "sum(n) OVER (PARTITION BY grp, below ORDER BY low) - n"
-    ranked = parts.selectExpr("grp", "n", "low", "high", f"below + {earlier} AS below", "total")
+    group = values.columns[:-1]
+    if group:
+        spanned = lookup_join(values, spans, group)
+    else:
+        both_spans = spans.selectExpr("collect_list(struct(*))").scalar()
+        spanned = values.withColumn("spans", both_spans).selectExpr("value", "inline(spans)")
+    inside = extend(spanned.where("value BETWEEN low AND high"), part=part)
+    parts = _summarise(inside, [*group, "total", "below", "part"])
+    earlier = f"sum(n) OVER (PARTITION BY {', '.join([*group, 'below'])} ORDER BY low) - n"
+    ranked = parts.selectExpr(*group, "n", "low", "high", f"below + {earlier} AS below", "total")
     return ranked.where("below <= total DIV 2 AND below + n > (total - 1) DIV 2")

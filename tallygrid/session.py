@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark drop the files of a checkpoint once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The jobs share many stages. Reusing their generated classes keeps the JIT's work on them.
+    "spark.sql.codegen.cache.maxEntries": "4096",
     # Recording Python call sites costs several JVM calls for every Column operation.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

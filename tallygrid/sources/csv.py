@@ -7,7 +7,7 @@ null, while a quoted one is empty text.
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallygrid.functions.sql import literal
 from tallygrid.operators.frames import computed_once, union_all
@@ -41,13 +41,6 @@ def write_csv(df: DataFrame, path: str, file_order: Sequence[str] | None = None)
     )
 
 
-def _reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
-    # Spark reads a quoted empty field as null unless the null marker is some other, unused text.
-    return spark.read.options(
-        header=True, escape='"', nullValue=uuid.uuid4().hex, multiLine=multi_line
-    )
-
-
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -72,8 +65,17 @@ def read_csv_text(
 ) -> DataFrame:
     """Stage CSV files as text columns; ``malformed_record`` holds a record of the wrong width."""
     ddl = ", ".join(f"{name} string" for name in [*columns, "malformed_record"])
-    return _reader(spark, multi_line).csv(
-        path, schema=ddl, mode="PERMISSIVE", columnNameOfCorruptRecord="malformed_record"
+    return spark.read.csv(
+        path,
+        schema=ddl,
+        header=True,
+        multiLine=multi_line,
+        escape='"',
+        charToEscapeQuoteEscaping='"',
+        # Spark reads a quoted empty field as null unless the null marker is some unused text.
+        nullValue=uuid.uuid4().hex,
+        mode="PERMISSIVE",
+        columnNameOfCorruptRecord="malformed_record",
     )
 
 

@@ -1,12 +1,29 @@
-"""Comparing Spark results with expected rows and with DuckDB."""
+"""Building small frames, and comparing results with expected rows and with DuckDB."""
 
+import bisect
 import math
+import re
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def frame(spark: SparkSession, ddl: str, data: Iterable[Sequence]) -> DataFrame:
+    """A small frame whose size Spark knows, as it would that of a file."""
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    records = [dict(zip(schema.names, row, strict=True)) for row in data]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema), StructType.fromDDL(ddl))
+
+
+def physical_plan(df: DataFrame) -> str:
+    """The text of a frame's physical plan, with the details of each operator."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
 def rows(df: DataFrame) -> list[tuple]:
@@ -32,6 +49,24 @@ def assert_rows(
     assert len(left) == len(right), f"extra {left[len(right) :][:3]}, lost {right[len(left) :][:3]}"
 
 
+def grouped(pairs: Iterable[tuple]) -> dict:
+    """The values of key and value pairs, listed by key."""
+    groups = defaultdict(list)
+    for key, value in pairs:
+        groups[key].append(value)
+    return groups
+
+
+def assert_percentiles(found, groups: dict) -> None:
+    """Each value is a member of its group, within 1% of the rank that was asked for."""
+    assert {key for key, *_ in found} == set(groups)
+    for key, pct, count, value in found:
+        values = sorted(groups[key])
+        first, last = bisect.bisect_left(values, value) + 1, bisect.bisect_right(values, value)
+        assert count == len(values) and first <= last
+        assert first - 0.01 * count - 1 <= count * pct / 100 <= last + 0.01 * count + 1
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the Parquet tables of a folder."""
     with duckdb.connect() as connection:
@@ -46,7 +81,11 @@ def sql_rows(sql: str, data_dir: str) -> list[tuple]:
 
 
 def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
-    """Same column names, types and rows; the same order too if the statement ends in one."""
+    """Same column names, types and rows, and the same order if the statement ends in one.
+
+    The plan must also get there without pairing every row of one side with the other.
+    """
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(df))
     actual, expected = df.toArrow(), run_sql(sql, data_dir)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
