@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tallygrid.functions.sql import one_of
-from tallygrid.operators.frames import aggregate, literal_table
+from tallygrid.operators.frames import literal_table
 from tallygrid.sources import files
 from tallygrid.sources.scratch import checkpointed
 from tallygrid.sources.specs import TableSpec
@@ -32,16 +32,6 @@ class AppendedTable:
         return spark.read.schema(f"{self._spec.ddl()}, batch_id bigint").parquet(path)
 
 
-def add_up(spec: TableSpec, rows: DataFrame, **other_aggregates: str) -> DataFrame:
-    """Combine rows by key, summing every column for which no other SQL aggregate is given."""
-    sums = {
-        name: f"cast(sum({name}) AS {data_type})"
-        for name, data_type in spec.columns.items()
-        if name not in spec.key
-    }
-    return aggregate(rows, spec.key, **(sums | other_aggregates))
-
-
 @dataclass(frozen=True)
 class MergedTable:
     """A table with one row per key, kept current by a single writer.

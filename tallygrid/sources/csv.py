@@ -20,9 +20,9 @@ CSV_LINES = TableSpec(
     {"file_path": "string", "line_no": "bigint", "source_name": "string", "line_text": "string"},
 )
 
-# Each match must begin where the last one ended, so broken quoting cuts the list of fields short.
-_FIELD = literal(r'\G("[^"]*(?:""[^"]*)*+"|[^",]*),')
-_WRITTEN_FIELDS = f"regexp_extract_all(line_text || ',', {_FIELD})"
+_FIELD = r'"[^"]*(?:""[^"]*)*+"|[^",]*'
+# Most lines have only fields like these, and need no more than their quotes removed.
+_PLAIN_FIELD = r'"[^",]+"|[^",]+'
 _UNQUOTED = """CASE WHEN startswith(f, '"') THEN replace(substr(f, 2, length(f) - 2), '""', '"')
                     WHEN f != '' THEN f END"""
 
@@ -99,10 +99,16 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """Screened rows from the data lines of one source; line 1 of each file is its header."""
     data = lines.where(f"source_name = {literal(spec.name)} AND line_no > 1")
-    whole = f"size(written) = {len(spec.columns)} AND array_join(written, ',') = line_text"
+    plain, any_kind = (
+        literal(rf"\A(?:(?:{field}),){{{len(spec.columns) - 1}}}+(?:{field})\z")
+        for field in (_PLAIN_FIELD, _FIELD)
+    )
+    written = f"regexp_extract_all(line_text || ',', {literal(f'({_FIELD}),')})"
     split = computed_once(
-        computed_once(data, written=_WRITTEN_FIELDS),
-        fields=f"if({whole}, transform(written, f -> {_UNQUOTED}), NULL)",
+        data,
+        fields=f"""CASE WHEN line_text RLIKE {plain} THEN split(replace(line_text, '"'), ',')
+                        WHEN line_text RLIKE {any_kind} THEN transform({written}, f -> {_UNQUOTED})
+                   END""",
     )
     texts = {name: f"get(fields, {i})" for i, name in enumerate(spec.columns)}
     return type_text_columns(split, spec, texts, malformed="fields IS NULL", raw=lines.columns)

@@ -6,10 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tallygrid.functions.sql import literal
-from tallygrid.operators.frames import aggregate
+from tallygrid.operators.frames import add_up, aggregate
 from tallygrid.operators.joins import lookup_join
 from tallygrid.operators.loading import QUARANTINE, rejected
-from tallygrid.sources.batched import AppendedTable, MergedTable, add_up
+from tallygrid.sources.batched import AppendedTable, MergedTable
 from tallygrid.sources.scratch import checkpointed
 from tallygrid.sources.specs import TableSpec
 from tallygrid.sources.tables import TableFolder, Tables

@@ -12,10 +12,10 @@ from tallygrid.functions.dates import month_key, year_of
 from tallygrid.functions.numbers import PRICE, REVENUE, revenue_sum
 from tallygrid.functions.sql import literal
 from tallygrid.functions.text import upper_label
-from tallygrid.operators.frames import aggregate, stack_labelled, union_all
+from tallygrid.operators.frames import add_up, aggregate, stack_labelled, union_all
 from tallygrid.operators.joins import lookup_join
 from tallygrid.operators.loading import QUARANTINE
-from tallygrid.sources.batched import AppendedTable, MergedTable, add_up
+from tallygrid.sources.batched import AppendedTable, MergedTable
 from tallygrid.sources.scratch import checkpointed
 from tallygrid.sources.specs import TableSpec
 from tallygrid.sources.tables import TableFolder, Tables

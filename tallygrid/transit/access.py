@@ -13,7 +13,7 @@ from tallygrid.functions.numbers import min_max_scaled, rounded
 from tallygrid.operators.area import covered_share
 from tallygrid.operators.frames import aggregate, extend
 from tallygrid.operators.grid import CELL_SIZES
-from tallygrid.operators.joins import broadcast_if_small
+from tallygrid.operators.joins import broadcast_if_small, measured
 from tallygrid.operators.layers import centroids, make_polygons
 from tallygrid.operators.nearest import nearest_points
 from tallygrid.operators.spatial import points_near_points, points_near_polygons
@@ -120,7 +120,7 @@ def with_score(nearest: DataFrame) -> DataFrame:
 
 def _without_stops(blocks: DataFrame, stops: DataFrame) -> DataFrame:
     """The polygon layer of the blocks that hold no stop, which are all that a search needs."""
-    holders = broadcast_if_small(stops.select(BLOCK).distinct())
+    holders = broadcast_if_small(measured(stops.select(BLOCK).distinct()))
     return make_polygons(blocks.join(holders, BLOCK, "left_anti"))
 
 

@@ -36,7 +36,8 @@ def sole_coverage(
 
     ``sole_blocks`` counts those that would lose their coverage without it.
     """
-    points = stops.selectExpr(f"struct({', '.join(service)}) AS service", "stop_id", "lon", "lat")
+    packed = f"struct({', '.join(service)}) AS service"
+    points = checkpointed(stops.selectExpr(packed, "stop_id", "lon", "lat"))
     centres = centroids(make_polygons(blocks), BLOCK)
     near = points_near_points(centres, points.drop("stop_id").distinct(), radius_m)
     covering = near.select(BLOCK, "service").distinct()

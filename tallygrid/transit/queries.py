@@ -40,9 +40,13 @@ class _Layers:
     def suburbs(self) -> DataFrame:
         return self.inputs["block_suburbs"]
 
+    def stops_with(self, *columns: str) -> DataFrame:
+        clipped = stops.clipped_stops(self.inputs, self.region, self.study.route_types)
+        return clipped.select("stop_id", "lon", "lat", *columns)
+
     @cached_property
     def stops(self) -> DataFrame:
-        return checkpointed(stops.clipped_stops(self.inputs, self.region, self.study.route_types))
+        return checkpointed(self.stops_with(BLOCK))
 
     @cached_property
     def density(self) -> DataFrame:
@@ -379,13 +383,13 @@ def land_use_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def coverage_by_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blocks that each mode of transport covers, and that it alone covers."""
     layers = _Layers(spark, data_dir, Study(route_types=None))
-    return planning.sole_coverage(layers.blocks, layers.stops, ["vehicle"])
+    return planning.sole_coverage(layers.blocks, layers.stops_with("vehicle"), ["vehicle"])
 
 
 def route_sole_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blocks that each bus route covers, and that it alone covers."""
     layers = _Layers(spark, data_dir)
-    return planning.sole_coverage(layers.blocks, layers.stops, ROUTE)
+    return planning.sole_coverage(layers.blocks, layers.stops_with(*ROUTE), ROUTE)
 
 
 def coverage_gap_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -402,4 +406,4 @@ def new_stop_siting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rides_to_interchange(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest bus rides from each stop to the main interchange."""
-    return planning.rides_to_interchange(_Layers(spark, data_dir).stops)
+    return planning.rides_to_interchange(_Layers(spark, data_dir).stops_with(*ROUTE))

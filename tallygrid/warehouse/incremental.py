@@ -6,11 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tallygrid.functions.dates import year_of
-from tallygrid.operators.frames import aggregate, extend
+from tallygrid.operators.frames import add_up, aggregate, extend
 from tallygrid.operators.loading import QUARANTINE
 from tallygrid.operators.quality import find_nulls
 from tallygrid.operators.repair import drop_null_keys
-from tallygrid.sources.batched import AppendedTable, MergedTable, add_up
+from tallygrid.sources.batched import AppendedTable, MergedTable
 from tallygrid.sources.tables import TableFolder, Tables
 from tallygrid.warehouse.cleaning import DEFAULT_RULES, CleaningRules, settle_hires
 from tallygrid.warehouse.sources import SALES

@@ -24,6 +24,10 @@ def _star(spark: SparkSession, data_dir: str) -> Tables:
     return star.star_from_raw(spark, read_sources(spark, data_dir))
 
 
+def _summable_star(spark: SparkSession, data_dir: str) -> Tables:
+    return star.star_from_raw(spark, read_sources(spark, data_dir), roll_up=False)
+
+
 # Publishing
 
 
@@ -167,42 +171,42 @@ def fact_hire(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline revenue, units and revenue per transaction."""
-    return reports.kpi_overall(_star(spark, data_dir))
+    return reports.kpi_overall(_summable_star(spark, data_dir))
 
 
 def kpi_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly trend from April 2018 to December 2020."""
-    return reports.kpi_by_month(_star(spark, data_dir))
+    return reports.kpi_by_month(_summable_star(spark, data_dir))
 
 
 def kpi_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hire and sales indicators and share of revenue by season."""
-    return reports.kpi_by_season(_star(spark, data_dir))
+    return reports.kpi_by_season(_summable_star(spark, data_dir))
 
 
 def kpi_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Branches compared by revenue and revenue per transaction."""
-    return reports.kpi_by_branch(_star(spark, data_dir))
+    return reports.kpi_by_branch(_summable_star(spark, data_dir))
 
 
 def kpi_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hire and sales indicators and share of revenue by equipment category."""
-    return reports.kpi_by_category(_star(spark, data_dir))
+    return reports.kpi_by_category(_summable_star(spark, data_dir))
 
 
 def kpi_by_customer_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hire and sales indicators by customer type."""
-    return reports.kpi_by_customer_type(_star(spark, data_dir))
+    return reports.kpi_by_customer_type(_summable_star(spark, data_dir))
 
 
 def kpi_by_price_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales revenue, count, average and share by price band."""
-    return reports.kpi_by_price_scale(_star(spark, data_dir))
+    return reports.kpi_by_price_scale(_summable_star(spark, data_dir))
 
 
 def revenue_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly revenue with its change and growth."""
-    return reports.revenue_yoy(_star(spark, data_dir))
+    return reports.revenue_yoy(_summable_star(spark, data_dir))
 
 
 def year_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,12 +216,12 @@ def year_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subtotal over year, season, branch, category and customer type."""
-    return reports.revenue_cube(_star(spark, data_dir))
+    return reports.revenue_cube(_summable_star(spark, data_dir))
 
 
 def star_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers to the eight standard business questions."""
-    return slices.answer_slices(_star(spark, data_dir))
+    return slices.answer_slices(_summable_star(spark, data_dir))
 
 
 def category_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,7 +249,7 @@ def approx_sale_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and write a model per category, and compare it with the last half of 2020."""
-    series = checkpointed(forecast.monthly_revenue(_star(spark, data_dir)))
+    series = checkpointed(forecast.monthly_revenue(_summable_star(spark, data_dir)))
     models = scratch_folder(spark, "forecast").write("models", forecast.fit_models(series))
     return forecast.forecast(models, series)
 

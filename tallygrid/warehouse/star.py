@@ -9,7 +9,7 @@ from tallygrid.functions.numbers import REVENUE, as_revenue
 from tallygrid.functions.sql import any_of, first_match, literal
 from tallygrid.functions.text import trimmed_label, upper_label
 from tallygrid.operators import quality
-from tallygrid.operators.frames import aggregate, extend, literal_table, union_all
+from tallygrid.operators.frames import add_up, aggregate, extend, literal_table, union_all
 from tallygrid.operators.joins import lookup_join
 from tallygrid.operators.repair import drop_null_keys
 from tallygrid.sources.specs import TableSpec, by_name
@@ -113,14 +113,25 @@ def star_from_raw(
     raw: Tables,
     rules: CleaningRules = DEFAULT_RULES,
     bands: PriceBands = DEFAULT_BANDS,
+    roll_up: bool = True,
 ) -> Tables:
     """The star straight from raw sources, for a question that is not worth storing one for.
 
     The hire fact skips the search for orphans, which its own inner joins leave out anyway.
+
+    Args:
+        roll_up: Pass false to leave the facts at one row per transaction and cell. A report that
+            only sums their measures gives the same result that way, with one shuffle less.
     """
     clean = clean_sources(raw, rules)
+    lookups = grain_lookups(clean)
+
+    def fact(spec: TableSpec, entries: DataFrame) -> DataFrame:
+        return add_up(spec, entries) if roll_up else entries
+
     return build_star(spark, clean, bands) | LazyTables(
-        fact_hire=lambda: fact_hire(settle_hires(raw["hire"], rules), grain_lookups(clean))
+        fact_sales=lambda: fact(FACT_SALES, _sale_entries(clean["sales"], lookups, bands)),
+        fact_hire=lambda: fact(FACT_HIRE, _hire_entries(settle_hires(raw["hire"], rules), lookups)),
     )
 
 
@@ -192,28 +203,38 @@ def grain_lookups(clean: Tables) -> Tables:
 
 def fact_sales(sales: DataFrame, lookups: Tables, bands: PriceBands = DEFAULT_BANDS) -> DataFrame:
     """Revenue, units and count of cleaned sales that have an id and a positive total."""
-    counted = sales_with_scale(drop_null_keys(sales, "sales_id"), bands)
-    return _fact(counted, lookups, FACT_SALES, day="sales_date", total="total_sales_price")
+    return add_up(FACT_SALES, _sale_entries(sales, lookups, bands))
 
 
 def fact_hire(hire: DataFrame, lookups: Tables) -> DataFrame:
     """Revenue, units and count of cleaned hires with a positive total, by their start month."""
+    return add_up(FACT_HIRE, _hire_entries(hire, lookups))
+
+
+def _sale_entries(sales: DataFrame, lookups: Tables, bands: PriceBands) -> DataFrame:
+    counted = sales_with_scale(drop_null_keys(sales, "sales_id"), bands)
+    return _entries(counted, lookups, FACT_SALES, day="sales_date", total="total_sales_price")
+
+
+def _hire_entries(hire: DataFrame, lookups: Tables) -> DataFrame:
     counted = hire.where("total_hire_price > 0")
-    return _fact(counted, lookups, FACT_HIRE, day="start_date", total="total_hire_price")
+    return _entries(counted, lookups, FACT_HIRE, day="start_date", total="total_hire_price")
 
 
-def _fact(txns: DataFrame, lookups: Tables, spec: TableSpec, day: str, total: str) -> DataFrame:
-    placed = extend(txns, month_id=month_key(day))
+def _entries(txns: DataFrame, lookups: Tables, spec: TableSpec, day: str, total: str) -> DataFrame:
+    """What each transaction adds to the cells of a fact, in the fact's columns."""
+    placed = txns
     for key, lookup in lookups.items():
         placed = lookup_join(placed, lookup, [key], keys_from=txns)
-    matches = " * ".join(f"{key}_rows" for key in lookups)
+    matches = "(" + " * ".join(f"{key}_rows" for key in lookups) + ")"
     revenue, units, count = (name for name in spec.columns if name not in spec.key)
-    measures = {
-        revenue: as_revenue(f"sum({total} * ({matches}))"),
-        units: f"sum(quantity * ({matches}))",
-        count: f"sum({matches})",
+    derived = {
+        "month_id": month_key(day),
+        revenue: as_revenue(f"if({matches} = 1, {total}, {total} * {matches})"),
+        units: f"quantity * {matches}",
+        count: matches,
     }
-    return aggregate(placed, spec.key, **measures)
+    return placed.selectExpr(*(f"{derived.get(name, name)} AS {name}" for name in spec.columns))
 
 
 def key_violations(star: Tables) -> DataFrame:

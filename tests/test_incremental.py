@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallygrid.sources.batched import MergedTable, add_up
+from tallygrid.operators.frames import add_up
+from tallygrid.sources.batched import MergedTable
 from tallygrid.sources.specs import TableSpec
 from tallygrid.streaming import warehouse as streams
 from tallygrid.streaming.job import read_arrivals
