@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tallygrid.plans.transit import run_transit
 from tallygrid.plans.warehouse import run_warehouse
 from tallygrid.session import get_session
+from tallygrid.sources.catalog import schema_tables
 from tallygrid.sources.tables import TableFolder
 from tallygrid.transit import queries as transit_queries
-from tallygrid.transit.feed import load_tables, screen_gtfs_files
+from tallygrid.transit.feed import load_tables, screen_csv_files, screen_extracts, screen_gtfs_files
 from tallygrid.transit.stops import DEFAULT_STUDY, Study
 from tallygrid.warehouse import queries as warehouse_queries
+from tallygrid.warehouse.sources import read_sources
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
@@ -33,18 +35,22 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    output = run_warehouse(
-        spark, args.input, args.output, stop_after=args.stop_after, resume=not args.restart
-    )
+    read = schema_tables if args.schema else read_sources
+    output = run_warehouse(spark, args.input, args.output, read=read, **_progress(args))
     return _table_or_notice(output.subfolder("reports"), "kpi_by_season", args.stop_after)
 
 
 def _transit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    read = screen_csv_files if args.csv else screen_extracts
     study = Study(args.region, tuple(args.land_uses), tuple(args.route_types), args.radius)
-    output = run_transit(spark, args.input, args.output, study, args.stop_after, not args.restart)
+    output = run_transit(spark, args.input, args.output, study, read=read, **_progress(args))
     return _table_or_notice(output.subfolder("access/reports"), "suburb_scores", args.stop_after)
 
 
+def _progress(args: argparse.Namespace) -> dict[str, object]:
+    return {"stop_after": args.stop_after, "resume": not args.restart}
+
+
 def _table_or_notice(reports: TableFolder, name: str, stopped_after: str | None) -> DataFrame:
     if stopped_after:
         return reports.spark.sql("SELECT :stage AS stopped_after", args={"stage": stopped_after})
@@ -76,9 +82,13 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--restart", action="store_true", help="redo finished stages")
         return command
 
-    job("warehouse", _warehouse, "clean, build the star and report", ["clean", "star"])
+    warehouse = job("warehouse", _warehouse, "clean, build the star and report", ["clean", "star"])
+    warehouse.add_argument("--schema", action="store_true", help="the input is a catalog schema")
+
     job("load-gtfs", _load_gtfs, "load a folder of GTFS text files")
+
     transit = job("transit", _transit, "load the feed and study access", ["feed", "region"])
+    transit.add_argument("--csv", action="store_true", help="the input is a folder of CSV files")
     transit.add_argument("--region", default=DEFAULT_STUDY.region)
     transit.add_argument("--land-uses", nargs="+", default=DEFAULT_STUDY.land_uses)
     transit.add_argument("--route-types", nargs="+", type=int, default=DEFAULT_STUDY.route_types)

@@ -38,7 +38,7 @@ class Metric(Enum):
         return f"({2 * EQUATORIAL_RADIUS}D / sqrt({w}) * nanvl(asin(sqrt({haversine})), pi() / 2))"
 
     def lat_reach(self, distance: float) -> float:
-        """The most degrees of latitude that a path of this length gains, with a margin for noise."""
+        """The most degrees of latitude that a path of this length gains, plus float noise."""
         least_degree = 1 if self is Metric.DEGREES else _EQUATOR_DEGREE * (1 - _E2)
         return distance / least_degree + 1e-11
 

@@ -30,7 +30,8 @@ def strips(geom: pa.Array, max_height: pa.Array) -> pa.Array:
     x = _lon_at(rings, west[of], y)
     width = np.maximum(_lon_at(rings, east[of], y) - x, EDGE_TOLERANCE)
     ground = width * height * np.cos(np.radians(y))
-    fields = {"x": x, "y": y, "width": width, "share": ground / np.bincount(row[of], ground)[row[of]]}
+    share = ground / np.bincount(row[of], ground)[row[of]]
+    fields = {"x": x, "y": y, "width": width, "share": share}
 
     batch_row = np.flatnonzero(rings.present)[row[of]]
     offsets = np.searchsorted(batch_row, np.arange(len(geom) + 1)).astype(np.int32)

@@ -34,7 +34,7 @@ def covered_share(points: DataFrame, polygons: DataFrame, key: str, radius_m: fl
     )
     crossings = (
         points_around_boxes(discs, filled, BOUNDS, radius_m, METRES)
-        .selectExpr(key, "lon", "lat", "radius", "weight", "posexplode_outer(strips) AS (strip_no, strip)")
+        .selectExpr(key, *discs.columns, "posexplode_outer(strips) AS (strip_no, strip)")
         .where("abs(lat - strip.y) < radius")
     )
     half_chord = "sqrt(pow(radius, 2) - pow(lat - strip.y, 2)) / weight"

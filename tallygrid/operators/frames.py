@@ -61,4 +61,5 @@ def literal_table(
     """A few constant rows as a table inside the plan; ``columns`` maps names to SQL types."""
     casts = (f"cast(col{i} AS {kind}) AS {n}" for i, (n, kind) in enumerate(columns.items(), 1))
     values = (f"({', '.join(map(literal, row))})" for row in rows or [[None] * len(columns)])
-    return spark.sql(f"SELECT {', '.join(casts)} FROM VALUES {', '.join(values)} WHERE {bool(rows)}")
+    table = f"VALUES {', '.join(values)}"
+    return spark.sql(f"SELECT {', '.join(casts)} FROM {table} WHERE {bool(rows)}")

@@ -44,7 +44,8 @@ def box_join(
     boxes_by_cell = _with_cells(extend(boxes, _level=level), bounds, size, "_x", "_y").selectExpr(
         *boxes.columns, cell("_x", "_y")
     )
-    points_by_cell = extend(points, _level=f"explode(sequence(0, {len(cell_sizes) - 1}))").selectExpr(
+    on_every_grid = extend(points, _level=f"explode(sequence(0, {len(cell_sizes) - 1}))")
+    points_by_cell = on_every_grid.selectExpr(
         *points.columns, cell(f"floor(lon / {size})", f"floor(lat / {size})")
     )
     if fits_in_broadcast(points):
@@ -83,7 +84,7 @@ def grid_layer(layer: DataFrame, cell_size: float) -> DataFrame:
 
 
 def read_area(stored: DataFrame, cell_size: float, area: Sequence[float]) -> DataFrame:
-    """The rows of a :func:`grid_layer` in the cells that a (west, south, east, north) box touches."""
+    """The rows of a :func:`grid_layer` in the cells under a (west, south, east, north) box."""
     west, south, east, north = (f"floor({literal(limit / cell_size)})" for limit in area)
     return stored.where(f"cell_x BETWEEN {west} AND {east} AND cell_y BETWEEN {south} AND {north}")
 
@@ -91,5 +92,6 @@ def read_area(stored: DataFrame, cell_size: float, area: Sequence[float]) -> Dat
 def _z_order(x: str, y: str) -> str:
     """Interleave the bits of two cell numbers: binary digits read in base 4 have a gap each."""
     offset = 1 << (_Z_ORDER_BITS - 1)
-    wide_x, wide_y = (f"bigint(conv(bin(pmod({v} + {offset}, {2 * offset})), 4, 10))" for v in (x, y))
+    digits = (f"bin(pmod({v} + {offset}, {2 * offset}))" for v in (x, y))
+    wide_x, wide_y = (f"bigint(conv({d}, 4, 10))" for d in digits)
     return f"{wide_x} + 2 * {wide_y}"

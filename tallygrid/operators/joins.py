@@ -86,4 +86,5 @@ def _salts_by_hot_key(rows: DataFrame, key: str) -> dict[int, int]:
     largest = sample.rollup("key").count().orderBy("count", ascending=False)
     counts = dict(largest.take(MAX_HOT_KEYS + 1))
     total = counts.pop(None, 0)
-    return {k: math.ceil(pieces * n / total) for k, n in counts.items() if n > max(1, total / pieces)}
+    salts = {hashed: math.ceil(pieces * n / total) for hashed, n in counts.items() if n > 1}
+    return {hashed: n for hashed, n in salts.items() if n > 1}

@@ -39,7 +39,8 @@ def make_polygons(df: DataFrame, text: str = "geom_wkt") -> DataFrame:
     """
     if "geom" in df.columns:
         return df
-    status = first_match({"ok": "geom IS NOT NULL", "missing": wkt.is_empty_wkt(text)}, "unreadable")
+    known = {"ok": "geom IS NOT NULL", "missing": wkt.is_empty_wkt(text)}
+    status = first_match(known, otherwise="unreadable")
     kept = [name for name in df.columns if name != text]
     parsed = unpack(df, wkt.parse_boundary(text))
     return parsed.selectExpr(*kept, f"{status} AS status", "geom", *BOUNDS)

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from tallygrid.concurrency import map_concurrently
+from tallygrid.concurrency import run_concurrently
 from tallygrid.functions.sql import any_of, first_match, literal
 from tallygrid.functions.text import parsed_as
 from tallygrid.operators.frames import aggregate, computed_once, extend
@@ -122,6 +122,10 @@ def rejected(screened: DataFrame) -> DataFrame:
 
 def load_screened(screened: DataFrame, spec: TableSpec, folder: TableFolder) -> DataFrame:
     """Replace the table and its quarantine, and return the rows of the written table."""
-    outputs = [(folder, accepted(screened, spec)), (folder.subfolder(QUARANTINE), rejected(screened))]
-    table, _ = map_concurrently(folder.spark, lambda out: out[0].write(spec.name, out[1]), outputs)
+    quarantine = folder.subfolder(QUARANTINE)
+    table, _ = run_concurrently(
+        folder.spark,
+        lambda: folder.write(spec.name, accepted(screened, spec)),
+        lambda: quarantine.write(spec.name, rejected(screened)),
+    )
     return table

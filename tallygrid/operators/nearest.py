@@ -78,7 +78,8 @@ def nearest_points(
     )
     pairs = candidates.join(boxed.select(key, "geom").hint("merge"), key)
     ranking = f"rint({rank_by.value} / {rank_by.resolution}D) AS rank, _id, metres, degrees"
-    best = aggregate(unpack(pairs, distance_to("geom", "lon", "lat")), [key], best=f"min(({ranking}))")
+    distances = unpack(pairs, distance_to("geom", "lon", "lat"))
+    best = aggregate(distances, [key], best=f"min(struct({ranking}))")
     return best.selectExpr(key, f"best._id AS {point_id}", "best.metres", "best.degrees")
 
 
@@ -107,7 +108,8 @@ def _index(points: DataFrame, leaf_size: float) -> tuple[_NestedGrid, DataFrame]
     A child has the box of its points, of which the westernmost is at (``west``, ``west_lat``).
     """
     span = "greatest(max(lon) - min(lon), max(lat) - min(lat))"
-    west, south, extent = (v or 0.0 for v in points.selectExpr("min(lon)", "min(lat)", span).first())
+    limits = points.selectExpr("min(lon)", "min(lat)", span).first()
+    west, south, extent = (limit or 0.0 for limit in limits)
     bits = math.floor(extent / leaf_size).bit_length()
     grid = _NestedGrid(west, south, float(leaf_size), max(1, math.ceil(bits / _BITS_PER_LEVEL)))
 

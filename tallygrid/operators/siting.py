@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tallygrid.functions.metrics import METRES, Metric
 from tallygrid.operators.frames import aggregate, literal_table
-from tallygrid.operators.joins import lookup_join
+from tallygrid.operators.joins import lookup_join, measured
 from tallygrid.operators.quality import find_values
 from tallygrid.operators.spatial import points_near_points
 from tallygrid.sources.scratch import checkpointed
@@ -22,7 +22,8 @@ def choose_sites(
         ``pick_no``, the key, ``lon``, ``lat``, ``newly_covered`` and ``still_uncovered``.
     """
     located = points.where("lon IS NOT NULL AND lat IS NOT NULL")
-    places = checkpointed(aggregate(located, ["lon", "lat"], place=f"min({key})", weight="count(*)"))
+    merged = aggregate(located, ["lon", "lat"], place=f"min({key})", weight="count(*)")
+    places = checkpointed(merged)
     candidates = places.selectExpr("place AS site", "lon", "lat")
     reach = checkpointed(
         points_near_points(candidates, places, radius, metric).select(
@@ -33,7 +34,7 @@ def choose_sites(
     picks = []
     while remaining and len(picks) < sites:
         reached = find_values(reach, "site", [pick[1] for pick in picks]).select("place")
-        open_reach = lookup_join(reach, reached, ["place"], "left_anti")
+        open_reach = lookup_join(reach, measured(reached), ["place"], "left_anti")
         gains = aggregate(open_reach, ["site", "origin_lon", "origin_lat"], gain="sum(weight)")
         site, lon, lat, gain = gains.orderBy("gain", "site", ascending=[False, True]).first()
         remaining -= gain

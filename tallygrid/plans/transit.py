@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallygrid.operators.layers import make_polygons
 from tallygrid.operators.quality import table_row_counts
 from tallygrid.plans.stages import Stage, run_stages
-from tallygrid.sources.tables import LazyTables, TableFolder, Tables
+from tallygrid.sources.tables import LazyTables, Reader, TableFolder, Tables
 from tallygrid.transit import access, reports
 from tallygrid.transit.feed import load_tables, screen_extracts
 from tallygrid.transit.stops import DEFAULT_STUDY, Study, clipped_stops, served_stops
@@ -19,29 +19,35 @@ ACCESS_TABLES = ("density", "coverage_by_shape", "coverage_by_centroid", "neares
 
 def run_transit(
     spark: SparkSession,
-    data_dir: str,
+    source: str,
     output_dir: str,
     study: Study = DEFAULT_STUDY,
     stop_after: str | None = None,
     resume: bool = True,
+    read: Reader = screen_extracts,
 ) -> TableFolder:
     """Fill the subfolders ``feed``, ``region`` and ``access``, each from those before it.
 
     The study sees only the rows that the load accepted. See
     :func:`tallygrid.plans.stages.run_stages` for ``stop_after`` and ``resume``.
+
+    Args:
+        read: Screens the eleven raw tables at ``source``. By default that is a folder of extracts;
+            with :func:`tallygrid.transit.feed.screen_csv_files` it is a folder of CSV files.
     """
     output = TableFolder(spark, output_dir)
     feed, region = output.subfolder("feed"), output.subfolder("region")
 
     def analyse(folder: TableFolder) -> DataFrame:
-        return publish_access(region["blocks"], region["stops"], feed["block_suburbs"], folder, study)
+        suburbs = feed["block_suburbs"]
+        return publish_access(region["blocks"], region["stops"], suburbs, folder, study)
 
     stages = [
-        Stage("feed", LOADED, partial(load_tables, screen_extracts(spark, data_dir))),
+        Stage("feed", LOADED, partial(load_tables, read(spark, source))),
         Stage("region", REGION_TABLES, partial(publish_region, feed, study=study)),
         Stage("access", ACCESS_TABLES, analyse),
     ]
-    run_stages(stages, output, (data_dir, study), stop_after, resume)
+    run_stages(stages, output, (read.__name__, source, study), stop_after, resume)
     return output
 
 
@@ -70,7 +76,9 @@ def publish_access(
     by_shape, by_centroid, nearest = folder.write_all(
         LazyTables(
             coverage_by_shape=lambda: access.coverage_by_shape(density, stops, study.radius_m),
-            coverage_by_centroid=lambda: access.coverage_by_centroid(density, stops, study.radius_m),
+            coverage_by_centroid=lambda: access.coverage_by_centroid(
+                density, stops, study.radius_m
+            ),
             nearest=lambda: access.with_nearest_distance(density, density, stops),
         )
     ).values()
@@ -81,7 +89,9 @@ def publish_access(
         high_density_suburbs=lambda: reports.high_density_suburbs(density, suburbs),
         mid_density_suburbs=lambda: reports.mid_density_suburbs(density, suburbs),
         low_density_suburbs=lambda: reports.low_density_suburbs(density, suburbs),
-        coverage_summary=lambda: reports.coverage_summary({"shape": by_shape, "centroid": by_centroid}),
+        coverage_summary=lambda: reports.coverage_summary(
+            {"shape": by_shape, "centroid": by_centroid}
+        ),
         coverage_gaps=lambda: reports.coverage_gaps(by_shape, suburbs),
         farthest_blocks=lambda: reports.farthest_blocks(nearest),
         isolated_blocks=lambda: reports.isolated_blocks(nearest, suburbs),

@@ -9,7 +9,7 @@ from tallygrid.functions.sql import decode
 from tallygrid.operators.frames import extend
 from tallygrid.operators.quality import tally
 from tallygrid.plans.stages import Stage, run_stages
-from tallygrid.sources.tables import LazyTables, TableFolder, Tables
+from tallygrid.sources.tables import LazyTables, Reader, TableFolder, Tables
 from tallygrid.warehouse.audit import findings
 from tallygrid.warehouse.cleaning import DEFAULT_RULES, CleaningRules, clean_sources
 from tallygrid.warehouse.reports import REPORTS, control_totals, report_suite
@@ -33,26 +33,31 @@ _REPAIRED_VALUES = {
 
 def run_warehouse(
     spark: SparkSession,
-    data_dir: str,
+    source: str,
     output_dir: str,
     rules: CleaningRules = DEFAULT_RULES,
     bands: PriceBands = DEFAULT_BANDS,
     stop_after: str | None = None,
     resume: bool = True,
+    read: Reader = read_sources,
 ) -> TableFolder:
     """Fill the subfolders ``clean``, ``star`` and ``reports``, each from the one before.
 
     See :func:`tallygrid.plans.stages.run_stages` for ``stop_after`` and ``resume``.
+
+    Args:
+        read: Finds the eight raw tables at ``source``. By default that is a folder of extracts;
+            with :func:`tallygrid.sources.catalog.schema_tables` it is a schema of the catalog.
     """
     output = TableFolder(spark, output_dir)
-    raw = read_sources(spark, data_dir)
+    raw = read(spark, source)
     star = build_star(spark, output.subfolder("clean"), bands)
     stages = [
         Stage("clean", SOURCES, partial(publish_clean, raw, rules=rules)),
         Stage("star", STAR, partial(publish_star, star)),
         Stage("reports", REPORTS, partial(publish_reports, output.subfolder("star"))),
     ]
-    run_stages(stages, output, (data_dir, rules, bands), stop_after, resume)
+    run_stages(stages, output, (read.__name__, source, rules, bands), stop_after, resume)
     return output
 
 

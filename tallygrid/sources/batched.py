@@ -92,7 +92,9 @@ class MergedTable:
         self._publish(batch_id, self._scan(self._log_path("rows")), overwrite="dynamic")
 
     def _publish(self, batch_id: int, rows: DataFrame, overwrite: str) -> None:
-        writer = rows.hint("rebalance", "part").write.option("partitionOverwriteMode", overwrite)
+        # Sorting gives few files per partition and still splits a large one among tasks.
+        ordered = rows.orderBy("part", *self.spec.key)
+        writer = ordered.write.option("partitionOverwriteMode", overwrite)
         writer.parquet(self._table_path, mode="overwrite", partitionBy="part")
         self._mark("applied", batch_id)
 

@@ -11,10 +11,13 @@ from tallygrid.concurrency import map_concurrently
 from tallygrid.sources import files
 
 Tables = Mapping[str, DataFrame]
+Reader = Callable[[SparkSession, str], Tables]
+
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str, ddl: str) -> DataFrame:
-    """The input table ``<data_dir>/<name>.parquet``, a file or a folder, under a declared schema."""
+    """The file or folder ``<data_dir>/<name>.parquet`` under a declared schema."""
     return spark.read.schema(ddl).parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -68,7 +71,7 @@ class TableFolder(Tables):
 
         If ``df`` reads the table that it replaces, checkpoint it first.
         """
-        df.write.mode("overwrite").parquet(self.path_of(name))
+        df.write.option(_MARK_SUCCESS, True).parquet(self.path_of(name), mode="overwrite")
         self._written[name] = self.spark.read.schema(df.schema).parquet(self.path_of(name))
         return self._written[name]
 

@@ -13,7 +13,8 @@ def read_arrivals(
     spark: SparkSession, path: str, spec: TableSpec, files_per_batch: int = 1_000
 ) -> DataFrame:
     """A stream of the Parquet files that appear in a folder, under a declared schema."""
-    return spark.readStream.schema(spec.ddl()).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(spec.ddl()).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 class StreamingJob(ABC):
@@ -36,8 +37,8 @@ class StreamingJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the saved progress: once through what has arrived, or ``every`` interval."""
-        writer = stream.writeStream.foreachBatch(self.apply_batch)
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = stream.writeStream.foreachBatch(self.apply_batch).trigger(**trigger)
         return writer.start(checkpointLocation=self.folder.path_of("_checkpoint"))
 
     def catch_up(self, stream: DataFrame) -> None:

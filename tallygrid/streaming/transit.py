@@ -1,6 +1,5 @@
 """A stream of stop times, kept as the routes that call at each stop."""
 
-from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,7 +14,7 @@ from tallygrid.sources.specs import TableSpec
 from tallygrid.sources.tables import TableFolder, Tables
 from tallygrid.streaming.job import StreamingJob
 from tallygrid.transit.feed import screen_stop_times
-from tallygrid.transit.stops import BUS, ROUTE, named_routes
+from tallygrid.transit.stops import BUS, ROUTE, RouteTypes, named_routes
 from tallygrid.transit.tables import STOP_TIMES_RAW
 
 STOP_ROUTE_CALLS = TableSpec(
@@ -39,9 +38,7 @@ class StopRouteStream(StreamingJob):
         feed: The static ``trips`` and ``routes``.
     """
 
-    def __init__(
-        self, folder: TableFolder, feed: Tables, route_types: Collection[int] | None = (BUS,)
-    ) -> None:
+    def __init__(self, folder: TableFolder, feed: Tables, route_types: RouteTypes = (BUS,)) -> None:
         super().__init__(folder)
         self.quarantine = AppendedTable(folder.subfolder(QUARANTINE), _REJECTED)
         self._calls = AppendedTable(folder, _CALLS)

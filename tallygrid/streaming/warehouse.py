@@ -3,7 +3,6 @@
 ``clean`` is the static side: the cleaned customers, equipment and staff, by source name.
 """
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -38,7 +37,7 @@ DAILY_REVENUE = TableSpec(
     key=("business_date", "company_branch"),
 )
 
-_ASSESSED_HIRE = replace(HIRE, columns={**HIRE.columns, "raw_total": PRICE, "drop_reason": "string"})
+_ASSESSED_HIRE = TableSpec("hire", {**HIRE.columns, "raw_total": PRICE, "drop_reason": "string"})
 _RECEIVED = TableSpec("received", {"kind": "string", **SALES.columns, **HIRE.columns})
 
 
@@ -148,7 +147,8 @@ class DailyRevenueStream(StreamingJob):
             cleaning.clean_sales(rows.where("kind = 'sale'"), self._rules),
             cleaning.clean_hires(rows.where("kind = 'hire'"), customer, staff, self._rules),
         ).where("total_price > 0 AND txn_date IS NOT NULL")
-        branches = aggregate(staff, ["staff_id"], company_branch=f"min({upper_label('company_branch')})")
+        first_branch = f"min({upper_label('company_branch')})"
+        branches = aggregate(staff, ["staff_id"], company_branch=first_branch)
         placed = lookup_join(txns, branches, ["staff_id"], "left", keys_from=rows)
         return aggregate(
             placed.withColumnRenamed("txn_date", "business_date"),

@@ -63,12 +63,15 @@ def coverage_by_shape(
         nearest = nearest_points(stops, others, BLOCK, "stop_id", metric)
         reached = nearest.where(f"{metric.value} <= {radius}")
     else:
-        reached = points_near_polygons(stops.select("lon", "lat").distinct(), others, radius, metric)
+        positions = stops.select("lon", "lat").distinct()
+        reached = points_near_polygons(positions, others, radius, metric)
     return _flagged(blocks, reached.select(BLOCK).union(stops.select(BLOCK)))
 
 
-def coverage_by_centroid(blocks: DataFrame, stops: DataFrame, radius_m: float = WALK_M) -> DataFrame:
-    """Each block's code and whether it is ``covered``: a stop is within the radius of its centre."""
+def coverage_by_centroid(
+    blocks: DataFrame, stops: DataFrame, radius_m: float = WALK_M
+) -> DataFrame:
+    """Like :func:`coverage_by_shape`, but measured from the block's centre of area."""
     return _flagged(blocks, stops_near_centres(blocks, stops, radius_m))
 
 

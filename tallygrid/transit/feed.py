@@ -47,7 +47,7 @@ def screen_extracts(spark: SparkSession, data_dir: str) -> Tables:
     return LazyTables(**{name: partial(screen, spec) for name, spec in LOADED.items()})
 
 
-def screen_gtfs_files(spark: SparkSession, feed_dir: str) -> Tables:
+def screen_gtfs_files(spark: SparkSession, feed_dir: str) -> LazyTables:
     """Screened rows of the eight feed tables, from a folder of ``<table>.txt`` CSV files."""
 
     def screen(spec: TableSpec) -> DataFrame:
@@ -62,6 +62,15 @@ def screen_gtfs_files(spark: SparkSession, feed_dir: str) -> Tables:
     return LazyTables(**{name: partial(screen, spec) for name, spec in FEED.items()})
 
 
+def screen_csv_files(spark: SparkSession, csv_dir: str) -> Tables:
+    """:func:`screen_gtfs_files`, and the three census tables from ``<table>.csv`` beside them."""
+    census = {
+        name: partial(read_csv_typed, spark, f"{csv_dir}/{name}.csv", spec)
+        for name, spec in tables.CENSUS.items()
+    }
+    return screen_gtfs_files(spark, csv_dir) | LazyTables(**census)
+
+
 def load_trips_file(path: str, folder: TableFolder) -> DataFrame:
     """Load trips in the feed's column order as they are, and return the written table.
 
@@ -109,7 +118,10 @@ def key_violations(feed: Tables) -> DataFrame:
         if spec.key:
             first, second = (*spec.key, "NULL")[:2]
             found[spec.name] = quality.check_primary_key(feed[spec.name], spec.key).selectExpr(
-                f"string({first}) AS key_1", f"string({second}) AS key_2", "row_count", "distinct_rows"
+                f"string({first}) AS key_1",
+                f"string({second}) AS key_2",
+                "row_count",
+                "distinct_rows",
             )
     return stack_labelled(found, "table_name")
 

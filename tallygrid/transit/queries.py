@@ -101,7 +101,8 @@ def transit_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the study with a stop after the load, resume it and return the suburb ranking."""
     output_dir = scratch_folder(spark, "transit").path
     plan.run_transit(spark, data_dir, output_dir, stop_after="feed")
-    return plan.run_transit(spark, data_dir, output_dir).subfolder("access/reports")["suburb_scores"]
+    output = plan.run_transit(spark, data_dir, output_dir)
+    return output.subfolder("access/reports")["suburb_scores"]
 
 
 # Single loads

@@ -55,12 +55,14 @@ def suburb_concentration(
     totals = _by_suburb(
         blocks, suburbs, industrial_blocks="count(*)", area_km2=rounded("sum(areasqkm21)", 2)
     )
-    return _ranked(totals.where(f"industrial_blocks >= {min_blocks}"), "industrial_blocks").limit(top)
+    large = totals.where(f"industrial_blocks >= {min_blocks}")
+    return _ranked(large, "industrial_blocks").limit(top)
 
 
 def density_listing(density: DataFrame) -> DataFrame:
     """Every block's stop counts, from the lowest density to the highest."""
-    listed = density.select(BLOCK, "mb_cat21", "areasqkm21", "stop_count", "distinct_stops", DENSITY)
+    counts = ("stop_count", "distinct_stops")
+    listed = density.select(BLOCK, "mb_cat21", "areasqkm21", *counts, DENSITY)
     return listed.orderBy(F.asc_nulls_last(DENSITY), BLOCK)
 
 
@@ -113,7 +115,11 @@ def low_density_suburbs(
 ) -> DataFrame:
     """The suburbs with the most poorly served blocks."""
     served = _density_class(
-        density, suburbs, f"< {below}", min_blocks, blocks_with_zero_stops="count_if(stop_count = 0)"
+        density,
+        suburbs,
+        f"< {below}",
+        min_blocks,
+        blocks_with_zero_stops="count_if(stop_count = 0)",
     )
     return _ranked(served, "industrial_blocks").limit(top)
 
@@ -183,7 +189,8 @@ def distance_stats(nearest: DataFrame) -> DataFrame:
         min=f"min({DISTANCE})",
         max=f"max({DISTANCE})",
     )
-    figures = (f"{rounded(name, 2)} AS {name}_distance_m" for name in ("mean", "median", "min", "max"))
+    names = ("mean", "median", "min", "max")
+    figures = (f"{rounded(name, 2)} AS {name}_distance_m" for name in names)
     return summary.withColumn("median", median).selectExpr("total_blocks", *figures)
 
 
@@ -229,7 +236,7 @@ def suburb_scores(
     score: DataFrame, suburbs: DataFrame, min_blocks: int = 3, top: int = 15
 ) -> DataFrame:
     """The suburbs with the best average access score."""
-    figures = {f"{name}_score": rounded(f"{name}(access_score)", 4) for name in ("avg", "min", "max")}
+    figures = {f"{f}_score": rounded(f"{f}(access_score)", 4) for f in ("avg", "min", "max")}
     scores = _by_suburb(score, suburbs, block_count="count(*)", **figures)
     return _ranked(scores.where(f"block_count >= {min_blocks}"), "avg_score").limit(top)
 

@@ -5,6 +5,7 @@ stop is measured against every edge, with no grid and no tree.
 """
 
 from tallygrid.functions.metrics import EQUATORIAL_RADIUS, FLATTENING
+from tallygrid.functions.wkt import BOUNDARY_PATTERN, EMPTY_PATTERN
 from tallygrid.sources.csv_sql import line_ctes, typed_sql
 from tallygrid.sources.specs import TableSpec
 from tallygrid.transit.stops import VEHICLES
@@ -41,24 +42,25 @@ def _number_text(value: str) -> str:
 
 _CSV_SOURCES = (ADDRESS, *LINE_SOURCES)
 _STOP_TIME_NUMBERS = {c: kind for c, kind in STOP_TIMES.columns.items() if kind != "string"}
+_TYPED_NUMBERS = ", ".join(f"{typed_sql(c, t)} AS {c}" for c, t in _STOP_TIME_NUMBERS.items())
+_READABLE_NUMBERS = " AND ".join(
+    f"(raw.{c} IS NULL OR {typed_sql(f'raw.{c}', t)} IS NOT NULL)"
+    for c, t in _STOP_TIME_NUMBERS.items()
+)
 
 WITH_FEED = f"""
 WITH {",".join(map(line_ctes, _CSV_SOURCES))},
 stop_times AS (
-    SELECT * REPLACE ({", ".join(f"{typed_sql(c, k)} AS {c}" for c, k in _STOP_TIME_NUMBERS.items())})
+    SELECT * REPLACE ({_TYPED_NUMBERS})
     FROM (SELECT * REPLACE (
-              nullif(stop_sequence, '') AS stop_sequence, nullif(stop_headsign, '') AS stop_headsign,
+              nullif(stop_sequence, '') AS stop_sequence,
+              nullif(stop_headsign, '') AS stop_headsign,
               nullif(pickup_type, '') AS pickup_type, nullif(drop_off_type, '') AS drop_off_type,
               nullif(regexp_extract(shape_dist_traveled, '(?s)^"?(.*?)"?$', 1), '')
                   AS shape_dist_traveled)
           FROM stop_times_raw) raw
     WHERE trip_id IS NOT NULL AND stop_id IS NOT NULL AND raw.stop_sequence IS NOT NULL
-      AND {
-    " AND ".join(
-        f"(raw.{c} IS NULL OR {typed_sql(f'raw.{c}', kind)} IS NOT NULL)"
-        for c, kind in _STOP_TIME_NUMBERS.items()
-    )
-}
+      AND {_READABLE_NUMBERS}
 )
 """
 
@@ -115,7 +117,10 @@ REQUIRED_NULLS = _union(
 def _load_ctes(spec: TableSpec) -> str:
     name = spec.name
     filled = [f"{column} IS NOT NULL" for column in spec.required]
-    linked = [f"({c} IS NULL OR {c} IN (SELECT p.{c} FROM {p}_loaded p))" for c, p in spec.links.items()]
+    linked = [
+        f"({column} IS NULL OR {column} IN (SELECT p.{column} FROM {parent}_loaded p))"
+        for column, parent in spec.links.items()
+    ]
     unique = f"""FROM (SELECT DISTINCT * FROM {name}_valid)
                  QUALIFY count(*) OVER (PARTITION BY {", ".join(spec.key)}) = 1"""
     return f""",
@@ -145,19 +150,13 @@ WHERE route_type = 3 GROUP BY ALL"""
 
 # The access study
 
-_NUMBER = r"[-+]?(?:\d+\.?\d*|\.\d+)(?:e[-+]?\d+)?"
-_POINT = rf"\s*{_NUMBER}\s+{_NUMBER}\s*"
-_RING = rf"\s*\({_POINT}(?:,{_POINT}){{3,}}\)\s*"
-_POLYGON = rf"\s*\({_RING}(?:,{_RING})*\)\s*"
-_BOUNDARY = rf"(?i)\s*(?:polygon{_POLYGON}|multipolygon\s*\({_POLYGON}(?:,{_POLYGON})*\)\s*)"
-
 _STUDY_CTES = rf"""
 nested AS (
     SELECT mb_code21, if(geom_wkt ILIKE '%multi%', list_text, '[' || list_text || ']') AS list_text
     FROM (SELECT *, translate(regexp_replace(regexp_extract(geom_wkt, '(?s)\(.*\)'),
-                                             '(?i)({_NUMBER})\s+({_NUMBER})', '[\1,\2]', 'g'),
+                                             '([^\s,()]+)\s+([^\s,()]+)', '[\1,\2]', 'g'),
                               '()', '[]') AS list_text
-          FROM mesh_blocks WHERE geom_wkt SIMILAR TO '{_BOUNDARY}')
+          FROM mesh_blocks WHERE geom_wkt SIMILAR TO '{BOUNDARY_PATTERN}')
 ),
 rings AS (
     FROM (SELECT mb_code21, part_no, generate_subscripts(part, 1) AS ring_no, unnest(part) AS ring
@@ -183,7 +182,8 @@ centres AS (
            min_lat + sum(turn * my) / sum(turn * area) AS centroid_lat
     FROM (SELECT mb_code21, min_lon, min_lat, sum(z) AS area,
                  sign(sum(z)) * if(ring_no = 1, 1, -1) AS turn,
-                 sum(z * (x0 + x1 - 2 * min_lon)) / 3 AS mx, sum(z * (y0 + y1 - 2 * min_lat)) / 3 AS my
+                 sum(z * (x0 + x1 - 2 * min_lon)) / 3 AS mx,
+                 sum(z * (y0 + y1 - 2 * min_lat)) / 3 AS my
           FROM (SELECT *, (x0 - min_lon) * dy - (y0 - min_lat) * dx AS z
                 FROM edges JOIN extents USING (mb_code21))
           GROUP BY mb_code21, min_lon, min_lat, part_no, ring_no)
@@ -211,7 +211,9 @@ holds AS (
     GROUP BY mb_code21, lon, lat, part_no
     HAVING bool_or(touches) OR bool_and(encloses = (ring_no = 1))
 ),
-region AS (SELECT * EXCLUDE geom_wkt FROM mesh_blocks WHERE lower(gcc_name21) ^@ 'greater melbourne'),
+region AS (
+    SELECT * EXCLUDE geom_wkt FROM mesh_blocks WHERE lower(gcc_name21) ^@ 'greater melbourne'
+),
 studied AS (FROM region WHERE mb_cat21 IN ('Industrial', 'Primary Production')),
 suburbs AS (SELECT mb_code_2021 AS mb_code21, sal_name_2021 AS suburb_name FROM block_suburbs),
 served AS (
@@ -263,7 +265,8 @@ pairs AS (
 nearest AS (
     SELECT density.* EXCLUDE distinct_stops, nearest_stop_m
     FROM density LEFT JOIN (
-        SELECT mb_code21, first(metres ORDER BY round(degrees, 12), stop_id, metres) AS nearest_stop_m
+        SELECT mb_code21,
+               first(metres ORDER BY round(degrees, 12), stop_id, metres) AS nearest_stop_m
         FROM pairs GROUP BY ALL) USING (mb_code21)
 ),
 score AS (
@@ -302,10 +305,10 @@ STOP_POINTS = f"{WITH_STUDY} SELECT stop_id, stop_name, geom_wkt, srid FROM poin
 STOP_ROUTES = f"{WITH_STUDY} SELECT DISTINCT * EXCLUDE (lon, lat) FROM served"
 REGION_BUS_STOPS = f"{WITH_STUDY} SELECT * EXCLUDE (lon, lat, route_type) FROM bus_stops"
 
-BLOCK_BOUNDARIES = rf"""{WITH_STUDY}
+BLOCK_BOUNDARIES = f"""{WITH_STUDY}
 SELECT mb_code21,
        CASE WHEN part_count IS NOT NULL THEN 'ok'
-            WHEN coalesce(geom_wkt, '') SIMILAR TO '(?i)\s*(([a-z]+\s+){{0,2}}empty\s*)?' THEN 'missing'
+            WHEN coalesce(geom_wkt, '') SIMILAR TO '{EMPTY_PATTERN}' THEN 'missing'
             ELSE 'unreadable' END AS status,
        extents.* EXCLUDE mb_code21
 FROM mesh_blocks LEFT JOIN extents USING (mb_code21)"""
@@ -322,7 +325,8 @@ WHERE stop_id IS NOT NULL AND lon IS NOT NULL"""
 CELL_LOADS = f"""{WITH_STUDY}
 SELECT cell_x::int AS cell_x, cell_y::int AS cell_y,
        count(mb_code21) AS block_count, count(srid) AS stop_count
-FROM (SELECT *, unnest(generate_series(floor(min_lat * 128)::int, floor(max_lat * 128)::int)) AS cell_y
+FROM (SELECT *, unnest(generate_series(floor(min_lat * 128)::int, floor(max_lat * 128)::int))
+                    AS cell_y
       FROM (SELECT *, unnest(generate_series(floor(min_lon * 128)::int, floor(max_lon * 128)::int))
                           AS cell_x FROM extents)
       UNION ALL BY NAME

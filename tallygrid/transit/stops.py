@@ -17,6 +17,9 @@ from tallygrid.sources.tables import Tables
 BLOCK = "mb_code21"
 ROUTE = ("route_number", "route_name")
 
+# GTFS route types to keep, or None for all.
+RouteTypes = Collection[int] | None
+
 BUS = 3
 
 # Vehicle labels by GTFS route type.
@@ -74,16 +77,19 @@ def export_points(stops: DataFrame) -> DataFrame:
     return stop_layer(stops).selectExpr("stop_id", "stop_name", _POINT_TEXT, "srid")
 
 
-def named_routes(routes: DataFrame, route_types: Collection[int] | None) -> DataFrame:
+def named_routes(routes: DataFrame, route_types: RouteTypes) -> DataFrame:
     """The distinct number, name and type of each route id, for some or all route types."""
     if route_types is not None:
         routes = find_values(routes, "route_type", route_types)
     return routes.selectExpr(
-        "route_id", "route_short_name AS route_number", "route_long_name AS route_name", "route_type"
+        "route_id",
+        "route_short_name AS route_number",
+        "route_long_name AS route_name",
+        "route_type",
     ).distinct()
 
 
-def routes_by_stop(feed: Tables, route_types: Collection[int] | None = None) -> DataFrame:
+def routes_by_stop(feed: Tables, route_types: RouteTypes = None) -> DataFrame:
     """The distinct routes, labelled by vehicle, that call at each stop id.
 
     Routes with equal number, name and type merge. The timetable is reduced to pairs of ids before
@@ -103,12 +109,12 @@ def stop_routes(feed: Tables) -> DataFrame:
     return broadcast_if_small(listings).join(routes_by_stop(feed), "stop_id")
 
 
-def served_stops(feed: Tables, route_types: Collection[int] | None) -> DataFrame:
+def served_stops(feed: Tables, route_types: RouteTypes) -> DataFrame:
     """A point layer of each distinct listing of a stop with each route that serves it."""
     return _with_routes(broadcast_if_small(_listings(feed)), feed, route_types)
 
 
-def clipped_stops(feed: Tables, blocks: DataFrame, route_types: Collection[int] | None) -> DataFrame:
+def clipped_stops(feed: Tables, blocks: DataFrame, route_types: RouteTypes) -> DataFrame:
     """:func:`served_stops` once per block that holds them, with that block's code.
 
     A stop on an edge between two blocks thus comes twice. Listings are placed before their routes
@@ -128,7 +134,7 @@ def _listings(feed: Tables) -> DataFrame:
     return stop_layer(feed["stops"]).select("stop_id", "stop_name", "lon", "lat", "srid").distinct()
 
 
-def _with_routes(listings: DataFrame, feed: Tables, route_types: Collection[int] | None) -> DataFrame:
+def _with_routes(listings: DataFrame, feed: Tables, route_types: RouteTypes) -> DataFrame:
     return listings.join(routes_by_stop(feed, route_types), "stop_id")
 
 

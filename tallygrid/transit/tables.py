@@ -112,11 +112,19 @@ BLOCKS = TableSpec(
 )
 
 # The order of the columns in the feed's trips file.
-TRIPS_FILE_ORDER = ("route_id", "service_id", "trip_id", "shape_id", "trip_headsign", "direction_id")
+TRIPS_FILE_ORDER = (
+    "route_id",
+    "service_id",
+    "trip_id",
+    "shape_id",
+    "trip_headsign",
+    "direction_id",
+)
 
 # Parents come before their children.
 FEED = by_name(AGENCY, CALENDAR, SHAPES, STOPS, CALENDAR_DATES, ROUTES, TRIPS, STOP_TIMES)
-LOADED = FEED | by_name(COUNCILS, SUBURBS, BLOCKS)
+CENSUS = by_name(COUNCILS, SUBURBS, BLOCKS)
+LOADED = FEED | CENSUS
 
 LINE_SOURCES = (AGENCY, CALENDAR, CALENDAR_DATES, SHAPES, COUNCILS)
 PARQUET_SOURCES = (ROUTES, TRIPS, STOPS, STOP_TIMES_RAW, BLOCKS, SUBURBS)

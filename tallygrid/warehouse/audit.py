@@ -47,8 +47,9 @@ def findings(raw: Tables, clean: Tables) -> Tables:
 
 def duplicate_keys(raw: Tables) -> DataFrame:
     """Ids that several rows of one source hold; the null ids of a source are one group."""
+    columns = ("key_value", "row_count")
     repeats = {
-        name: quality.find_duplicate_keys(raw[name], SOURCES[name].key).toDF("key_value", "row_count")
+        name: quality.find_duplicate_keys(raw[name], SOURCES[name].key).toDF(*columns)
         for name in UNIQUE_ID_SOURCES
     }
     return stack_labelled(repeats, "table_name")

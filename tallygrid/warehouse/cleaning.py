@@ -121,7 +121,11 @@ def assess_hires(
     marked = mark_orphans(marked, customer, "customer_id", "_no_customer")
     marked = mark_orphans(marked, staff, "staff_id", "_no_staff", keys_from=hire)
     reason = first_match(
-        {"unknown_customer": "_no_customer", "unknown_staff": "_no_staff", "reversed": REVERSED_HIRE}
+        {
+            "unknown_customer": "_no_customer",
+            "unknown_staff": "_no_staff",
+            "reversed": REVERSED_HIRE,
+        }
     )
     return marked.selectExpr(*hire.columns, "raw_total", f"{reason} AS drop_reason")
 

@@ -60,7 +60,8 @@ def fit_models(series: DataFrame, training: tuple[int, int] = TRAINING_MONTHS) -
         },
     )
     levels = ", ".join(f"'{name}', mean_{name} - slope * {middle[name]}D" for name in SEASONS)
-    return fitted.selectExpr(*SERIES, f"stack({len(SEASONS)}, {levels}) AS (season, level)", "slope")
+    per_season = f"stack({len(SEASONS)}, {levels}) AS (season, level)"
+    return fitted.selectExpr(*SERIES, per_season, "slope")
 
 
 def forecast(

@@ -38,8 +38,8 @@ def warehouse_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the star and check its keys; count each table's rows and violations."""
-    folder = scratch_folder(spark, "star")
-    return plan.publish_star(_star(spark, data_dir), folder)
+    tables = star.build_star(spark, _clean(spark, data_dir))
+    return plan.publish_star(tables, scratch_folder(spark, "star"))
 
 
 def warehouse_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """Where every raw transaction and its money went on the way to the facts."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 
 from tallygrid.functions.numbers import revenue_sum
@@ -29,8 +27,8 @@ def reconcile_revenue(
     void = one_of("sales_id", rules.void_sales)
     matched = union_all(
         [
-            _before_matching(sales, "sale", "total_sales_price", void, {"no_id": "sales_id IS NULL"}),
-            _before_matching(hires, "hire", "total_hire_price", "drop_reason IS NOT NULL", {}),
+            _before_matching(sales, "sale", "total_sales_price", void, no_id="sales_id IS NULL"),
+            _before_matching(hires, "hire", "total_hire_price", "drop_reason IS NOT NULL"),
         ]
     )
     keys = raw["sales"].select(*_PARENTS).union(raw["hire"].select(*_PARENTS))
@@ -39,7 +37,8 @@ def reconcile_revenue(
         matched = lookup_join(matched, listed, [key], "left", keys_from=keys)
 
     matches = "(" + " * ".join(f"{key}_rows" for key in _PARENTS) + ")"
-    by_matches = first_match({"counted": f"{matches} = 1", "multiplied": f"{matches} > 1"}, "unmatched")
+    counted = {"counted": f"{matches} = 1", "multiplied": f"{matches} > 1"}
+    by_matches = first_match(counted, otherwise="unmatched")
     return aggregate(
         extend(matched, outcome=f"coalesce(set_aside, {by_matches})"),
         ["kind", "outcome"],
@@ -51,7 +50,7 @@ def reconcile_revenue(
 
 
 def _before_matching(
-    txns: DataFrame, kind: str, total: str, removed: str, other_faults: Mapping[str, str]
+    txns: DataFrame, kind: str, total: str, removed: str, **other_faults: str
 ) -> DataFrame:
     faults = {"removed": removed, "not_positive": f"({total} > 0) IS NOT TRUE", **other_faults}
     return txns.selectExpr(

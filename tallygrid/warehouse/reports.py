@@ -92,7 +92,8 @@ def kpi_by_branch(star: Tables) -> DataFrame:
 
     Hires and sales without a branch are not known to belong together, and get a row each.
     """
-    facts = extend(stacked_facts(star), _unplaced_sale="company_branch IS NULL AND hire_count IS NULL")
+    unplaced_sale = "company_branch IS NULL AND hire_count IS NULL"
+    facts = extend(stacked_facts(star), _unplaced_sale=unplaced_sale)
     return (
         drill_across(facts, ["company_branch", "_unplaced_sale"])
         .selectExpr(

@@ -88,7 +88,7 @@ def answer_slices(star: Tables, questions: Mapping[str, Slice] = STANDARD_QUESTI
 
 def _answer(question: Slice, weights: list[str]) -> str:
     wanted = {column: getattr(question, column) for column in _FACT_FILTERS}
-    tests = [f"{column} = {literal(value)}" for column, value in wanted.items() if value is not None]
+    tests = [f"{name} = {literal(value)}" for name, value in wanted.items() if value is not None]
 
     def total(measure: str) -> str:
         weighted = " * ".join([measure, *weights])

@@ -71,7 +71,8 @@ clean_address AS (FROM address),
 clean_equipment AS (FROM equipment),
 clean_staff AS (FROM staff),
 clean_category AS (
-    SELECT category_id, if(category_id = 15, 'Unknown', category_description) AS category_description
+    SELECT category_id,
+           if(category_id = 15, 'Unknown', category_description) AS category_description
     FROM category
 ),
 clean_customer_type AS (FROM customer_type WHERE description IS DISTINCT FROM 'business'),
@@ -86,7 +87,8 @@ assessed_hire AS (
                            AS decimal(18,2))
              ELSE total_hire_price END AS total_hire_price),
         total_hire_price AS raw_total,
-        CASE WHEN customer_id NOT IN (SELECT customer_id FROM clean_customer) THEN 'unknown_customer'
+        CASE WHEN customer_id NOT IN (SELECT customer_id FROM clean_customer)
+             THEN 'unknown_customer'
              WHEN staff_id NOT IN (SELECT staff_id FROM staff) THEN 'unknown_staff'
              WHEN end_date < start_date THEN 'reversed' END AS drop_reason
     FROM hire
@@ -319,7 +321,8 @@ SALES_WITH_SCALE = f"""{WITH_WAREHOUSE}
 SELECT * EXCLUDE (recorded_at, raw_quantity, raw_total) FROM banded_sales"""
 
 _CHANGED_ROWS = {
-    "category": "category WHERE category_id = 15 AND category_description IS DISTINCT FROM 'Unknown'",
+    "category": """category WHERE category_id = 15
+                              AND category_description IS DISTINCT FROM 'Unknown'""",
     "hire": "clean_hire WHERE total_hire_price IS DISTINCT FROM raw_total",
     "sales": """clean_sales WHERE total_sales_price IS DISTINCT FROM raw_total
                                OR quantity IS DISTINCT FROM raw_quantity""",
@@ -495,7 +498,8 @@ UNION ALL SELECT 'high_sales_summer', sum(sales_revenue)
 
 CATEGORY_TRANSACTIONS = f"""{WITH_WAREHOUSE}
 FROM transactions t
-SEMI JOIN equipment e ON e.equipment_id = t.equipment_id AND category_id = if(kind = 'sale', 8, 14)"""
+SEMI JOIN equipment e
+     ON e.equipment_id = t.equipment_id AND category_id = if(kind = 'sale', 8, 14)"""
 
 LARGE_SUMMER_SALES = f"""{WITH_WAREHOUSE}
 SELECT sales_id, sales_date, total_sales_price

@@ -80,7 +80,8 @@ class PriceBands:
 
     def band_of(self, total: str) -> str:
         """SQL for the band of a total."""
-        return first_match({"LOW": f"{total} < {self.low}", "MED": f"{total} <= {self.high}"}, "HIGH")
+        limits = {"LOW": f"{total} < {self.low}", "MED": f"{total} <= {self.high}"}
+        return first_match(limits, otherwise="HIGH")
 
     def descriptions(self) -> dict[str, str]:
         """What each band means, in ascending order."""

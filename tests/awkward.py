@@ -122,7 +122,7 @@ AWKWARD_ROWS = {
         ]
     ],
     "block_suburbs": [
-        (code, None, None, None, None, None, None, None, None) for code in ("holed", "remote", "open")
+        (code, *[None] * 8) for code in ("holed", "remote", "open", "not a block at all")
     ],
     "csv_lines": [
         *_lines("address", "1,header,1", ",,", '"7","",""', " 8 ,x,", '"",x,1', '9,a"b,1', None),
@@ -136,7 +136,7 @@ AWKWARD_ROWS = {
             "bad,1,1,1,1,1,0,0, 20200101,20201231",
             "bad,1,1,1,1,1,0,,20200101,20201231",
         ),
-        *_lines("calendar_dates", "header", "odd,20200101,1", '"odd",20200101, 01', "odd,00000101,1"),
+        *_lines("calendar_dates", "", "odd,20200101,1", '"odd",20200101, 01', "odd,00000101,1"),
         *_lines("shapes", "header", "s,1,-0,1,", "s,1.0,2e0,1,", 's,1,2,3,""', "s,inf,2,3,", ""),
         *_lines("lga", "header", 'holed,1,"A ""B"", C",,,,,,', "holed,2,,,,,,1,", "open,1,,,,,,x,"),
     ],

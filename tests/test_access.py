@@ -23,7 +23,9 @@ def village(spark):
     calls = [("t1", "edge"), ("t1", "corner"), ("t2", "corner"), ("t3", "corner"), ("t4", "corner")]
     feed = {
         "stops": frame(
-            spark, tables.STOPS.ddl(), [("edge", "", -37.81, 145.02), ("corner", "", -37.801, 145.001)]
+            spark,
+            tables.STOPS.ddl(),
+            [("edge", "", -37.81, 145.02), ("corner", "", -37.801, 145.001)],
         ),
         "stop_times": frame(spark, "trip_id string, stop_id string", calls * 2),
         "trips": frame(spark, "trip_id string, route_id string", [(f"t{n}", n) for n in "1234"]),
@@ -58,7 +60,11 @@ def test_a_large_block_can_hold_a_stop_and_be_uncovered_at_its_centre(village):
 def measured(spark):
     """Blocks a, b, c and so on, with the given distances and densities."""
     ddl = f"mb_code21 string, {reports.DISTANCE} double, {reports.DENSITY} double"
-    return lambda distances, densities=(0.0,) * 9: frame(spark, ddl, zip("abcdefghi", distances, densities))
+
+    def blocks(distances, densities=(0.0,) * 9):
+        return frame(spark, ddl, zip("abcdefghi", distances, densities))
+
+    return blocks
 
 
 def test_scores_scale_each_measure_alone(measured):
@@ -69,7 +75,8 @@ def test_scores_scale_each_measure_alone(measured):
 
 
 def test_distance_summaries_count_blocks_without_a_distance(measured):
-    assert rows(reports.distance_stats(measured([1.0, 2.0, 4.0, 10.0, None]))) == [(5, 4.25, 3, 1, 10)]
+    stats = reports.distance_stats(measured([1.0, 2.0, 4.0, 10.0, None]))
+    assert rows(stats) == [(5, 4.25, 3, 1, 10)]
     assert rows(reports.distance_bands(measured([200.0, 200.01, 800.0, None]))) == [
         ("0-200m (Excellent)", 1, 200),
         ("200-400m (Good)", 1, 200.01),
@@ -114,7 +121,8 @@ def test_rides_are_counted_from_the_stop_with_the_most_routes(spark, awkward_dir
 
 
 def test_new_stops_go_to_uncovered_centres(spark, awkward_dir):
-    uncovered = "SELECT centres.* FROM centres NATURAL JOIN centre_coverage WHERE NOT covered_by_centroid"
+    uncovered = """SELECT centres.* FROM centres NATURAL JOIN centre_coverage
+                   WHERE NOT covered_by_centroid"""
     centres = {code: (lon, lat) for code, lon, lat in study_rows(uncovered, awkward_dir)}
     assert_rows(queries.new_stop_siting(spark, awkward_dir), greedy_sites(centres, 400, 10))
 

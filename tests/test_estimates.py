@@ -41,7 +41,7 @@ def test_percentiles_of_many_values(spark):
 
 def test_sale_quantiles(spark, awkward_dir):
     totals = f"""{WITH_WAREHOUSE} SELECT category_id, total_sales_price FROM banded_sales
-                 JOIN (SELECT DISTINCT equipment_id, category_id FROM equipment) USING (equipment_id)
+                 NATURAL JOIN (SELECT DISTINCT equipment_id, category_id FROM equipment)
                  WHERE category_id IS NOT NULL"""
     found = rows(queries.approx_sale_quantiles(spark, awkward_dir))
     assert_percentiles(found, grouped(sql_rows(totals, awkward_dir)))
@@ -60,11 +60,15 @@ def test_few_active_customers_are_counted_exactly(spark, awkward_dir):
 
 def test_many_active_customers_are_estimated_whatever_the_repeats(spark):
     def estimate(copies: int) -> int:
-        shared = ["id % 90000 AS customer_id", "1L AS staff_id", "id AS equipment_id", "1 AS quantity"]
+        both = ["id % 90000 AS customer_id", "1L AS staff_id", "1 AS equipment_id", "1 AS quantity"]
         ids, day = spark.range(90_000 * copies), "DATE '2020-01-01'"
         clean = {
-            "sales": ids.selectExpr(*shared, "id sales_id", f"{day} sales_date", "1 total_sales_price"),
-            "hire": ids.selectExpr(*shared, "id hire_id", f"{day} start_date", "0 total_hire_price"),
+            "sales": ids.selectExpr(
+                *both, "id AS sales_id", f"{day} AS sales_date", "1 AS total_sales_price"
+            ),
+            "hire": ids.selectExpr(
+                *both, "id AS hire_id", f"{day} AS start_date", "0 AS total_hire_price"
+            ),
             "staff": frame(spark, "staff_id bigint, company_branch string", [(1, "a")]),
         }
         return estimates.active_customers(clean).where("grain = 'all'").first().active_customers
@@ -75,7 +79,8 @@ def test_many_active_customers_are_estimated_whatever_the_repeats(spark):
 def test_forecasts_equal_a_general_least_squares_solver(spark, awkward_dir):
     monthly = f"""{WITH_WAREHOUSE}
         SELECT 'sale', category_id, month_id, sum(sales_revenue) FROM fact_sales GROUP BY ALL
-        UNION ALL SELECT 'hire', category_id, month_id, sum(hire_revenue) FROM fact_hire GROUP BY ALL"""
+        UNION ALL
+        SELECT 'hire', category_id, month_id, sum(hire_revenue) FROM fact_hire GROUP BY ALL"""
     revenue = {row[:3]: row[3] for row in sql_rows(monthly, awkward_dir) if row[1] is not None}
     months = months_between(201804, 202012)
     design = np.column_stack([np.eye(4)[[m % 100 % 12 // 3 for m in months]], range(len(months))])

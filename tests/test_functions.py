@@ -34,7 +34,8 @@ def test_nothing_is_one_of_no_choices(check):
 
 
 def test_doubles_round_half_away_from_zero_despite_noise(check):
-    check({rounded("1.005D", 2): 1.01, rounded("-2.5D", 0): -3.0, rounded("0.0149999999999D", 2): 0.02})
+    cases = {("1.005D", 2): 1.01, ("-2.5D", 0): -3.0, ("0.0149999999999D", 2): 0.02}
+    check({rounded(*arguments): value for arguments, value in cases.items()})
 
 
 def test_ratios_are_rounded_exactly(check):
@@ -53,9 +54,21 @@ def test_ratios_are_rounded_exactly(check):
 @pytest.mark.parametrize(
     ("data_type", "readable", "unreadable"),
     [
-        ("int", {" +07 ": 7, "-2147483648": -(2**31)}, ["2.5", "2147483648", " ", "1\n", "٣", "1e1"]),
-        ("double", {" .5": 0.5, "1.": 1.0, "-1E-2": -0.01}, ["NaN", "1e999", "1d", "0x1p3", ".", ""]),
-        ("date", {"20200229": date(2020, 2, 29)}, ["20190229", "2020-02-29", " 20200229", "00000101"]),
+        (
+            "int",
+            {" +07 ": 7, "-2147483648": -(2**31)},
+            ["2.5", "2147483648", " ", "1\n", "٣", "1e1"],
+        ),
+        (
+            "double",
+            {" .5": 0.5, "1.": 1.0, "-1E-2": -0.01},
+            ["NaN", "1e999", "1d", "0x1p3", ".", ""],
+        ),
+        (
+            "date",
+            {"20200229": date(2020, 2, 29)},
+            ["20190229", "2020-02-29", " 20200229", "00000101"],
+        ),
     ],
 )
 def test_text_is_parsed_strictly(check, data_type, readable, unreadable):
@@ -64,7 +77,8 @@ def test_text_is_parsed_strictly(check, data_type, readable, unreadable):
 
 
 def test_labels_lose_only_outer_spaces(check):
-    check({upper_label("' zé  a '"): "ZÉ  A", upper_label("'  '"): None, upper_label("'\tb'"): "\tB"})
+    cases = {" zé  a ": "ZÉ  A", "  ": None, "\tb": "\tB"}
+    check({upper_label(literal(text)): label for text, label in cases.items()})
 
 
 def test_one_quote_is_stripped_from_each_end(check):

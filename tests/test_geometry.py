@@ -88,7 +88,8 @@ def test_containment_is_exact_on_edges_corners_and_tangled_rings(pairs):
 def test_ground_distance_is_as_accurate_as_documented(lat, metres, error):
     for bearing in np.radians(np.arange(0, 360, 15)):
         step = metres / 111_700
-        there = (145 + step * np.sin(bearing) / np.cos(np.radians(lat)), lat + step * np.cos(bearing))
+        east, north = step * np.sin(bearing), step * np.cos(bearing)
+        there = (145 + east / np.cos(np.radians(lat)), lat + north)
         exact = brute_force.geodesic((145, lat), there)
         assert ground_metres(145, lat, *there) == pytest.approx(exact, abs=error)
 
@@ -97,7 +98,7 @@ def test_ground_distance_is_as_accurate_as_documented(lat, metres, error):
 def test_distances_run_to_the_nearest_point_of_any_edge(lat, reach, error):
     dice = random.Random(1)
     shapes = [random_shape(dice, 145, lat, reach / 2) for _ in range(60)]
-    points = [(145 + dice.uniform(-reach, reach), lat + dice.uniform(-reach, reach)) for _ in shapes]
+    points = [tuple(v + dice.uniform(-reach, reach) for v in (145, lat)) for _ in shapes]
     for found, shape, point in zip(run(geometry.distance_to, shapes, points), shapes, points):
         on_map = brute_force.distance(shape, point, math.dist)
         assert found["degrees"] == pytest.approx(on_map, abs=1e-10)

@@ -131,7 +131,8 @@ def test_every_streamed_hire_lands_in_one_output(awkward_dir, folder, clean, arr
 
 
 def test_daily_revenue_counts_resent_rows_once(awkward_dir, folder, clean, arrivals):
-    stream = streams.both_kinds(arrivals("equipment_sales", SALES), arrivals("equipment_hires", HIRE))
+    sales, hires = arrivals("equipment_sales", SALES), arrivals("equipment_hires", HIRE)
+    stream = streams.both_kinds(sales, hires)
     job = run_with_a_crash(partial(streams.DailyRevenueStream, folder, clean), stream)
     assert_matches_sql(job.result(), sql.DAILY_REVENUE, awkward_dir)
 

@@ -3,10 +3,20 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallygrid.cli import QUERIES, main
+from tallygrid.operators.loading import accepted
 from tallygrid.plans.stages import Stage, run_stages
 from tallygrid.sources import files
+from tallygrid.sources.catalog import store_tables
+from tallygrid.sources.csv import write_csv
+from tallygrid.transit.feed import screen_extracts
+from tallygrid.transit.sql import SUBURB_SCORES_AFTER_LOAD
+from tallygrid.transit.tables import FEED, LOADED, TRIPS_FILE_ORDER
+from tallygrid.warehouse.sources import read_sources
+from tallygrid.warehouse.sql import CLEAN_HIRES
+from tests.support import assert_matches_sql
 
 
 def finish_table(folder) -> None:
@@ -63,3 +73,22 @@ def test_the_warehouse_command_resumes_without_cleaning_again(spark, small_dir,
 def test_the_query_command_writes_its_result(spark, small_dir, folder):
     main(["query", "clean_customers", small_dir, "--output", folder.path])
     assert folder["clean_customers"].count() == QUERIES["clean_customers"](spark, small_dir).count()
+
+
+def test_the_warehouse_runs_from_a_catalog_schema(spark, small_dir, tmp_path, folder):
+    store_tables(spark, "operations", read_sources(spark, small_dir), str(tmp_path / "schema"))
+    main(["warehouse", "operations", folder.path, "--schema", "--stop-after", "clean"])
+    hires = folder.subfolder("clean")["hire"].drop("recorded_at")
+    assert_matches_sql(hires, CLEAN_HIRES, small_dir)
+
+
+def test_the_transit_study_runs_from_csv_files(spark, small_dir, tmp_path, folder):
+    for name, screened in screen_extracts(spark, small_dir).items():
+        table = accepted(screened, LOADED[name])
+        dates = {c: F.date_format(c, "yyyyMMdd") for c, kind in table.dtypes if kind == "date"}
+        path = tmp_path / f"{name}.{'txt' if name in FEED else 'csv'}"
+        order = TRIPS_FILE_ORDER if name == "trips" else None
+        write_csv(table.withColumns(dates), str(path), order)
+    main(["transit", str(tmp_path), folder.path, "--csv"])
+    ranking = folder.subfolder("access/reports")["suburb_scores"]
+    assert_matches_sql(ranking, SUBURB_SCORES_AFTER_LOAD, small_dir)

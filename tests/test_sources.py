@@ -42,13 +42,14 @@ def test_lines_are_typed_or_rejected_with_their_first_fault(spark):
 
 
 def test_any_text_survives_a_trip_through_csv_files(spark, tmp_path):
-    pieces = ["", " ", ",", '"', "\\", "\n", "\r", "#", "\t", "é😀", "﻿", "\0", "null"]
+    pieces = ["", " ", ",", '"', "\\", "\n", "\r", "#", "\t", "é😀", "\ufeff", "\0", "null"]
     texts = [None, *map("".join, itertools.product(pieces, repeat=3))]
     spec = TableSpec("texts", {"first": "string", "n": "int", "last": "string"})
     table = frame(spark, spec.ddl(), [(text, text and len(text) or None, text) for text in texts])
     order = ["last", "n", "first"]
     csv.write_csv(table, str(tmp_path / "csv"), order)
-    assert_rows(csv.read_csv(spark, str(tmp_path / "csv"), spec, order, multi_line=True), rows(table))
+    restored = csv.read_csv(spark, str(tmp_path / "csv"), spec, order, multi_line=True)
+    assert_rows(restored, rows(table))
 
 
 def test_trips_load_into_their_own_column_order(spark, awkward_dir, folder):
@@ -78,7 +79,7 @@ def test_rejections_cascade_through_a_folder_of_feed_files(spark, tmp_path, fold
         "stop_times": ['ta,25:10:00,,1,1,,0,0,""', "ta,25:10:00,,1,01,,0,0,", "tb,,,1,1,,,,", "ta"],
     }
     for name, lines in records.items():
-        (tmp_path / f"{name}.txt").write_bytes("\r\n".join(["﻿header", *lines, ""]).encode())
+        (tmp_path / f"{name}.txt").write_bytes("\r\n".join(["\ufeffheader", *lines, ""]).encode())
     assert_rows(
         load_tables(screen_gtfs_files(spark, str(tmp_path)), folder),
         [
@@ -120,7 +121,8 @@ def test_a_schema_is_discovered_and_counted(spark, tmp_path):
     spark.range(1).createOrReplaceTempView("a_view")
     pairs = frame(spark, "a int, b string", [(1, "x"), (None, None)])
     for _ in range(2):
-        catalog.store_tables(spark, "counted", {"Pairs": pairs, "none": pairs.limit(0)}, str(tmp_path))
+        tables = {"Pairs": pairs, "none": pairs.limit(0)}
+        catalog.store_tables(spark, "counted", tables, str(tmp_path))
     expected = [("counted", "none", 0), ("counted", "pairs", 2)]
     assert rows(catalog.schema_row_counts(spark, "counted")) == expected
 

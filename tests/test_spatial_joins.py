@@ -89,7 +89,8 @@ def test_nearest_points_at_any_range(spark, either_join, metric, between):
     points = scatter(dice, 145, -57, 0.01, 40) + scatter(dice, 146, -57.5, 0.5, 20)
     centres = [c for spread in (0.02, 0.5, 6.0) for c in scatter(dice, 145, -57, spread, 4)]
     shapes = [random_shape(dice, *centre, dice.choice([0.001, 0.02])) for centre in centres]
-    found = nearest_points(point_layer(spark, points), polygon_layer(spark, shapes), "key", "id", metric)
+    layers = point_layer(spark, points), polygon_layer(spark, shapes)
+    found = nearest_points(*layers, "key", "id", metric)
     expected = [brute_force.nearest(shape, points, between) for shape in shapes]
     assert_rows(found.select("key", "id"), enumerate(expected))
 
