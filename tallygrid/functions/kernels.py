@@ -22,10 +22,8 @@ def kernel(return_type: str) -> Callable[[Callable[..., pa.Array]], Callable[...
 
     def decorate(function: Callable[..., pa.Array]) -> Callable[..., Column]:
         def in_slices(*arrays: pa.Array) -> pa.Array:
-            rows = len(arrays[0])
-            step = 1 + rows * SLICE_BYTES // (1 + arrays[0].nbytes)
-            slices = ([a.slice(start, step) for a in arrays] for start in range(0, rows, step))
-            return pa.concat_arrays([function(*columns) for columns in slices])
+            pieces = (function(*(a[rows] for a in arrays)) for rows in small_slices(arrays[0]))
+            return pa.concat_arrays(list(pieces))
 
         in_slices.__name__ = function.__name__
 
@@ -38,6 +36,12 @@ def kernel(return_type: str) -> Callable[[Callable[..., pa.Array]], Callable[...
     return decorate
 
 
+def small_slices(data: pa.Array | pa.RecordBatch) -> list[slice]:
+    """Cut the rows of a batch into runs of about ``SLICE_BYTES``."""
+    step = 1 + len(data) * SLICE_BYTES // (1 + data.nbytes)
+    return [slice(start, start + step) for start in range(0, len(data), step)]
+
+
 def struct_of(present: np.ndarray, **fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Structs from fields that have a value only for the ``present`` rows; other rows are null."""
     positions = pa.array(np.cumsum(present) - 1, mask=~present)

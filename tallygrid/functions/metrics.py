@@ -66,15 +66,15 @@ class Metric(Enum):
 DEGREES, METRES = Metric.DEGREES, Metric.METRES
 
 
-def metres_per_lat_degree(lat: str) -> str:
-    """SQL for the length of a degree of latitude."""
-    return f"({_EQUATOR_DEGREE * (1 - _E2)}D / pow({_curvature_term(lat)}, 1.5D))"
-
-
 def _curvature_term(lat: str) -> str:
     return f"(1 - {_E2}D * pow(sin(radians({lat})), 2))"
 
 
+def metres_per_lat_degree(lat: np.ndarray) -> np.ndarray:
+    """The length of a degree of latitude."""
+    return _EQUATOR_DEGREE * (1 - _E2) / (1 - _E2 * np.sin(np.radians(lat)) ** 2) ** 1.5
+
+
 def lon_weight(lat: np.ndarray) -> np.ndarray:
     """``METRES.lon_weight`` on NumPy arrays."""
     return np.cos(np.radians(lat)) * (1 - _E2 * np.sin(np.radians(lat)) ** 2) / (1 - _E2)

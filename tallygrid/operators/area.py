@@ -1,22 +1,22 @@
 """The share of each polygon's ground that lies within a distance of some point.
 
-A polygon is filled with thin strips, each sampled at evenly spaced spots. A point reaches a run of
-a strip's spots, which is a bit mask, and ``bit_or`` unites the masks of any number of points in
-constant space. Overlapping reaches therefore count once, and no list of points is ever collected.
+Each batch of pairs yields a bitmap of the spots that its points reach in a polygon, and Spark
+unites the bitmaps. Overlapping reaches therefore count once, and however many points are near a
+polygon, no list of them is ever collected.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallygrid.functions.metrics import METRES, metres_per_lat_degree
-from tallygrid.functions.sql import literal
-from tallygrid.functions.strips import strips
-from tallygrid.operators.frames import aggregate, computed_once
-from tallygrid.operators.layers import BOUNDS, centroids
+from tallygrid.functions.kernels import small_slices
+from tallygrid.functions.metrics import METRES
+from tallygrid.functions.spots import SPOTS, reached_spots
+from tallygrid.operators.frames import aggregate, union_all
+from tallygrid.operators.layers import BOUNDS
 from tallygrid.operators.spatial import points_around_boxes
-from tallygrid.sources.sizes import spread
-
-SPOTS_PER_STRIP = 62
-STRIPS_PER_RADIUS = 8
+from tallygrid.sources.scratch import checkpointed
 
 
 def covered_share(points: DataFrame, polygons: DataFrame, key: str, radius_m: float) -> DataFrame:
@@ -24,32 +24,19 @@ def covered_share(points: DataFrame, polygons: DataFrame, key: str, radius_m: fl
 
     The error is typically below 0.01. A polygon that no point reaches gets exactly 0.
     """
-    height = literal(METRES.lat_reach(radius_m) / STRIPS_PER_RADIUS)
-    shapes = spread(polygons.selectExpr(key, "geom", *BOUNDS, f"{height} AS height"), key)
-    filled = shapes.select(key, *BOUNDS, strips("geom", "height").alias("strips"))
-    discs = computed_once(
-        points.select("lon", "lat").distinct(),
-        radius=f"{literal(float(radius_m))} / {metres_per_lat_degree('lat')}",
-        weight=METRES.lon_weight(f"abs(lat) + {literal(METRES.lat_reach(radius_m))}"),
-    )
-    crossings = (
-        points_around_boxes(discs, filled, BOUNDS, radius_m, METRES)
-        .selectExpr(key, *discs.columns, "posexplode_outer(strips) AS (strip_no, strip)")
-        .where("abs(lat - strip.y) < radius")
-    )
-    half_chord = "sqrt(pow(radius, 2) - pow(lat - strip.y, 2)) / weight"
-    mask = f"{_spots_west_of(f'lon + {half_chord}')} - {_spots_west_of(f'lon - {half_chord}')}"
-    reached = aggregate(
-        crossings,
-        [key, "strip_no"],
-        share=f"max(strip.share) * bit_count(bit_or({mask})) / {SPOTS_PER_STRIP}",
-    )
-    with_area = centroids(polygons, key).where("lon IS NOT NULL")
-    shares = reached.drop("strip_no").union(with_area.selectExpr(key, "0D"))
-    return aggregate(shares, [key], covered_share="round(sum(share), 6)")
-
-
-def _spots_west_of(lon: str) -> str:
-    """Two to the power of the number of such spots, which are staggered from strip to strip."""
-    passed = f"least(greatest(({lon} - strip.x) / strip.width, 0D), 1D) * {SPOTS_PER_STRIP}"
-    return f"shiftleft(1L, int({passed} + (strip_no * 5 % 8 + 0.5D) / 8))"
+    shapes = checkpointed(polygons.where("geom IS NOT NULL").select(key, "geom", *BOUNDS))
+    positions = points.select("lon", "lat").distinct()
+    near = points_around_boxes(positions, shapes.drop("geom"), BOUNDS, radius_m, METRES)
+    # A null point for every polygon stands in for an outer join, whose hot keys Spark cannot split.
+    reaching = union_all([near.drop(*BOUNDS), shapes.select(key)])
+    # A merge join keeps the pairs of a polygon together, so its spots are laid out only once.
+    pairs = reaching.join(shapes.select(key, "geom").hint("merge"), key)
+
+    def bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in small_slices(batch):
+                yield reached_spots(batch[rows], radius_m)
+
+    reached = pairs.mapInArrow(bitmaps, f"{key} {dict(shapes.dtypes)[key]}, spots binary")
+    share = f"bitmap_count(bitmap_or_agg(spots)) / {SPOTS}"
+    return aggregate(reached, [key], covered_share=share)

@@ -9,8 +9,8 @@ from tallygrid.operators.frames import extend
 from tallygrid.operators.joins import fits_in_broadcast, measured, salted_join
 from tallygrid.operators.layers import BOUNDS
 
-# About 1.7 km, 28 km and 440 km. A box uses the finest size of which it spans at most 16 cells.
-CELL_SIZES = (1 / 64, 1 / 4, 4.0)
+# About 3 km, 55 km and 900 km. A box uses the finest size of which it spans at most 16 cells.
+CELL_SIZES = (1 / 32, 1 / 2, 8.0)
 MAX_SPAN = 16
 
 _Z_ORDER_BITS = 20

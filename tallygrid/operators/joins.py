@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tallygrid.functions.sql import decode, one_of
+from tallygrid.functions.sql import one_of
 from tallygrid.operators.frames import extend
 from tallygrid.sources.scratch import checkpointed
 from tallygrid.sources.sizes import broadcast_limit, stored_bytes
@@ -72,7 +72,8 @@ def salted_join(
     hot = _salts_by_hot_key(rows if keys_from is None else keys_from, key)
     if not hot:
         return rows.join(lookup, list(on), how)
-    salts = f"if({one_of(key, hot)}, {decode(key, hot)}, 1)"
+    by_key = ", ".join(f"{hashed}L, {n}" for hashed, n in hot.items())
+    salts = f"if({one_of(key, hot)}, map({by_key})[{key}], 1)"
     # The input partition parts even identical rows, and a retried task draws the same salt.
     salted_rows = extend(rows, _salt=f"spark_partition_id() % {salts}")
     copies = extend(lookup, _salt=f"explode(sequence(0, {salts} - 1))")

@@ -28,10 +28,9 @@ _UNQUOTED = """CASE WHEN startswith(f, '"') THEN replace(substr(f, 2, length(f)
 
 
 def write_csv(df: DataFrame, path: str, file_order: Sequence[str] | None = None) -> None:
-    """Replace ``path`` by CSV files with a header, from which :func:`read_csv` restores ``df``."""
+    """Write a new folder of CSV files with headers, from which :func:`read_csv` restores ``df``."""
     df.select(*(file_order or df.columns)).write.csv(
         path,
-        mode="overwrite",
         header=True,
         escape='"',
         nullValue="",

@@ -69,8 +69,13 @@ class TableFolder(Tables):
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a table by ``df`` and return the written rows.
 
-        If ``df`` reads the table that it replaces, checkpoint it first.
+        If ``df`` reads the table that it replaces, checkpoint it first. A folder that holds
+        anything but a table, finished or not, is left alone.
         """
+        if name not in self:
+            entries = files.list_names(self.spark, self.path_of(name))
+            if not all(entry.startswith(("part-", "_", ".")) for entry in entries):
+                raise FileExistsError(f"{self.path_of(name)} is not a table; it was not replaced")
         df.write.option(_MARK_SUCCESS, True).parquet(self.path_of(name), mode="overwrite")
         self._written[name] = self.spark.read.schema(df.schema).parquet(self.path_of(name))
         return self._written[name]

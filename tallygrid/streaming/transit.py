@@ -36,14 +36,23 @@ class StopRouteStream(StreamingJob):
 
     Args:
         feed: The static ``trips`` and ``routes``.
+        partitions: Routes are dealt into this many parts of the stored table, and a batch rewrites
+            the parts of its own routes. It is fixed for a table's life.
     """
 
-    def __init__(self, folder: TableFolder, feed: Tables, route_types: RouteTypes = (BUS,)) -> None:
+    def __init__(
+        self,
+        folder: TableFolder,
+        feed: Tables,
+        route_types: RouteTypes = (BUS,),
+        partitions: int = 8,
+    ) -> None:
         super().__init__(folder)
         self.quarantine = AppendedTable(folder.subfolder(QUARANTINE), _REJECTED)
         self._calls = AppendedTable(folder, _CALLS)
         combine = partial(add_up, STOP_ROUTE_CALLS)
-        self._pairs = MergedTable(folder, STOP_ROUTE_CALLS, "ascii(route_number)", combine)
+        by_route = f"pmod(hash({', '.join(ROUTE)}), {partitions})"
+        self._pairs = MergedTable(folder, STOP_ROUTE_CALLS, by_route, combine)
         named = lookup_join(feed["trips"], named_routes(feed["routes"], route_types), ["route_id"])
         self._routes_of_trips = checkpointed(named.select("trip_id", *ROUTE).distinct())
 

@@ -12,7 +12,6 @@ from tallygrid.functions.metrics import DEGREES, METRES, Metric
 from tallygrid.functions.numbers import min_max_scaled, rounded
 from tallygrid.operators.area import covered_share
 from tallygrid.operators.frames import aggregate, extend
-from tallygrid.operators.grid import CELL_SIZES
 from tallygrid.operators.joins import broadcast_if_small, measured
 from tallygrid.operators.layers import centroids, make_polygons
 from tallygrid.operators.nearest import nearest_points
@@ -20,6 +19,7 @@ from tallygrid.operators.spatial import points_near_points, points_near_polygons
 from tallygrid.transit.stops import BLOCK, DEFAULT_STUDY
 
 WALK_M = DEFAULT_STUDY.radius_m
+MAX_PAIRED_RADIUS_M = 1_500
 
 
 def add_measure(blocks: DataFrame, measure: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def coverage_by_shape(
     the nearest stop decides.
     """
     others = _without_stops(blocks, stops)
-    if metric.lat_reach(radius) > CELL_SIZES[0]:
+    if metric.lat_reach(radius) > METRES.lat_reach(MAX_PAIRED_RADIUS_M):
         nearest = nearest_points(stops, others, BLOCK, "stop_id", metric)
         reached = nearest.where(f"{metric.value} <= {radius}")
     else:

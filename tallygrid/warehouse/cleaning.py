@@ -80,7 +80,7 @@ def clean_customers(customer: DataFrame) -> DataFrame:
 def hire_list_price(hire: DataFrame) -> str:
     """SQL for days times unit price times quantity."""
     days = elapsed_days("start_date", "end_date", dict(hire.dtypes)["start_date"])
-    return f"unit_hire_price * quantity * {days}"
+    return f"unit_hire_price * (bigint(quantity) * {days})"
 
 
 def reprice_hires(hire: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

@@ -47,6 +47,8 @@ class HireFact:
 
     def merge(self, batch_id: int, hires: DataFrame) -> None:
         """Add a batch to the cells of its hires' start months, unless it was added before."""
+        if batch_id in self.table.applied_batches():
+            return
         cells = fact_hire(settle_hires(hires, self._rules), self._lookups)
         self.table.merge(batch_id, extend(cells, last_batch=f"int({batch_id})"))
 

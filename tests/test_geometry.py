@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from tallygrid.functions import geometry
 from tallygrid.functions.metrics import ground_metres
-from tallygrid.functions.strips import strips
+from tallygrid.functions.spots import SPOTS, reached_spots
 from tallygrid.functions.wkt import parse_boundary
 from tests import brute_force
 from tests.brute_force import box, random_shape, to_wkt
@@ -113,20 +113,35 @@ def test_centroids_are_accurate_at_any_size(size):
         assert tuple(found.values()) == pytest.approx(brute_force.centroid(shape), abs=1e-11)
 
 
-def test_shapes_without_area_have_no_centroid_and_no_strips():
+def test_shapes_without_area_have_no_centroid_and_no_spots():
     line = [(145.1, -37.1), (145.2, -37.3), (145.4, -37.7), (145.1, -37.1)]
     square = box(145, -38, 145.1, -37.9)
     shapes = [[[line]], [[square, square]], [[[(1.0, 1.0)] * 4]]]
     assert run(geometry.centre_of_area, shapes) == [None, None, None]
-    assert run(strips, shapes, [(0.001,)] * 3) == [[], [], []]
+    assert spots_within(400, shapes, (145.05, -37.95)) == {}
 
 
-def test_strips_lie_inside_and_share_out_the_whole_area():
+def spots_within(radius_m: float, shapes, point) -> dict[int, bytes]:
+    geom = parse(*map(to_wkt, shapes)).flatten()[0]
+    lon, lat = ([value] * len(shapes) for value in point)
+    pairs = pa.record_batch({"key": range(len(shapes)), "geom": geom, "lon": lon, "lat": lat})
+    return {row["key"]: row["spots"] for row in reached_spots(pairs, radius_m).to_pylist()}
+
+
+def test_the_spots_of_a_polygon_do_not_depend_on_its_batch():
     dice = random.Random(3)
-    shapes = [random_shape(dice, 145, -37.8, 0.01) for _ in range(5)]
-    for found, shape in zip(run(strips, shapes, [(0.001,)] * 5), shapes):
-        middles = [(strip["x"] + strip["width"] / 2, strip["y"]) for strip in found]
-        shares = [strip["share"] for strip in found]
-        assert all(brute_force.holds(shape, middle) for middle in middles)
-        assert sum(shares) == pytest.approx(1)
-        assert np.dot(shares, middles) == pytest.approx(brute_force.centroid(shape), abs=2e-5)
+    shapes = [random_shape(dice, 145, -37.8, 0.01) for _ in range(20)]
+    together = spots_within(400, shapes, (145.004, -37.8))
+    for key, shape in enumerate(shapes):
+        assert spots_within(400, [shape], (145.004, -37.8)) == {0: together[key]}
+
+
+def test_a_thin_spike_does_not_take_the_spots_of_the_body():
+    body = box(145, -37.8, 145.001, -37.7998)
+    spiked = [*body[:3], (145.0000001, -37.7998), (145, -37.79), body[0]]
+    point = (145.0005, -37.8035)
+    reached = int.from_bytes(spots_within(400, [[[spiked]]], point)[0]).bit_count()
+    expected = brute_force.raster_share([body], [point], 400)
+    assert 0.2 < expected < 0.8
+    assert reached / SPOTS == pytest.approx(expected, abs=0.02)
+    assert spots_within(4000, [[[spiked]]], point)[0] == b"\xff" * (SPOTS // 8)

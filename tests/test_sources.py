@@ -109,6 +109,15 @@ def test_a_folder_replaces_tables_and_hides_unfinished_ones(spark, folder):
         reopened["b"]
 
 
+def test_a_folder_of_other_files_is_never_replaced(spark, folder):
+    notes = Path(folder.path_of("sales/notes.txt"))
+    notes.parent.mkdir(parents=True)
+    notes.write_text("keep me")
+    with pytest.raises(FileExistsError):
+        folder.write("sales", spark.range(1))
+    assert notes.exists()
+
+
 def test_lazy_tables_are_built_once_and_only_on_use():
     built = []
     tables = LazyTables(a=lambda: built.append("a"), b=lambda: built.append("b")) | {"c": None}
