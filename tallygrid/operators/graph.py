@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tallygrid.operators.frames import aggregate, extend, union_all
 from tallygrid.operators.joins import lookup_join, measured
-from tallygrid.sources.scratch import checkpointed, scratch_folder
+from tallygrid.sources.scratch import checkpointed, checkpointed_with, scratch_folder
 
 _POINTER_JUMPS = 2
 _STEPS_PER_TABLE = 4
@@ -84,8 +84,9 @@ def hops_from(sources: DataFrame, memberships: DataFrame, member: str, group: st
         groups = lookup_join(memberships, frontier, [member], "left_semi").select(group).distinct()
         members = lookup_join(memberships, measured(groups), [group], "left_semi").select(member)
         new = lookup_join(members, frontier.union(previous), [member], "left_anti", memberships)
-        previous, frontier = frontier, checkpointed(new.distinct())
-        if frontier.isEmpty():
+        previous = frontier
+        frontier, (reached,) = checkpointed_with(new.distinct(), "count(*)")
+        if not reached:
             break
         levels.append(extend(frontier, hops=str(hops)))
         if len(levels) == _LEVELS_PER_UNION:

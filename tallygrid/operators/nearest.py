@@ -9,7 +9,7 @@ everything, and its geometry is fetched only for the last few candidates.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -19,12 +19,16 @@ from tallygrid.functions.metrics import METRES, Metric
 from tallygrid.functions.sql import literal
 from tallygrid.operators.frames import aggregate, extend, unpack
 from tallygrid.operators.joins import broadcast_if_small
-from tallygrid.sources.scratch import checkpointed
+from tallygrid.sources.scratch import checkpointed, checkpointed_with
 from tallygrid.sources.sizes import spread
 
 LEAF_SIZE = 1 / 512
+MAX_POINTS_PER_LEAF = 64
+
 # A cell has up to 8 by 8 children, so the list of them that a row of the tree holds is bounded.
 _BITS_PER_LEVEL = 3
+# The two numbers of a cell must fit in one 64-bit key.
+_MAX_DEPTH = 10
 
 # A polygon's box: its centre, half its width and height, and the weight of longitude there.
 _BOX = ("_x", "_y", "_rx", "_ry", "_weight")
@@ -44,42 +48,41 @@ def nearest_points(
     metres. Polygons without a geometry get no row, and none does if there are no points.
 
     Args:
-        points: Scanned several times, so it should be stored or checkpointed.
         rank_by: The metric that chooses the point.
         leaf_size: The finest cell in degrees. It affects the speed and never the result.
     """
-    located = points.where("lon IS NOT NULL AND lat IS NOT NULL").select(point_id, "lon", "lat")
-    boxed = polygons.where("geom IS NOT NULL").selectExpr(
-        key,
-        "geom",
-        "(min_lon + max_lon) / 2 AS _x",
-        "(min_lat + max_lat) / 2 AS _y",
-        "(max_lon - min_lon) / 2 AS _rx",
-        "(max_lat - min_lat) / 2 AS _ry",
-        f"{rank_by.lon_weight('min_lat')} AS _weight",
-    )
-    boxed, (grid, branches) = run_concurrently(
-        points.sparkSession, lambda: checkpointed(boxed), lambda: _index(located, leaf_size)
+    shapes, tree = run_concurrently(
+        points.sparkSession,
+        lambda: checkpointed(_with_box(polygons, key, rank_by)),
+        lambda: _build_tree(points, point_id, leaf_size),
     )
 
-    root = branches.where("level = 1").select("children").scalar()
-    boxes = spread(boxed.selectExpr(key, *_BOX, "double('inf') AS _bound"), key)
+    def measure(candidates: DataFrame) -> DataFrame:
+        pairs = candidates.join(shapes.select(key, "geom").hint("merge"), key)
+        return unpack(pairs, distance_to("geom", "lon", "lat"))
+
+    root = tree.branches.where("level = 1").select("children").scalar()
+    boxes = spread(shapes.selectExpr(key, *_BOX, "double('inf') AS _bound"), key)
     frontier = _descend(boxes.withColumn("children", root), key, rank_by)
-    lower_levels = broadcast_if_small(branches)
-    for level in range(2, grid.depth + 1):
-        visits = frontier.join(lower_levels.where(f"level = {level}"), "_cell")
+    branches = broadcast_if_small(tree.branches)
+    for level in range(2, tree.grid.depth + 1):
+        visits = frontier.join(branches.where(f"level = {level}"), "_cell")
         frontier = _descend(visits, key, rank_by)
 
-    places = aggregate(located, ["lon", "lat"], _id=f"min({point_id})", _cell=grid.cell(grid.depth))
-    candidates = (
-        frontier.join(broadcast_if_small(places), "_cell")
-        .where(f"{_gap('lon', 'lat', 'lon', 'lat')} <= _bound")
-        .select(key, "_id", "lon", "lat")
-    )
-    pairs = candidates.join(boxed.select(key, "geom").hint("merge"), key)
+    # Boxes cannot tell apart cells much smaller than a polygon, so crowded leaves are searched
+    # further by exact distances.
+    grid, crowd = tree.grid, tree.fullest_leaf
+    while crowd > MAX_POINTS_PER_LEAF and grid.depth < _MAX_DEPTH:
+        grid = grid.deeper()
+        cells, (crowd,) = checkpointed_with(_cells(tree.places, grid, grid.depth), "max(n)")
+        witnesses = broadcast_if_small(extend(cells, lon="west", lat="west_lat"))
+        frontier = _descend_exactly(measure(frontier.join(witnesses, "_cell")), key, rank_by)
+
+    leaves = broadcast_if_small(extend(tree.places, _cell=grid.cell(grid.depth)))
+    in_reach = f"{_gap('lon', 'lat', 'lon', 'lat')} <= _bound"
+    candidates = frontier.join(leaves, "_cell").where(in_reach).select(key, "_id", "lon", "lat")
     ranking = f"rint({rank_by.value} / {rank_by.resolution}D) AS rank, _id, metres, degrees"
-    distances = unpack(pairs, distance_to("geom", "lon", "lat"))
-    best = aggregate(distances, [key], best=f"min(struct({ranking}))")
+    best = aggregate(measure(candidates), [key], best=f"min(struct({ranking}))")
     return best.selectExpr(key, f"best._id AS {point_id}", "best.metres", "best.degrees")
 
 
@@ -101,27 +104,75 @@ class _NestedGrid:
         )
         return f"shiftleft({x}, 32) + {y}"
 
+    def deeper(self) -> "_NestedGrid":
+        """The same grids and one more below them."""
+        return replace(self, leaf_size=self.leaf_size / 2**_BITS_PER_LEVEL, depth=self.depth + 1)
 
-def _index(points: DataFrame, leaf_size: float) -> tuple[_NestedGrid, DataFrame]:
-    """A grid over the points, and each ``_cell`` with its occupied ``children`` at ``level``.
 
-    A child has the box of its points, of which the westernmost is at (``west``, ``west_lat``).
+@dataclass(frozen=True)
+class _Tree:
+    """An index of points.
+
+    Attributes:
+        places: The distinct positions, each with the smallest ``_id`` there.
+        branches: Each ``_cell`` with its occupied ``children``, which are at ``level``.
+        fullest_leaf: The most places in any leaf.
     """
-    span = "greatest(max(lon) - min(lon), max(lat) - min(lat))"
-    limits = points.selectExpr("min(lon)", "min(lat)", span).first()
+
+    grid: _NestedGrid
+    places: DataFrame
+    branches: DataFrame
+    fullest_leaf: int
+
+
+def _build_tree(points: DataFrame, point_id: str, leaf_size: float) -> _Tree:
+    located = points.where("lon IS NOT NULL AND lat IS NOT NULL")
+    places, limits = checkpointed_with(
+        aggregate(located, ["lon", "lat"], _id=f"min({point_id})"),
+        "min(lon)",
+        "min(lat)",
+        "greatest(max(lon) - min(lon), max(lat) - min(lat))",
+    )
     west, south, extent = (limit or 0.0 for limit in limits)
     bits = math.floor(extent / leaf_size).bit_length()
     grid = _NestedGrid(west, south, float(leaf_size), max(1, math.ceil(bits / _BITS_PER_LEVEL)))
 
-    levels = extend(points, level=f"explode(sequence(1, {grid.depth}))")
-    cells = aggregate(
+    children = "collect_list(struct(child, west, south, east, north, west_lat))"
+    branches, (fullest_leaf,) = checkpointed_with(
+        aggregate(_cells(places, grid, 1), ["level", "_cell"], children=children, n="max(n)"),
+        f"max(if(level = {grid.depth}, n, 0))",
+    )
+    return _Tree(grid, places, branches, fullest_leaf or 0)
+
+
+def _cells(places: DataFrame, grid: _NestedGrid, from_level: int) -> DataFrame:
+    """Each occupied ``child`` of a ``_cell``, with the number and the box of its places.
+
+    The westernmost of them is at (``west``, ``west_lat``).
+    """
+    levels = extend(places, level=f"explode(sequence({from_level}, {grid.depth}))")
+    return aggregate(
         extend(levels, _cell=grid.cell("level - 1"), child=grid.cell("level")),
         ["level", "_cell", "child"],
-        summary="""struct(child, min(lon) AS west, min(lat) AS south, max(lon) AS east,
-                          max(lat) AS north, min_by(lat, lon) AS west_lat)""",
+        n="count(*)",
+        west="min(lon)",
+        south="min(lat)",
+        east="max(lon)",
+        north="max(lat)",
+        west_lat="min_by(lat, lon)",
+    )
+
+
+def _with_box(polygons: DataFrame, key: str, metric: Metric) -> DataFrame:
+    return polygons.where("geom IS NOT NULL").selectExpr(
+        key,
+        "geom",
+        "(min_lon + max_lon) / 2 AS _x",
+        "(min_lat + max_lat) / 2 AS _y",
+        "(max_lon - min_lon) / 2 AS _rx",
+        "(max_lat - min_lat) / 2 AS _ry",
+        f"{metric.lon_weight('min_lat')} AS _weight",
     )
-    branches = aggregate(cells, ["level", "_cell"], children="collect_list(summary)")
-    return grid, checkpointed(branches)
 
 
 def _descend(visits: DataFrame, key: str, metric: Metric) -> DataFrame:
@@ -136,6 +187,7 @@ def _descend(visits: DataFrame, key: str, metric: Metric) -> DataFrame:
     witnessed = extend(
         visits, _flat=f"sqrt(array_min(transform(children, c -> {to_centre})) + {half_diagonal})"
     )
+    # No path that short leaves this band of latitudes; degrees differ in length by up to 1%.
     band = "(_ry + 1.02D * _flat / _weight)"
     bound = f"least(_bound, _flat * {metric.stretch(f'_y - {band}', f'_y + {band}')} + 1e-10)"
     gap = _gap("west", "south", "east", "north")
@@ -154,6 +206,14 @@ def _descend(visits: DataFrame, key: str, metric: Metric) -> DataFrame:
     )
 
 
+def _descend_exactly(children: DataFrame, key: str, metric: Metric) -> DataFrame:
+    """Keep the children whose measured point is within their own width of the best one."""
+    width = f"1.01D * {metric.between('west', 'south', 'east', 'north')} + {metric.resolution}D"
+    compared = extend(children, _best=f"min({metric.value}) OVER (PARTITION BY {key})")
+    kept = compared.where(f"{metric.value} <= _best + {width}")
+    return checkpointed(kept.selectExpr(key, *_BOX, "child AS _cell", "_bound"))
+
+
 def _gap(west: str, south: str, east: str, north: str) -> str:
     """The flat distance between the polygon's box and another."""
     lon_gap = f"greatest({west} - _x - _rx, _x - _rx - {east}, 0D) * _weight"

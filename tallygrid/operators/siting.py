@@ -7,7 +7,7 @@ from tallygrid.operators.frames import aggregate, literal_table
 from tallygrid.operators.joins import lookup_join, measured
 from tallygrid.operators.quality import find_values
 from tallygrid.operators.spatial import points_near_points
-from tallygrid.sources.scratch import checkpointed
+from tallygrid.sources.scratch import checkpointed, checkpointed_with
 
 
 def choose_sites(
@@ -23,14 +23,13 @@ def choose_sites(
     """
     located = points.where("lon IS NOT NULL AND lat IS NOT NULL")
     merged = aggregate(located, ["lon", "lat"], place=f"min({key})", weight="count(*)")
-    places = checkpointed(merged)
+    places, (remaining,) = checkpointed_with(merged, "sum(weight)")
     candidates = places.selectExpr("place AS site", "lon", "lat")
     reach = checkpointed(
         points_near_points(candidates, places, radius, metric).select(
             "site", "origin_lon", "origin_lat", "place", "weight"
         )
     )
-    (remaining,) = places.selectExpr("coalesce(sum(weight), 0)").first()
     picks = []
     while remaining and len(picks) < sites:
         reached = find_values(reach, "site", [pick[1] for pick in picks]).select("place")

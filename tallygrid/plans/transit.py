@@ -90,7 +90,7 @@ def publish_access(
         mid_density_suburbs=lambda: reports.mid_density_suburbs(density, suburbs),
         low_density_suburbs=lambda: reports.low_density_suburbs(density, suburbs),
         coverage_summary=lambda: reports.coverage_summary(
-            {"shape": by_shape, "centroid": by_centroid}
+            {"shape": by_shape, "centroid": by_centroid}, study.radius_m
         ),
         coverage_gaps=lambda: reports.coverage_gaps(by_shape, suburbs),
         farthest_blocks=lambda: reports.farthest_blocks(nearest),

@@ -8,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tallygrid.sources.specs import TableSpec
 from tallygrid.sources.tables import TableFolder
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 def read_arrivals(
     spark: SparkSession, path: str, spec: TableSpec, files_per_batch: int = 1_000
@@ -38,9 +40,20 @@ class StreamingJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the saved progress: once through what has arrived, or ``every`` interval."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(self.apply_batch).trigger(**trigger)
+        writer = stream.writeStream.foreachBatch(self._apply_adaptively).trigger(**trigger)
         return writer.start(checkpointLocation=self.folder.path_of("_checkpoint"))
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that has arrived since the last run, and stop."""
         self.start(stream).awaitTermination()
+
+    def _apply_adaptively(self, batch: DataFrame, batch_id: int) -> None:
+        # A stream runs in a copy of the session without adaptive execution. The work on a batch is
+        # ordinary batch work, which needs it to size its partitions and to split skewed joins.
+        settings = batch.sparkSession.conf
+        of_stream = settings.get(_ADAPTIVE)
+        settings.set(_ADAPTIVE, self.folder.spark.conf.get(_ADAPTIVE))
+        try:
+            self.apply_batch(batch, batch_id)
+        finally:
+            settings.set(_ADAPTIVE, of_stream)

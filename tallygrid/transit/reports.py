@@ -16,7 +16,7 @@ from tallygrid.operators.frames import aggregate, extend, stack_labelled, union_
 from tallygrid.operators.joins import broadcast_if_small
 from tallygrid.operators.quantiles import approx_percentiles, exact_median
 from tallygrid.sources.scratch import checkpointed
-from tallygrid.transit.stops import BLOCK, with_suburb
+from tallygrid.transit.stops import BLOCK, DEFAULT_STUDY, with_suburb
 
 DENSITY = "stop_density_per_km2"
 DISTANCE = "nearest_stop_m"
@@ -127,7 +127,9 @@ def low_density_suburbs(
 # Coverage
 
 
-def coverage_summary(coverage_by_method: Mapping[str, DataFrame]) -> DataFrame:
+def coverage_summary(
+    coverage_by_method: Mapping[str, DataFrame], radius_m: float = DEFAULT_STUDY.radius_m
+) -> DataFrame:
     """Covered and uncovered blocks and their ratio, one row for each way of measuring."""
     counts = {
         method: aggregate(
@@ -139,11 +141,11 @@ def coverage_summary(coverage_by_method: Mapping[str, DataFrame]) -> DataFrame:
         )
         for method, coverage in coverage_by_method.items()
     }
-    return extend(
-        stack_labelled(counts, "method"),
-        coverage_rate_400m=rounded_ratio("covered_blocks", "total_blocks", 4),
-        coverage_rate_percent=rounded_percent("covered_blocks", "total_blocks", 2),
-    )
+    rates = {
+        f"coverage_rate_{radius_m:.0f}m": rounded_ratio("covered_blocks", "total_blocks", 4),
+        "coverage_rate_percent": rounded_percent("covered_blocks", "total_blocks", 2),
+    }
+    return extend(stack_labelled(counts, "method"), **rates)
 
 
 def coverage_gaps(

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 
 from tallygrid.functions.numbers import revenue_sum
+from tallygrid.functions.sql import literal
 from tallygrid.operators.clustering import Clustering, fit_clustering
 from tallygrid.operators.frames import aggregate, extend
 from tallygrid.operators.joins import broadcast_if_small
-from tallygrid.sources.scratch import checkpointed
+from tallygrid.sources.scratch import checkpointed_with
 from tallygrid.sources.tables import Tables
 from tallygrid.warehouse.slices import transactions
 
@@ -25,13 +26,12 @@ def customer_activity(clean: Tables) -> DataFrame:
         ["customer_id"],
         txn_count="count(*)",
         revenue=revenue_sum("total_price"),
-        last_date="max(txn_date)",
+        last_day="unix_date(max(txn_date))",
     )
     known = broadcast_if_small(clean["customer"].select("customer_id").distinct())
-    active = checkpointed(totals.join(known, "customer_id", "left_semi"))
-    return active.withColumn("today", active.selectExpr("max(last_date)").scalar()).selectExpr(
-        "customer_id", "txn_count", "revenue", "datediff(today, last_date) AS recency_days"
-    )
+    active = totals.join(known, "customer_id", "left_semi")
+    active, (today,) = checkpointed_with(active, "max(last_day)")
+    return extend(active, recency_days=f"{literal(today)} - last_day").drop("last_day")
 
 
 def learn_segments(activity: DataFrame, segments: int = 4) -> Clustering:

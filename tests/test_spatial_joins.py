@@ -6,7 +6,9 @@ import random
 import pytest
 
 from tallygrid.functions.metrics import DEGREES, METRES
+from tallygrid.operators import nearest
 from tallygrid.operators.area import covered_share
+from tallygrid.operators.frames import unpack
 from tallygrid.operators.grid import grid_layer, read_area
 from tallygrid.operators.layers import make_points, make_polygons
 from tallygrid.operators.nearest import nearest_points
@@ -95,6 +97,24 @@ def test_nearest_points_at_any_range(spark, either_join, metric, between):
     assert_rows(found.select("key", "id"), enumerate(expected))
 
 
+@pytest.mark.parametrize("metric", [DEGREES, METRES])
+def test_a_crowd_of_points_is_searched_and_not_paired_with_every_polygon(
+    spark, metric, monkeypatch
+):
+    dice = random.Random(12)
+    crowd = scatter(dice, 145, -37.8, 0.00003, 3_000) + [(146.0, -37.0)]
+    shapes = [random_shape(dice, *centre, 0.002) for centre in scatter(dice, 145, -37.8, 0.03, 12)]
+    points, polygons = point_layer(spark, crowd), polygon_layer(spark, shapes)
+    all_pairs = points_near_polygons(points, polygons, 1 if metric is DEGREES else 50_000, metric)
+    expected = rows(all_pairs.groupBy("key").min("distance"))
+
+    measured = []
+    monkeypatch.setattr(nearest, "unpack", lambda df, c: measured.append(df) or unpack(df, c))
+    found = nearest_points(points, polygons, "key", "id", metric)
+    assert_rows(found.select("key", metric.value), expected, tolerance=metric.resolution)
+    assert sum(pairs.count() for pairs in measured) < len(crowd) * len(shapes) / 10
+
+
 def test_the_nearest_point_on_the_map_need_not_be_nearest_on_the_ground(spark):
     polygons = polygon_layer(spark, [[[box(144.99, -37.81, 145.0, -37.8)]]])
     north, east = (144.995, -37.799), (145.0012, -37.805)
