@@ -2,14 +2,12 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tallygrid.functions.sql import decode
 from tallygrid.operators.frames import extend
 from tallygrid.operators.quality import tally
 from tallygrid.plans.stages import Stage, run_stages
-from tallygrid.sources.tables import LazyTables, Reader, TableFolder, Tables
+from tallygrid.sources.tables import Reader, TableFolder, Tables
 from tallygrid.warehouse.audit import findings
 from tallygrid.warehouse.cleaning import DEFAULT_RULES, CleaningRules, clean_sources
 from tallygrid.warehouse.reports import REPORTS, control_totals, report_suite
@@ -70,25 +68,20 @@ def publish_clean(
     repairs see the same rows even if the sources move on.
     """
     snapshot = folder.subfolder("snapshot").write_all(raw)
-    remembered = {name: extend(snapshot[name], _raw=sql) for name, sql in _REPAIRED_VALUES.items()}
-    clean = clean_sources(snapshot | remembered, rules)
-    changes = {name: Observation() for name in _REPAIRED_VALUES}
-
-    def counting_changes(name: str) -> DataFrame:
-        changed = F.expr(f"count_if(_raw IS DISTINCT FROM {_REPAIRED_VALUES[name]}) AS changed")
-        return clean[name].observe(changes[name], changed).drop("_raw")
-
-    counted = LazyTables(**{name: partial(counting_changes, name) for name in changes})
-    written = folder.write_all(clean | counted)
+    written = folder.write_all(clean_sources(snapshot, rules))
     folder.subfolder("audit").write_all(findings(snapshot, written))
 
-    counts = tally(
+    remembered = {name: extend(snapshot[name], _raw=sql) for name, sql in _REPAIRED_VALUES.items()}
+    compared = clean_sources(snapshot | remembered, rules)
+    return tally(
         folder.spark,
         [(name, rows, {"rows_in": "1"}) for name, rows in snapshot.items()]
-        + [(name, rows, {"rows_out": "1"}) for name, rows in written.items()],
+        + [(name, rows, {"rows_out": "1"}) for name, rows in written.items()]
+        + [
+            (name, compared[name], {"rows_changed": f"_raw IS DISTINCT FROM {values}"})
+            for name, values in _REPAIRED_VALUES.items()
+        ],
     )
-    changed = {name: observation.get["changed"] for name, observation in changes.items()}
-    return extend(counts, rows_changed=f"bigint({decode('table_name', changed, otherwise=0)})")
 
 
 def publish_star(star: Tables, folder: TableFolder) -> DataFrame:

@@ -3,8 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tallygrid.sources.tables import TableFolder
 
@@ -31,14 +30,10 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def checkpointed_with(df: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
-    """:func:`checkpointed`, and the values of some SQL aggregates taken in the same pass."""
-    observation = Observation()
-    columns = {f"value_{i}": sql for i, sql in enumerate(aggregates)}
-    observed = df.observe(observation, *(F.expr(f"{sql} AS {n}") for n, sql in columns.items()))
-    stored = checkpointed(observed)
-    values = observation.get
-    return stored, [values[name] for name in columns]
+def checkpointed_with(df: DataFrame, *aggregates: str) -> tuple[DataFrame, Row]:
+    """:func:`checkpointed`, and the values of some SQL aggregates over it."""
+    stored = checkpointed(df)
+    return stored, stored.selectExpr(*aggregates).first()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> TableFolder:

@@ -9,7 +9,7 @@ from tallygrid.concurrency import map_concurrently
 from tallygrid.functions.sql import literal, one_of
 from tallygrid.functions.text import empty_as_null, without_outer_quotes
 from tallygrid.operators import loading, quality
-from tallygrid.operators.frames import stack_labelled, union_all
+from tallygrid.operators.frames import aggregate, stack_labelled, union_all
 from tallygrid.operators.repair import update_where
 from tallygrid.sources.csv import parse_lines, read_csv, read_csv_text, read_csv_typed, read_lines
 from tallygrid.sources.specs import TableSpec
@@ -111,6 +111,14 @@ def load_tables(screened: Tables, folder: TableFolder) -> DataFrame:
     )
 
 
+def rejection_reasons(folder: TableFolder) -> DataFrame:
+    """How many rows of each table :func:`load_tables` quarantined for each reason."""
+    quarantine = folder.subfolder(loading.QUARANTINE)
+    reasons = {name: rows.select("reason", "row_count") for name, rows in quarantine.items()}
+    stacked = stack_labelled(reasons, "table_name")
+    return aggregate(stacked, ["table_name", "reason"], row_count="sum(row_count)")
+
+
 def key_violations(feed: Tables) -> DataFrame:
     """The repeated or null primary keys of the feed's seven keyed tables, shown as text."""
     found = {}

@@ -5,7 +5,7 @@ land uses or the thresholds, call the functions that these are made of.
 """
 
 import uuid
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -181,6 +181,13 @@ def feed_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.orphan_keys(_audited_feed(spark, data_dir, "agency", "calendar", "calendar_dates"))
 
 
+def feed_rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed and census tables, and count the quarantined rows by table and reason."""
+    folder = scratch_folder(spark, "feed")
+    feed.load_tables(feed.screen_extracts(spark, data_dir), folder)
+    return feed.rejection_reasons(folder)
+
+
 def feed_required_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of missing values in each required column of the main feed tables."""
     return feed.required_nulls(tables.read_unchecked(spark, data_dir))
@@ -332,6 +339,13 @@ def isolated_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.isolated_blocks(layers.nearest, layers.suburbs)
 
 
+def nearest_stop_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blocks whose distance is overstated by choosing their nearest stop on the map."""
+    layers = _Layers(spark, data_dir)
+    search = partial(access.nearest_stop, layers.blocks, layers.stops)
+    return reports.nearest_disagreements(*map_concurrently(spark, search, [DEGREES, METRES]))
+
+
 def distance_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean, exact median and range of the distance to the nearest stop."""
     return reports.distance_stats(checkpointed(_Layers(spark, data_dir).nearest.select(DISTANCE)))

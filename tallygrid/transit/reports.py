@@ -180,6 +180,15 @@ def isolated_blocks(nearest: DataFrame, suburbs: DataFrame, top: int = 10) -> Da
     )
 
 
+def nearest_disagreements(on_map: DataFrame, on_ground: DataFrame) -> DataFrame:
+    """The blocks whose nearest stop on the map is not the nearest on the ground, worst first."""
+    both = on_map.toDF(BLOCK, "map_stop_id", "map_stop_m").join(
+        on_ground.toDF(BLOCK, "ground_stop_id", "ground_stop_m"), BLOCK
+    )
+    compared = extend(both, overstated_m=rounded("map_stop_m - ground_stop_m", 2))
+    return _ranked(compared.where("overstated_m > 0"), "overstated_m", BLOCK)
+
+
 def distance_stats(nearest: DataFrame) -> DataFrame:
     """One row with the mean, exact median and range of the distances; ``nearest`` is rescanned."""
     median = exact_median(nearest, [], DISTANCE).scalar()

@@ -47,20 +47,22 @@ _READABLE_NUMBERS = " AND ".join(
     f"(raw.{c} IS NULL OR {typed_sql(f'raw.{c}', t)} IS NOT NULL)"
     for c, t in _STOP_TIME_NUMBERS.items()
 )
+_LOADABLE_STOP_TIME = " AND ".join(
+    [_READABLE_NUMBERS, *(f"raw.{column} IS NOT NULL" for column in STOP_TIMES.required)]
+)
 
 WITH_FEED = f"""
 WITH {",".join(map(line_ctes, _CSV_SOURCES))},
+mended_stop_times AS (
+    SELECT * REPLACE (
+        nullif(stop_sequence, '') AS stop_sequence, nullif(stop_headsign, '') AS stop_headsign,
+        nullif(pickup_type, '') AS pickup_type, nullif(drop_off_type, '') AS drop_off_type,
+        nullif(regexp_extract(shape_dist_traveled, '(?s)^"?(.*?)"?$', 1), '')
+            AS shape_dist_traveled)
+    FROM stop_times_raw
+),
 stop_times AS (
-    SELECT * REPLACE ({_TYPED_NUMBERS})
-    FROM (SELECT * REPLACE (
-              nullif(stop_sequence, '') AS stop_sequence,
-              nullif(stop_headsign, '') AS stop_headsign,
-              nullif(pickup_type, '') AS pickup_type, nullif(drop_off_type, '') AS drop_off_type,
-              nullif(regexp_extract(shape_dist_traveled, '(?s)^"?(.*?)"?$', 1), '')
-                  AS shape_dist_traveled)
-          FROM stop_times_raw) raw
-    WHERE trip_id IS NOT NULL AND stop_id IS NOT NULL AND raw.stop_sequence IS NOT NULL
-      AND {_READABLE_NUMBERS}
+    SELECT * REPLACE ({_TYPED_NUMBERS}) FROM mended_stop_times raw WHERE {_LOADABLE_STOP_TIME}
 )
 """
 
@@ -136,12 +138,48 @@ def _load_counts(spec: TableSpec) -> str:
     return f"SELECT '{spec.name}', {', '.join(f'(SELECT count(*) FROM {rows})' for rows in steps)}"
 
 
-LOAD_COUNTS = f"""{WITH_FEED}{"".join(map(_load_ctes, LOADED.values()))}
+_WITH_LOAD = WITH_FEED + "".join(map(_load_ctes, LOADED.values()))
+
+LOAD_COUNTS = f"""{_WITH_LOAD}
 SELECT table_name, rows_in, rows_in - n_valid AS rejected_invalid,
        n_valid - n_keyed AS rejected_key, n_keyed - rows_loaded AS rejected_link, rows_loaded
 FROM ({_union(map(_load_counts, LOADED.values()))})
      counts(table_name, rows_in, n_valid, n_keyed, rows_loaded)"""
 
+
+def _rejected_rows(spec: TableSpec) -> str:
+    """One ``reason`` for every row of a table that the load leaves out."""
+    name = spec.name
+    if spec in LINE_SOURCES:
+        selects = [f"SELECT reason FROM {name}_lines WHERE reason IS NOT NULL"]
+    elif spec is STOP_TIMES:
+        selects = [
+            f"""SELECT if({_READABLE_NUMBERS}, 'missing_required', 'bad_value') AS reason
+                FROM mended_stop_times raw WHERE NOT ({_LOADABLE_STOP_TIME})"""
+        ]
+    else:
+        invalid = f"(FROM {name} EXCEPT ALL FROM {name}_valid)"
+        selects = [f"SELECT 'missing_required' AS reason FROM {invalid}"]
+    if spec.key:
+        copies = f"(FROM {name}_valid EXCEPT ALL SELECT DISTINCT * FROM {name}_valid)"
+        conflicts = f"(FROM {name}_valid EXCEPT FROM {name}_keyed)"
+        selects.append(f"SELECT 'repeated_row' FROM {copies}")
+        selects.append(f"SELECT 'conflicting_key' FROM {conflicts}")
+    if spec.links:
+        cases = " ".join(
+            f"""WHEN t.{c} IS NOT NULL AND t.{c} NOT IN (SELECT p.{c} FROM {parent}_loaded p)
+                THEN 'unknown_{c}'"""
+            for c, parent in spec.links.items()
+        )
+        unlinked = f"(FROM {name}_keyed EXCEPT FROM {name}_loaded)"
+        selects.append(f"SELECT CASE {cases} END FROM {unlinked} t")
+    return f"SELECT '{name}' AS table_name, reason FROM ({_union(selects)})"
+
+
+REJECTION_REASONS = f"""{_WITH_LOAD}
+SELECT *, count(*) AS row_count FROM ({_union(map(_rejected_rows, LOADED.values()))})
+GROUP BY ALL"""
+
 STOP_ROUTE_CALLS = f"""{WITH_FEED}
 SELECT stop_id, route_short_name AS route_number, route_long_name AS route_name,
        count(DISTINCT (trip_id, stop_sequence)) AS call_count
@@ -299,7 +337,7 @@ stops_loaded AS (FROM stops), stop_times_loaded AS (FROM stop_times_raw),
 trips_loaded AS (FROM trips), routes_loaded AS (FROM routes),
 {_STUDY_CTES}"""
 
-_WITH_LOADED_STUDY = f"{WITH_FEED}{''.join(map(_load_ctes, FEED.values()))},{_STUDY_CTES}"
+_WITH_LOADED_STUDY = f"{_WITH_LOAD},{_STUDY_CTES}"
 
 STOP_POINTS = f"{WITH_STUDY} SELECT stop_id, stop_name, geom_wkt, srid FROM points"
 STOP_ROUTES = f"{WITH_STUDY} SELECT DISTINCT * EXCLUDE (lon, lat) FROM served"
@@ -353,6 +391,13 @@ SELECT mb_code21, first(stop_id ORDER BY round(metres, 6), stop_id) AS stop_id,
        min(metres) AS nearest_stop_m
 FROM studied LEFT JOIN pairs USING (mb_code21) GROUP BY mb_code21"""
 
+NEAREST_DISAGREEMENTS = f"""{WITH_STUDY}
+SELECT mb_code21, first(stop_id ORDER BY round(degrees, 12), stop_id) AS map_stop_id,
+       first(metres ORDER BY round(degrees, 12), stop_id, metres) AS map_stop_m,
+       first(stop_id ORDER BY round(metres, 6), stop_id) AS ground_stop_id,
+       min(metres) AS ground_stop_m, {_round("map_stop_m - ground_stop_m", 2)} AS overstated_m
+FROM pairs GROUP BY 1 HAVING overstated_m > 0 ORDER BY overstated_m DESC, 1"""
+
 ACCESS_SCORE = f"{WITH_STUDY} SELECT * EXCLUDE (areasqkm21, stop_count) FROM score"
 
 BLOCK_OVERVIEW = f"""{WITH_STUDY}

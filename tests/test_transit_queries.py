@@ -21,6 +21,7 @@ STATEMENTS = {
     queries.spatial_grid_layers: sql.CELL_LOADS,
     queries.feed_key_violations: sql.KEY_VIOLATIONS,
     queries.feed_orphan_keys: sql.ORPHAN_KEYS,
+    queries.feed_rejection_reasons: sql.REJECTION_REASONS,
     queries.feed_required_nulls: sql.REQUIRED_NULLS,
     queries.stop_points: sql.STOP_POINTS,
     queries.stop_routes: sql.STOP_ROUTES,
@@ -43,6 +44,7 @@ STATEMENTS = {
     queries.coverage_gaps: sql.COVERAGE_GAPS,
     queries.farthest_blocks: sql.FARTHEST_BLOCKS,
     queries.isolated_blocks: sql.ISOLATED_BLOCKS,
+    queries.nearest_stop_disagreements: sql.NEAREST_DISAGREEMENTS,
     queries.distance_stats: sql.DISTANCE_STATS,
     queries.suburbs_beyond_800m: sql.SUBURBS_BEYOND_800M,
     queries.distance_bands: sql.DISTANCE_BANDS,
