@@ -10,10 +10,13 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split an oversized join partition even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash instead of sorting where every partition of a join's smaller side turns out to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Let Spark drop the files of a checkpoint once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The jobs share many stages. Reusing their generated classes keeps the JIT's work on them.
     "spark.sql.codegen.cache.maxEntries": "4096",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording Python call sites costs several JVM calls for every Column operation.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

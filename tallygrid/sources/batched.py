@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tallygrid.functions.sql import one_of
+from tallygrid.functions.sql import literal, one_of
 from tallygrid.operators.frames import literal_table
 from tallygrid.sources import files
 from tallygrid.sources.scratch import checkpointed
@@ -24,6 +24,21 @@ class AppendedTable:
         """Store the rows of a batch and return them as written."""
         return self._folder.write(f"batch_id={batch_id}", rows.selectExpr(*self._spec.columns))
 
+    def write_unseen(self, batch_id: int, rows: DataFrame, in_order_of: str) -> DataFrame:
+        """Store and return the distinct rows that no earlier batch has; nulls equal each other.
+
+        Args:
+            in_order_of: A column in whose order rows tend to arrive. Of the earlier rows, only
+                those within the batch's own range of it are read.
+        """
+        columns = list(self._spec.columns)
+        span = rows.selectExpr(f"min({in_order_of})", f"max({in_order_of})").first()
+        in_span = f"{in_order_of} BETWEEN {literal(span[0])} AND {literal(span[1])}"
+        earlier = self.read().where(f"batch_id < {batch_id}")
+        nearby = earlier.where(f"{in_span} OR {in_order_of} IS NULL")
+        both = rows.selectExpr(*columns, "false AS seen").union(nearby.selectExpr(*columns, "true"))
+        return self.write(batch_id, aggregate(both, columns, new="NOT bool_or(seen)").where("new"))
+
     def read(self) -> DataFrame:
         """All rows so far, each with its ``batch_id``."""
         spark, path = self._folder.spark, self._folder.path

@@ -4,10 +4,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tallygrid.functions.sql import literal
 from tallygrid.operators.frames import add_up, aggregate
 from tallygrid.operators.joins import lookup_join
-from tallygrid.operators.loading import QUARANTINE, rejected
+from tallygrid.operators.loading import QUARANTINE, accepted, rejected
 from tallygrid.sources.batched import AppendedTable, MergedTable
 from tallygrid.sources.scratch import checkpointed
 from tallygrid.sources.specs import TableSpec
@@ -59,12 +58,8 @@ class StopRouteStream(StreamingJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         screened = screen_stop_times(batch)
         self.quarantine.write(batch_id, rejected(screened).select("raw.*", "reason"))
-        calls = screened.where("reason IS NULL").select(*_CALLS.columns).distinct()
-        first, last = map(literal, batch.selectExpr("min(trip_id)", "max(trip_id)").first())
-        earlier = self._calls.read().where(
-            f"batch_id < {batch_id} AND trip_id BETWEEN {first} AND {last}"
-        )
-        fresh = self._calls.write(batch_id, calls.join(earlier, calls.columns, "left_anti"))
+        calls = accepted(screened, _CALLS)
+        fresh = self._calls.write_unseen(batch_id, checkpointed(calls), in_order_of="trip_id")
         routed = lookup_join(fresh, self._routes_of_trips, ["trip_id"])
         self._pairs.merge(batch_id, aggregate(routed, STOP_ROUTE_CALLS.key, call_count="count(*)"))
 

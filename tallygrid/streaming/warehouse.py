@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 
 from tallygrid.functions.dates import month_key, year_of
 from tallygrid.functions.numbers import PRICE, REVENUE, revenue_sum
-from tallygrid.functions.sql import literal
 from tallygrid.functions.text import upper_label
 from tallygrid.operators.frames import add_up, aggregate, stack_labelled, union_all
 from tallygrid.operators.joins import lookup_join
@@ -129,18 +128,12 @@ class DailyRevenueStream(StreamingJob):
         self._rules = rules
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = self._received.write(batch_id, self._not_seen_before(batch, batch_id))
+        fresh = self._received.write_unseen(batch_id, batch, in_order_of="recorded_at")
         self._daily.merge(batch_id, self._daily_totals(fresh))
 
     def result(self) -> DataFrame:
         return self._daily.read()
 
-    def _not_seen_before(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        first, last = map(literal, batch.selectExpr("min(recorded_at)", "max(recorded_at)").first())
-        in_span = f"recorded_at BETWEEN {first} AND {last} OR recorded_at IS NULL"
-        earlier = self._received.read().where(f"batch_id < {batch_id} AND ({in_span})")
-        return batch.distinct().subtract(earlier.selectExpr(*batch.columns))
-
     def _daily_totals(self, rows: DataFrame) -> DataFrame:
         customer, staff = self._clean["customer"], self._clean["staff"]
         txns = transactions(

@@ -28,10 +28,13 @@ def _w(lat: str) -> str:
 
 
 def _metres(x1: str, y1: str, x2: str, y2: str) -> str:
-    w = _w(f"({y1} + {y2}) / 2")
-    return f"""2 * {EQUATORIAL_RADIUS} / sqrt({w}) * asin(least(1, sqrt(
-        sin(radians({y2} - {y1}) * (1 - {_E2}) / {w} / 2) ** 2
-        + cos(radians({y1})) * cos(radians({y2})) * sin(radians({x2} - {x1}) / 2) ** 2)))"""
+    b1, b2 = (f"atan({1 - FLATTENING}::double * tan(radians({y})))" for y in (y1, y2))
+    p, q = f"sin(({b1} + {b2}) / 2) ** 2", f"sin(({b2} - {b1}) / 2) ** 2"
+    h = f"({q} + cos({b1}) * cos({b2}) * sin(radians({x2} - {x1}) / 2) ** 2)"
+    arc = f"(2 * asin(sqrt({h})))"
+    return f"""if({h} = 0, 0, {EQUATORIAL_RADIUS} * sqrt({arc} * ({arc} - {_E2} / 2 * (
+        ({arc} - sin({arc})) * {p} * (1 - {q}) / (1 - {h})
+        + ({arc} + sin({arc})) * (1 - {p}) * {q} / {h}))))"""
 
 
 def _number_text(value: str) -> str:

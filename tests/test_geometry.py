@@ -10,11 +10,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallygrid.functions import geometry
-from tallygrid.functions.metrics import ground_metres
+from tallygrid.functions.metrics import METRES, ground_metres
 from tallygrid.functions.spots import SPOTS, reached_spots
 from tallygrid.functions.wkt import parse_boundary
 from tests import brute_force
 from tests.brute_force import box, random_shape, to_wkt
+from tests.support import frame
 
 lattice_points = st.tuples(st.integers(0, 6), st.integers(0, 6)).map(
     lambda p: (round(145 + p[0] / 1000, 3), round(-37.8 + p[1] / 1000, 3))
@@ -83,15 +84,38 @@ def test_containment_is_exact_on_edges_corners_and_tangled_rings(pairs):
     assert run(geometry.holds, shapes, points) == [brute_force.holds(*pair) for pair in pairs]
 
 
-@pytest.mark.parametrize("lat", [0.0, -37.8, 70.0])
+def spokes(metres: float) -> list[tuple[float, float, float, float]]:
+    """Lines of about this length in all directions, from places at three latitudes."""
+    step = metres / 111_700
+    moves = [(step * math.sin(a), step * math.cos(a)) for a in map(math.radians, range(0, 360, 15))]
+    return [
+        (145.0, lat, 145 + east / math.cos(math.radians(lat)), lat + north)
+        for lat in (0.0, -37.8, 70.0)
+        for east, north in moves
+    ]
+
+
+def geodesics(lines) -> list[float]:
+    return [brute_force.geodesic(line[:2], line[2:]) for line in lines]
+
+
+@pytest.mark.parametrize(("metres", "error"), [(0, 0), (400, 1e-6), (100e3, 1e-4)])
+def test_ground_distance_is_exact_for_short_lines(metres, error):
+    lines = spokes(metres)
+    assert ground_metres(*np.transpose(lines)) == pytest.approx(geodesics(lines), abs=error)
+
+
+def test_ground_distance_holds_across_continents():
+    lines = np.random.default_rng(0).uniform(-1, 1, (200, 4)) * [30, 60, 30, 30]
+    assert ground_metres(*lines.T) == pytest.approx(geodesics(lines), rel=1e-5)
+    assert ground_metres(*np.array([0, -90, 0, 90])) == pytest.approx(20_003_931, rel=1e-2)
+
+
 @pytest.mark.parametrize(("metres", "error"), [(400, 1e-6), (10e3, 1e-4), (100e3, 0.1), (1e6, 100)])
-def test_ground_distance_is_as_accurate_as_documented(lat, metres, error):
-    for bearing in np.radians(np.arange(0, 360, 15)):
-        step = metres / 111_700
-        east, north = step * np.sin(bearing), step * np.cos(bearing)
-        there = (145 + east / np.cos(np.radians(lat)), lat + north)
-        exact = brute_force.geodesic((145, lat), there)
-        assert ground_metres(145, lat, *there) == pytest.approx(exact, abs=error)
+def test_the_distance_in_sql_is_as_accurate_as_documented(spark, metres, error):
+    lines = frame(spark, "a double, b double, c double, d double", spokes(metres))
+    found = [value for (value,) in lines.selectExpr(METRES.between(*lines.columns)).collect()]
+    assert found == pytest.approx(geodesics(spokes(metres)), abs=error)
 
 
 @pytest.mark.parametrize(("lat", "reach", "error"), [(-37.8, 0.02, 1e-4), (65.0, 0.5, 0.05)])
