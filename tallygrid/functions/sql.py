@@ -46,6 +46,11 @@ def any_of(conditions: Iterable[str]) -> str:
     return "(" + (" OR ".join(f"({condition})" for condition in conditions) or "false") + ")"
 
 
+def all_known(*values: str) -> str:
+    """Whether none of the values is null."""
+    return "(" + " AND ".join(f"{value} IS NOT NULL" for value in values) + ")"
+
+
 def first_match(cases: Mapping[Value, str], otherwise: Value = None) -> str:
     """The first key of ``cases`` whose condition is true."""
     branches = " ".join(f"WHEN {test} THEN {literal(label)}" for label, test in cases.items())

@@ -59,8 +59,11 @@ def type_text_columns(
             "missing_required": any_of(f"{values[name]} IS NULL" for name in spec.required),
         }
     )
-    typed = computed_once(df, **{values[name]: sql for name, sql in conversions.items()})
-    return extend(typed, reason=reason).selectExpr(
+    # One step per column keeps each generated method small enough for the JIT, at any table width.
+    typed = df
+    for name, sql in conversions.items():
+        typed = computed_once(typed, **{values[name]: sql})
+    return computed_once(typed, reason=reason).selectExpr(
         *(f"{value} AS {name}" for name, value in values.items()),
         f"if(reason IS NULL, NULL, struct({', '.join(raw or df.columns)})) AS raw",
         "reason",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from tallygrid.functions.dates import elapsed_days
 from tallygrid.functions.numbers import as_price
-from tallygrid.functions.sql import first_match, literal, one_of
+from tallygrid.functions.sql import all_known, first_match, literal, one_of
 from tallygrid.operators.frames import extend
 from tallygrid.operators.quality import mark_orphans
 from tallygrid.operators.repair import delete_where, drop_null_keys, drop_orphans, update_where
@@ -84,17 +84,14 @@ def hire_list_price(hire: DataFrame) -> str:
 
 
 def reprice_hires(hire: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Correct totals that are known to be wrong, and charge same-day hires the reduced rate.
+    """Recompute totals whose inputs are all known, and charge same-day hires the reduced rate.
 
-    The reduced price is rounded down to a whole amount.
+    The reduced price is rounded down to a whole amount. Any other null total stays null.
     """
-    list_price = hire_list_price(hire)
-    reduced = f"floor(unit_hire_price * quantity * {literal(rules.same_day_rate)})"
-    return update_where(
-        hire,
-        f"{SAME_DAY_HIRE} OR {list_price} != total_hire_price",
-        {"total_hire_price": f"if({SAME_DAY_HIRE}, {as_price(reduced)}, {as_price(list_price)})"},
-    )
+    known = all_known("start_date", "end_date", "quantity", "unit_hire_price", "total_hire_price")
+    reduced = as_price(f"floor(unit_hire_price * quantity * {literal(rules.same_day_rate)})")
+    price = f"if({SAME_DAY_HIRE}, {reduced}, {as_price(hire_list_price(hire))})"
+    return update_where(hire, f"{SAME_DAY_HIRE} OR {known}", {"total_hire_price": price})
 
 
 def settle_hires(hire: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -131,13 +128,10 @@ def assess_hires(
 
 
 def reprice_sales(sales: DataFrame) -> DataFrame:
-    """Flip negative quantities, and then correct totals that are known to be wrong."""
+    """Flip negative quantities, and then recompute totals whose inputs are all known."""
     positive = update_where(sales, NEGATIVE_QUANTITY, {"quantity": "try_subtract(0, quantity)"})
-    return update_where(
-        positive,
-        f"{SALE_LIST_PRICE} != total_sales_price",
-        {"total_sales_price": as_price(SALE_LIST_PRICE)},
-    )
+    known = all_known("quantity", "unit_sales_price", "total_sales_price")
+    return update_where(positive, known, {"total_sales_price": as_price(SALE_LIST_PRICE)})
 
 
 def clean_sales(sales: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

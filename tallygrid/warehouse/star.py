@@ -9,7 +9,14 @@ from tallygrid.functions.numbers import REVENUE, as_revenue
 from tallygrid.functions.sql import any_of, first_match, literal
 from tallygrid.functions.text import trimmed_label, upper_label
 from tallygrid.operators import quality
-from tallygrid.operators.frames import add_up, aggregate, extend, literal_table, union_all
+from tallygrid.operators.frames import (
+    add_up,
+    aggregate,
+    computed_once,
+    extend,
+    literal_table,
+    union_all,
+)
 from tallygrid.operators.joins import lookup_join
 from tallygrid.operators.repair import drop_null_keys
 from tallygrid.sources.specs import TableSpec, by_name
@@ -179,10 +186,16 @@ def dimension_members(star: Tables) -> DataFrame:
 
 def sales_with_scale(sales: DataFrame, bands: PriceBands = DEFAULT_BANDS) -> DataFrame:
     """Sales with a positive total, each with its ``price_scale``."""
-    positive = sales.where("total_sales_price > 0")
+    positive = _with_positive(sales, "total_sales_price")
     return extend(positive, price_scale=bands.band_of("total_sales_price"))
 
 
+def _with_positive(txns: DataFrame, total: str) -> DataFrame:
+    """Filter on a total without having Spark repeat the decimal arithmetic that repaired it."""
+    positive = computed_once(txns, _total=total).where("_total > 0")
+    return positive.selectExpr(*(f"_total AS {c}" if c == total else c for c in txns.columns))
+
+
 def grain_lookups(clean: Tables) -> Tables:
     """What each id of a transaction says about its fact cell, by id column.
 
@@ -218,7 +231,7 @@ def _sale_entries(sales: DataFrame, lookups: Tables, bands: PriceBands) -> DataF
 
 
 def _hire_entries(hire: DataFrame, lookups: Tables) -> DataFrame:
-    counted = hire.where("total_hire_price > 0")
+    counted = _with_positive(hire, "total_hire_price")
     return _entries(counted, lookups, FACT_HIRE, day="start_date", total="total_hire_price")
 
 
