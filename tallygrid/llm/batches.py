@@ -1,7 +1,7 @@
 """What the operators share inside tasks: bounded slices of Arrow batches, words and models."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import TypeVar
 
 import numpy as np
@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 Payload = TypeVar("Payload")
 Built = TypeVar("Built")
 
+_ROWS_AT_ONCE = 256
+
 
 def runs_of_size(sizes: np.ndarray, limit: int) -> list[slice]:
     """Cut rows into runs whose sizes, without that of the last row, add up to under ``limit``."""
@@ -27,6 +29,20 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[p
             yield batch[rows]
 
 
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of the batches, of which only a few are Python objects at any time."""
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_AT_ONCE):
+            yield from batch[start : start + _ROWS_AT_ONCE].to_pylist()
+
+
+def batches_of(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Tuples in the order of the schema's fields, as small batches."""
+    rows = iter(rows)
+    while some := list(islice(rows, _ROWS_AT_ONCE)):
+        yield pa.record_batch(list(zip(*some, strict=True)), schema=schema)
+
+
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     """Where consecutive runs of these lengths start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

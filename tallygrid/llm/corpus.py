@@ -77,7 +77,7 @@ class SaltedGroups:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], spread_by: str) -> None:
-        self._rows = extend(rows, _salt=salt_of(rows, spread_by))
+        self._rows = rows.withColumn("_salt", F.expr(salt_of(rows, spread_by)))
         self._keys = list(keys)
 
     def totals(self, **measures: str) -> DataFrame:
@@ -85,9 +85,9 @@ class SaltedGroups:
         return aggregate(self._rows, self._keys, _salts="collect_set(_salt)", **measures)
 
     def join(self, totals: DataFrame, how: str = "inner") -> DataFrame:
-        """The rows, joined to a filtered or extended result of :meth:`totals`."""
+        """The rows with their ``_salt``, joined to some of the :meth:`totals`."""
         copies = extend(totals, _salt="explode(_salts)").drop("_salts")
-        return self._rows.join(shuffled(copies), [*self._keys, "_salt"], how).drop("_salt")
+        return self._rows.join(shuffled(copies), [*self._keys, "_salt"], how)
 
 
 def shuffled(df: DataFrame) -> DataFrame:
