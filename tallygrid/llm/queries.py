@@ -8,11 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallygrid.llm.exact_dedup import find_exact_duplicates
 from tallygrid.llm.host_rules import judge_by_host
+from tallygrid.llm.language import fit_language_model, identify_languages
+from tallygrid.llm.near_dedup import find_near_duplicates
+from tallygrid.llm.packing import cut_into_pieces, pack_pieces
+from tallygrid.llm.piece_bpe import PieceCodec
+from tallygrid.llm.pii import DISCOVERED, RECOGNISERS, find_personal_data
+from tallygrid.llm.quality import fit_quality_classifier, score_quality
 from tallygrid.llm.token_shards import write_token_shards
 from tallygrid.llm.tokens import Encoding, vocabulary_path
+from tallygrid.llm.warc import read_archives, resolve_revisits, write_archives
 from tallygrid.sources.scratch import scratch_folder
 
 WORD_VOCABULARY = "word_bpe_49k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
+
+# The documents whose labels the two classifiers never see, so that they can be measured on them.
+QUALITY_HELD_OUT = "coalesce(crc32(string(doc_id)) % 3 = 1, false)"
+LANGUAGE_HELD_OUT = "coalesce(crc32(string(doc_id)) % 5 = 0, false)"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,6 +46,71 @@ def wavelet_token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return shards.documents().selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document into SentencePiece ids and decode these again."""
+    codec = PieceCodec(spark, vocabulary_path(PIECE_VOCABULARY))
+    return codec.encode(read_table(spark, data_dir, "documents"), decode=True).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(concat_ws(' ', cast(ids AS array<string>)), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
 def host_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's rule counts, and its verdict in the light of its source's record."""
     return judge_by_host(read_table(spark, data_dir, "documents"), host="source")
+
+
+def byte_cnn_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, as scored by a network that learned from two thirds of the labels."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(f"NOT {QUALITY_HELD_OUT}")
+    return score_quality(docs, fit_quality_classifier(docs, labels)).selectExpr(
+        "doc_id", f"{QUALITY_HELD_OUT} AS held_out", "score", "int(score >= 0.5) AS predicted"
+    )
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page, and report each record as the packages hold it."""
+    pages = read_table(spark, data_dir, "pages")
+    packages = write_archives(pages, scratch_folder(spark, "archives").path, min_revisit_bytes=0)
+    return resolve_revisits(read_archives(packages)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def centroid_language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by centroids that were learned from four fifths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_language_model(docs.where(f"NOT {LANGUAGE_HELD_OUT}"))
+    return identify_languages(docs, model).selectExpr(
+        "doc_id", f"{LANGUAGE_HELD_OUT} AS held_out", "lang_pred", "score", "rejected"
+    )
+
+
+def bin_completion_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 2,048 tokens."""
+    encoding = Encoding(vocabulary_path(WORD_VOCABULARY), end_id=0, by_word=True)
+    pieces = cut_into_pieces(read_table(spark, data_dir, "documents"), encoding)
+    return pack_pieces(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"))
+
+
+def bootstrapped_pii(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data: counts and a digest of the seeds, and all spans as text."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    seeds = f"filter(spans, s -> s.kind != '{DISCOVERED}')"
+    return find_personal_data(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(spans, s -> s.kind = '{k}'))) AS n_{k}" for k in RECOGNISERS),
+        f"sha2({listed(seeds)}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
+def order_minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its class of near duplicates: five-word shingles, 80% alike in order."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"))
