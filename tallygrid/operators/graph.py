@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame
 
 from tallygrid.operators.frames import aggregate, extend, union_all
 from tallygrid.operators.joins import lookup_join, measured
-from tallygrid.sources.scratch import checkpointed, scratch_folder
+from tallygrid.sources.scratch import checkpointed
 
 _POINTER_JUMPS = 2
-_STEPS_PER_TABLE = 4
 _LEVELS_PER_UNION = 32
 
 
@@ -26,7 +25,7 @@ def connected_components(memberships: DataFrame, member: str, group: str) -> Dat
     """
     rows = checkpointed(memberships.selectExpr(f"{member} AS a", f"{group} AS grp"))
     leaders = aggregate(rows, ["grp"], b="min(a)", shared="min(a) < max(a)").where("shared")
-    edges = _simple_edges(lookup_join(rows, leaders, ["grp"]), step=0)
+    edges = _simple_edges(lookup_join(rows, leaders, ["grp"]))
 
     contractions = []
     while not edges.isEmpty():
@@ -34,7 +33,7 @@ def connected_components(memberships: DataFrame, member: str, group: str) -> Dat
         contractions.append(parents)
         ends = _replace_by_parent(edges, parents, "a", keys_from=edges)
         ends = _replace_by_parent(ends, parents, "b", keys_from=edges)
-        edges = _simple_edges(ends, step=len(contractions))
+        edges = _simple_edges(ends)
 
     labels = contractions.pop() if contractions else edges.toDF("node", "parent")
     for parents in reversed(contractions):
@@ -43,12 +42,9 @@ def connected_components(memberships: DataFrame, member: str, group: str) -> Dat
     return labels.toDF(member, "component")
 
 
-def _simple_edges(pairs: DataFrame, step: int) -> DataFrame:
-    edges = pairs.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    # Size estimates multiply at each join and outlive a checkpoint; a written table resets them.
-    if step % _STEPS_PER_TABLE == _STEPS_PER_TABLE - 1:
-        return scratch_folder(pairs.sparkSession, "components").write("edges", edges)
-    return checkpointed(edges)
+def _simple_edges(pairs: DataFrame) -> DataFrame:
+    edges = pairs.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    return checkpointed(edges.distinct())
 
 
 def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:

@@ -26,8 +26,13 @@ def scratch_root(spark: SparkSession) -> str:
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a reliable checkpoint, which cuts its lineage and fixes its size."""
-    scratch_root(df.sparkSession)
-    return df.checkpoint()
+    spark = df.sparkSession
+    scratch_root(spark)
+    stored = df.checkpoint()._jdf
+    # A checkpoint inherits the size estimate of its plan. Estimates multiply at each join, so in a
+    # loop they would gain digits until planning stalls. A new frame over the same files has none.
+    rows = stored.queryExecution().analyzed().rdd()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, stored.schema(), False), spark)
 
 
 def checkpointed_with(df: DataFrame, *aggregates: str) -> tuple[DataFrame, Row]:

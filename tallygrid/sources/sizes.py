@@ -20,7 +20,7 @@ def stored_bytes(df: DataFrame) -> int:
 
 
 def _leaf_bytes(spark: SparkSession, leaf: JavaObject) -> int:
-    # Spark gives a checkpoint the estimate of the plan that made it; its files tell the truth.
+    # Spark does not know the size of a checkpoint; its files tell.
     if leaf.nodeName() == "LogicalRDD":
         folder = leaf.rdd().getCheckpointFile()
         if folder.isDefined():
