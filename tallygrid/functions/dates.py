@@ -1,6 +1,8 @@
-"""Month keys (year times 100 plus month) and seasons."""
+"""Month keys (year times 100 plus month), seasons and spans of time."""
 
-from tallygrid.functions.sql import first_match, one_of
+from datetime import date
+
+from tallygrid.functions.sql import first_match, literal, one_of
 
 # Seasons of the southern hemisphere, by month number.
 SEASONS = {
@@ -16,6 +18,12 @@ def month_key(day: str) -> str:
     return f"(year({day}) * 100 + month({day}))"
 
 
+def in_months(day: str, first: int, last: int) -> str:
+    """Whether a date lies in a range of month keys, in a form by which Parquet can skip rows."""
+    start, last_start = (literal(date(*divmod(key, 100), 1)) for key in (first, last))
+    return f"({day} >= {start} AND {day} < add_months({last_start}, 1))"
+
+
 def year_of(month_id: str) -> str:
     """The calendar year of a month key."""
     return f"int(floor({month_id} / 100))"
@@ -34,6 +42,13 @@ def elapsed_days(start: str, end: str, data_type: str = "date") -> str:
     return f"(cast(timestampdiff(SECOND, {start}, {end}) AS decimal(18,6)) / 86400)"
 
 
+def service_seconds(time: str) -> str:
+    """The seconds in ``H:MM:SS`` or ``HH:MM:SS``, which may pass 24:00:00; null for other text."""
+    is_time = literal(r"\A[0-9]{1,2}:[0-5][0-9]:[0-5][0-9]\z")
+    parts = (f"{60 ** (3 - n)} * int(split_part({time}, ':', {n}))" for n in (1, 2, 3))
+    return f"CASE WHEN {time} RLIKE {is_time} THEN {' + '.join(parts)} END"
+
+
 def months_between(first: int, last: int) -> list[int]:
     """The month keys from ``first`` to ``last``, both included, as a Python list."""
     years = range(first // 100, last // 100 + 1)

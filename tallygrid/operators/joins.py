@@ -1,26 +1,60 @@
 """Equi-joins that broadcast only what was measured to be small, and that survive hot keys."""
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from tallygrid.functions.sql import one_of
-from tallygrid.operators.frames import extend
+from tallygrid.functions.sql import first_match, one_of
+from tallygrid.operators.frames import aggregate, extend
 from tallygrid.sources.scratch import checkpointed
 from tallygrid.sources.sizes import broadcast_limit, stored_bytes
 
 SAMPLE_FRACTION = 0.01
-MAX_HOT_KEYS = 500
 
+# A key filter has at most this many 64-bit words, enough for some ten million keys.
+FILTER_WORDS = 1 << 20
 
-def fits_in_broadcast(df: DataFrame) -> bool:
-    """Whether the stored data behind ``df`` is within the session's broadcast threshold.
+
+class KeySample:
+    """The hot keys of a table for one or more joins, from a single sample taken on first use."""
+
+    def __init__(self, rows: DataFrame, *joins: Sequence[str]) -> None:
+        self._rows = rows
+        self._hashes = list(map(_hash_of, joins))
+
+    def salts(self, on: Sequence[str]) -> dict[int, list[int]]:
+        """The hashes of a join's hot keys, by the number of pieces to cut each into.
+
+        A key is hot if it would fill more than a quarter of a partition.
+        """
+        return self._salts_by_join[self._hashes.index(_hash_of(on))]
+
+    @cached_property
+    def _salts_by_join(self) -> list[dict[int, list[int]]]:
+        pieces = 4 * int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        sample = self._rows.selectExpr(f"array({', '.join(self._hashes)}) AS keys")
+        keys = sample.sample(SAMPLE_FRACTION, seed=0).selectExpr("posexplode(keys) AS (n, key)")
+        counted = keys.groupingSets([["n", "key"], ["n"]], "n", "key").count()
+        # Fewer than `pieces` keys of a join can be hot, so these rows hold them all, and the totals.
+        largest = counted.orderBy("count", ascending=False).take(pieces * len(self._hashes))
+        found = [defaultdict(list) for _ in self._hashes]
+        for join, key, count in largest:
+            salts = math.ceil(pieces * count / largest[0]["count"])
+            if key is not None and count > 1 and salts > 1:
+                found[join][salts].append(key)
+        return found
+
+
+def fits_in_broadcast(df: DataFrame, copies: int = 1) -> bool:
+    """Whether ``copies`` of the stored data behind ``df`` are within the session's broadcast threshold.
 
     That bounds ``df`` only if it filters, projects or aggregates this data. Checkpoint anything
     that multiplies rows before asking.
     """
-    return stored_bytes(df) <= broadcast_limit(df.sparkSession)
+    return copies * stored_bytes(df) <= broadcast_limit(df.sparkSession)
 
 
 def measured(df: DataFrame) -> DataFrame:
@@ -38,7 +72,7 @@ def lookup_join(
     lookup: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    keys_from: DataFrame | None = None,
+    keys_from: DataFrame | KeySample | None = None,
 ) -> DataFrame:
     """Join many ``rows``, of which a few keys may hold most, to a lookup of any size.
 
@@ -55,7 +89,7 @@ def salted_join(
     lookup: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    keys_from: DataFrame | None = None,
+    keys_from: DataFrame | KeySample | None = None,
 ) -> DataFrame:
     """A shuffle join that deals the rows of each hot key, null included, out to many tasks.
 
@@ -64,28 +98,45 @@ def salted_join(
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
-        keys_from: A cheaper frame with the same keys to sample, if ``rows`` is itself a join.
+        keys_from: A cheaper frame with the same keys to sample, if ``rows`` is itself a join, or
+            a sample that several joins share.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
-    key = f"xxhash64({', '.join(on)})"
-    hot = _salts_by_hot_key(rows if keys_from is None else keys_from, key)
+    sample = rows if keys_from is None else keys_from
+    hot = (sample if isinstance(sample, KeySample) else KeySample(sample, on)).salts(on)
     if not hot:
         return rows.join(lookup, list(on), how)
-    by_key = ", ".join(f"{hashed}L, {n}" for hashed, n in hot.items())
-    salts = f"if({one_of(key, hot)}, map({by_key})[{key}], 1)"
+    salts = first_match({n: one_of(_hash_of(on), keys) for n, keys in hot.items()}, otherwise=1)
     # The input partition parts even identical rows, and a retried task draws the same salt.
     salted_rows = extend(rows, _salt=f"spark_partition_id() % {salts}")
     copies = extend(lookup, _salt=f"explode(sequence(0, {salts} - 1))")
     return salted_rows.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def _salts_by_hot_key(rows: DataFrame, key: str) -> dict[int, int]:
-    """Into how many pieces to cut each key that would fill more than a quarter of a partition."""
-    pieces = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = rows.selectExpr(f"{key} AS key").sample(SAMPLE_FRACTION, seed=0)
-    largest = sample.rollup("key").count().orderBy("count", ascending=False)
-    counts = dict(largest.take(MAX_HOT_KEYS + 1))
-    total = counts.pop(None, 0)
-    salts = {hashed: math.ceil(pieces * n / total) for hashed, n in counts.items() if n > 1}
-    return {hashed: n for hashed, n in salts.items() if n > 1}
+def possible_matches(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Add ``_may_match``, which is true for every row with one of the ``keys`` and for few others.
+
+    This keeps most rows of a large table out of the shuffle of a join or a merge, whatever the
+    number of keys: they are folded into a blocked Bloom filter, whose size is fixed. Nulls match.
+    """
+    hashed = _hash_of(on)
+    word = f"pmod(shiftright({hashed}, 18), {FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (0, 6, 12))
+    alike = keys.select([keys[name].cast(dict(rows.dtypes)[name]) for name in on])
+    words = aggregate(extend(alike, _word=word), ["_word"], _bits=f"bit_or({bits})")
+    probed = extend(rows, _word=word).join(words.hint("broadcast"), "_word", "left")
+    return probed.selectExpr(*rows.columns, f"(~_bits & ({bits})) <=> 0 AS _may_match")
+
+
+def semi_join(
+    rows: DataFrame, keys: DataFrame, on: Sequence[str], keys_from: KeySample | None = None
+) -> DataFrame:
+    """The rows that have one of the stored or checkpointed ``keys``; no others are shuffled."""
+    if not fits_in_broadcast(keys):
+        rows = possible_matches(rows, keys, on).where("_may_match").drop("_may_match")
+    return lookup_join(rows, keys, on, "left_semi", keys_from)
+
+
+def _hash_of(columns: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(columns)})"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallygrid.functions.sql import Value, any_of, literal, one_of, quoted
 from tallygrid.operators.frames import aggregate, extend, literal_table, stack_labelled, union_all
-from tallygrid.operators.joins import lookup_join
+from tallygrid.operators.joins import KeySample, lookup_join
 from tallygrid.sources.tables import Tables
 
 
@@ -63,7 +63,7 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, key: str) -> DataFram
 
 
 def mark_known(
-    child: DataFrame, parent: DataFrame, key: str, flag: str, keys_from: DataFrame | None = None
+    child: DataFrame, parent: DataFrame, key: str, flag: str, keys_from: KeySample | None = None
 ) -> DataFrame:
     """Add a column ``flag`` that is true where the parent has the row's key, and else null."""
     ids = extend(parent.select(key).distinct(), **{flag: "true"})
@@ -71,7 +71,7 @@ def mark_known(
 
 
 def mark_orphans(
-    child: DataFrame, parent: DataFrame, key: str, flag: str, keys_from: DataFrame | None = None
+    child: DataFrame, parent: DataFrame, key: str, flag: str, keys_from: KeySample | None = None
 ) -> DataFrame:
     """Add a column ``flag`` with the three-valued answer to ``key NOT IN (parent's keys)``.
 
@@ -100,7 +100,7 @@ def find_orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
 
 
 def _match_parent(
-    child: DataFrame, parent: DataFrame, key: str, keys_from: DataFrame | None = None
+    child: DataFrame, parent: DataFrame, key: str, keys_from: KeySample | None = None
 ) -> DataFrame:
     """Add ``_known`` and ``_null_parent``, which is itself null for a parent without rows."""
     null_parent = parent.selectExpr(f"bool_or({key} IS NULL)").scalar()

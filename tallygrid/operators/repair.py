@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tallygrid.functions.sql import quoted
+from tallygrid.operators.joins import KeySample
 from tallygrid.operators.quality import mark_orphans
 
 
@@ -33,7 +34,7 @@ def drop_null_keys(df: DataFrame, key: str) -> DataFrame:
 
 
 def drop_orphans(
-    child: DataFrame, parent: DataFrame, key: str, keys_from: DataFrame | None = None
+    child: DataFrame, parent: DataFrame, key: str, keys_from: KeySample | None = None
 ) -> DataFrame:
     """Remove the rows whose key is certainly not in the parent; see :func:`mark_orphans`."""
     marked = mark_orphans(child, parent, key, "_orphan", keys_from)

@@ -34,8 +34,11 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:
-    """Repartition ahead of heavy work per row, for which Spark's sizing by bytes is too coarse."""
+    """Repartition a stored or checkpointed frame ahead of heavy work per row.
+
+    Spark's own sizing by bytes is too coarse for that.
+    """
     size = stored_bytes(df)
     cores = df.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, size // _MIN_TASK_BYTES), min(16 * cores, size // _MAX_TASK_BYTES), 1)
+    tasks = max(min(cores, size // _MIN_TASK_BYTES), size // _MAX_TASK_BYTES, 1)
     return df.repartition(tasks, key)

@@ -13,6 +13,7 @@ from tallygrid.functions.dates import elapsed_days
 from tallygrid.functions.numbers import as_price
 from tallygrid.functions.sql import all_known, first_match, literal, one_of
 from tallygrid.operators.frames import extend
+from tallygrid.operators.joins import KeySample
 from tallygrid.operators.quality import mark_orphans
 from tallygrid.operators.repair import delete_where, drop_null_keys, drop_orphans, update_where
 from tallygrid.sources.tables import LazyTables, Tables
@@ -103,8 +104,9 @@ def clean_hires(
     hire: DataFrame, customer: DataFrame, staff: DataFrame, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
     """Settle hires and drop those of unknown customers or staff; ``customer`` must be cleaned."""
-    of_customers = drop_orphans(settle_hires(hire, rules), customer, "customer_id")
-    return drop_orphans(of_customers, staff, "staff_id", keys_from=hire)
+    sample = KeySample(hire, ["customer_id"], ["staff_id"])
+    of_customers = drop_orphans(settle_hires(hire, rules), customer, "customer_id", sample)
+    return drop_orphans(of_customers, staff, "staff_id", sample)
 
 
 def assess_hires(
@@ -115,8 +117,9 @@ def assess_hires(
     ``drop_reason`` is null for exactly the rows that are kept.
     """
     marked = reprice_hires(extend(hire, raw_total="total_hire_price"), rules)
-    marked = mark_orphans(marked, customer, "customer_id", "_no_customer")
-    marked = mark_orphans(marked, staff, "staff_id", "_no_staff", keys_from=hire)
+    sample = KeySample(hire, ["customer_id"], ["staff_id"])
+    marked = mark_orphans(marked, customer, "customer_id", "_no_customer", sample)
+    marked = mark_orphans(marked, staff, "staff_id", "_no_staff", sample)
     reason = first_match(
         {
             "unknown_customer": "_no_customer",

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallygrid.functions.dates import month_key, season_of, year_of
+from tallygrid.functions.dates import in_months, month_key, season_of, year_of
 from tallygrid.functions.numbers import REVENUE, as_revenue
 from tallygrid.functions.sql import any_of, first_match, literal
 from tallygrid.functions.text import trimmed_label, upper_label
@@ -17,7 +17,7 @@ from tallygrid.operators.frames import (
     literal_table,
     union_all,
 )
-from tallygrid.operators.joins import lookup_join
+from tallygrid.operators.joins import KeySample, lookup_join
 from tallygrid.operators.repair import drop_null_keys
 from tallygrid.sources.specs import TableSpec, by_name
 from tallygrid.sources.tables import LazyTables, Tables
@@ -122,6 +122,7 @@ def star_from_raw(
     rules: CleaningRules = DEFAULT_RULES,
     bands: PriceBands = DEFAULT_BANDS,
     roll_up: bool = True,
+    months: tuple[int, int] | None = None,
 ) -> Tables:
     """The star straight from raw sources, for a question that is not worth storing one for.
 
@@ -130,7 +131,9 @@ def star_from_raw(
     Args:
         roll_up: Pass false to leave the facts at one row per transaction and cell. A report that
             only sums their measures gives the same result that way, with one shuffle less.
+        months: The first and last month key that the question needs. No others are read.
     """
+    raw = _within_months(raw, *months) if months else raw
     clean = clean_sources(raw, rules)
     lookups = grain_lookups(clean)
 
@@ -143,6 +146,14 @@ def star_from_raw(
     )
 
 
+def _within_months(raw: Tables, first: int, last: int) -> Tables:
+    dated = LazyTables(
+        sales=lambda: raw["sales"].where(in_months("sales_date", first, last)),
+        hire=lambda: raw["hire"].where(in_months("start_date", first, last)),
+    )
+    return LazyTables() | raw | dated
+
+
 def dim_month(sales: DataFrame, hire: DataFrame) -> DataFrame:
     """The months in which a sale was made or a hire began.
 
@@ -237,9 +248,9 @@ def _hire_entries(hire: DataFrame, lookups: Tables) -> DataFrame:
 
 def _entries(txns: DataFrame, lookups: Tables, spec: TableSpec, day: str, total: str) -> DataFrame:
     """What each transaction adds to the cells of a fact, in the fact's columns."""
-    placed = txns
+    placed, sample = txns, KeySample(txns, *([key] for key in lookups))
     for key, lookup in lookups.items():
-        placed = lookup_join(placed, lookup, [key], keys_from=txns)
+        placed = lookup_join(placed, lookup, [key], keys_from=sample)
     matches = "(" + " * ".join(f"{key}_rows" for key in lookups) + ")"
     revenue, units, count = (name for name in spec.columns if name not in spec.key)
     derived = {
@@ -287,9 +298,10 @@ def star_summary(spark: SparkSession, star: Tables, violations: DataFrame) -> Da
 
 
 def _match_dimensions(star: Tables, spec: TableSpec) -> DataFrame:
-    matched = fact = star[spec.name]
+    matched = star[spec.name]
+    sample = KeySample(matched, *([key] for key in spec.links))
     for key, dimension in spec.links.items():
-        matched = quality.mark_known(matched, star[dimension], key, f"{key}_known", keys_from=fact)
+        matched = quality.mark_known(matched, star[dimension], key, f"{key}_known", sample)
     return matched
 
 

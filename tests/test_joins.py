@@ -2,7 +2,9 @@
 
 import pytest
 
-from tallygrid.operators.joins import fits_in_broadcast, lookup_join, salted_join
+from tallygrid.operators import joins
+from tallygrid.operators.joins import KeySample, fits_in_broadcast, lookup_join, salted_join
+from tallygrid.sources import sizes
 from tallygrid.sources.scratch import checkpointed
 from tests.support import assert_rows, frame, physical_plan, rows
 
@@ -39,6 +41,28 @@ def test_salting_evens_out_the_tasks(skewed, lookup, no_broadcasts, spark_settin
     assert largest_share(lookup_join(skewed, lookup, ["key"], "left")) < 0.3
 
 
+def test_every_hot_key_of_every_join_is_split_however_many_there_are(spark, spark_setting):
+    spark_setting("spark.sql.shuffle.partitions", "1000")
+    table = spark.range(0, 6_000_000, numPartitions=1).selectExpr("id % 700 AS a", "id % 2 AS b", "id")
+    sample = KeySample(table, ["a"], ["b"], ["id"])
+    n_hot = [sum(map(len, sample.salts([key]).values())) for key in table.columns]
+    assert n_hot == [700, 2, 0]
+
+
+def test_a_key_filter_passes_all_matches_and_hardly_any_other_row(spark, no_broadcasts):
+    table, keys = spark.range(400_000), spark.range(0, 400_000, 4).selectExpr("int(id) AS id")
+    passed = joins.possible_matches(table, keys, ["id"]).where("_may_match")
+    matches, others = passed.selectExpr("count_if(id % 4 = 0)", "count_if(id % 4 > 0)").first()
+    assert matches == joins.semi_join(table, keys, ["id"]).count() == 100_000
+    assert others < 100
+
+
+def test_heavy_work_gets_more_tasks_the_more_bytes_it_has(spark, monkeypatch):
+    monkeypatch.setattr(sizes, "_MAX_TASK_BYTES", 80)
+    for n_rows in (1_000, 10_000):
+        assert f", {n_rows // 10})" in physical_plan(sizes.spread(spark.range(n_rows), "id"))
+
+
 def test_joins_that_would_repeat_lookup_rows_are_refused(skewed, lookup):
     with pytest.raises(ValueError, match="full"):
         salted_join(skewed, lookup, ["key"], "full")
