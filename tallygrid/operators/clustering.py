@@ -1,8 +1,9 @@
 """K-means over a few standardised features, with a start that avoids poor local optima.
 
-Spark first condenses the rows to the weighted cells of a lattice, whose number is bounded
-whatever the input. Many k-means++ starts are tried on those cells, and the best is then refined
-on the rows themselves, one aggregation per step.
+Spark draws a few hundred candidate centres, favouring rows far from those drawn before (Bahmani
+and others, "Scalable k-means++", 2012), and condenses the rows around them. Many k-means++ starts
+are tried on that summary, and the best is refined on all rows, one aggregation per step, until it
+has settled.
 """
 
 from collections.abc import Sequence
@@ -12,13 +13,16 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygrid.functions.sql import literal
-from tallygrid.operators.frames import aggregate, literal_table
+from tallygrid.operators.frames import aggregate, extend, literal_table
+from tallygrid.sources.scratch import checkpointed
 
-MAX_CELLS = 32_768
+DRAWS = 3
+CANDIDATES_PER_DRAW = 96
 STARTS = 24
-MAX_STEPS = 100
 SETTLED_SHARE = 0.01
 
+Centres = Sequence[Sequence[float]]
+
 _MODEL_COLUMNS = {
     "cluster": "int",
     "feature": "string",
@@ -35,7 +39,7 @@ class Clustering:
     features: Sequence[str]
     means: Sequence[float] = ()
     deviations: Sequence[float] = ()
-    centres: Sequence[Sequence[float]] = ()
+    centres: Centres = ()
 
     def scaled(self) -> list[str]:
         """SQL for each feature at mean 0 and variance 1; a constant feature is 0."""
@@ -46,12 +50,7 @@ class Clustering:
 
     def nearest_centre(self) -> str:
         """SQL for the number of a row's cluster, from 0."""
-        distances = [
-            " + ".join(f"pow({x} - {literal(c)}, 2)" for x, c in zip(self.scaled(), centre))
-            for centre in self.centres
-        ]
-        choices = ", ".join(f"struct({d} AS d, {i} AS cluster)" for i, d in enumerate(distances))
-        return f"array_min(array({choices})).cluster" if choices else "int(NULL)"
+        return _nearest(self.scaled(), self.centres) if self.centres else "int(NULL)"
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The model as one row per cluster and feature."""
@@ -80,42 +79,55 @@ class Clustering:
 def fit_clustering(df: DataFrame, features: Sequence[str], k: int, seed: int = 0) -> Clustering:
     """Fit up to ``k`` clusters to SQL ``features``, which must not be null.
 
-    ``df`` is scanned several times, so it should be stored or checkpointed.
+    ``df`` is scanned twice, so it should be stored or checkpointed.
     """
     summaries = (f"struct(avg({f}), stddev_pop({f}), max({f}) - min({f}))" for f in features)
     means, deviations, ranges = zip(*df.selectExpr(*summaries).first())
     if means[0] is None:
         return Clustering(features)
     model = Clustering(features, list(means), [d if r else 0.0 for d, r in zip(deviations, ranges)])
-    widths = [r / d if d else 1.0 for r, d in zip(ranges, model.deviations)]
-    cells, weights = _condense(df, model, widths)
+    axes = [f"x{i}" for i in range(len(features))]
+    points = checkpointed(aggregate(df.selectExpr(*model.scaled()).toDF(*axes), axes, n="count(*)"))
+
+    summary = _group_means(points, _nearest(axes, _draw_candidates(points, seed)))
+    means, weights = np.array([s.mean for s in summary]), np.array([s.size for s in summary], float)
     random = np.random.default_rng(seed)
-    fits = [_weighted_kmeans(cells, weights, k, random) for _ in range(STARTS)]
+    fits = [_weighted_kmeans(means, weights, k, random) for _ in range(STARTS)]
     _, centres = min(fits, key=lambda fit: fit[0])
-    return _refine(df, replace(model, centres=sorted(centres.tolist())))
+    return replace(model, centres=_refine(points, sorted(centres.tolist())))
+
+
+def _squared_distances(axes: Sequence[str], centres: Centres) -> str:
+    listed = ", ".join(f"array({', '.join(map(literal, centre))})" for centre in centres)
+    squares = " + ".join(f"({x} - c[{i}]) * ({x} - c[{i}])" for i, x in enumerate(axes))
+    return f"transform(array({listed}), c -> {squares})"
+
+
+def _nearest(axes: Sequence[str], centres: Centres) -> str:
+    nearest = "d -> int(array_position(d, array_min(d))) - 1"
+    return f"transform(array({_squared_distances(axes, centres)}), {nearest})[0]"
+
 
+def _draw_candidates(points: DataFrame, seed: int) -> Centres:
+    """Draw points with odds of their row count ``n`` times their squared distance to earlier ones.
 
-def _group_means(df: DataFrame, model: Clustering, group: str, **measures: str) -> list:
+    Each point gets an exponential waiting time at the rate of its odds, and the earliest win.
+    """
+    axes, drawn = points.columns[:-1], []
+    for draw in range(DRAWS):
+        distance = f"array_min({_squared_distances(axes, drawn)})" if drawn else "1"
+        uniform = f"(xxhash64({seed}, {draw}, {', '.join(axes)}) / pow(2, 64) + 0.5D)"
+        timed = extend(points, wait=f"try_divide(-ln({uniform}), n * {distance})")
+        earliest = timed.orderBy(timed.wait.asc_nulls_last()).take(CANDIDATES_PER_DRAW)
+        drawn += [row[: len(axes)] for row in earliest if row.wait is not None]
+    return drawn
+
+
+def _group_means(points: DataFrame, group: str, **measures: str) -> list:
     """Rows of ``bucket``, its ``mean`` position, its ``size`` and any further aggregates."""
-    mean = f"array({', '.join(f'avg({x})' for x in model.scaled())})"
-    grouped = df.selectExpr("*", f"{group} AS bucket")
-    return sorted(aggregate(grouped, ["bucket"], mean=mean, size="count(*)", **measures).collect())
-
-
-def _condense(
-    df: DataFrame, model: Clustering, widths: Sequence[float]
-) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and row count of each occupied cell, on a lattice made finer while few are."""
-    dimensions = len(widths)
-    bins = int(MAX_CELLS ** (1 / dimensions))
-    varied = " OR ".join(f"min({x}) < max({x})" for x in model.scaled())
-    while True:
-        steps = (f"rint({x} * {literal(bins / w)})" for x, w in zip(model.scaled(), widths))
-        cells = _group_means(df, model, f"struct({', '.join(steps)})", varied=varied)
-        finer = int((MAX_CELLS / len(cells)) ** (1 / dimensions)) - 1
-        if finer < 4 or not any(cell.varied for cell in cells):
-            return np.array([c.mean for c in cells]), np.array([c.size for c in cells], float)
-        bins *= finer
+    mean = f"array({', '.join(f'sum({x} * n) / sum(n)' for x in points.columns[:-1])})"
+    grouped = extend(points, bucket=group)
+    return sorted(aggregate(grouped, ["bucket"], mean=mean, size="sum(n)", **measures).collect())
 
 
 def _weighted_kmeans(
@@ -132,24 +144,25 @@ def _weighted_kmeans(
         chosen.append(random.choice(len(points), p=odds / odds.sum()))
         odds = weights * squared_distances(points[chosen]).min(axis=1)
 
-    centres, labels = points[chosen], None
-    for _ in range(MAX_STEPS):
-        previous, labels = labels, squared_distances(centres).argmin(axis=1)
-        if np.array_equal(previous, labels):
-            break
+    centres, cost = points[chosen], np.inf
+    while (new_cost := weights @ squared_distances(centres).min(axis=1)) < cost:
+        cost, labels = new_cost, squared_distances(centres).argmin(axis=1)
         members = (labels == label for label in np.unique(labels))
         centres = np.array([np.average(points[m], axis=0, weights=weights[m]) for m in members])
-    return weights @ squared_distances(centres).min(axis=1), centres
+    return new_cost, centres
 
 
-def _refine(df: DataFrame, model: Clustering) -> Clustering:
-    """Lloyd steps over all rows, until hardly any row is nearer to another cluster's mean."""
-    clusters = _group_means(df, model, model.nearest_centre())
-    for _ in range(MAX_STEPS):
-        moved_on = replace(model, centres=[cluster.mean for cluster in clusters])
-        moved = f"count_if(bucket != {model.nearest_centre()})"
-        clusters = _group_means(df, model, moved_on.nearest_centre(), moved=moved)
+def _refine(points: DataFrame, centres: Centres) -> Centres:
+    """Lloyd steps over all rows, until hardly any row is nearer to another cluster's mean.
+
+    Every step that moves rows lowers the cost, so this always ends.
+    """
+    axes = points.columns[:-1]
+    clusters = _group_means(points, _nearest(axes, centres))
+    while True:
+        means = [cluster.mean for cluster in clusters]
+        moved = f"sum(if(bucket = {_nearest(axes, centres)}, 0, n))"
+        clusters = _group_means(points, _nearest(axes, means), moved=moved)
         if sum(c.moved for c in clusters) <= SETTLED_SHARE * sum(c.size for c in clusters):
-            break
-        model = moved_on
-    return model
+            return centres
+        centres = means

@@ -17,20 +17,23 @@ def approx_percentiles(
 ) -> DataFrame:
     """Per group and ``pct``: the exact ``row_count`` of values, and one ``value`` among them.
 
-    The value's rank is off by at most ``row_count / accuracy``. Nulls are skipped.
+    The value's rank is off by at most ``row_count / accuracy``. Nulls are skipped. The sketch
+    holds doubles, so for any other type a second scan finds the value behind each estimate.
     """
-    fractions = ", ".join(f"{percent / 100}D" for percent in percents)
-    sketched = aggregate(
-        df.where(f"{column} IS NOT NULL"),
-        keys,
-        row_count="count(*)",
-        largest=f"max({column})",
-        estimates=f"percentile_approx(double({column}), array({fractions}), {accuracy})",
+    # The keys travel as one struct, so that null keys join like any others.
+    values = df.where(f"{column} IS NOT NULL").selectExpr(
+        f"struct({', '.join(keys)}) AS grp", f"{column} AS value", f"double({column}) AS estimate"
     )
-    # The sketch holds doubles, in which the widest decimals round up and out of their type.
-    value = f"least(try_cast(estimates[{{}}] AS {dict(df.dtypes)[column]}), largest)"
-    rows = ", ".join(f"{p}, row_count, {value.format(i)}" for i, p in enumerate(percents))
-    return sketched.selectExpr(*keys, f"stack({len(percents)}, {rows}) AS (pct, row_count, value)")
+    fractions = ", ".join(f"{percent / 100}D" for percent in percents)
+    estimates = f"percentile_approx(estimate, array({fractions}), {accuracy})"
+    sketched = aggregate(values, ["grp"], row_count="count(*)", estimates=estimates)
+    rows = ", ".join(f"{percent}, estimates[{i}]" for i, percent in enumerate(percents))
+    found = sketched.selectExpr("grp", "row_count", f"stack({len(percents)}, {rows}) AS (pct, value)")
+    if dict(df.dtypes)[column] != "double":
+        wanted = checkpointed(found.withColumnRenamed("value", "estimate"))
+        matches = lookup_join(values, wanted, ["grp", "estimate"])
+        found = aggregate(matches, ["grp", "row_count", "pct"], value="min(value)")
+    return found.select("grp.*", "pct", "row_count", "value")
 
 
 def exact_median(

@@ -2,6 +2,7 @@
 
 import random
 import statistics
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -76,7 +77,7 @@ def test_many_active_customers_are_estimated_whatever_the_repeats(spark):
     assert estimate(1) == estimate(3) == pytest.approx(90_000, rel=0.03)
 
 
-def test_forecasts_equal_a_general_least_squares_solver(spark, awkward_dir):
+def test_forecasts_equal_a_general_least_squares_solver(spark, awkward_dir, folder, monkeypatch):
     monthly = f"""{WITH_WAREHOUSE}
         SELECT 'sale', category_id, month_id, sum(sales_revenue) FROM fact_sales GROUP BY ALL
         UNION ALL
@@ -84,13 +85,18 @@ def test_forecasts_equal_a_general_least_squares_solver(spark, awkward_dir):
     revenue = {row[:3]: row[3] for row in sql_rows(monthly, awkward_dir) if row[1] is not None}
     months = months_between(201804, 202012)
     design = np.column_stack([np.eye(4)[[m % 100 % 12 // 3 for m in months]], range(len(months))])
-    expected = []
+    expected, models = [], []
     for series in {key[:2] for key in revenue if key[2] in months[:27]}:
         actual = [revenue.get((*series, month), 0) for month in months]
-        fitted = design @ np.linalg.lstsq(design[:27], np.array(actual[:27], float))[0]
+        *levels, slope = np.linalg.lstsq(design[:27], np.array(actual[:27], float))[0].tolist()
+        seasons = zip(("Summer", "Autumn", "Winter", "Spring"), levels)
+        models += [(*series, *level, slope) for level in seasons]
+        fitted = design @ [*levels, slope]
         expected += [(*series, *row) for row in zip(months, fitted.tolist(), actual)][27:]
+    monkeypatch.setattr(queries, "scratch_folder", lambda *_: folder)
     found = rows(queries.seasonal_revenue_forecast(spark, awkward_dir))
     assert_rows(sorted(found), sorted(expected), ordered=True, tolerance=1e-5)
+    assert_rows(sorted(rows(folder["models"])), sorted(models), ordered=True, tolerance=1e-5)
 
 
 def cost_and_nearest(points: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
@@ -130,3 +136,10 @@ def test_few_distinct_rows_get_a_cluster_each_from_a_stored_model(spark, folder,
     assert restored == model
     assigned = set(rows(table.selectExpr("x", restored.nearest_centre())))
     assert len(assigned) == len({cluster for _, cluster in assigned}) == len(set(values))
+
+
+def test_a_percentile_is_a_real_value_even_beyond_the_precision_of_doubles(spark):
+    totals = [(1, Decimal("1234567890123456.78")), (None, Decimal("9999999999999999.99"))]
+    table = frame(spark, "category int, total decimal(18,2)", totals)
+    found = approx_percentiles(table, ["category"], "total", [50])
+    assert_rows(found.select("category", "value"), totals)
