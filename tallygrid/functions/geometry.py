@@ -93,6 +93,37 @@ def _holds_origin(rings: Rings, x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return held
 
 
+@kernel("boolean")
+def meets_box(geom: pa.Array, *box: pa.Array) -> pa.Array:
+    """Whether a polygon holds any point of a box, given as west, south, east and north.
+
+    Either an edge touches the box, or the box lies wholly on one side of all edges, and then any
+    of its corners tells which.
+    """
+    rings = Rings(geom)
+    west, south, east, north = (rings.per_vertex(rings.values(limit)) for limit in box)
+    x, y = rings.x + (rings.dx - west - east) / 2, rings.y + (rings.dy - south - north) / 2
+    half_x, half_y = (east - west) / 2 + EDGE_TOLERANCE, (north - south) / 2 + EDGE_TOLERANCE
+    # An edge misses the box if they lie apart along either axis or along the edge's normal.
+    touches = (abs(x) <= half_x + abs(rings.dx) / 2) & (abs(y) <= half_y + abs(rings.dy) / 2)
+    touches &= abs(x * rings.dy - y * rings.dx) <= half_x * abs(rings.dy) + half_y * abs(rings.dx)
+    holds_corner = _holds_origin(rings, rings.x - west, rings.y - south)
+    meets = np.zeros(len(geom), bool)
+    meets[rings.present] = np.logical_or.reduceat(touches, rings.row_start) | holds_corner
+    return pa.array(meets)
+
+
+@kernel("double")
+def path_metres(paths: pa.Array) -> pa.Array:
+    """The length on the ground of the line through an array of ``lon`` and ``lat`` structs."""
+    points = paths.flatten()
+    lon, lat = points.field("lon").to_numpy(), points.field("lat").to_numpy()
+    row = np.repeat(np.arange(len(paths)), np.diff(paths.offsets.to_numpy()))
+    i = np.flatnonzero(row[:-1] == row[1:])
+    steps = ground_metres(lon[i], lat[i], lon[i + 1], lat[i + 1])
+    return pa.array(np.bincount(row[i], steps, len(paths)), pa.float64())
+
+
 @kernel("degrees double, metres double")
 def distance_to(geom: pa.Array, lon: pa.Array, lat: pa.Array) -> pa.Array:
     """From a point to the nearest point of any ring in both metrics; 0 if the polygon holds it."""

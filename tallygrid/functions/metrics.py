@@ -45,6 +45,12 @@ class Metric(Enum):
         least_degree = 1 if self is Metric.DEGREES else _EQUATOR_DEGREE * (1 - _E2)
         return distance / least_degree + 1e-11
 
+    def farthest_from(self, lon: float, lat: float) -> float:
+        """A distance within which the whole globe lies, seen from a point."""
+        if self is Metric.DEGREES:
+            return math.hypot(180 + abs(lon), 90 + abs(lat))
+        return math.pi * EQUATORIAL_RADIUS
+
     def lon_weight(self, lat: str) -> str:
         """SQL for the length of a degree of longitude, in degrees of latitude; never quite 0."""
         if self is Metric.DEGREES:

@@ -1,4 +1,4 @@
-"""Well-known text: points out, polygons in."""
+"""Well-known text: points and lines out, polygons in."""
 
 import numpy as np
 import pyarrow as pa
@@ -12,21 +12,37 @@ _NUMBER = r"[-+]?(?:\d+\.?\d*|\.\d+)(?:e[-+]?\d+)?"
 _POINT = rf"\s*{_NUMBER}\s+{_NUMBER}\s*"
 _RING = rf"\s*\({_POINT}(?:,{_POINT}){{3,}}\)\s*"
 _POLYGON = rf"\s*\({_RING}(?:,{_RING})*\)\s*"
-BOUNDARY_PATTERN = rf"(?i)\s*(?:polygon{_POLYGON}|multipolygon\s*\({_POLYGON}(?:,{_POLYGON})*\)\s*)"
-EMPTY_PATTERN = r"(?i)\s*(?:(?:[a-z]+\s+){0,2}empty\s*)?"
+_BOUNDARY = rf"(?i)\s*(?:polygon{_POLYGON}|multipolygon\s*\({_POLYGON}(?:,{_POLYGON})*\)\s*)"
+
+# The geometry types of well-known text.
+_TYPE = (
+    "(?:multi)?(?:point|linestring|polygon)|geometrycollection|circularstring|compoundcurve"
+    "|curvepolygon|multicurve|multisurface|polyhedralsurface|tin|triangle"
+)
+_EMPTY = rf"(?i)\s*(?:(?:(?:{_TYPE})(?:\s*(?:zm|z|m))?\s+)?empty\s*)?"
 
 _AROUND_A_RING = "MULTIPOLYGONmultipolygon() \t\n\f\r"
 
 
 def point_wkt(lon: str, lat: str) -> str:
     """``POINT(lon lat)`` to nine places, without exponents or trailing zeros; null for no point."""
+    return f"concat('POINT(', {_coordinates(lon, lat)}, ')')"
+
+
+def line_wkt(points: str) -> str:
+    """``LINESTRING(lon lat,lon lat)`` from an array of ``lon`` and ``lat`` structs."""
+    written = f"transform({points}, p -> {_coordinates('p.lon', 'p.lat')})"
+    return f"concat('LINESTRING(', array_join({written}, ','), ')')"
+
+
+def _coordinates(lon: str, lat: str) -> str:
     x, y = (f"format_number(cast({v} AS decimal(12,9)), '0.#########')" for v in (lon, lat))
-    return f"concat('POINT(', {x}, ' ', {y}, ')')"
+    return f"concat({x}, ' ', {y})"
 
 
 def is_empty_wkt(text: str) -> str:
     """Whether text is null, blank or an EMPTY geometry."""
-    whole_text = literal(rf"\A{EMPTY_PATTERN}\z")
+    whole_text = literal(rf"\A{_EMPTY}\z")
     return f"({text} IS NULL OR {text} RLIKE {whole_text})"
 
 
@@ -36,7 +52,7 @@ def parse_boundary(texts: pa.Array) -> pa.Array:
 
     The result is null unless every ring is closed, has four points or more and lies on the globe.
     """
-    well_formed = pc.match_substring_regex(texts, rf"\A{BOUNDARY_PATTERN}\z").fill_null(False)
+    well_formed = pc.match_substring_regex(texts, rf"\A{_BOUNDARY}\z").fill_null(False)
     parts = pc.split_pattern_regex(texts.filter(well_formed), r"\)\s*\)\s*,")
     ring_texts = pc.split_pattern_regex(parts.values, r"\)\s*,")
     bare = pc.replace_substring(pc.ascii_trim(ring_texts.values, _AROUND_A_RING), ",", " ")

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from tallygrid.functions.sql import literal
 from tallygrid.operators.frames import extend
 from tallygrid.operators.joins import fits_in_broadcast, measured, salted_join
-from tallygrid.operators.layers import BOUNDS
+from tallygrid.operators.layers import BOUNDS, bounds_of
+from tallygrid.sources.scratch import checkpointed, checkpointed_with
+from tallygrid.sources.sizes import stored_bytes
 
 # About 3 km, 55 km and 900 km. A box uses the finest size of which it spans at most 16 cells.
 CELL_SIZES = (1 / 32, 1 / 2, 8.0)
@@ -15,6 +17,11 @@ MAX_SPAN = 16
 
 _Z_ORDER_BITS = 20
 
+# A layer stored by position follows cells of this size, in files of about this many bytes.
+_CURVE_CELL = 1 / 1024
+_FILE_BYTES = 64 << 20
+_MIN_FILES = 8
+
 
 def box_join(
     boxes: DataFrame,
@@ -26,7 +33,8 @@ def box_join(
 
     A box is copied to every cell that it touches, on a grid that suits its size, and a point to
     its one cell on each grid, so a pair meets exactly once. The points are broadcast if they are
-    few. Otherwise both sides are shuffled by cell and crowded cells are split among tasks.
+    few. Otherwise they go only to the grids that some box uses, both sides are shuffled by cell,
+    and crowded cells are split among tasks.
 
     Args:
         bounds: The west, south, east and north columns of the boxes.
@@ -41,14 +49,18 @@ def box_join(
     def cell(x: str, y: str) -> str:
         return f"(shiftleft({x}, 28) + {y}) * {len(cell_sizes)} + _level AS _cell"
 
-    boxes_by_cell = _with_cells(extend(boxes, _level=level), bounds, size, "_x", "_y").selectExpr(
+    levelled, levels = extend(boxes, _level=level), list(range(len(cell_sizes)))
+    few_points = fits_in_broadcast(points, copies=len(levels))
+    if not few_points and len(levels) > 1:
+        levelled, (levels,) = checkpointed_with(levelled, "collect_set(_level)")
+    boxes_by_cell = _with_cells(levelled, bounds, size, "_x", "_y").selectExpr(
         *boxes.columns, cell("_x", "_y")
     )
-    on_every_grid = extend(points, _level=f"explode(sequence(0, {len(cell_sizes) - 1}))")
-    points_by_cell = on_every_grid.selectExpr(
+    on_grids = extend(points, _level=f"explode(array({', '.join(map(str, levels or [0]))}))")
+    points_by_cell = on_grids.selectExpr(
         *points.columns, cell(f"floor(lon / {size})", f"floor(lat / {size})")
     )
-    if fits_in_broadcast(points):
+    if few_points:
         pairs = points_by_cell.hint("broadcast").join(boxes_by_cell, "_cell")
     else:
         # Spark's estimate ignores the copies of a box, so it must not choose to broadcast them.
@@ -71,8 +83,7 @@ def grid_layer(layer: DataFrame, cell_size: float) -> DataFrame:
     file holds nearby cells, and Parquet's statistics let a filter on cells skip the other files.
     Sorting samples its input first, so a layer that is costly to compute should be checkpointed.
     """
-    bounds = BOUNDS if "geom" in layer.columns else ("lon", "lat", "lon", "lat")
-    keyed = _with_cells(layer, bounds, literal(float(cell_size)), "_x", "_y").selectExpr(
+    keyed = _with_cells(layer, bounds_of(layer), literal(float(cell_size)), "_x", "_y").selectExpr(
         "int(_x) AS cell_x",
         "int(_y) AS cell_y",
         *layer.columns,
@@ -89,6 +100,20 @@ def read_area(stored: DataFrame, cell_size: float, area: Sequence[float]) -> Dat
     return stored.where(f"cell_x BETWEEN {west} AND {east} AND cell_y BETWEEN {south} AND {north}")
 
 
+def by_position(layer: DataFrame) -> DataFrame:
+    """Every row of a point or polygon layer once, dealt out so that a file holds nearby rows.
+
+    Parquet's statistics then let a filter on coordinates or bounding boxes skip distant files.
+    """
+    west, south, east, north = bounds_of(layer)
+    x, y = (f"floor(({a} + {b}) / {2 * _CURVE_CELL}D)" for a, b in ((west, east), (south, north)))
+    keyed = checkpointed(extend(layer, _curve=_z_order(x, y), _origin="spark_partition_id()"))
+    files = keyed.repartitionByRange(
+        _MIN_FILES + stored_bytes(keyed) // _FILE_BYTES, "_curve", "_origin"
+    )
+    return files.sortWithinPartitions("_curve").drop("_curve", "_origin")
+
+
 def _z_order(x: str, y: str) -> str:
     """Interleave the bits of two cell numbers: binary digits read in base 4 have a gap each."""
     offset = 1 << (_Z_ORDER_BITS - 1)

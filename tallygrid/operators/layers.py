@@ -18,6 +18,11 @@ WGS84 = 4326
 GDA2020 = 7844
 
 
+def bounds_of(layer: DataFrame) -> tuple[str, str, str, str]:
+    """The columns with the west, south, east and north limits of each row of either kind of layer."""
+    return BOUNDS if "geom" in layer.columns else ("lon", "lat", "lon", "lat")
+
+
 def make_points(
     df: DataFrame, lon: str, lat: str, source_srid: int = WGS84, srid: int = GDA2020
 ) -> DataFrame:
@@ -63,6 +68,14 @@ def centroids(polygons: DataFrame, *columns: str) -> DataFrame:
     return unpack(polygons.select(*columns, "geom"), geometry.centre_of_area("geom")).drop("geom")
 
 
+def as_polygons(points: DataFrame, key: str) -> DataFrame:
+    """A polygon layer with each point as a ring of no size, for operators that take polygons."""
+    ring = f"array({', '.join(['lon, lat'] * 4)})"
+    limits = (f"{axis} AS {name}" for axis, name in zip(["lon", "lat"] * 2, BOUNDS, strict=True))
+    located = points.where("lon IS NOT NULL AND lat IS NOT NULL")
+    return located.selectExpr(key, f"array(array({ring})) AS geom", *limits)
+
+
 def vertices(polygons: DataFrame, key: str) -> DataFrame:
     """A point layer of the vertices of all rings, with the key of their polygon."""
     rings = polygons.selectExpr(key, "explode(flatten(geom)) AS ring")

@@ -9,7 +9,9 @@ everything, and its geometry is fetched only for the last few candidates.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -51,18 +53,29 @@ def nearest_points(
         rank_by: The metric that chooses the point.
         leaf_size: The finest cell in degrees. It affects the speed and never the result.
     """
+    return nearest_search(points, polygons, key, point_id, leaf_size)(rank_by)
+
+
+def nearest_search(
+    points: DataFrame, polygons: DataFrame, key: str, point_id: str, leaf_size: float = LEAF_SIZE
+) -> Callable[[Metric], DataFrame]:
+    """Prepare both layers once, and return :func:`nearest_points` as a function of the metric."""
     shapes, tree = run_concurrently(
         points.sparkSession,
-        lambda: checkpointed(_with_box(polygons, key, rank_by)),
+        lambda: checkpointed(_with_box(polygons, key)),
         lambda: _build_tree(points, point_id, leaf_size),
     )
+    return partial(_search, shapes, tree, key, point_id)
+
 
+def _search(shapes: DataFrame, tree: "_Tree", key: str, point_id: str, rank_by: Metric) -> DataFrame:
     def measure(candidates: DataFrame) -> DataFrame:
         pairs = candidates.join(shapes.select(key, "geom").hint("merge"), key)
         return unpack(pairs, distance_to("geom", "lon", "lat"))
 
     root = tree.branches.where("level = 1").select("children").scalar()
-    boxes = spread(shapes.selectExpr(key, *_BOX, "double('inf') AS _bound"), key)
+    start = extend(shapes.drop("geom"), _weight=rank_by.lon_weight("_y - _ry"), _bound="double('inf')")
+    boxes = spread(start, key)
     frontier = _descend(boxes.withColumn("children", root), key, rank_by)
     branches = broadcast_if_small(tree.branches)
     for level in range(2, tree.grid.depth + 1):
@@ -81,8 +94,10 @@ def nearest_points(
     leaves = broadcast_if_small(extend(tree.places, _cell=grid.cell(grid.depth)))
     in_reach = f"{_gap('lon', 'lat', 'lon', 'lat')} <= _bound"
     candidates = frontier.join(leaves, "_cell").where(in_reach).select(key, "_id", "lon", "lat")
-    ranking = f"rint({rank_by.value} / {rank_by.resolution}D) AS rank, _id, metres, degrees"
-    best = aggregate(measure(candidates), [key], best=f"min(struct({ranking}))")
+    least = f"min({rank_by.value}) OVER (PARTITION BY {key})"
+    compared = extend(measure(candidates).drop("geom"), _least=least)
+    tied = compared.where(f"{rank_by.value} <= _least + {rank_by.resolution}D")
+    best = aggregate(tied, [key], best="min(struct(_id, metres, degrees))")
     return best.selectExpr(key, f"best._id AS {point_id}", "best.metres", "best.degrees")
 
 
@@ -163,7 +178,7 @@ def _cells(places: DataFrame, grid: _NestedGrid, from_level: int) -> DataFrame:
     )
 
 
-def _with_box(polygons: DataFrame, key: str, metric: Metric) -> DataFrame:
+def _with_box(polygons: DataFrame, key: str) -> DataFrame:
     return polygons.where("geom IS NOT NULL").selectExpr(
         key,
         "geom",
@@ -171,7 +186,6 @@ def _with_box(polygons: DataFrame, key: str, metric: Metric) -> DataFrame:
         "(min_lat + max_lat) / 2 AS _y",
         "(max_lon - min_lon) / 2 AS _rx",
         "(max_lat - min_lat) / 2 AS _ry",
-        f"{metric.lon_weight('min_lat')} AS _weight",
     )
 
 

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 
 from tallygrid.functions.metrics import METRES, Metric
-from tallygrid.operators.frames import aggregate, literal_table
-from tallygrid.operators.joins import lookup_join, measured
-from tallygrid.operators.quality import find_values
+from tallygrid.functions.sql import literal
+from tallygrid.operators.frames import aggregate, literal_table, union_all
+from tallygrid.operators.joins import broadcast_if_small
 from tallygrid.operators.spatial import points_near_points
 from tallygrid.sources.scratch import checkpointed, checkpointed_with
 
+_SITE = ("site", "origin_lon", "origin_lat")
+
 
 def choose_sites(
     points: DataFrame, key: str, radius: float, sites: int, metric: Metric = METRES
@@ -16,7 +18,8 @@ def choose_sites(
     """Pick up to ``sites`` of the points, each reaching the most points not yet reached.
 
     Ties go to the smallest key, which must be unique. Points at one position are merged into one
-    weighted place first, so that copies are never paired with each other.
+    weighted place first, so that copies are never paired with each other. All gains are summed
+    once, without storing any pair. A pick then changes only those within twice the radius.
 
     Returns:
         ``pick_no``, the key, ``lon``, ``lat``, ``newly_covered`` and ``still_uncovered``.
@@ -24,17 +27,24 @@ def choose_sites(
     located = points.where("lon IS NOT NULL AND lat IS NOT NULL")
     merged = aggregate(located, ["lon", "lat"], place=f"min({key})", weight="count(*)")
     places, (remaining,) = checkpointed_with(merged, "sum(weight)")
-    candidates = places.selectExpr("place AS site", "lon", "lat")
-    reach = checkpointed(
-        points_near_points(candidates, places, radius, metric).select(
-            "site", "origin_lon", "origin_lat", "place", "weight"
-        )
-    )
-    picks = []
+
+    def gains_from(candidates: DataFrame, reached: DataFrame) -> DataFrame:
+        origins = candidates.selectExpr("place AS site", "lon", "lat")
+        pairs = points_near_points(origins, reached, radius, metric)
+        return checkpointed(aggregate(pairs, _SITE, gain="sum(weight)"))
+
+    first_gains = gains = gains_from(places, places)
+    picks, losses, open_places = [], [], places
     while remaining and len(picks) < sites:
-        reached = find_values(reach, "site", [pick[1] for pick in picks]).select("place")
-        open_reach = lookup_join(reach, measured(reached), ["place"], "left_anti")
-        gains = aggregate(open_reach, ["site", "origin_lon", "origin_lat"], gain="sum(weight)")
+        if picks:
+            distance = metric.between(*map(literal, picks[-1][2:4]), "lon", "lat")
+            covers = f"{distance} <= {literal(float(radius))}"
+            affected = places.where(f"{distance} <= {2.02 * radius}D")
+            losses.append(gains_from(affected, open_places.where(covers)))
+            open_places = open_places.where(f"NOT {covers}")
+            lost = aggregate(union_all(losses), ["site"], lost="sum(gain)")
+            updated = first_gains.join(broadcast_if_small(lost), "site", "left")
+            gains = updated.selectExpr(*_SITE, "gain - coalesce(lost, 0) AS gain")
         site, lon, lat, gain = gains.orderBy("gain", "site", ascending=[False, True]).first()
         remaining -= gain
         picks.append((len(picks) + 1, site, lon, lat, gain, remaining))

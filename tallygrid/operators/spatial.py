@@ -8,12 +8,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tallygrid.functions.geometry import distance_to, holds
+from tallygrid.functions.geometry import distance_to, holds, meets_box
 from tallygrid.functions.metrics import METRES, Metric
 from tallygrid.functions.sql import literal
-from tallygrid.operators.frames import computed_once, unpack
+from tallygrid.operators.frames import computed_once, extend, unpack
 from tallygrid.operators.grid import CELL_SIZES, box_join
-from tallygrid.operators.layers import BOUNDS
+from tallygrid.operators.layers import BOUNDS, bounds_of
 
 _SEARCH_BOX = ("_west", "_south", "_east", "_north")
 
@@ -60,6 +60,17 @@ def points_near_points(
     return measured.where(f"distance <= {literal(float(radius))}")
 
 
+def in_window(layer: DataFrame, window: Sequence[float]) -> DataFrame:
+    """The points in a (west, south, east, north) window, or the polygons that touch it."""
+    limits = dict(zip(_SEARCH_BOX, map(literal, map(float, window)), strict=True))
+    west, south, east, north = bounds_of(layer)
+    near = extend(layer, **limits).where(
+        f"{west} <= _east AND {east} >= _west AND {south} <= _north AND {north} >= _south"
+    )
+    inside = near.where(meets_box("geom", *limits)) if "geom" in layer.columns else near
+    return inside.drop(*limits)
+
+
 def points_around_boxes(
     points: DataFrame,
     boxes: DataFrame,

@@ -6,6 +6,8 @@ several times, so it should be stored or checkpointed. Since it names the block
 stop, no measure has to test containment again.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from tallygrid.functions.metrics import DEGREES, METRES, Metric
@@ -13,8 +15,8 @@ from tallygrid.functions.numbers import min_max_scaled, rounded
 from tallygrid.operators.area import covered_share
 from tallygrid.operators.frames import aggregate, extend
 from tallygrid.operators.joins import broadcast_if_small, measured
-from tallygrid.operators.layers import centroids, make_polygons
-from tallygrid.operators.nearest import nearest_points
+from tallygrid.operators.layers import as_polygons, centroids, make_polygons
+from tallygrid.operators.nearest import nearest_points, nearest_search
 from tallygrid.operators.spatial import points_near_points, points_near_polygons
 from tallygrid.transit.stops import BLOCK, DEFAULT_STUDY
 
@@ -56,12 +58,11 @@ def coverage_by_shape(
     """Each block's code and whether it is ``covered``: a stop is within the radius of any part.
 
     A radius that takes in a whole district would pair each block with all of its stops, so there
-    the nearest stop decides.
+    the nearest stop decides. One that takes in the whole globe needs no search at all.
     """
     others = _without_stops(blocks, stops)
-    if metric.lat_reach(radius) > METRES.lat_reach(MAX_PAIRED_RADIUS_M):
-        nearest = nearest_points(stops, others, BLOCK, "stop_id", metric)
-        reached = nearest.where(f"{metric.value} <= {radius}")
+    if _is_wide(radius, metric):
+        reached = _reached_by_nearest(others, stops, radius, metric)
     else:
         positions = stops.select("lon", "lat").distinct()
         reached = points_near_polygons(positions, others, radius, metric)
@@ -72,6 +73,9 @@ def coverage_by_centroid(
     blocks: DataFrame, stops: DataFrame, radius_m: float = WALK_M
 ) -> DataFrame:
     """Like :func:`coverage_by_shape`, but measured from the block's centre of area."""
+    if _is_wide(radius_m, METRES):
+        centres = as_polygons(centroids(make_polygons(blocks), BLOCK), BLOCK)
+        return _flagged(blocks, _reached_by_nearest(centres, stops, radius_m, METRES))
     return _flagged(blocks, stops_near_centres(blocks, stops, radius_m))
 
 
@@ -93,9 +97,14 @@ def nearest_stop(blocks: DataFrame, stops: DataFrame, rank_by: Metric = DEGREES)
     Other blocks that hold a stop are listed too. By default the stop is chosen on the map, in
     degrees, so another may be closer in metres. Pass ``rank_by=METRES`` for that one.
     """
+    return nearest_stop_search(blocks, stops)(rank_by)
+
+
+def nearest_stop_search(blocks: DataFrame, stops: DataFrame) -> Callable[[Metric], DataFrame]:
+    """:func:`nearest_stop` as a function of the metric, so that several share one search tree."""
     inside = aggregate(stops, [BLOCK], stop_id="min(stop_id)", nearest_stop_m="0D")
-    outside = nearest_points(stops, _without_stops(blocks, stops), BLOCK, "stop_id", rank_by)
-    return inside.union(outside.select(BLOCK, "stop_id", "metres"))
+    outside = nearest_search(stops, _without_stops(blocks, stops), BLOCK, "stop_id")
+    return lambda rank_by: inside.union(outside(rank_by).select(BLOCK, "stop_id", "metres"))
 
 
 def with_nearest_distance(density: DataFrame, blocks: DataFrame, stops: DataFrame) -> DataFrame:
@@ -121,6 +130,20 @@ def with_score(nearest: DataFrame) -> DataFrame:
     return extend(scaled, access_score=rounded("(d_norm + m_norm) / 2", 4))
 
 
+def _is_wide(radius: float, metric: Metric) -> bool:
+    return metric.lat_reach(radius) > METRES.lat_reach(MAX_PAIRED_RADIUS_M)
+
+
+def _reached_by_nearest(
+    polygons: DataFrame, stops: DataFrame, radius: float, metric: Metric
+) -> DataFrame:
+    any_stop = stops.select("lon", "lat").first()
+    if any_stop and radius >= metric.farthest_from(*any_stop):
+        return polygons.where("geom IS NOT NULL")
+    nearest = nearest_points(stops, polygons, BLOCK, "stop_id", metric)
+    return nearest.where(f"{metric.value} <= {radius}")
+
+
 def _without_stops(blocks: DataFrame, stops: DataFrame) -> DataFrame:
     """The polygon layer of the blocks that hold no stop, which are all that a search needs."""
     holders = broadcast_if_small(measured(stops.select(BLOCK).distinct()))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tallygrid.functions.sql import decode, literal, one_of
 from tallygrid.functions.wkt import point_wkt
 from tallygrid.operators.frames import extend
-from tallygrid.operators.joins import broadcast_if_small, lookup_join
+from tallygrid.operators.joins import broadcast_if_small, fits_in_broadcast, lookup_join, salted_join
 from tallygrid.operators.layers import BOUNDS, make_points, make_polygons
 from tallygrid.operators.quality import find_values
 from tallygrid.operators.spatial import points_in_polygons
@@ -89,15 +89,25 @@ def named_routes(routes: DataFrame, route_types: RouteTypes) -> DataFrame:
     ).distinct()
 
 
+def trips_of_types(feed: Tables, route_types: RouteTypes) -> DataFrame:
+    """The trips whose route has one of some types, or all trips."""
+    if route_types is None:
+        return feed["trips"]
+    routes = find_values(feed["routes"], "route_type", route_types).select("route_id")
+    return lookup_join(feed["trips"], routes, ["route_id"], "left_semi")
+
+
 def routes_by_stop(feed: Tables, route_types: RouteTypes = None) -> DataFrame:
     """The distinct routes, labelled by vehicle, that call at each stop id.
 
-    Routes with equal number, name and type merge. The timetable is reduced to pairs of ids before
-    any name is attached, so a busy interchange shrinks to its routes ahead of the shuffle.
+    Routes with equal number, name and type merge. Trips of other route types are dropped before
+    they meet the timetable, which is reduced to pairs of ids before any name is attached, so a
+    busy interchange shrinks to its routes ahead of the shuffle.
     """
-    trips = feed["trips"].select("trip_id", "route_id").distinct()
-    calls = lookup_join(feed["stop_times"].select("stop_id", "trip_id"), trips, ["trip_id"])
     routes = broadcast_if_small(named_routes(feed["routes"], route_types))
+    trips = trips_of_types(feed, route_types).select("trip_id", "route_id")
+    timetable = feed["stop_times"].select("stop_id", "trip_id")
+    calls = lookup_join(timetable, trips.distinct(), ["trip_id"])
     pairs = calls.select("stop_id", "route_id").distinct().join(routes, "route_id")
     distinct = pairs.select("stop_id", *ROUTE, "route_type").distinct()
     return extend(distinct, vehicle=decode("route_type", VEHICLES, otherwise="Other"))
@@ -106,7 +116,7 @@ def routes_by_stop(feed: Tables, route_types: RouteTypes = None) -> DataFrame:
 def stop_routes(feed: Tables) -> DataFrame:
     """Each distinct listing of a stop with each route that serves it, for all modes."""
     listings = export_points(feed["stops"]).drop("srid").distinct()
-    return broadcast_if_small(listings).join(routes_by_stop(feed), "stop_id")
+    return _with_routes(broadcast_if_small(listings), feed, route_types=None)
 
 
 def served_stops(feed: Tables, route_types: RouteTypes) -> DataFrame:
@@ -135,7 +145,12 @@ def _listings(feed: Tables) -> DataFrame:
 
 
 def _with_routes(listings: DataFrame, feed: Tables, route_types: RouteTypes) -> DataFrame:
-    return listings.join(routes_by_stop(feed, route_types), "stop_id")
+    routes = routes_by_stop(feed, route_types)
+    if fits_in_broadcast(listings):
+        return listings.join(routes, "stop_id")
+    # A stop has many routes only if it has many calls, and those are far cheaper to sample.
+    served = salted_join(routes, listings, ["stop_id"], keys_from=feed["stop_times"])
+    return served.select(*listings.columns, *routes.drop("stop_id").columns)
 
 
 def with_suburb(blocks: DataFrame, suburbs: DataFrame, how: str = "inner") -> DataFrame:

@@ -56,6 +56,18 @@ def test_a_large_block_can_hold_a_stop_and_be_uncovered_at_its_centre(village):
     assert dict(rows(access.coverage_by_centroid(*village, radius_m=900))) == by_shape
 
 
+@pytest.mark.parametrize("coverage", [access.coverage_by_shape, access.coverage_by_centroid])
+def test_pairing_and_the_nearest_stop_give_the_same_coverage(spark, village, monkeypatch, coverage):
+    corners = [(145.03 + n % 8 / 400, -37.825 + n // 8 / 400) for n in range(64)]
+    outlines = [to_wkt([[box(x, y, x + 0.002, y + 0.002)]]) for x, y in corners] + [None]
+    blocks = frame(spark, "mb_code21 string, geom_wkt string", zip(map(str, range(65)), outlines))
+    flags = []
+    for limit in (10_000, 0):
+        monkeypatch.setattr(access, "MAX_PAIRED_RADIUS_M", limit)
+        flags.append(dict(rows(coverage(blocks, village[1], 1_800))))
+    assert flags[0] == flags[1] and 10 < sum(flags[0].values()) < 55
+
+
 @pytest.fixture
 def measured(spark):
     """Blocks a, b, c and so on, with the given distances and densities."""

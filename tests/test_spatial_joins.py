@@ -9,11 +9,16 @@ from tallygrid.functions.metrics import DEGREES, METRES
 from tallygrid.operators import nearest
 from tallygrid.operators.area import covered_share
 from tallygrid.operators.frames import unpack
-from tallygrid.operators.grid import grid_layer, read_area
+from tallygrid.operators.grid import by_position, grid_layer, read_area
 from tallygrid.operators.layers import make_points, make_polygons
 from tallygrid.operators.nearest import nearest_points
 from tallygrid.operators.siting import choose_sites
-from tallygrid.operators.spatial import points_in_polygons, points_near_points, points_near_polygons
+from tallygrid.operators.spatial import (
+    in_window,
+    points_in_polygons,
+    points_near_points,
+    points_near_polygons,
+)
 from tests import brute_force
 from tests.brute_force import box, geodesic, random_shape, to_wkt
 from tests.support import assert_rows, frame, physical_plan, rows
@@ -132,6 +137,50 @@ def test_equally_near_points_tie_despite_float_noise(spark):
         assert rows(found.select("id")) == [(0,)]
 
 
+def test_mirrored_ties_all_go_to_the_smaller_id(spark):
+    dice = random.Random(5)
+    offsets = [(661, 3807), *(dice.sample(range(1, 5000), 2) for _ in range(1999))]
+    shapes, points = [], []
+    for n, offset in enumerate(offsets):
+        east, north = 145.85 + n % 50 / 10, -38.25 + n // 50 / 10
+        shapes.append([[box(*(round(v, 6) for v in (east - 0.002, north - 0.002, east, north)))]])
+        points += [(round(east + x / 1e6, 6), round(north + y / 1e6, 6)) for x, y in (offset, offset[::-1])]
+    layers = point_layer(spark, points), polygon_layer(spark, shapes)
+    found = sorted(rows(nearest_points(*layers, "key", "id", DEGREES)))
+    assert [row[:2] for row in found] == [(n, 2 * n) for n in range(len(shapes))]
+    assert found[0][2] == pytest.approx(426.52, abs=0.01)
+
+
+def test_a_window_takes_the_polygons_that_touch_it(spark):
+    shapes = {
+        "around it": [[box(0, 0, 9, 9)]],
+        "inside it": [[box(4.2, 4.2, 4.4, 4.4)]],
+        "across it": [[box(0, 4.2, 9, 4.4)]],
+        "at its corner": [[[(4, 6), (6, 4), (6, 6), (4, 6)]]],
+        "with one piece": [[box(0, 0, 1, 1)], [box(5, 0, 6, 9)]],
+        "not with a hole around it": [[box(0, 0, 9, 9), box(3, 3, 6, 6)]],
+        "not by extent alone": [[[(4.1, 6), (6, 4.1), (6, 6), (4.1, 6)]]],
+    }
+    found = in_window(polygon_layer(spark, shapes.values()), (4, 4, 5, 5))
+    assert_rows(found.select("key"), zip(range(5)))
+
+
+def test_a_small_window_lies_in_few_files_of_a_layer_stored_by_position(spark, folder):
+    points = point_layer(spark, scatter(random.Random(6), 145, -37.8, 0.2, 2_000))
+    stored = folder.write("points", by_position(points)).select("*", "_metadata.file_name")
+    nearby = in_window(stored, (145.05, -37.7, 145.1, -37.65))
+    assert stored.count() == points.count()
+    assert "GreaterThanOrEqual(lon,145.05)" in physical_plan(nearby)
+    assert 1 <= 4 * len(set(rows(nearby[["file_name"]]))) <= len(set(rows(stored[["file_name"]])))
+
+
+def test_only_real_empty_geometries_count_as_missing(spark):
+    missing = [None, " ", "EMPTY", "polygon empty", " MULTIPOLYGON ZM  EMPTY "]
+    unreadable = ["not empty", "POLYGN EMPTY", "POLYGON X EMPTY"]
+    layer = make_polygons(frame(spark, "geom_wkt string", zip(missing + unreadable)))
+    assert rows(layer.select("status")) == [("missing",)] * 5 + [("unreadable",)] * 3
+
+
 def test_covered_share_of_holed_thin_and_large_shapes(spark, either_join):
     dice = random.Random(7)
     points = scatter(dice, 145, -37.8, 0.01, 12)
