@@ -9,7 +9,7 @@ import itertools
 from pyspark.sql import DataFrame
 
 from tallygrid.operators.frames import aggregate, extend, union_all
-from tallygrid.operators.joins import lookup_join, measured
+from tallygrid.operators.joins import KeySample, lookup_join, measured, semi_join
 from tallygrid.sources.scratch import checkpointed
 
 _POINTER_JUMPS = 2
@@ -31,8 +31,9 @@ def connected_components(memberships: DataFrame, member: str, group: str) -> Dat
     while not edges.isEmpty():
         parents = _choose_parents(edges, seed=len(contractions))
         contractions.append(parents)
-        ends = _replace_by_parent(edges, parents, "a", keys_from=edges)
-        ends = _replace_by_parent(ends, parents, "b", keys_from=edges)
+        sample = KeySample(edges, ["a"], ["b"])
+        ends = _replace_by_parent(edges, parents, "a", sample)
+        ends = _replace_by_parent(ends, parents, "b", sample)
         edges = _simple_edges(ends)
 
     labels = contractions.pop() if contractions else edges.toDF("node", "parent")
@@ -52,14 +53,15 @@ def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
     ranked = ", ".join(f"struct(xxhash64({seed}, {end}) AS rank, {end} AS node)" for end in "ab")
     ends = edges.selectExpr("explode(array(a, b)) AS node", f"least({ranked}) AS lowest")
     first = checkpointed(aggregate(ends, ["node"], parent="min(lowest).node"))
-    paths = start = first.toDF("start", "via")
+    paths = first.toDF("start", "via")
+    sample = KeySample(paths, ["via"])
     for _ in range(_POINTER_JUMPS):
-        paths = _replace_by_parent(paths, first, "via", keys_from=start)
+        paths = _replace_by_parent(paths, first, "via", sample)
     return measured(paths.toDF("node", "parent"))
 
 
 def _replace_by_parent(
-    df: DataFrame, parents: DataFrame, column: str, keys_from: DataFrame | None = None
+    df: DataFrame, parents: DataFrame, column: str, keys_from: KeySample | None = None
 ) -> DataFrame:
     joined = lookup_join(df, parents.toDF(column, "_parent"), [column], "left", keys_from)
     return joined.selectExpr(
@@ -72,15 +74,17 @@ def hops_from(sources: DataFrame, memberships: DataFrame, member: str, group: st
 
     A breadth-first search without a limit on depth. Links run both ways, so a new level need only
     be checked against the two before it. ``memberships`` is scanned twice per level, so it should
-    be stored or checkpointed.
+    be stored or checkpointed, but only the rows at the frontier ever enter a shuffle.
     """
+    sample = KeySample(memberships, [member], [group])
     frontier = previous = checkpointed(sources.select(member).distinct())
     levels = [extend(frontier, hops="0")]
     for hops in itertools.count(1):
-        groups = lookup_join(memberships, frontier, [member], "left_semi").select(group).distinct()
-        members = lookup_join(memberships, measured(groups), [group], "left_semi").select(member)
-        new = lookup_join(members, frontier.union(previous), [member], "left_anti", memberships)
-        previous, frontier = frontier, checkpointed(new.distinct())
+        groups = semi_join(memberships, frontier, [member], sample).select(group).distinct()
+        members = semi_join(memberships, measured(groups), [group], sample).select(member)
+        marks = extend(members, _new="true").union(extend(frontier.union(previous), _new="false"))
+        new = aggregate(marks, [member], _new="bool_and(_new)").where("_new").select(member)
+        previous, frontier = frontier, checkpointed(new)
         if frontier.isEmpty():
             break
         levels.append(extend(frontier, hops=str(hops)))
