@@ -1,17 +1,22 @@
 """Parquet tables that take numbered batches exactly once, by appending or by merging."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from tallygrid.functions.sql import literal, one_of
-from tallygrid.operators.frames import aggregate, literal_table
+from tallygrid.operators.frames import aggregate, extend, literal_table
+from tallygrid.operators.joins import fits_in_broadcast, possible_matches
 from tallygrid.sources import files
-from tallygrid.sources.scratch import checkpointed
+from tallygrid.sources.scratch import checkpointed_with
 from tallygrid.sources.specs import TableSpec
 from tallygrid.sources.tables import TableFolder
 
+# Which of its two slots, 0 or 1, each partition of a merged table is in.
+Slots = dict[int, int]
+
 
 class AppendedTable:
     """A table that grows by one partition per batch; writing a batch again replaces it."""
@@ -27,6 +32,9 @@ class AppendedTable:
     def write_unseen(self, batch_id: int, rows: DataFrame, in_order_of: str) -> DataFrame:
         """Store and return the distinct rows that no earlier batch has; nulls equal each other.
 
+        Earlier rows enter a shuffle only if they may well be in the batch, so its cost does not
+        grow with the table. ``rows`` is scanned three times.
+
         Args:
             in_order_of: A column in whose order rows tend to arrive. Of the earlier rows, only
                 those within the batch's own range of it are read.
@@ -36,8 +44,10 @@ class AppendedTable:
         in_span = f"{in_order_of} BETWEEN {literal(span[0])} AND {literal(span[1])}"
         earlier = self.read().where(f"batch_id < {batch_id}")
         nearby = earlier.where(f"{in_span} OR {in_order_of} IS NULL")
-        both = rows.selectExpr(*columns, "false AS seen").union(nearby.selectExpr(*columns, "true"))
-        return self.write(batch_id, aggregate(both, columns, new="NOT bool_or(seen)").where("new"))
+        resent = possible_matches(nearby, rows, columns).where("_may_match")
+        both = rows.selectExpr(*columns, "false AS seen").union(resent.selectExpr(*columns, "true"))
+        unseen = aggregate(both, columns, new="NOT bool_or(seen)").where("new")
+        return self.write(batch_id, unseen.sortWithinPartitions(in_order_of))
 
     def read(self) -> DataFrame:
         """All rows so far, each with its ``batch_id``."""
@@ -51,13 +61,14 @@ class AppendedTable:
 class MergedTable:
     """A table with one row per key, kept current by a single writer.
 
-    A merge reads and rewrites only the partitions that its batch touches. Their new rows are
-    staged in full before any old ones are replaced, and marker files record which batches are
-    staged and which are applied. A merge that died half way is therefore finished from its
-    staged rows by the next one, and a batch that is delivered again is skipped.
+    A merge reads only the partitions that its batch touches, shuffles only those of their rows
+    whose keys may be in the batch, and writes each of these partitions once. A partition has two
+    slots, and a merge fills the one that is not in use. A small commit file then names the batch
+    and the current slots. So a merge that dies half way changes nothing, readers never see one in
+    progress, and a batch that is delivered again is skipped.
 
     Attributes:
-        folder: Holds the table, with its staging area and markers beside it.
+        folder: Holds the table, with its commit files beside it.
         spec: The table's name and columns.
         partition: An integer SQL expression over the key that takes a bounded set of values.
         combine: Reduces rows with the table's columns to one per key.
@@ -69,65 +80,68 @@ class MergedTable:
     combine: Callable[[DataFrame], DataFrame]
 
     def read(self) -> DataFrame:
-        """The current rows. They can be read until the next merge."""
-        applied = self.applied_batches()
-        if unfinished := self._marked("staged") - applied:
-            raise RuntimeError(f"batch {min(unfinished)} is half merged; deliver it again")
-        if not applied:
-            return literal_table(self.folder.spark, self.spec.columns, [])
-        return self._scan(self._table_path).drop("part")
+        """The current rows. They stay readable until the second merge from now begins."""
+        return self._scan(self._slots())
 
     def applied_batches(self) -> set[int]:
         """The numbers of the batches that the table includes."""
-        return self._marked("applied")
+        return {int(name.partition("-")[2]) for name in self._commits()}
 
     def merge(self, batch_id: int, rows: DataFrame) -> None:
         """Combine ``rows``, which have one row per key, with the stored ones."""
-        applied = self.applied_batches()
-        for unfinished in self._marked("staged") - applied:
-            self._publish_staged(unfinished)
-            applied.add(unfinished)
-        if batch_id in applied:
+        if batch_id in self.applied_batches():
             return
-        if applied:
-            self._stage(batch_id, rows)
-            self._publish_staged(batch_id)
-        else:
-            self._publish(batch_id, self._with_partition(rows), overwrite="static")
-
-    def _stage(self, batch_id: int, rows: DataFrame) -> None:
-        arriving = checkpointed(self._with_partition(rows))
-        touched = [row.part for row in arriving.select("part").distinct().collect()]
-        stored = self._scan(self._table_path).where(one_of("part", touched))
-        merged = self.combine(stored.unionByName(arriving).drop("part"))
-        self._with_partition(merged).write.mode("overwrite").parquet(self._log_path("rows"))
-        self._mark("staged", batch_id)
-
-    def _publish_staged(self, batch_id: int) -> None:
-        self._publish(batch_id, self._scan(self._log_path("rows")), overwrite="dynamic")
-
-    def _publish(self, batch_id: int, rows: DataFrame, overwrite: str) -> None:
-        # Sorting gives few files per partition and still splits a large one among tasks.
-        ordered = rows.orderBy("part", *self.spec.key)
-        writer = ordered.write.option("partitionOverwriteMode", overwrite)
-        writer.parquet(self._table_path, mode="overwrite", partitionBy="part")
-        self._mark("applied", batch_id)
-
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*self.spec.columns, f"coalesce(int({self.partition}), 0) AS part")
-
-    def _scan(self, path: str) -> DataFrame:
-        return self.folder.spark.read.schema(f"{self.spec.ddl()}, part int").parquet(path)
-
-    def _marked(self, state: str) -> set[int]:
-        return set(map(int, files.list_names(self.folder.spark, self._log_path(state))))
-
-    def _mark(self, state: str, batch_id: int) -> None:
-        files.touch(self.folder.spark, self._log_path(f"{state}/{batch_id}"))
+        columns = (f"cast({name} AS {kind}) AS {name}" for name, kind in self.spec.columns.items())
+        part = f"coalesce(int({self.partition}), 0)"
+        arriving, (touched,) = checkpointed_with(rows.selectExpr(*columns), f"collect_set({part})")
+        slots = self._slots()
+        merged = self._merged(self._scan({p: slots[p] for p in touched if p in slots}), arriving)
+
+        free = {p: 1 - slots.get(p, 1) for p in touched}
+        placed = extend(merged, part=part, slot=_slot_of(free))
+        ordered = placed.sortWithinPartitions("part", "slot", *self.spec.key)
+        writer = ordered.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._table_path, mode="overwrite", partitionBy=["part", "slot"])
+        self._commit(batch_id, slots | free)
+
+    def _merged(self, stored: DataFrame, arriving: DataFrame) -> DataFrame:
+        def combined(old: DataFrame) -> DataFrame:
+            # Rebalancing gives few files per partition and still splits a large one among tasks.
+            rows = extend(self.combine(old.unionByName(arriving)), _part=self.partition)
+            return rows.hint("rebalance", "_part").selectExpr(*self.spec.columns)
+
+        if fits_in_broadcast(stored):
+            return combined(stored)
+        marked = possible_matches(stored, arriving, self.spec.key)
+        unchanged = marked.where("NOT _may_match").drop("_may_match")
+        return unchanged.union(combined(marked.where("_may_match").drop("_may_match")))
+
+    def _scan(self, slots: Slots) -> DataFrame:
+        if not slots:
+            return literal_table(self.folder.spark, self.spec.columns, [])
+        paths = (f"{self._table_path}/part={part}/slot={slot}" for part, slot in slots.items())
+        return self.folder.spark.read.schema(self.spec.ddl()).parquet(*paths)
+
+    def _slots(self) -> Slots:
+        if not (commits := self._commits()):
+            return {}
+        return dict(json.loads(files.read_text(self.folder.spark, f"{self._log}/{commits[-1]}")))
+
+    def _commits(self) -> list[str]:
+        return [name for name in files.list_names(self.folder.spark, self._log) if name[0].isdigit()]
+
+    def _commit(self, batch_id: int, slots: Slots) -> None:
+        path = f"{self._log}/{len(self._commits()):010d}-{batch_id}"
+        files.publish_text(self.folder.spark, path, json.dumps(sorted(slots.items())))
 
     @property
     def _table_path(self) -> str:
         return self.folder.path_of(self.spec.name)
 
-    def _log_path(self, name: str) -> str:
-        return f"{self._table_path}_merges/{name}"
+    @property
+    def _log(self) -> str:
+        return f"{self._table_path}_commits"
+
+
+def _slot_of(slots: Slots) -> str:
+    return f"int({one_of('part', [part for part, slot in slots.items() if slot])})"

@@ -1,5 +1,8 @@
 """The few file system calls that DataFrames lack, on any storage that Spark can reach."""
 
+import uuid
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -33,3 +36,20 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file. Having no content, it can never be half written."""
     file_system, location = _locate(spark, path)
     file_system.create(location).close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file under a hidden name, and give it its own only once it is whole."""
+    file_system, location = _locate(spark, path)
+    _, draft = _locate(spark, f"{location.getParent().toString()}/_{uuid.uuid4().hex}")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(text.encode())
+    if not file_system.rename(draft, location):
+        raise FileExistsError(path)

@@ -31,7 +31,7 @@ class StopRouteStream(StreamingJob):
 
     The calls counted so far are kept in a Parquet table, so a copy in any later batch counts
     once. Feeds list their calls by trip, which lets a batch skip all of that table outside its
-    own range of trip ids.
+    own range of trip ids. Within it, only the calls that may have been resent are shuffled.
 
     Args:
         feed: The static ``trips`` and ``routes``.

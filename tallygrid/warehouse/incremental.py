@@ -65,7 +65,7 @@ class CurrentSales:
     """
 
     def __init__(
-        self, folder: TableFolder, ids_per_run: int = 1_000_000, partitions: int = 10_000
+        self, folder: TableFolder, ids_per_run: int = 100_000, partitions: int = 100_000
     ) -> None:
         partition = f"pmod(sales_id DIV {ids_per_run}, {partitions})"
         self.table = MergedTable(folder, SALES, partition, latest_sales)

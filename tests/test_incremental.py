@@ -8,8 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallygrid.operators.frames import add_up
-from tallygrid.sources.batched import MergedTable
+from tallygrid.operators.frames import add_up, aggregate
+from tallygrid.sources import batched
+from tallygrid.sources.batched import AppendedTable, MergedTable
 from tallygrid.sources.specs import TableSpec
 from tallygrid.streaming import warehouse as streams
 from tallygrid.streaming.job import read_arrivals
@@ -43,29 +44,59 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, folder, cou
     assert sorted(untouched.iterdir()) == files_before
 
 
-@pytest.mark.parametrize("lost_marker", ["staged", "applied"])
-def test_a_merge_that_dies_half_way_counts_once(spark, counts, monkeypatch, lost_marker):
-    mark = MergedTable._mark
+def test_a_merge_that_dies_half_way_changes_nothing_and_counts_once(spark, counts, monkeypatch):
+    def dying(*_):
+        raise OSError("power cut")
 
-    def dying(table, state, batch_id):
-        if state == lost_marker:
-            raise OSError("power cut")
-        mark(table, state, batch_id)
-
-    batch = frame(spark, COUNTS.ddl(), [(1, 10)])
+    batch = frame(spark, COUNTS.ddl(), [(1, 10), (31, 1)])
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(MergedTable, "_mark", dying)
+        patch.setattr(MergedTable, "_commit", dying)
         counts.merge(2, batch)
+    assert_rows(counts.read(), [(1, 1), (15, 1), (None, None)])
     counts.merge(2, batch)
-    assert_rows(counts.read(), [(1, 11), (15, 1), (None, None)])
+    assert_rows(counts.read(), [(1, 11), (15, 1), (31, 1), (None, None)])
+
+
+def test_a_merge_into_a_large_partition_combines_only_matching_keys(spark, folder, no_broadcasts):
+    combined = []
+
+    def combine(rows):
+        combined.append(rows.count())
+        return add_up(COUNTS, rows)
+
+    table = MergedTable(folder, COUNTS, "0", combine)
+    table.merge(1, spark.range(5_000).selectExpr("nullif(id, 9) AS key", "1 AS n"))
+    table.merge(2, frame(spark, COUNTS.ddl(), [(3, 1), (None, 1), (-1, 2)]))
+    assert combined == [5_000, 5]
+    assert_rows(table.read().groupBy("n").count(), [(1, 4_998), (2, 3)])
+
+
+def test_rows_shuffled_per_batch_do_not_grow_with_the_history(spark, folder, monkeypatch):
+    shuffled = []
+
+    def counting(rows, *args, **measures):
+        shuffled.append(rows.count())
+        return aggregate(rows, *args, **measures)
+
+    monkeypatch.setattr(batched, "aggregate", counting)
+    table = AppendedTable(folder, COUNTS)
+    for batch_id in range(10):
+        batch = spark.range(1_000).selectExpr("int(id) AS key", f"if(id < 5, 0L, {batch_id}) AS n")
+        table.write_unseen(batch_id, batch, in_order_of="key")
+    assert shuffled == [1_000] + [1_005] * 9
+    assert table.read().count() == 5 + 10 * 995
 
 
 def test_merged_hires_equal_the_rebuilt_fact(spark, awkward_dir, folder):
     raw = read_sources(spark, awkward_dir)
     fact = HireFact(folder, grain_lookups(clean_sources(raw)))
     for batch_id in (0, 1, 0):
-        fact.merge(batch_id, raw["hire"].where(f"pmod(hash(recorded_at), 2) = {batch_id}"))
+        fact.merge(batch_id, raw["hire"].where(f"day(recorded_at) % 2 = {batch_id}"))
     assert_matches_sql(fact.table.read().drop("last_batch"), sql.FACT_HIRE, awkward_dir)
+    cell = "month_id, company_branch, category_id, customer_type_id"
+    latest = f"SELECT {cell}, max(day(recorded_at) % 2) FROM placed_hire GROUP BY ALL"
+    expected = sql_rows(sql.WITH_WAREHOUSE + latest, awkward_dir)
+    assert_rows(fact.table.read().select(*cell.split(", "), "last_batch"), expected)
 
 
 def test_upserts_keep_the_latest_sale_in_any_order(spark, awkward_dir, folder):
