@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallygrid.plans import queries as plan_queries
+from tallygrid.plans.questions import QUESTIONS, ask
 from tallygrid.plans.transit import run_transit
 from tallygrid.plans.warehouse import run_warehouse
 from tallygrid.session import get_session
@@ -14,13 +16,14 @@ from tallygrid.sources.catalog import schema_tables
 from tallygrid.sources.tables import TableFolder
 from tallygrid.transit import queries as transit_queries
 from tallygrid.transit.feed import load_tables, screen_csv_files, screen_extracts, screen_gtfs_files
+from tallygrid.transit.maps import extract_window
 from tallygrid.transit.stops import DEFAULT_STUDY, Study
 from tallygrid.warehouse import queries as warehouse_queries
 from tallygrid.warehouse.sources import read_sources
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for module in (warehouse_queries, transit_queries)
+    for module in (warehouse_queries, transit_queries, plan_queries)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -61,6 +64,15 @@ def _load_gtfs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return load_tables(screen_gtfs_files(spark, args.input), TableFolder(spark, args.output))
 
 
+def _ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return ask(TableFolder(spark, args.published), args.question, args.argument)
+
+
+def _map_window(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    published, target = TableFolder(spark, args.input), TableFolder(spark, args.output)
+    return extract_window(published, args.window, target)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     result = QUERIES[args.name](spark, args.input)
     return TableFolder(spark, args.output).write(args.name, result) if args.output else result
@@ -94,6 +106,15 @@ def _parser() -> argparse.ArgumentParser:
     transit.add_argument("--route-types", nargs="+", type=int, default=DEFAULT_STUDY.route_types)
     transit.add_argument("--radius", type=float, default=DEFAULT_STUDY.radius_m, help="in metres")
 
+    window = job("map-window", _map_window, "cut a window out of the output of a transit run")
+    window.add_argument("window", nargs=4, type=float, help="west, south, east and north limits")
+
+    question = commands.add_parser("ask", help="put one question to the output of a finished run")
+    question.set_defaults(run=_ask)
+    question.add_argument("published", help="output folder of a warehouse or transit run")
+    question.add_argument("question", choices=QUESTIONS)
+    question.add_argument("argument", nargs="?", help="such as a month, a branch or a distance")
+
     listing = "\n".join(f"  {name}: {f.__doc__.splitlines()[0]}" for name, f in QUERIES.items())
     query = commands.add_parser(
         "query",

@@ -4,15 +4,14 @@
 row. Where the input was text, a rejected row also keeps its original values in ``raw``.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from tallygrid.concurrency import run_concurrently
 from tallygrid.functions.sql import any_of, first_match, literal
 from tallygrid.functions.text import parsed_as
 from tallygrid.operators.frames import aggregate, computed_once, extend
-from tallygrid.operators.joins import lookup_join
+from tallygrid.operators.joins import KeySample, lookup_join
 from tallygrid.operators.quality import find_duplicate_keys, mark_known
 from tallygrid.operators.repair import update_where
 from tallygrid.sources.scratch import checkpointed
@@ -51,14 +50,7 @@ def type_text_columns(
         if data_type != "string"
     }
     values = texts | {name: f"_typed_{name}" for name in conversions}
-    unreadable = (f"{values[name]} IS NULL AND {texts[name]} IS NOT NULL" for name in conversions)
-    reason = first_match(
-        {
-            "malformed": malformed,
-            "bad_value": any_of(unreadable),
-            "missing_required": any_of(f"{values[name]} IS NULL" for name in spec.required),
-        }
-    )
+    reason = first_fault(spec, texts, values, malformed)
     # One step per column keeps each generated method small enough for the JIT, at any table width.
     typed = df
     for name, sql in conversions.items():
@@ -70,6 +62,21 @@ def type_text_columns(
     )
 
 
+def first_fault(
+    spec: TableSpec, texts: Mapping[str, str], values: Mapping[str, str], malformed: str
+) -> str:
+    """SQL for the reason to reject a record, from SQL for each column's text and typed value."""
+    typed = (name for name, data_type in spec.columns.items() if data_type != "string")
+    unreadable = (f"{values[name]} IS NULL AND {texts[name]} IS NOT NULL" for name in typed)
+    return first_match(
+        {
+            "malformed": malformed,
+            "bad_value": any_of(unreadable),
+            "missing_required": any_of(f"{values[name]} IS NULL" for name in spec.required),
+        }
+    )
+
+
 def screen_required(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Screened rows from rows that are typed already."""
     missing = any_of(f"{name} IS NULL" for name in spec.required)
@@ -103,10 +110,10 @@ def screen_key(screened: DataFrame, spec: TableSpec) -> DataFrame:
 
 def screen_links(screened: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
     """Reject rows with a non-null link that matches no row of its parent table."""
-    linked = screened
+    linked, sample = screened, KeySample(screened, *([column] for column in spec.links))
     for column, parent in spec.links.items():
         linked = update_where(
-            mark_known(linked, parents[parent], column, "_known", keys_from=screened),
+            mark_known(linked, parents[parent], column, "_known", sample),
             f"reason IS NULL AND {column} IS NOT NULL AND _known IS NULL",
             {"reason": literal(link_reason(column))},
         ).select(*screened.columns)
@@ -123,12 +130,32 @@ def rejected(screened: DataFrame) -> DataFrame:
     return screened.where("reason IS NOT NULL")
 
 
-def load_screened(screened: DataFrame, spec: TableSpec, folder: TableFolder) -> DataFrame:
-    """Replace the table and its quarantine, and return the rows of the written table."""
-    quarantine = folder.subfolder(QUARANTINE)
-    table, _ = run_concurrently(
-        folder.spark,
-        lambda: folder.write(spec.name, accepted(screened, spec)),
-        lambda: quarantine.write(spec.name, rejected(screened)),
-    )
-    return table
+class LoadedTables(Tables):
+    """A folder of loaded tables, by name. Each has its quarantine beside its accepted rows.
+
+    A load is one write, partitioned into ``verdict=accepted`` and ``verdict=rejected``. So the
+    screening runs once, and a table is never replaced without its quarantine.
+    """
+
+    def __init__(self, folder: TableFolder) -> None:
+        self._folder = folder
+
+    def load(self, name: str, screened: DataFrame) -> DataFrame:
+        """Replace a table and its quarantine, and return the accepted rows as written."""
+        judged = extend(screened, verdict="if(reason IS NULL, 'accepted', 'rejected')")
+        self._folder.write(name, judged, partition_by="verdict")
+        return self[name]
+
+    def quarantine(self, name: str) -> DataFrame:
+        """The rows that the load of a table rejected, with their reasons."""
+        return self._folder[name].where("verdict = 'rejected'").drop("verdict")
+
+    def __getitem__(self, name: str) -> DataFrame:
+        rows = self._folder[name].where("verdict = 'accepted'")
+        return rows.drop("raw", "reason", "row_count", "verdict")
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._folder)
+
+    def __len__(self) -> int:
+        return len(self._folder)

@@ -4,7 +4,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallygrid.operators.grid import by_position
 from tallygrid.operators.layers import make_polygons
+from tallygrid.operators.loading import LoadedTables
 from tallygrid.operators.quality import table_row_counts
 from tallygrid.plans.stages import Stage, run_stages
 from tallygrid.sources.tables import LazyTables, Reader, TableFolder, Tables
@@ -36,7 +38,7 @@ def run_transit(
             with :func:`tallygrid.transit.feed.screen_csv_files` it is a folder of CSV files.
     """
     output = TableFolder(spark, output_dir)
-    feed, region = output.subfolder("feed"), output.subfolder("region")
+    feed, region = LoadedTables(output.subfolder("feed")), output.subfolder("region")
 
     def analyse(folder: TableFolder) -> DataFrame:
         suburbs = feed["block_suburbs"]
@@ -52,37 +54,63 @@ def run_transit(
 
 
 def publish_region(feed: Tables, folder: TableFolder, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Write the region's blocks, the stops in them and the clip's row counts; return the stops."""
-    blocks = folder.write("blocks", make_polygons(study.region_blocks(feed["mesh_blocks"])))
-    stops = folder.write("stops", clipped_stops(feed, blocks, study.route_types))
+    """Write the region's blocks, the stops in them and the clip's row counts; return the stops.
+
+    Both layers are stored by position, so that a part of the map can be read alone.
+    """
+    polygons = make_polygons(study.region_blocks(feed["mesh_blocks"]))
+    blocks = folder.write("blocks", by_position(polygons))
+    stops = folder.write("stops", by_position(clipped_stops(feed, blocks, study.route_types)))
     counted = {"before_clip": served_stops(feed, study.route_types), "after_clip": stops}
     folder.write("clip_counts", table_row_counts(folder.spark, counted))
     return stops
 
 
-def publish_access(
+def publish_layers(feed: Tables, output: TableFolder, study: Study = DEFAULT_STUDY) -> None:
+    """Fill ``region`` and ``access`` as a run does, but from any feed tables and without reports."""
+    region = output.subfolder("region")
+    stops = publish_region(feed, region, study)
+    suburbs = feed["block_suburbs"]
+    publish_measures(region["blocks"], stops, suburbs, output.subfolder("access"), study)
+
+
+def publish_measures(
     blocks: DataFrame,
     stops: DataFrame,
     suburbs: DataFrame,
     folder: TableFolder,
     study: Study = DEFAULT_STUDY,
-) -> DataFrame:
-    """Write the access measures and, under ``reports``, their reports; return the overview.
+) -> None:
+    """Write the ``ACCESS_TABLES``, and the suburbs so that the folder can answer questions alone.
 
-    The density, nearest and score tables keep the boundaries, ready for mapping.
+    The density, nearest and score tables keep the boundaries, and the last is stored by position,
+    ready for mapping.
     """
     studied = make_polygons(study.studied_blocks(blocks))
     density = folder.write("density", access.stop_density(studied, stops))
-    by_shape, by_centroid, nearest = folder.write_all(
+    folder.write_all(
         LazyTables(
+            block_suburbs=lambda: suburbs,
             coverage_by_shape=lambda: access.coverage_by_shape(density, stops, study.radius_m),
             coverage_by_centroid=lambda: access.coverage_by_centroid(
                 density, stops, study.radius_m
             ),
             nearest=lambda: access.with_nearest_distance(density, density, stops),
         )
-    ).values()
-    score = folder.write("score", access.with_score(nearest))
+    )
+    folder.write("score", by_position(access.with_score(folder["nearest"])))
+
+
+def publish_access(
+    blocks: DataFrame,
+    stops: DataFrame,
+    suburbs: DataFrame,
+    folder: TableFolder,
+    study: Study = DEFAULT_STUDY,
+) -> DataFrame:
+    """Write the access measures and, under ``reports``, their reports; return the overview."""
+    publish_measures(blocks, stops, suburbs, folder, study)
+    density, by_shape, by_centroid, nearest, score = (folder[name] for name in ACCESS_TABLES)
     suite = LazyTables(
         suburb_concentration=lambda: reports.suburb_concentration(density, suburbs),
         densest_blocks=lambda: reports.densest_blocks(density),

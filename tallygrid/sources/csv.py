@@ -1,17 +1,19 @@
 """CSV under declared schemas: whole files, and lines that are kept as rows of a table.
 
 Fields bind by position and quotes inside quoted fields are doubled. An unquoted empty field is
-null, while a quoted one is empty text.
+null, while a quoted one is empty text. In a file, a quoted field may hold line breaks. Any other
+quote leaves it unknown where records end, so it fails the read.
 """
 
-import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallygrid.functions.sql import literal
-from tallygrid.operators.frames import computed_once, union_all
-from tallygrid.operators.loading import rejected, type_text_columns
+from tallygrid.functions.sql import literal, one_of
+from tallygrid.functions.text import parsed_as
+from tallygrid.operators.frames import computed_once
+from tallygrid.operators.loading import first_fault, rejected, type_text_columns
+from tallygrid.sources.records import read_records
 from tallygrid.sources.specs import TableSpec
 from tallygrid.sources.tables import read_input
 
@@ -41,52 +43,43 @@ def write_csv(df: DataFrame, path: str, file_order: Sequence[str] | None = None)
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    spec: TableSpec,
-    file_order: Sequence[str] | None = None,
-    multi_line: bool = False,
+    spark: SparkSession, path: str, spec: TableSpec, file_order: Sequence[str] | None = None
 ) -> DataFrame:
     """Read CSV files into the table's column order, failing on the first bad record.
 
     Args:
         file_order: The columns as the files have them, if that is not the table's order.
-        multi_line: Allow line breaks inside quoted fields. Spark then cannot split a file
-            among tasks, so large inputs should come as many files.
     """
     failure = f"concat({literal(f'cannot load {spec.name}: ')}, reason, ' in ', to_json(raw))"
-    typed = read_csv_typed(spark, path, spec, file_order, multi_line)
+    typed = read_csv_typed(spark, path, spec, file_order)
     return typed.where(f"if(reason IS NULL, true, raise_error({failure}))").select(*spec.columns)
 
 
-def read_csv_text(
-    spark: SparkSession, path: str, columns: Sequence[str], multi_line: bool = False
-) -> DataFrame:
-    """Stage CSV files as text columns; ``malformed_record`` holds a record of the wrong width."""
-    ddl = ", ".join(f"{name} string" for name in [*columns, "malformed_record"])
-    return spark.read.csv(
-        path,
-        schema=ddl,
-        header=True,
-        multiLine=multi_line,
-        escape='"',
-        charToEscapeQuoteEscaping='"',
-        # Spark reads a quoted empty field as null unless the null marker is some unused text.
-        nullValue=uuid.uuid4().hex,
-        mode="PERMISSIVE",
-        columnNameOfCorruptRecord="malformed_record",
+def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Stage CSV files as text columns; ``malformed_record`` holds a record of the wrong width.
+
+    Each file's first record is its header. A blank line is no record, unless there is one column.
+    """
+    well_quoted = literal(rf"\A\uFEFF?(?:(?:{_FIELD}),)*+(?:{_FIELD})\z")
+    failure = f"concat({literal(f'cannot load {path}: broken quoting in ')}, left(record, 200))"
+
+    def unless_broken(value: str) -> str:
+        return f"if(record RLIKE {well_quoted}, {value}, raise_error({failure}))"
+
+    is_data = f"if(is_header, {unless_broken('false')}, record != '' OR {len(columns) == 1})"
+    records = read_records(spark, path).where(is_data)
+    fields = _fields("record", len(columns), otherwise=unless_broken("NULL"))
+    return computed_once(records, fields=fields).selectExpr(
+        *(f"get(fields, {i}) AS {name}" for i, name in enumerate(columns)),
+        "if(fields IS NULL, record, NULL) AS malformed_record",
     )
 
 
 def read_csv_typed(
-    spark: SparkSession,
-    path: str,
-    spec: TableSpec,
-    file_order: Sequence[str] | None = None,
-    multi_line: bool = False,
+    spark: SparkSession, path: str, spec: TableSpec, file_order: Sequence[str] | None = None
 ) -> DataFrame:
     """Like :func:`read_csv`, but return screened rows, so that bad records can be set aside."""
-    text = read_csv_text(spark, path, list(file_order or spec.columns), multi_line)
+    text = read_csv_text(spark, path, list(file_order or spec.columns))
     return type_text_columns(text, spec, malformed="malformed_record IS NOT NULL")
 
 
@@ -98,21 +91,40 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """Screened rows from the data lines of one source; line 1 of each file is its header."""
     data = lines.where(f"source_name = {literal(spec.name)} AND line_no > 1")
+    split = computed_once(data, fields=_fields("line_text", len(spec.columns)))
+    return type_text_columns(split, spec, _texts(spec), "fields IS NULL", raw=lines.columns)
+
+
+def rejected_lines(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
+    """The data lines of some sources that :func:`parse_lines` rejects, and why, from one scan."""
+    data = lines.where(f"{one_of('source_name', [spec.name for spec in specs])} AND line_no > 1")
+    by_source = (
+        f"WHEN {literal(spec.name)} THEN {_fields('line_text', len(spec.columns))}" for spec in specs
+    )
+    checked = computed_once(data, fields=f"CASE source_name {' '.join(by_source)} END")
+    # One step per source keeps each generated method small enough for the JIT.
+    faults = [f"_fault_{n}" for n in range(len(specs))]
+    for name, spec in zip(faults, specs, strict=True):
+        texts = _texts(spec)
+        values = {column: parsed_as(texts[column], kind) for column, kind in spec.columns.items()}
+        fault = first_fault(spec, texts, values, malformed="fields IS NULL")
+        checked = computed_once(
+            checked, **{name: f"if(source_name = {literal(spec.name)}, {fault}, NULL)"}
+        )
+    return rejected(checked.selectExpr(*lines.columns, f"coalesce({', '.join(faults)}) AS reason"))
+
+
+def _fields(record: str, width: int, otherwise: str = "NULL") -> str:
+    """SQL for the unquoted fields of a record, if it is well quoted and has that many."""
     plain, any_kind = (
-        literal(rf"\A(?:(?:{field}),){{{len(spec.columns) - 1}}}+(?:{field})\z")
+        literal(rf"\A(?:(?:{field}),){{{width - 1}}}+(?:{field})\z")
         for field in (_PLAIN_FIELD, _FIELD)
     )
-    written = f"regexp_extract_all(line_text || ',', {literal(f'({_FIELD}),')})"
-    split = computed_once(
-        data,
-        fields=f"""CASE WHEN line_text RLIKE {plain} THEN split(replace(line_text, '"'), ',')
-                        WHEN line_text RLIKE {any_kind} THEN transform({written}, f -> {_UNQUOTED})
-                   END""",
-    )
-    texts = {name: f"get(fields, {i})" for i, name in enumerate(spec.columns)}
-    return type_text_columns(split, spec, texts, malformed="fields IS NULL", raw=lines.columns)
+    written = f"regexp_extract_all({record} || ',', {literal(f'({_FIELD}),')})"
+    return f"""CASE WHEN {record} RLIKE {plain} THEN split(replace({record}, '"'), ',')
+                    WHEN {record} RLIKE {any_kind} THEN transform({written}, f -> {_UNQUOTED})
+                    ELSE {otherwise} END"""
 
 
-def rejected_lines(lines: DataFrame, specs: Iterable[TableSpec]) -> DataFrame:
-    """The data lines of some sources that :func:`parse_lines` rejects, each with its reason."""
-    return union_all(rejected(parse_lines(lines, spec)).select("raw.*", "reason") for spec in specs)
+def _texts(spec: TableSpec) -> dict[str, str]:
+    return {name: f"get(fields, {i})" for i, name in enumerate(spec.columns)}

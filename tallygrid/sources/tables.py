@@ -13,7 +13,10 @@ from tallygrid.sources import files
 Tables = Mapping[str, DataFrame]
 Reader = Callable[[SparkSession, str], Tables]
 
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_WHOLE_TABLE = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+    "partitionOverwriteMode": "static",
+}
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str, ddl: str) -> DataFrame:
@@ -66,18 +69,25 @@ class TableFolder(Tables):
         """A folder of further tables inside this one."""
         return self._subfolders.setdefault(name, TableFolder(self.spark, self.path_of(name)))
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
+    def write(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a table by ``df`` and return the written rows.
 
         If ``df`` reads the table that it replaces, checkpoint it first. A folder that holds
         anything but a table, finished or not, is left alone.
+
+        Args:
+            partition_by: The last column of ``df``, to give each of its values a subfolder.
         """
+        path = self.path_of(name)
+        data = ("part-", f"{partition_by}=") if partition_by else ("part-",)
         if name not in self:
-            entries = files.list_names(self.spark, self.path_of(name))
-            if not all(entry.startswith(("part-", "_", ".")) for entry in entries):
-                raise FileExistsError(f"{self.path_of(name)} is not a table; it was not replaced")
-        df.write.option(_MARK_SUCCESS, True).parquet(self.path_of(name), mode="overwrite")
-        self._written[name] = self.spark.read.schema(df.schema).parquet(self.path_of(name))
+            if not all(e.startswith((*data, "_", ".")) for e in files.list_names(self.spark, path)):
+                raise FileExistsError(f"{path} is not a table; it was not replaced")
+        df.write.options(**_WHOLE_TABLE).parquet(path, "overwrite", partition_by)
+        # Without rows there is no partition, and so no file that would tell a reader the columns.
+        if partition_by and not any(e.startswith(data) for e in files.list_names(self.spark, path)):
+            return self.write(name, df.limit(0))
+        self._written[name] = self.spark.read.schema(df.schema).parquet(path)
         return self._written[name]
 
     def write_all(self, tables: Tables) -> dict[str, DataFrame]:

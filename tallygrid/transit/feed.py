@@ -1,15 +1,18 @@
 """Audit and load the feed and the census tables, setting bad rows aside."""
 
+from collections.abc import Iterable
 from dataclasses import replace
 from functools import cache, partial
+from operator import getitem
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallygrid.concurrency import map_concurrently
+from tallygrid.concurrency import map_concurrently, run_concurrently
 from tallygrid.functions.sql import literal, one_of
 from tallygrid.functions.text import empty_as_null, without_outer_quotes
 from tallygrid.operators import loading, quality
 from tallygrid.operators.frames import aggregate, stack_labelled, union_all
+from tallygrid.operators.loading import LoadedTables
 from tallygrid.operators.repair import update_where
 from tallygrid.sources.csv import parse_lines, read_csv, read_csv_text, read_csv_typed, read_lines
 from tallygrid.sources.specs import TableSpec
@@ -56,19 +59,18 @@ def screen_gtfs_files(spark: SparkSession, feed_dir: str) -> LazyTables:
             staged = read_csv_text(spark, path, list(spec.columns))
             return screen_stop_times(staged, malformed="malformed_record IS NOT NULL")
         if spec is TRIPS:
-            return read_csv_typed(spark, path, spec, tables.TRIPS_FILE_ORDER, multi_line=True)
+            return read_csv_typed(spark, path, spec, tables.TRIPS_FILE_ORDER)
         return read_csv_typed(spark, path, spec)
 
     return LazyTables(**{name: partial(screen, spec) for name, spec in FEED.items()})
 
 
-def screen_csv_files(spark: SparkSession, csv_dir: str) -> Tables:
-    """:func:`screen_gtfs_files`, and the three census tables from ``<table>.csv`` beside them."""
-    census = {
-        name: partial(read_csv_typed, spark, f"{csv_dir}/{name}.csv", spec)
-        for name, spec in tables.CENSUS.items()
-    }
-    return screen_gtfs_files(spark, csv_dir) | LazyTables(**census)
+def screen_csv_files(
+    spark: SparkSession, csv_dir: str, census: Iterable[str] = tuple(tables.CENSUS)
+) -> Tables:
+    """:func:`screen_gtfs_files`, and some census tables from ``<table>.csv`` beside them."""
+    readers = {n: partial(read_csv_typed, spark, f"{csv_dir}/{n}.csv", LOADED[n]) for n in census}
+    return screen_gtfs_files(spark, csv_dir) | LazyTables(**readers)
 
 
 def load_trips_file(path: str, folder: TableFolder) -> DataFrame:
@@ -77,44 +79,70 @@ def load_trips_file(path: str, folder: TableFolder) -> DataFrame:
     Missing ids are kept for the audits to find, but a record that cannot be read fails the load.
     """
     spec = replace(TRIPS, required=())
-    trips = read_csv(folder.spark, path, spec, tables.TRIPS_FILE_ORDER, multi_line=True)
+    trips = read_csv(folder.spark, path, spec, tables.TRIPS_FILE_ORDER)
     return folder.write(spec.name, trips)
 
 
-def load_tables(screened: Tables, folder: TableFolder) -> DataFrame:
-    """Load screened tables under their keys and links, and return the counts per table.
+def load_on_demand(screened: Tables, folder: TableFolder) -> LazyTables:
+    """Tables that are loaded under their keys and links, with their parents, when first used.
 
-    Links are checked against the written parent, so a rejection cascades to the children. All
-    tables load side by side, and a child waits for its parents only once its own key is checked.
+    Links are checked against the written parent, so a rejection cascades to the children.
     """
 
     def load(spec: TableSpec) -> DataFrame:
-        keyed = loading.screen_key(screened[spec.name], spec)
-        return loading.load_screened(loading.screen_links(keyed, spec, loaded), spec, folder)
+        keyed, *_ = run_concurrently(
+            folder.spark,
+            lambda: loading.screen_key(screened[spec.name], spec),
+            *(partial(getitem, loaded, parent) for parent in spec.links.values()),
+        )
+        return LoadedTables(folder).load(spec.name, loading.screen_links(keyed, spec, loaded))
 
     loaded = LazyTables(**{name: partial(load, LOADED[name]) for name in screened})
-    map_concurrently(folder.spark, lambda name: loaded[name], screened)
+    return loaded
+
+
+def load_tables(screened: Tables, folder: TableFolder) -> DataFrame:
+    """Load all screened tables side by side, and return the counts per table."""
+    loaded = load_on_demand(screened, folder)
+    map_concurrently(folder.spark, partial(getitem, loaded), screened)
 
     invalid = one_of("reason", loading.INVALID_REASONS)
     bad_key = one_of("reason", loading.KEY_REASONS)
-    rejections = {
+    counters = {
         "rows_in": "row_count",
         "rejected_invalid": f"if({invalid}, row_count, 0)",
         "rejected_key": f"if({bad_key}, row_count, 0)",
-        "rejected_link": f"if({invalid} OR {bad_key}, 0, row_count)",
+        "rejected_link": f"if(NOT ({invalid} OR {bad_key}), row_count, 0)",
+        "rows_loaded": "reason IS NULL",
     }
-    quarantine = folder.subfolder(loading.QUARANTINE)
-    return quality.tally(
-        folder.spark,
-        [(name, quarantine[name], rejections) for name in loaded]
-        + [(name, rows, {"rows_in": "1", "rows_loaded": "1"}) for name, rows in loaded.items()],
-    )
+    return quality.tally(folder.spark, [(name, folder[name], counters) for name in loaded])
+
+
+def load_csv_folder(csv_dir: str, folder: TableFolder) -> DataFrame:
+    """Load the feed and the two area lookups from CSV files, and return control totals per table.
+
+    A record that was lost, merged or invented at a line break would show in the number of records
+    read, or in how many loaded labels span lines and how long they are in all.
+    """
+    screened = screen_csv_files(folder.spark, csv_dir, [tables.COUNCILS.name, tables.SUBURBS.name])
+    map_concurrently(folder.spark, partial(getitem, load_on_demand(screened, folder)), screened)
+
+    def counters(name: str) -> dict[str, str]:
+        label = f"if(reason IS NULL, coalesce({tables.LABELS.get(name, 'NULL')}, ''), '')"
+        return {
+            "records_read": "row_count",
+            "rows_loaded": "reason IS NULL",
+            "multiline_rows": rf"contains({label}, '\n')",
+            "label_chars": f"length({label})",
+        }
+
+    return quality.tally(folder.spark, [(name, folder[name], counters(name)) for name in screened])
 
 
 def rejection_reasons(folder: TableFolder) -> DataFrame:
     """How many rows of each table :func:`load_tables` quarantined for each reason."""
-    quarantine = folder.subfolder(loading.QUARANTINE)
-    reasons = {name: rows.select("reason", "row_count") for name, rows in quarantine.items()}
+    loaded = LoadedTables(folder)
+    reasons = {name: loaded.quarantine(name).select("reason", "row_count") for name in loaded}
     stacked = stack_labelled(reasons, "table_name")
     return aggregate(stacked, ["table_name", "reason"], row_count="sum(row_count)")
 

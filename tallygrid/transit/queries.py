@@ -5,23 +5,24 @@ land uses or the thresholds, call the functions that these are made of.
 """
 
 import uuid
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallygrid.concurrency import map_concurrently
+from tallygrid.concurrency import map_concurrently, run_concurrently
 from tallygrid.functions.metrics import DEGREES, METRES
 from tallygrid.operators.frames import aggregate, stack_labelled
 from tallygrid.operators.grid import grid_layer
 from tallygrid.operators.layers import centroids, describe_polygons, make_polygons
-from tallygrid.operators.loading import QUARANTINE, accepted, load_screened
+from tallygrid.operators.loading import QUARANTINE, LoadedTables, accepted
 from tallygrid.plans import transit as plan
 from tallygrid.sources import catalog, csv
 from tallygrid.sources.scratch import checkpointed, scratch_folder
 from tallygrid.sources.tables import LazyTables, Tables
-from tallygrid.transit import access, feed, planning, reports, stops, tables
+from tallygrid.transit import access, feed, maps, paths, planning, reports, service, stops, tables
 from tallygrid.transit.reports import DENSITY, DISTANCE
 from tallygrid.transit.stops import BLOCK, DEFAULT_STUDY, ROUTE, Study
+from tallygrid.transit.timetable import Timetable
 from tallygrid.warehouse.sources import ADDRESS
 
 STORAGE_CELL_SIZE = 1 / 128
@@ -76,6 +77,14 @@ def _audited_feed(spark: SparkSession, data_dir: str, *typed: str) -> Tables:
     return tables.read_unchecked(spark, data_dir) | readable
 
 
+def _loaded_feed(spark: SparkSession, data_dir: str, *names: str) -> Tables:
+    """Load the named tables side by side, with their parents and no others."""
+    screened = feed.screen_extracts(spark, data_dir)
+    loaded = feed.load_on_demand(screened, scratch_folder(spark, "feed"))
+    map_concurrently(spark, loaded.__getitem__, names)
+    return loaded
+
+
 # Publishing
 
 
@@ -105,6 +114,34 @@ def transit_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return output.subfolder("access/reports")["suburb_scores"]
 
 
+def timetable_keyed_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the whole timetable by stop and by route, then read two stops and two routes of it."""
+    timetable = Timetable(scratch_folder(spark, "timetable"))
+    timetable.publish(_loaded_feed(spark, data_dir, "stop_times"))
+    requests = {
+        "stop": timetable.calls_at(["1000", "1165"]),
+        "route": timetable.trips_of(["3-0000001-1", "3-0000004-1"]),
+    }
+    call = "stop_sequence", "stop_id", "arrival_time", "departure_time"
+    trip = "route_id", "service_id", "trip_headsign"
+    return stack_labelled(requests, "request").select("request", "trip_id", *call, *trip)
+
+
+def route_path_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every shape as a line, with its length and the trips and routes that use it."""
+    loaded = _loaded_feed(spark, data_dir, "shapes", "trips")
+    layer = paths.route_paths(loaded["shapes"], loaded["trips"])
+    return scratch_folder(spark, "layers").write("route_paths", layer)
+
+
+def map_window_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the region's layers by position, and cut out the features of one map window."""
+    published = scratch_folder(spark, "published")
+    plan.publish_layers(tables.read_unchecked(spark, data_dir), published)
+    window = 144.97, -37.83, 145.04, -37.79
+    return maps.extract_window(published, window, scratch_folder(spark, "window"))
+
+
 # Single loads
 
 
@@ -118,25 +155,23 @@ def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def shapes_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the route shapes and reload them, which leaves the rows of a single load."""
     screened = feed.screen_extracts(spark, data_dir)["shapes"]
-    folder = scratch_folder(spark, "feed")
-    load_screened(screened, tables.SHAPES, folder)
-    return load_screened(screened, tables.SHAPES, folder)
+    loaded = LoadedTables(scratch_folder(spark, "feed"))
+    loaded.load("shapes", screened)
+    return loaded.load("shapes", screened)
 
 
 def stop_times_staged_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the all-text stop times, quarantine the unreadable ones and return the loaded rows."""
     screened = feed.screen_extracts(spark, data_dir)["stop_times"]
-    return load_screened(screened, tables.STOP_TIMES, scratch_folder(spark, "feed"))
+    return LoadedTables(scratch_folder(spark, "feed")).load("stop_times", screened)
 
 
 def area_lookups_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the council and the suburb of each block, and return both in one list."""
     screened = feed.screen_extracts(spark, data_dir)
-    folder = scratch_folder(spark, "areas")
+    loaded = LoadedTables(scratch_folder(spark, "areas"))
     councils, suburbs = map_concurrently(
-        spark,
-        lambda spec: load_screened(screened[spec.name], spec, folder),
-        [tables.COUNCILS, tables.SUBURBS],
+        spark, lambda name: loaded.load(name, screened[name]), ["lga", "block_suburbs"]
     )
     return feed.area_allocations(councils, suburbs)
 
@@ -278,6 +313,17 @@ def nearest_stop_by_metres(spark: SparkSession, data_dir: str) -> DataFrame:
     return access.add_measure(layers.blocks.select(BLOCK), nearest).toDF(BLOCK, "stop_id", DISTANCE)
 
 
+def block_service_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, how early and how late buses serve each block, on weekdays and at weekends."""
+    layers = _Layers(spark, data_dir)
+    nearby_stops, loaded = run_concurrently(
+        spark,
+        lambda: access.stop_distances(layers.blocks, layers.stops),
+        lambda: _loaded_feed(spark, data_dir, "stop_times", "calendar_dates"),
+    )
+    return service.service_frequency(layers.blocks, nearby_stops, loaded)
+
+
 def access_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each block's score from 0 to 1 for stop density and closeness."""
     score = _Layers(spark, data_dir).score
@@ -342,7 +388,7 @@ def isolated_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_stop_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blocks whose distance is overstated by choosing their nearest stop on the map."""
     layers = _Layers(spark, data_dir)
-    search = partial(access.nearest_stop, layers.blocks, layers.stops)
+    search = access.nearest_stop_search(layers.blocks, layers.stops)
     return reports.nearest_disagreements(*map_concurrently(spark, search, [DEGREES, METRES]))
 
 

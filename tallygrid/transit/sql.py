@@ -4,14 +4,15 @@ Each constant is a whole statement over the input tables. The spatial ones use b
 stop is measured against every edge, with no grid and no tree.
 """
 
-from tallygrid.functions.metrics import EQUATORIAL_RADIUS, FLATTENING
-from tallygrid.functions.wkt import BOUNDARY_PATTERN, EMPTY_PATTERN
 from tallygrid.sources.csv_sql import line_ctes, typed_sql
 from tallygrid.sources.specs import TableSpec
 from tallygrid.transit.stops import VEHICLES
 from tallygrid.transit.tables import FEED, LINE_SOURCES, LOADED, STOP_TIMES
 from tallygrid.warehouse.sources import ADDRESS
 
+# The GRS80 ellipsoid, stated here again so that a slip in the jobs' constants would show.
+EQUATORIAL_RADIUS, FLATTENING = 6378137, 1 / 298.257222101
+
 _E2 = f"{FLATTENING * (2 - FLATTENING)}::double"
 
 
@@ -141,9 +142,9 @@ def _load_counts(spec: TableSpec) -> str:
     return f"SELECT '{spec.name}', {', '.join(f'(SELECT count(*) FROM {rows})' for rows in steps)}"
 
 
-_WITH_LOAD = WITH_FEED + "".join(map(_load_ctes, LOADED.values()))
+WITH_LOAD = WITH_FEED + "".join(map(_load_ctes, LOADED.values()))
 
-LOAD_COUNTS = f"""{_WITH_LOAD}
+LOAD_COUNTS = f"""{WITH_LOAD}
 SELECT table_name, rows_in, rows_in - n_valid AS rejected_invalid,
        n_valid - n_keyed AS rejected_key, n_keyed - rows_loaded AS rejected_link, rows_loaded
 FROM ({_union(map(_load_counts, LOADED.values()))})
@@ -179,7 +180,7 @@ def _rejected_rows(spec: TableSpec) -> str:
     return f"SELECT '{name}' AS table_name, reason FROM ({_union(selects)})"
 
 
-REJECTION_REASONS = f"""{_WITH_LOAD}
+REJECTION_REASONS = f"""{WITH_LOAD}
 SELECT *, count(*) AS row_count FROM ({_union(map(_rejected_rows, LOADED.values()))})
 GROUP BY ALL"""
 
@@ -192,12 +193,19 @@ WHERE route_type = 3 GROUP BY ALL"""
 # The access study
 
 _STUDY_CTES = rf"""
+outlines AS (
+    SELECT *, regexp_replace(regexp_replace(regexp_replace(regexp_replace(upper(geom_wkt),
+        '[-+]?([0-9]*[.][0-9]+|[0-9]+[.]?)(E[-+]?[0-9]+)?', 'n', 'g'), 'n\s+n', 'p', 'g'),
+        '^\s+|\s*([(),])\s*', '\1', 'g'), '\(p,p,p(,p)+\)', 'r', 'g') AS outline
+    FROM mesh_blocks
+),
 nested AS (
     SELECT mb_code21, if(geom_wkt ILIKE '%multi%', list_text, '[' || list_text || ']') AS list_text
     FROM (SELECT *, translate(regexp_replace(regexp_extract(geom_wkt, '(?s)\(.*\)'),
                                              '([^\s,()]+)\s+([^\s,()]+)', '[\1,\2]', 'g'),
                               '()', '[]') AS list_text
-          FROM mesh_blocks WHERE geom_wkt SIMILAR TO '{BOUNDARY_PATTERN}')
+          FROM outlines
+          WHERE replace(outline, ',r', '') SIMILAR TO 'POLYGON\(r\)|MULTIPOLYGON\((\(r\),)*\(r\)\)')
 ),
 rings AS (
     FROM (SELECT mb_code21, part_no, generate_subscripts(part, 1) AS ring_no, unnest(part) AS ring
@@ -283,7 +291,9 @@ views AS (
          (SELECT DISTINCT stop_id, lon, lat FROM bus_stops)
 ),
 pairs AS (
-    SELECT mb_code21, stop_id, lon, lat, min(degrees) AS degrees, min(metres) AS metres
+    SELECT mb_code21, stop_id, lon, lat, min(degrees) AS degrees, min(metres) AS metres,
+           min(degrees) - min(min(degrees)) OVER (PARTITION BY mb_code21) > 1e-12 AS beaten_on_map,
+           min(metres) - min(min(metres)) OVER (PARTITION BY mb_code21) > 1e-6 AS beaten_on_ground
     FROM (
         SELECT mb_code21, stop_id, lon, lat,
                sqrt((x0 + s * dx - lon) ** 2 + (y0 + s * dy - lat) ** 2) AS degrees,
@@ -301,13 +311,13 @@ pairs AS (
         UNION ALL
         SELECT mb_code21, stop_id, lon, lat, 0, 0
         FROM holds JOIN bus_stops USING (lon, lat) SEMI JOIN studied USING (mb_code21))
-    GROUP BY ALL
+    GROUP BY mb_code21, stop_id, lon, lat
 ),
 nearest AS (
     SELECT density.* EXCLUDE distinct_stops, nearest_stop_m
     FROM density LEFT JOIN (
         SELECT mb_code21,
-               first(metres ORDER BY round(degrees, 12), stop_id, metres) AS nearest_stop_m
+               first(metres ORDER BY beaten_on_map, stop_id, metres) AS nearest_stop_m
         FROM pairs GROUP BY ALL) USING (mb_code21)
 ),
 score AS (
@@ -340,7 +350,7 @@ stops_loaded AS (FROM stops), stop_times_loaded AS (FROM stop_times_raw),
 trips_loaded AS (FROM trips), routes_loaded AS (FROM routes),
 {_STUDY_CTES}"""
 
-_WITH_LOADED_STUDY = f"{_WITH_LOAD},{_STUDY_CTES}"
+WITH_LOADED_STUDY = f"{WITH_LOAD},{_STUDY_CTES}"
 
 STOP_POINTS = f"{WITH_STUDY} SELECT stop_id, stop_name, geom_wkt, srid FROM points"
 STOP_ROUTES = f"{WITH_STUDY} SELECT DISTINCT * EXCLUDE (lon, lat) FROM served"
@@ -349,10 +359,15 @@ REGION_BUS_STOPS = f"{WITH_STUDY} SELECT * EXCLUDE (lon, lat, route_type) FROM b
 BLOCK_BOUNDARIES = f"""{WITH_STUDY}
 SELECT mb_code21,
        CASE WHEN part_count IS NOT NULL THEN 'ok'
-            WHEN coalesce(geom_wkt, '') SIMILAR TO '{EMPTY_PATTERN}' THEN 'missing'
+            WHEN words IS NULL OR words IN ([], ['EMPTY']) THEN 'missing'
+            WHEN words[1] IN ('POINT', 'LINESTRING', 'POLYGON', 'MULTIPOINT', 'MULTILINESTRING',
+                              'MULTIPOLYGON', 'GEOMETRYCOLLECTION')
+                 AND words[2:] IN (['EMPTY'], ['Z', 'EMPTY'], ['M', 'EMPTY'], ['ZM', 'EMPTY'])
+                 THEN 'missing'
             ELSE 'unreadable' END AS status,
        extents.* EXCLUDE mb_code21
-FROM mesh_blocks LEFT JOIN extents USING (mb_code21)"""
+FROM (SELECT *, regexp_extract_all(upper(geom_wkt), '[^[:space:]]+') AS words FROM mesh_blocks)
+     LEFT JOIN extents USING (mb_code21)"""
 
 BLOCK_CENTROIDS = f"""{WITH_STUDY}
 SELECT mb_code21, centroid_lon, centroid_lat FROM mesh_blocks LEFT JOIN centres USING (mb_code21)"""
@@ -390,14 +405,14 @@ FROM studied"""
 NEAREST_STOP = f"{WITH_STUDY} FROM nearest"
 
 NEAREST_STOP_BY_METRES = f"""{WITH_STUDY}
-SELECT mb_code21, first(stop_id ORDER BY round(metres, 6), stop_id) AS stop_id,
+SELECT mb_code21, first(stop_id ORDER BY beaten_on_ground, stop_id) AS stop_id,
        min(metres) AS nearest_stop_m
 FROM studied LEFT JOIN pairs USING (mb_code21) GROUP BY mb_code21"""
 
 NEAREST_DISAGREEMENTS = f"""{WITH_STUDY}
-SELECT mb_code21, first(stop_id ORDER BY round(degrees, 12), stop_id) AS map_stop_id,
-       first(metres ORDER BY round(degrees, 12), stop_id, metres) AS map_stop_m,
-       first(stop_id ORDER BY round(metres, 6), stop_id) AS ground_stop_id,
+SELECT mb_code21, first(stop_id ORDER BY beaten_on_map, stop_id) AS map_stop_id,
+       first(metres ORDER BY beaten_on_map, stop_id, metres) AS map_stop_m,
+       first(stop_id ORDER BY beaten_on_ground, stop_id) AS ground_stop_id,
        min(metres) AS ground_stop_m, {_round("map_stop_m - ground_stop_m", 2)} AS overstated_m
 FROM pairs GROUP BY 1 HAVING overstated_m > 0 ORDER BY overstated_m DESC, 1"""
 
@@ -491,7 +506,7 @@ FROM score NATURAL JOIN suburbs
 GROUP BY 1 HAVING block_count >= 3 ORDER BY 3 DESC NULLS FIRST, 1 LIMIT 15"""
 
 SUBURB_SCORES = WITH_STUDY + _BEST_SUBURBS
-SUBURB_SCORES_AFTER_LOAD = _WITH_LOADED_STUDY + _BEST_SUBURBS
+SUBURB_SCORES_AFTER_LOAD = WITH_LOADED_STUDY + _BEST_SUBURBS
 
 TOP_SCORED_BLOCKS = f"""{WITH_STUDY}
 SELECT (row_number() OVER (ORDER BY access_score DESC NULLS FIRST, mb_code21))::int AS rank,
@@ -532,3 +547,86 @@ GROUP BY {service}"""
 
 COVERAGE_BY_VEHICLE = _sole_coverage("vehicle", among="true")
 COVERAGE_BY_ROUTE = _sole_coverage("route_number, route_name", among="vehicle = 'Bus'")
+
+KEYED_TIMETABLE_READS = f"""{WITH_LOAD}
+SELECT 'stop' AS request, trip_id, stop_sequence, stop_id, arrival_time, departure_time,
+       route_id, service_id, trip_headsign
+FROM stop_times_loaded JOIN trips_loaded USING (trip_id) WHERE stop_id IN ('1000', '1165')
+UNION ALL BY NAME
+SELECT 'route' AS request, trip_id, route_id, service_id, trip_headsign
+FROM trips_loaded WHERE route_id IN ('3-0000001-1', '3-0000004-1')"""
+
+ROUTE_PATHS = f"""{WITH_LOAD},
+steps AS (
+    SELECT shape_id, shape_pt_sequence, shape_pt_lon AS x, shape_pt_lat AS y,
+           lag(x, 1, x) OVER path AS x0, lag(y, 1, y) OVER path AS y0
+    FROM shapes_loaded WHERE abs(shape_pt_lon) <= 180 AND abs(shape_pt_lat) <= 90
+    WINDOW path AS (PARTITION BY shape_id ORDER BY shape_pt_sequence)
+),
+lines AS (
+    SELECT shape_id, count(*) AS n, sum({_metres("x0", "y0", "x", "y")}) AS metres,
+           string_agg({_number_text("x")} || ' ' || {_number_text("y")}, ','
+                      ORDER BY shape_pt_sequence) AS listed
+    FROM steps GROUP BY shape_id
+)
+SELECT shape_id, coalesce(n, 0) AS point_count,
+       if(n > 1, 'LINESTRING(' || listed || ')', NULL) AS geom_wkt,
+       if(n > 1, metres, NULL) AS length_m,
+       count(trip_id) AS trip_count, count(DISTINCT route_id) AS route_count
+FROM (SELECT DISTINCT shape_id FROM shapes_loaded)
+     LEFT JOIN lines USING (shape_id) LEFT JOIN trips_loaded USING (shape_id)
+GROUP BY ALL"""
+
+SERVICE_FREQUENCY = f"""{WITH_LOAD},
+dates AS (
+    SELECT service_id, day::date AS day
+    FROM (SELECT *, unnest(generate_series(start_date, end_date, INTERVAL 1 DAY)) AS day
+          FROM calendar_loaded)
+    WHERE [monday, tuesday, wednesday, thursday, friday, saturday, sunday][isodow(day)] = 1
+    UNION SELECT service_id, date FROM calendar_dates_loaded WHERE exception_type = 1
+    EXCEPT SELECT service_id, date FROM calendar_dates_loaded WHERE exception_type = 2
+),
+visits AS (
+    SELECT mb_code21, trip_id, service_id, min(seconds) AS earliest, max(seconds) AS latest
+    FROM (SELECT *, if(departure_time SIMILAR TO '[0-9]?[0-9](:[0-5][0-9]){{2}}',
+                       departure_time[:-7]::int * 3600 + departure_time[-5:-4]::int * 60
+                       + departure_time[-2:]::int, NULL) AS seconds
+          FROM stop_times_loaded)
+         JOIN trips_loaded USING (trip_id) JOIN routes_loaded USING (route_id)
+         JOIN ({STOP_DISTANCES}) USING (stop_id)
+    WHERE route_type = 3 GROUP BY ALL
+),
+runs AS (
+    SELECT *, if(isodow(day) < 6, 'weekday', lower(dayname(day))) AS day_type
+    FROM visits JOIN dates USING (service_id)
+)
+SELECT mb_code21, day_type, count(trip_id) AS trip_runs, count(DISTINCT day) AS served_days,
+       min(earliest) AS first_departure_s, max(latest) AS last_departure_s
+FROM ({WITH_STUDY} SELECT mb_code21, unnest(['weekday', 'saturday', 'sunday']) AS day_type
+      FROM studied) LEFT JOIN runs USING (mb_code21, day_type)
+GROUP BY ALL"""
+
+
+def _stretch_within(start: str, step: str, low: float, high: float) -> str:
+    """From where to where, between 0 and 1, an edge lies within the limits of one axis."""
+    return f"""if({step} = 0, if({start} BETWEEN {low} AND {high}, [0, 1], [1, 0]),
+                  list_sort([({low} - {start}) / {step}, ({high} - {start}) / {step}]))"""
+
+
+MAP_WINDOW_FEATURES = f"""{WITH_STUDY},
+in_window AS (
+    SELECT mb_code21
+    FROM (SELECT mb_code21, part_no, ring_no,
+                 bool_or(greatest(0, xs[1], ys[1]) <= least(1, xs[2], ys[2])) AS touches,
+                 count(*) FILTER ((y0 > -37.81) != (y1 > -37.81)
+                                  AND 145 < x0 + (-37.81 - y0) * dx / dy) % 2 = 1 AS encloses
+          FROM (SELECT *, {_stretch_within("x0", "dx", 144.97, 145.04)} AS xs,
+                       {_stretch_within("y0", "dy", -37.83, -37.79)} AS ys FROM edges)
+          GROUP BY ALL)
+    GROUP BY mb_code21, part_no HAVING bool_or(touches) OR bool_and(encloses = (ring_no = 1))
+)
+SELECT 'block' AS layer, mb_code21 AS feature_id, region.mb_cat21, stop_count, access_score
+FROM region SEMI JOIN in_window USING (mb_code21) LEFT JOIN score USING (mb_code21)
+UNION ALL
+SELECT 'stop', stop_id, NULL, count(*), NULL FROM bus_stops
+WHERE lon BETWEEN 144.97 AND 145.04 AND lat BETWEEN -37.83 AND -37.79 GROUP BY stop_id"""

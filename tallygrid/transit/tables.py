@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from tallygrid.sources.specs import TableSpec, by_name
 from tallygrid.sources.tables import LazyTables, read_input
 
-_WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
+WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 
 
 def _text(*names: str) -> dict[str, str]:
@@ -35,12 +35,12 @@ CALENDAR = TableSpec(
     "calendar",
     {
         "service_id": "string",
-        **dict.fromkeys(_WEEKDAYS, "int"),
+        **dict.fromkeys(WEEKDAYS, "int"),
         "start_date": "date",
         "end_date": "date",
     },
     key=("service_id",),
-    required=("service_id", *_WEEKDAYS, "start_date", "end_date"),
+    required=("service_id", *WEEKDAYS, "start_date", "end_date"),
 )
 CALENDAR_DATES = TableSpec(
     "calendar_dates",
@@ -121,6 +121,17 @@ TRIPS_FILE_ORDER = (
     "direction_id",
 )
 
+# The free-text column of each table that has one.
+LABELS = {
+    "agency": "agency_name",
+    "routes": "route_long_name",
+    "stops": "stop_name",
+    "trips": "trip_headsign",
+    "stop_times": "stop_headsign",
+    "lga": "lga_name_2021",
+    "block_suburbs": "sal_name_2021",
+}
+
 # Parents come before their children.
 FEED = by_name(AGENCY, CALENDAR, SHAPES, STOPS, CALENDAR_DATES, ROUTES, TRIPS, STOP_TIMES)
 CENSUS = by_name(COUNCILS, SUBURBS, BLOCKS)

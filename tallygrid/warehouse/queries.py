@@ -10,7 +10,7 @@ from tallygrid.operators.quality import profile_columns
 from tallygrid.plans import warehouse as plan
 from tallygrid.sources.scratch import checkpointed, scratch_folder
 from tallygrid.sources.tables import Tables
-from tallygrid.warehouse import audit, estimates, forecast, reports, segments, slices, star
+from tallygrid.warehouse import audit, estimates, fleet, forecast, reports, segments, slices, star
 from tallygrid.warehouse.cleaning import clean_sources
 from tallygrid.warehouse.reconciliation import reconcile_revenue
 from tallygrid.warehouse.sources import read_sources
@@ -176,7 +176,8 @@ def kpi_overall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly trend from April 2018 to December 2020."""
-    return reports.kpi_by_month(_summable_star(spark, data_dir))
+    raw, months = read_sources(spark, data_dir), (201804, 202012)
+    return reports.kpi_by_month(star.star_from_raw(spark, raw, roll_up=False, months=months), *months)
 
 
 def kpi_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,7 +212,8 @@ def revenue_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def year_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales fact cells and units sold and hired in 2020."""
-    return reports.year_activity(_star(spark, data_dir))
+    in_year = star.star_from_raw(spark, read_sources(spark, data_dir), months=(202001, 202012))
+    return reports.year_activity(in_year, 2020)
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,6 +256,11 @@ def seasonal_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast(models, series)
 
 
+def equipment_peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most units of each model that were out on hire at once, and on how many days any were."""
+    return fleet.peak_demand(_clean(spark, data_dir)["hire"])
+
+
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and write four customer segments, and put each active customer in one."""
     activity = segments.customer_activity(_clean(spark, data_dir))

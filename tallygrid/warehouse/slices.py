@@ -1,17 +1,19 @@
 """Single figures sliced from the star, and the transactions behind them."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tallygrid.functions.dates import SEASONS
+from tallygrid.functions.dates import SEASONS, season_of, year_of
+from tallygrid.functions.numbers import revenue_sum
 from tallygrid.functions.sql import literal, one_of
-from tallygrid.operators.frames import aggregate, union_all
+from tallygrid.operators.frames import aggregate, extend, union_all
 from tallygrid.operators.joins import lookup_join
 from tallygrid.operators.quality import find_values
 from tallygrid.sources.tables import Tables
 from tallygrid.warehouse.reports import stacked_facts
+from tallygrid.warehouse.star import FACTS
 
 
 @dataclass(frozen=True)
@@ -66,8 +68,27 @@ def answer_slices(star: Tables, questions: Mapping[str, Slice] = STANDARD_QUESTI
     A fact row counts once for each dimension row that passes a filter. Every dimension is first
     reduced to that number per key and question, so it is joined once for all the questions.
     """
-    facts = stacked_facts(star)
-    slices = list(questions.values())
+    facts, figures = _figures(star, stacked_facts(star), list(questions.values()))
+    answers = (f"{literal(name)}, double({sql})" for name, sql in zip(questions, figures))
+    return facts.selectExpr(f"stack({len(figures)}, {', '.join(answers)}) AS (question, answer)")
+
+
+def exact_answer(star: Tables, question: Slice) -> DataFrame:
+    """The one ``answer`` to a slice, from just the tables that it needs; a sum keeps its type."""
+    fact = next(star[spec.name] for spec in FACTS if question.measure in spec.columns)
+    dated = extend(fact, year=year_of("month_id"), season=season_of("month_id"))
+    facts, (figure,) = _figures(star, dated, [question])
+    return facts.selectExpr(f"{figure} AS answer")
+
+
+def sales_by_scale(star: Tables, season: str = "Summer") -> DataFrame:
+    """The sales revenue of each price band in one season of any year."""
+    in_season = star["fact_sales"].where(f"{season_of('month_id')} = {literal(season)}")
+    return aggregate(in_season, ["price_scale"], sales_revenue=revenue_sum("sales_revenue"))
+
+
+def _figures(star: Tables, facts: DataFrame, slices: Sequence[Slice]) -> tuple[DataFrame, list]:
+    """The facts with the dimensions that the slices filter on, and an aggregate for each slice."""
     weights: list[list[str]] = [[] for _ in slices]
     for name, passes in _DIMENSION_FILTERS.items():
         passing = {}
@@ -78,12 +99,7 @@ def answer_slices(star: Tables, questions: Mapping[str, Slice] = STANDARD_QUESTI
         if passing:
             key = [f"{name}_id"]
             facts = lookup_join(facts, aggregate(star[f"dim_{name}"], key, **passing), key, "left")
-
-    answers = (
-        f"{literal(name)}, {_answer(question, weight)}"
-        for name, question, weight in zip(questions, slices, weights, strict=True)
-    )
-    return facts.selectExpr(f"stack({len(slices)}, {', '.join(answers)}) AS (question, answer)")
+    return facts, list(map(_answer, slices, weights))
 
 
 def _answer(question: Slice, weights: list[str]) -> str:
@@ -92,11 +108,11 @@ def _answer(question: Slice, weights: list[str]) -> str:
 
     def total(measure: str) -> str:
         weighted = " * ".join([measure, *weights])
-        return f"double(sum({weighted}) FILTER (WHERE {' AND '.join(tests) or 'true'}))"
+        return f"sum({weighted}) FILTER (WHERE {' AND '.join(tests) or 'true'})"
 
     if question.per is None:
         return total(question.measure)
-    return f"try_divide({total(question.measure)}, {total(question.per)})"
+    return f"try_divide(double({total(question.measure)}), {total(question.per)})"
 
 
 def transactions(sales: DataFrame, hire: DataFrame) -> DataFrame:

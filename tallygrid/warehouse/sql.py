@@ -504,3 +504,14 @@ SEMI JOIN equipment e
 LARGE_SUMMER_SALES = f"""{WITH_WAREHOUSE}
 SELECT sales_id, sales_date, total_sales_price
 FROM banded_sales WHERE price_scale = 'HIGH' AND month(sales_date) % 12 < 3"""
+
+PEAK_DEMAND = f"""{WITH_WAREHOUSE}
+SELECT equipment_id, sum(hires)::bigint AS hire_count, sum(units)::bigint AS unit_days,
+       count(*) AS days_out, max(units)::bigint AS peak_units,
+       first(day ORDER BY units DESC, day) AS peak_date
+FROM (SELECT equipment_id, start_date + n::int AS day, sum(quantity) AS units,
+             count(*) FILTER (n = 0) AS hires
+      FROM (SELECT *, unnest(range(greatest(end_date - start_date, 1))) AS n FROM clean_hire
+            WHERE equipment_id IS NOT NULL AND end_date - start_date IS NOT NULL AND quantity > 0)
+      GROUP BY ALL)
+GROUP BY equipment_id"""

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,11 +13,11 @@ from tallygrid.sources import files
 from tallygrid.sources.catalog import store_tables
 from tallygrid.sources.csv import write_csv
 from tallygrid.transit.feed import screen_extracts
-from tallygrid.transit.sql import SUBURB_SCORES_AFTER_LOAD
+from tallygrid.transit.sql import SUBURB_SCORES_AFTER_LOAD, WITH_LOADED_STUDY
 from tallygrid.transit.tables import FEED, LOADED, TRIPS_FILE_ORDER
 from tallygrid.warehouse.sources import read_sources
-from tallygrid.warehouse.sql import CLEAN_HIRES
-from tests.support import assert_matches_sql
+from tallygrid.warehouse.sql import CLEAN_HIRES, DUPLICATE_KEYS, MISSING_VALUES
+from tests.support import assert_matches_sql, assert_rows, sql_rows
 
 
 def finish_table(folder) -> None:
@@ -27,6 +28,21 @@ def die(folder) -> None:
     raise OSError("power cut")
 
 
+def stored_tables(output: Path) -> dict[str, list[tuple]]:
+    """The rows of every finished table under a folder, by its path."""
+    folders = (marker.parent for marker in output.rglob("_SUCCESS"))
+    return {
+        str(path.relative_to(output)): [tuple(r.values()) for r in pq.read_table(path).to_pylist()]
+        for path in folders
+    }
+
+
+def assert_same_tables(found: dict, expected: dict) -> None:
+    assert found.keys() == expected.keys()
+    for name, table in found.items():
+        assert_rows(table, expected[name])
+
+
 STAGES = [Stage(name, ["table"], finish_table) for name in "abc"]
 
 
@@ -61,7 +77,7 @@ def test_an_unknown_stage_is_refused(folder):
         run_stages(STAGES, folder, "same", stop_after="z")
 
 
-def test_the_warehouse_command_resumes_without_cleaning_again(spark, small_dir, tmp_path, capsys):
+def test_the_warehouse_command_resumes_and_repeats(spark, small_dir, tmp_path, capsys):
     main(["warehouse", small_dir, str(tmp_path), "--stop-after", "clean"])
     cleaned = sorted(tmp_path.glob("clean/**/*.parquet"))
     assert cleaned and not (tmp_path / "star").exists()
@@ -69,6 +85,18 @@ def test_the_warehouse_command_resumes_without_cleaning_again(spark, small_dir,
     assert sorted(tmp_path.glob("clean/**/*.parquet")) == cleaned
     assert "Summer" in capsys.readouterr().out
 
+    first_run = stored_tables(tmp_path)
+    for audit, statement in (("duplicate_keys", DUPLICATE_KEYS), ("missing_values", MISSING_VALUES)):
+        assert_rows(first_run[f"clean/audit/{audit}"], sql_rows(statement, small_dir))
+    without_id = sql_rows("FROM equipment_sales WHERE sales_id IS NULL", small_dir)
+    assert_rows(first_run["clean/audit/sales_without_sales_id"], without_id)
+    main(["warehouse", small_dir, str(tmp_path)])
+    assert sorted(tmp_path.glob("clean/**/*.parquet")) != cleaned
+    assert_same_tables(stored_tables(tmp_path), first_run)
+
+    main(["ask", str(tmp_path), "sales_by_scale_in_season", "Winter"])
+    assert "HIGH" in capsys.readouterr().out
+
 
 def test_the_query_command_writes_its_result(spark, small_dir, folder):
     main(["query", "clean_customers", small_dir, "--output", folder.path])
@@ -82,7 +110,7 @@ def test_the_warehouse_runs_from_a_catalog_schema(spark, small_dir, tmp_path, fo
     assert_matches_sql(hires, CLEAN_HIRES, small_dir)
 
 
-def test_the_transit_study_runs_from_csv_files(spark, small_dir, tmp_path, folder):
+def test_the_transit_study_runs_and_repeats_from_csv_files(spark, small_dir, tmp_path, folder):
     for name, screened in screen_extracts(spark, small_dir).items():
         table = accepted(screened, LOADED[name])
         dates = {c: F.date_format(c, "yyyyMMdd") for c, kind in table.dtypes if kind == "date"}
@@ -92,3 +120,13 @@ def test_the_transit_study_runs_from_csv_files(spark, small_dir, tmp_path, folde
     main(["transit", str(tmp_path), folder.path, "--csv"])
     ranking = folder.subfolder("access/reports")["suburb_scores"]
     assert_matches_sql(ranking, SUBURB_SCORES_AFTER_LOAD, small_dir)
+
+    first_run = stored_tables(Path(folder.path))
+    clip_counts = f"""{WITH_LOADED_STUDY} SELECT 'after_clip', count(*) FROM bus_stops
+        UNION ALL SELECT 'before_clip', count(*) FROM served WHERE route_type = 3"""
+    assert_rows(first_run["region/clip_counts"], sql_rows(clip_counts, small_dir))
+    main(["transit", str(tmp_path), folder.path, "--csv"])
+    assert_same_tables(stored_tables(Path(folder.path)), first_run)
+
+    main(["map-window", folder.path, str(tmp_path / "window"), "-180", "-90", "180", "90"])
+    assert_rows(stored_tables(tmp_path / "window")["stops"], first_run["region/stops"])

@@ -7,14 +7,16 @@ from types import SimpleNamespace
 
 import pytest
 
+from tallygrid.operators.loading import LoadedTables
 from tallygrid.sources import catalog, csv
+from tallygrid.sources.keyed import KeyedTable
 from tallygrid.sources.scratch import scratch_folder, scratch_root
 from tallygrid.sources.specs import TableSpec
 from tallygrid.sources.tables import LazyTables, TableFolder
 from tallygrid.transit import queries
-from tallygrid.transit.feed import load_tables, load_trips_file, screen_gtfs_files
-from tallygrid.transit.tables import TRIPS_FILE_ORDER, read_extracts
-from tests.support import assert_rows, frame, rows
+from tallygrid.transit.feed import load_csv_folder, load_tables, load_trips_file, screen_gtfs_files
+from tallygrid.transit.tables import LINE_SOURCES, TRIPS_FILE_ORDER, read_extracts
+from tests.support import assert_rows, frame, physical_plan, rows
 
 NOTES = TableSpec("notes", {"id": "int", "text": "string", "day": "date"}, required=("id",))
 
@@ -48,7 +50,7 @@ def test_any_text_survives_a_trip_through_csv_files(spark, tmp_path):
     table = frame(spark, spec.ddl(), [(text, text and len(text) or None, text) for text in texts])
     order = ["last", "n", "first"]
     csv.write_csv(table, str(tmp_path / "csv"), order)
-    restored = csv.read_csv(spark, str(tmp_path / "csv"), spec, order, multi_line=True)
+    restored = csv.read_csv(spark, str(tmp_path / "csv"), spec, order)
     assert_rows(restored, rows(table))
 
 
@@ -66,22 +68,90 @@ def test_one_bad_record_fails_a_strict_read(spark, tmp_path, record):
         csv.read_csv(spark, str(path), NOTES).select("text").collect()
 
 
-def test_rejections_cascade_through_a_folder_of_feed_files(spark, tmp_path, folder):
-    # A tiny feed, made up for the test, with Windows line ends and a byte-order mark.
+@pytest.mark.parametrize(
+    "headsigns", [['"open', "plain", '"City"', "x"], ['"ab"c'], ['a"b'], ['a"b', "plain", 'c"d']]
+)
+def test_broken_quoting_fails_the_load(tmp_path, folder, headsigns):
+    # Deliberately corrupted records, made up for the test.
+    records = (f"r,s,t{n},,{headsign},0\n" for n, headsign in enumerate(headsigns))
+    (tmp_path / "trips.txt").write_text("header\n" + "".join(records))
+    with pytest.raises(Exception, match="broken quoting"):
+        load_trips_file(str(tmp_path / "trips.txt"), folder)
+    with pytest.raises(Exception, match="broken quoting"):
+        screen_gtfs_files(folder.spark, str(tmp_path))["trips"].count()
+
+
+def test_a_stray_quote_in_the_header_cannot_swallow_records(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text('id,te"xt,day\n1,a,\n2,b"c,\n3,d,\n')
+    with pytest.raises(Exception, match="broken quoting"):
+        csv.read_csv(spark, str(tmp_path / "notes.csv"), NOTES).count()
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path, spark_setting, line_end):
+    texts = [f'{n} "q"' + "\n\n7,x,\r\n" * (n % 4) for n in range(60)] + ["line\n" * 200]
+    records = (f'{n},"{text.replace(chr(34), 2 * chr(34))}",' for n, text in enumerate(texts))
+    (tmp_path / "notes.csv").write_bytes(line_end.join(['"id","te\nxt",day', *records]).encode())
+    spark_setting("spark.sql.files.maxPartitionBytes", "150")
+    spark_setting("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    notes = csv.read_csv(spark, str(tmp_path / "notes.csv"), NOTES)
+    assert notes.rdd.getNumPartitions() > 10
+    assert_rows(notes, [(n, text, None) for n, text in enumerate(texts)])
+
+
+def test_rejected_lines_of_all_sources_take_one_scan(spark, small_dir):
+    rejected = csv.rejected_lines(csv.read_lines(spark, small_dir), LINE_SOURCES)
+    assert physical_plan(rejected).count("ReadSchema") == 1
+
+
+@pytest.fixture
+def feed_dir(tmp_path):
+    """A tiny feed, made up for the test, with Windows line ends and a byte-order mark."""
     records = {
         "agency": ["a,Good,url,zone,", "b,One,url,zone,", "b,Other,url,zone,"],
         "calendar": ["s,1,1,1,1,1,0,0,20200101,20201231"] * 2,
         "calendar_dates": ["s,20200101,2", "unknown,20200101,2"],
         "routes": ["ra,a,1,,3,,", "rb,b,2,,3,,", "rc,,3,,3,,", "rd,a,4,,bus,,"],
         "shapes": [],
-        "stops": ['1,"Main St, north",-37.8,145', "2,No position,,"],
+        "stops": ['1,"Main St\nnorth, bay 2",-37.8,145', "2,No position,,"],
         "trips": ['ra,s,ta,,"Two\nlines",0', "rb,s,tb,,,1"],
-        "stop_times": ['ta,25:10:00,,1,1,,0,0,""', "ta,25:10:00,,1,01,,0,0,", "tb,,,1,1,,,,", "ta"],
+        "stop_times": [
+            'ta,25:10:00,,1,1,"To\r\ntown",0,0,""',
+            'ta,25:10:00,,1,01,"To\r\ntown",0,0,',
+            "tb,,,1,1,,,,",
+            "ta",
+        ],
+        "lga": ['1,2,"Shire\nof É",,,,,1.5,'],
+        "block_suburbs": ['1,2,"too\nfew"'],
     }
     for name, lines in records.items():
-        (tmp_path / f"{name}.txt").write_bytes("\r\n".join(["\ufeffheader", *lines, ""]).encode())
+        path = tmp_path / f"{name}.{'csv' if name in ('lga', 'block_suburbs') else 'txt'}"
+        path.write_bytes("\r\n".join(["\ufeffheader", *lines, ""]).encode())
+    return str(tmp_path)
+
+
+def test_quoted_line_breaks_stay_within_their_record_in_every_file(feed_dir, folder):
+    totals = load_csv_folder(feed_dir, folder).where("multiline_rows > 0 OR rows_loaded = 0")
     assert_rows(
-        load_tables(screen_gtfs_files(spark, str(tmp_path)), folder),
+        totals,
+        [
+            ("stops", 2, 1, 1, 20),
+            ("trips", 2, 1, 1, 9),
+            ("stop_times", 4, 1, 1, 8),
+            ("lga", 1, 1, 1, 10),
+            ("block_suburbs", 1, 0, 0, 0),
+            ("shapes", 0, 0, 0, 0),
+        ],
+    )
+    reopened = LoadedTables(TableFolder(folder.spark, folder.path))
+    set_aside = reopened.quarantine("block_suburbs").select("raw.malformed_record")
+    assert rows(set_aside) == [('1,2,"too\nfew"',)]
+    assert reopened["shapes"].isEmpty() and "shape_pt_lat" in reopened["shapes"].columns
+
+
+def test_rejections_cascade_through_a_folder_of_feed_files(spark, feed_dir, folder):
+    assert_rows(
+        load_tables(screen_gtfs_files(spark, feed_dir), folder),
         [
             ("agency", 3, 0, 2, 0, 1),
             ("calendar", 2, 0, 1, 0, 1),
@@ -93,9 +163,11 @@ def test_rejections_cascade_through_a_folder_of_feed_files(spark, tmp_path, fold
             ("stop_times", 4, 1, 1, 1, 1),
         ],
     )
-    assert rows(folder["trips"]) == [("ta", "ra", "s", "Two\nlines", 0, None)]
-    assert rows(folder["stop_times"]) == [("ta", "25:10:00", None, "1", 1, None, 0, 0, None)]
-    reasons = folder.subfolder("quarantine")["stop_times"].select("reason")
+    loaded = LoadedTables(folder)
+    assert rows(loaded["trips"]) == [("ta", "ra", "s", "Two\nlines", 0, None)]
+    assert rows(loaded["stops"]) == [("1", "Main St\nnorth, bay 2", -37.8, 145.0)]
+    assert rows(loaded["stop_times"]) == [("ta", "25:10:00", None, "1", 1, "To\r\ntown", 0, 0, None)]
+    reasons = loaded.quarantine("stop_times").select("reason")
     assert_rows(reasons, zip(["malformed", "repeated_row", "unknown_trip_id"]))
 
 
@@ -109,6 +181,18 @@ def test_a_folder_replaces_tables_and_hides_unfinished_ones(spark, folder):
         reopened["b"]
 
 
+def test_a_keyed_read_opens_only_the_buckets_of_its_keys(spark, folder):
+    table = KeyedTable(folder, "by_key", "key", buckets=8)
+    table.replace(frame(spark, "key string, n bigint", [("old", 0)]))
+    table.replace(spark.range(200).selectExpr("string(id % 100) AS key", "id AS n"))
+    wanted = {bucket for (bucket,) in rows(folder["by_key"].where("key = '7'").select("bucket"))}
+    for bucket in set(range(8)) - wanted:
+        for file in Path(folder.path_of(f"by_key/bucket={bucket}")).glob("*.parquet"):
+            file.write_text("unreadable")
+    assert_rows(table.read(["7", "7"]), [("7", 7), ("7", 107)])
+    assert table.read([]).isEmpty()
+
+
 def test_a_folder_of_other_files_is_never_replaced(spark, folder):
     notes = Path(folder.path_of("sales/notes.txt"))
     notes.parent.mkdir(parents=True)

@@ -54,6 +54,10 @@ STATEMENTS = {
     queries.land_use_coverage: sql.LAND_USE_COVERAGE,
     queries.coverage_by_vehicle: sql.COVERAGE_BY_VEHICLE,
     queries.route_sole_coverage: sql.COVERAGE_BY_ROUTE,
+    queries.block_service_frequency: sql.SERVICE_FREQUENCY,
+    queries.route_path_layer: sql.ROUTE_PATHS,
+    queries.timetable_keyed_reads: sql.KEYED_TIMETABLE_READS,
+    queries.map_window_extract: sql.MAP_WINDOW_FEATURES,
 }
 
 
@@ -82,5 +86,13 @@ def test_without_stops_no_block_is_covered_or_scored(spark, small_dir, tmp_path)
     assert overview.select(*measures).distinct().collect() == [(0, False, None, None)]
 
 
-def test_access_analysis_needs_no_broadcast(spark, awkward_dir, no_broadcasts):
-    assert_matches_sql(queries.access_analysis(spark, awkward_dir), sql.BLOCK_OVERVIEW, awkward_dir)
+@pytest.mark.parametrize(
+    "query", [queries.access_analysis, queries.stop_routes, queries.block_service_frequency]
+)
+def test_query_needs_no_broadcast(spark, awkward_dir, no_broadcasts, query):
+    assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)
+
+
+def test_a_radius_that_spans_the_globe_needs_no_search(spark, small_dir, monkeypatch):
+    monkeypatch.delattr(queries.access, "nearest_points")
+    assert queries.coverage_by_map_units(spark, small_dir).where("covered").count() > 0

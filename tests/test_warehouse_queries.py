@@ -3,7 +3,7 @@
 import pytest
 
 from tallygrid.warehouse import queries, sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 STATEMENTS = {
     queries.warehouse_clean: sql.CLEANING_COUNTS,
@@ -43,6 +43,7 @@ STATEMENTS = {
     queries.star_slices: sql.STAR_SLICES,
     queries.category_transactions: sql.CATEGORY_TRANSACTIONS,
     queries.large_summer_sales: sql.LARGE_SUMMER_SALES,
+    queries.equipment_peak_demand: sql.PEAK_DEMAND,
 }
 
 ALWAYS_ANSWER = (
@@ -64,6 +65,18 @@ def test_query_copes_with_empty_tables(spark, empty_dir, query):
     assert_matches_sql(query(spark, empty_dir), STATEMENTS[query], empty_dir)
 
 
-@pytest.mark.parametrize("query", [queries.kpi_by_month, queries.revenue_reconciliation])
+@pytest.mark.parametrize(
+    "query",
+    [queries.kpi_by_month, queries.revenue_reconciliation, queries.clean_hires, queries.star_slices],
+)
 def test_query_needs_no_broadcast(spark, awkward_dir, no_broadcasts, query):
     assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)
+
+
+@pytest.mark.parametrize(
+    ("query", "start"), [(queries.kpi_by_month, "2018-04-01"), (queries.year_activity, "2020-01-01")]
+)
+def test_date_ranges_reach_the_scans(spark, small_dir, no_broadcasts, query, start):
+    plan = physical_plan(query(spark, small_dir))
+    for day in ("sales_date", "start_date"):
+        assert f"GreaterThanOrEqual({day},{start}), LessThan({day},2021-01-01)" in plan
