@@ -23,7 +23,7 @@ from tallygrid.llm.corpus import (
     unused_name,
 )
 from tallygrid.operators.frames import aggregate, extend
-from tallygrid.sources.scratch import checkpointed
+from tallygrid.sources.scratch import checkpointed, checkpointed_with
 
 DISCOVERED = "identifier"
 
@@ -197,11 +197,12 @@ def _discover(mentions: DataFrame, settings: Bootstrapping) -> DataFrame:
     graph = by_pattern.join(sizes.where(f"n_values > {settings.min_support}")).where("NOT is_seed")
     graph = checkpointed(graph.selectExpr("pattern", "value", "n_values", "n_seeds", "0D confidence"))
 
-    n_known = 0
+    # Confidences never fall, so an unchanged total means that further rounds would change nothing.
+    total = 0
     for _ in range(settings.rounds):
-        graph = checkpointed(_rescore(graph, settings))
-        before, n_known = n_known, graph.where("confidence > 0").count()
-        if n_known == before:
+        before, rescored = total, _rescore(graph, settings)
+        graph, (total,) = checkpointed_with(rescored, "coalesce(sum(ceil(1e6 * confidence)), 0)")
+        if total == before:
             break
     return aggregate(graph.where("confidence > 0"), ["value"], confidence="max(confidence)")
 
