@@ -10,12 +10,17 @@ from tallygrid.llm.batches import runs_of_size
 from tallygrid.llm.byte_cnn import ByteNetwork, train_network
 from tallygrid.llm.corpus import shuffled
 from tallygrid.operators.frames import aggregate, extend
+from tallygrid.sources.scratch import checkpointed
 
 _SLICE_BYTES = 4 << 20
 
 
 def fit_quality_classifier(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 4000, max_bytes: int = 32 << 20
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = 4000,
+    max_bytes: int = 32 << 20,
+    max_example_bytes: int = 512 << 10,
 ) -> ByteNetwork:
     """Train on the texts of the documents to which ``labels`` gives a ``quality`` of 0 or 1.
 
@@ -25,6 +30,7 @@ def fit_quality_classifier(
     Args:
         max_examples: The sample is at most this many documents, chosen by a hash of their ids.
         max_bytes: It ends early once its texts, which are never cut, would hold more than this.
+        max_example_bytes: Longer texts are not learned from. They are still scored whole.
     """
     usable = labels.where("quality IN (0, 1)")
     votes = aggregate(usable, ["doc_id"], label="min(quality)", highest="max(quality)")
@@ -33,13 +39,17 @@ def fit_quality_classifier(
     drawn = present.orderBy("lot").limit(max_examples)
 
     texts = docs.selectExpr("doc_id", "binary(coalesce(text, '')) AS text")
-    examples = texts.join(drawn.hint("broadcast"), "doc_id").where(f"length(text) <= {max_bytes}")
-    in_order = "ORDER BY lot, text ROWS UNBOUNDED PRECEDING"
-    sample = extend(
-        examples.orderBy("lot", "text").limit(max_examples),
-        bytes_so_far=f"sum(length(text)) OVER ({in_order})",
+    fetched = texts.join(drawn.hint("broadcast"), "doc_id").selectExpr(
+        "struct(lot, xxhash64(text), monotonically_increasing_id()) AS place",
+        "length(text) AS n_bytes",
+        "text",
+        "label",
     )
-    rows = sorted(sample.where(f"bytes_so_far <= {max_bytes}")["lot", "text", "label"].collect())
+    examples = checkpointed(fetched.where(f"n_bytes <= {max_example_bytes}"))
+    # The texts stay where they are until their sizes have shown which of them fit.
+    sizes = examples.select("place", "n_bytes").orderBy("place").limit(max_examples)
+    fitting = extend(sizes, total="sum(n_bytes) OVER (ORDER BY place)").where(f"total <= {max_bytes}")
+    rows = sorted(examples.join(fitting.hint("broadcast"), "place", "left_semi").collect())
     return train_network([row.text for row in rows], [row.label for row in rows])
 
 
