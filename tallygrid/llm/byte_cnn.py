@@ -126,11 +126,13 @@ def train_network(
     steps: int = 300,
     batch_size: int = 32,
     learning_rate: float = 0.02,
+    l2_penalty: float = 0.003,
     seed: int = 0,
 ) -> ByteNetwork:
     """Fit all weights with Adam on whole texts, at a rate that falls linearly to nothing.
 
-    Without examples, the network answers 0.5 for every text.
+    The penalty keeps filters from memorising a few examples. Without any, the network
+    answers 0.5 for every text.
     """
     random = np.random.default_rng(seed)
     network = ByteNetwork.untrained(random)
@@ -145,6 +147,8 @@ def train_network(
         slopes = astuple(network.gradients([examples[i] for i in chosen], targets[chosen]))
         rate = learning_rate * (1 - (step - 1) / steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         for weight, mean, square, slope in zip(weights, means, squares, slopes, strict=True):
+            if weight is not network.output_bias:
+                slope = slope + l2_penalty * weight
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
             weight -= rate * mean / (np.sqrt(square) + 1e-8)
