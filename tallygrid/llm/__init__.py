@@ -8,5 +8,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with its tasks, so executors need the third-party libraries but not this package.
+# Code travels with its tasks, so executors need the libraries that it uses but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -124,7 +124,9 @@ class _Search:
             reachable.append(sums)
         return reachable
 
-    def _fillings(self, total: int, limit: int, largest: int, reachable: list[int]) -> Iterator[Bin]:
+    def _fillings(
+        self, total: int, limit: int, largest: int, reachable: list[int]
+    ) -> Iterator[Bin]:
         """Every multiset of items up to size ``limit`` that adds up to ``total``, large first."""
         if not total:
             yield []

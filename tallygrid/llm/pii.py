@@ -99,7 +99,8 @@ def find_personal_data(docs: DataFrame, settings: Bootstrapping = Bootstrapping(
     """
     rank = f"array_position(array{KINDS}, kind)"
     span = f"struct({rank} AS rank, struct(kind, start, end, confidence) AS span)"
-    spans = aggregate(_spans(docs, settings), ["doc"], spans=f"sort_array(collect_list({span})).span")
+    in_order = f"sort_array(collect_list({span})).span"
+    spans = aggregate(_spans(docs, settings), ["doc"], spans=in_order)
     rows = docs.selectExpr("doc_id", f"{DOC_KEY} AS doc").join(shuffled(spans), "doc", "left")
     return rows.selectExpr("doc_id", "coalesce(spans, array()) AS spans")
 
@@ -147,8 +148,9 @@ def _spans(docs: DataFrame, settings: Bootstrapping) -> DataFrame:
 
 def _mentions(docs: DataFrame) -> DataFrame:
     """Every seed, and every candidate that overlaps none, with its place and its ``patterns``."""
-    rows = docs.where("text RLIKE '[0-9@]'").selectExpr(f"{DOC_KEY} AS doc", f"{VALID_TEXT} AS text")
-    searches = ", ".join(_matches(*item) for item in {**RECOGNISERS, DISCOVERED: _CANDIDATE}.items())
+    suspects = docs.where("text RLIKE '[0-9@]'")
+    rows = suspects.selectExpr(f"{DOC_KEY} AS doc", f"{VALID_TEXT} AS text")
+    searches = ", ".join(_matches(kind, RECOGNISERS.get(kind, _CANDIDATE)) for kind in KINDS)
     matches = rows.selectExpr("doc", f"inline(concat({searches}))").distinct()
     tests = " ".join(f"WHEN '{kind}' THEN {r.is_valid}" for kind, r in RECOGNISERS.items())
     placed = extend(
@@ -195,7 +197,7 @@ def _discover(mentions: DataFrame, settings: Bootstrapping) -> DataFrame:
     by_pattern = SaltedGroups(edges, ["pattern"], spread_by="value")
     sizes = by_pattern.totals(n_values="count(*)", n_seeds="count_if(is_seed)")
     graph = by_pattern.join(sizes.where(f"n_values > {settings.min_support}")).where("NOT is_seed")
-    graph = checkpointed(graph.selectExpr("pattern", "value", "n_values", "n_seeds", "0D confidence"))
+    graph = checkpointed(extend(graph.drop("is_seed", "_salt"), confidence="0D"))
 
     # Confidences never fall, so an unchanged total means that further rounds would change nothing.
     total = 0
@@ -214,7 +216,8 @@ def _rescore(graph: DataFrame, settings: Bootstrapping) -> DataFrame:
         support="max(n_seeds) + count_if(confidence > 0)",
         score="round((max(n_seeds) + sum(confidence)) / (max(n_values) + 1), 9)",
     ).where(f"support >= {settings.min_support} AND score >= {settings.min_confidence!r}D")
-    by_value = SaltedGroups(by_pattern.join(trusted, "left").drop("confidence"), ["value"], "pattern")
+    scored = by_pattern.join(trusted, "left").drop("confidence")
+    by_value = SaltedGroups(scored, ["value"], spread_by="pattern")
     any_is_right = "1 - exp(sum(log1p(-coalesce(score, 0))))"
     values = by_value.totals(confidence=f"round({settings.decay!r}D * ({any_is_right}), 9)")
     return by_value.join(values).select(*graph.columns)

@@ -48,7 +48,8 @@ def fit_quality_classifier(
     examples = checkpointed(fetched.where(f"n_bytes <= {max_example_bytes}"))
     # The texts stay where they are until their sizes have shown which of them fit.
     sizes = examples.select("place", "n_bytes").orderBy("place").limit(max_examples)
-    fitting = extend(sizes, total="sum(n_bytes) OVER (ORDER BY place)").where(f"total <= {max_bytes}")
+    running = extend(sizes, total="sum(n_bytes) OVER (ORDER BY place)")
+    fitting = running.where(f"total <= {max_bytes}")
     rows = sorted(examples.join(fitting.hint("broadcast"), "place", "left_semi").collect())
     return train_network([row.text for row in rows], [row.label for row in rows])
 

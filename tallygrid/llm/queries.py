@@ -63,7 +63,7 @@ def host_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def byte_cnn_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's quality, as scored by a network that learned from two thirds of the labels."""
+    """Every document's quality, by a network that learned from two thirds of the labels."""
     docs = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").where(f"NOT {QUALITY_HELD_OUT}")
     return score_quality(docs, fit_quality_classifier(docs, labels)).selectExpr(

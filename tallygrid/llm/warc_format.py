@@ -68,7 +68,8 @@ def parse_record(data: bytes) -> Record:
         data = gzip.decompress(data)
     head, _, rest = data.partition(_BLANK_LINE)
     version, *lines = head.decode(errors="replace").split("\r\n")
-    fields = {name.lower(): value.strip(" \t") for name, _, value in (x.partition(":") for x in lines)}
+    pairs = (line.partition(":") for line in lines)
+    fields = {name.lower(): value.strip(" \t") for name, _, value in pairs}
     length = int(fields.get("content-length", -1))
     if not version.startswith("WARC/") or not 0 <= length <= len(rest):
         raise ArchiveError("not a WARC record, or one that was cut short")

@@ -59,7 +59,8 @@ def test_sizes_that_cannot_be_packed_are_refused():
 
 def test_every_piece_of_every_document_gets_a_gapless_place(spark):
     capacity, library = 256, Tokenizer.from_file(word_encoding(0).path)
-    rows = [*ODD_ROWS, (20, "a " * 255), (21, "a " * 256), *((n, prose(n, n % 90)) for n in range(600))]
+    rows = [*ODD_ROWS, (20, "a " * 255), (21, "a " * 256)]
+    rows += [(n, prose(n, n % 90)) for n in range(600)]
     expected = Counter()
     for doc_id, text in rows:
         ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 0], "<u4")

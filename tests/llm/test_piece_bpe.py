@@ -47,10 +47,12 @@ def test_odd_rows_make_the_round_trip_of_the_library(spark, path, library):
     encoded = codec.encode(documents(spark, ODD_ROWS), decode=True)
     ids = [(i, library.encode(text or "", add_eos=True)) for i, text in ODD_ROWS]
     expected = [(i, tuple(row), library.decode(row)) for i, row in ids]
-    assert Counter((r.doc_id, tuple(r.ids), r.decoded) for r in encoded.collect()) == Counter(expected)
+    found = [(row.doc_id, tuple(row.ids), row.decoded) for row in encoded.collect()]
+    assert Counter(found) == Counter(expected)
     assert bag(codec.decode(encoded)) == Counter(row[::2] for row in expected)
 
 
 def test_missing_ids_spell_nothing(spark, path):
-    encoded = spark.createDataFrame([(1, None), (2, []), (3, [None, 2])], "doc_id long, ids array<int>")
+    rows = [(1, None), (2, []), (3, [None, 2])]
+    encoded = spark.createDataFrame(rows, "doc_id long, ids array<int>")
     assert bag(PieceCodec(spark, path).decode(encoded)) == Counter([(1, ""), (2, ""), (3, "")])

@@ -72,7 +72,7 @@ def test_patterns_discover_values_which_then_teach_further_patterns(spark, round
     texts += ["Served from 10.0.0.1"] * 50 + ["Served from rack-0042"]
     found = find_personal_data(documents(spark, list(enumerate(texts))), Bootstrapping(rounds))
     spans = [(texts[row.doc_id], span) for row in found.collect() for span in row.spans]
-    discovered = [(text[s.start : s.end], s.confidence) for text, s in spans if s.kind == "identifier"]
+    discovered = [(t[s.start : s.end], s.confidence) for t, s in spans if s.kind == "identifier"]
     assert {value for value, _ in discovered} == set(handles[:n_discovered])
     assert len(discovered) == 24 + n_discovered
     assert all(0.7 < confidence <= 0.95 for _, confidence in discovered)

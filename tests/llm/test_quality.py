@@ -37,7 +37,8 @@ def test_unseen_documents_are_classified(spark, network):
     docs = documents(spark, [(n, example(n)) for n in range(1000, 1200)])
     kept = drop_low_quality(docs, network)
     assert kept.columns == docs.columns
-    assert len({row.doc_id for row in kept.collect()} ^ {n for n in range(1000, 1200) if n % 4}) <= 2
+    good = {n for n in range(1000, 1200) if n % 4}
+    assert len({row.doc_id for row in kept.collect()} ^ good) <= 2
 
 
 def test_training_does_not_depend_on_partitioning(spark, network):

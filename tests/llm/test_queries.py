@@ -138,7 +138,8 @@ def test_every_decision_of_the_pipeline_takes_effect(
     assert survivors == [{1000, 1001, 1002}, {1000, 1002}, {1000}, {1000}]
     assert len(kept[2]) == len(kept[3]) > 0.6 * len(texts)
     redacted = next(row for row in kept[3] if row.doc_id == 1000)
-    assert redacted.text.endswith("Write to [EMAIL] now.") and redacted.n_chars == len(redacted.text)
+    assert redacted.text.endswith("Write to [EMAIL] now.")
+    assert redacted.n_chars == len(redacted.text)
     assert bag(packed, "doc_id", "start", "ids_crc32") == Counter(
         (row.doc_id, start, zlib.crc32(ids[start : start + 2048]))
         for row in kept[3]

@@ -100,8 +100,9 @@ def test_the_files_hold_every_document_in_id_order(spark, library, shard_dir):
     shards = TokenShards(spark, str(shard_dir))
     rows = sorted(shards.documents().collect(), key=lambda row: row.start)
     expected = [(i, (*library.encode(t or "", add_special_tokens=False).ids, 1)) for i, t in ROWS]
-    assert Counter((r.doc_id, tuple(np.frombuffer(r.ids, "<u4"))) for r in rows) == Counter(expected)
-    assert [r.doc_id for r in rows] == sorted((i for i, _ in ROWS), key=lambda i: (i is not None, i))
+    found = [(row.doc_id, tuple(np.frombuffer(row.ids, "<u4"))) for row in rows]
+    assert Counter(found) == Counter(expected)
+    assert [i for i, _ in found] == sorted((i for i, _ in ROWS), key=lambda i: (i is not None, i))
     assert [r.start for r in rows] == np.cumsum([0, *(r.n_tokens for r in rows)])[:-1].tolist()
     assert shards.manifest.count() > 10
 
@@ -117,4 +118,5 @@ def test_the_corpus_answers_lookups_across_shards(spark, shard_dir):
     counts = [(token, sum(t[3] == token for t in tokens)) for token in (1, common, 60_000)]
     assert bag(shards.count([1, common, 60_000])) == Counter(counts)
     assert bag(shards.occurrences(common)) == Counter(t[:3] for t in tokens if t[3] == common)
-    assert bag(shards.tokens_between(last - 700, last + 5)) == Counter(t[::3] for t in tokens[-700:])
+    ending = shards.tokens_between(last - 700, last + 5)
+    assert bag(ending) == Counter(t[::3] for t in tokens[-700:])

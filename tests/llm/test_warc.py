@@ -25,7 +25,7 @@ PAGES = [
     (4, "http://d.example/\r\nWARC-Page-ID: 77", "\r\n\r\nWARC/1.1\r\n\x00😀\r\n\r\n"),
     (5, "http://e.example/", "long " * 400_000),
     (5, "http://e.example/", "another text under the same id"),
-    *((n, f"http://hot.example/{n}", "<p>a page that is served everywhere</p>") for n in range(100, 300)),
+    *((n, f"http://hot.example/{n}", "<p>served everywhere</p>") for n in range(100, 300)),
 ]
 
 
@@ -109,7 +109,8 @@ def test_a_package_of_another_writer_is_read(spark, tmp_path):
 
 def test_damage_is_reported():
     data = zipped({"member": (b"content", zipfile.ZIP_STORED)})
-    record = format_record(Record("urn:x", "response", 1, "u", None, payload_digest(b"xy"), b"xy"), "")
+    whole = Record("urn:x", "response", 1, "u", None, payload_digest(b"xy"), b"xy")
+    record = format_record(whole, "2020-01-01T00:00:00Z")
     for broken in (b"", data[:-3], data[10:], data.replace(b"content", b"contest")):
         with pytest.raises(ArchiveError):
             list(ZipPackage(pa.BufferReader(broken)).chunks("member"))
