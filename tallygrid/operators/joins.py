@@ -38,7 +38,7 @@ class KeySample:
         sample = self._rows.selectExpr(f"array({', '.join(self._hashes)}) AS keys")
         keys = sample.sample(SAMPLE_FRACTION, seed=0).selectExpr("posexplode(keys) AS (n, key)")
         counted = keys.groupingSets([["n", "key"], ["n"]], "n", "key").count()
-        # Fewer than `pieces` keys of a join can be hot, so these rows hold them all, and the totals.
+        # Fewer than `pieces` keys of a join can be hot, so these rows hold all, and the totals.
         largest = counted.orderBy("count", ascending=False).take(pieces * len(self._hashes))
         found = [defaultdict(list) for _ in self._hashes]
         for join, key, count in largest:
@@ -49,7 +49,7 @@ class KeySample:
 
 
 def fits_in_broadcast(df: DataFrame, copies: int = 1) -> bool:
-    """Whether ``copies`` of the stored data behind ``df`` are within the session's broadcast threshold.
+    """Whether ``copies`` of the stored data behind ``df`` are within the broadcast threshold.
 
     That bounds ``df`` only if it filters, projects or aggregates this data. Checkpoint anything
     that multiplies rows before asking.

@@ -19,7 +19,7 @@ GDA2020 = 7844
 
 
 def bounds_of(layer: DataFrame) -> tuple[str, str, str, str]:
-    """The columns with the west, south, east and north limits of each row of either kind of layer."""
+    """The columns with the west, south, east and north limits of a row, in either kind of layer."""
     return BOUNDS if "geom" in layer.columns else ("lon", "lat", "lon", "lat")
 
 

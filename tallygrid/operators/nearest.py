@@ -68,14 +68,16 @@ def nearest_search(
     return partial(_search, shapes, tree, key, point_id)
 
 
-def _search(shapes: DataFrame, tree: "_Tree", key: str, point_id: str, rank_by: Metric) -> DataFrame:
+def _search(
+    shapes: DataFrame, tree: "_Tree", key: str, point_id: str, rank_by: Metric
+) -> DataFrame:
     def measure(candidates: DataFrame) -> DataFrame:
         pairs = candidates.join(shapes.select(key, "geom").hint("merge"), key)
         return unpack(pairs, distance_to("geom", "lon", "lat"))
 
     root = tree.branches.where("level = 1").select("children").scalar()
-    start = extend(shapes.drop("geom"), _weight=rank_by.lon_weight("_y - _ry"), _bound="double('inf')")
-    boxes = spread(start, key)
+    weight = rank_by.lon_weight("_y - _ry")
+    boxes = spread(extend(shapes.drop("geom"), _weight=weight, _bound="double('inf')"), key)
     frontier = _descend(boxes.withColumn("children", root), key, rank_by)
     branches = broadcast_if_small(tree.branches)
     for level in range(2, tree.grid.depth + 1):

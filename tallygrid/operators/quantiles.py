@@ -28,7 +28,8 @@ def approx_percentiles(
     estimates = f"percentile_approx(estimate, array({fractions}), {accuracy})"
     sketched = aggregate(values, ["grp"], row_count="count(*)", estimates=estimates)
     rows = ", ".join(f"{percent}, estimates[{i}]" for i, percent in enumerate(percents))
-    found = sketched.selectExpr("grp", "row_count", f"stack({len(percents)}, {rows}) AS (pct, value)")
+    per_percent = f"stack({len(percents)}, {rows}) AS (pct, value)"
+    found = sketched.selectExpr("grp", "row_count", per_percent)
     if dict(df.dtypes)[column] != "double":
         wanted = checkpointed(found.withColumnRenamed("value", "estimate"))
         matches = lookup_join(values, wanted, ["grp", "estimate"])

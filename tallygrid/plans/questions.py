@@ -74,5 +74,6 @@ def headline(answer: DataFrame) -> DataFrame:
     """The first figure of each row as an exact ``answer``, under the ``label`` that precedes it."""
     *label, figure = answer.columns[:2]
     return answer.selectExpr(
-        f"string({label[0] if label else 'NULL'}) AS label", f"cast({figure} AS {REVENUE}) AS answer"
+        f"string({label[0] if label else 'NULL'}) AS label",
+        f"cast({figure} AS {REVENUE}) AS answer",
     )

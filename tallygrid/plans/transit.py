@@ -67,7 +67,7 @@ def publish_region(feed: Tables, folder: TableFolder, study: Study = DEFAULT_STU
 
 
 def publish_layers(feed: Tables, output: TableFolder, study: Study = DEFAULT_STUDY) -> None:
-    """Fill ``region`` and ``access`` as a run does, but from any feed tables and without reports."""
+    """Fill ``region`` and ``access`` as a run does, but from any feed and without reports."""
     region = output.subfolder("region")
     stops = publish_region(feed, region, study)
     suburbs = feed["block_suburbs"]

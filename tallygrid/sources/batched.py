@@ -128,7 +128,8 @@ class MergedTable:
         return dict(json.loads(files.read_text(self.folder.spark, f"{self._log}/{commits[-1]}")))
 
     def _commits(self) -> list[str]:
-        return [name for name in files.list_names(self.folder.spark, self._log) if name[0].isdigit()]
+        names = files.list_names(self.folder.spark, self._log)
+        return [name for name in names if name[0].isdigit()]
 
     def _commit(self, batch_id: int, slots: Slots) -> None:
         path = f"{self._log}/{len(self._commits()):010d}-{batch_id}"

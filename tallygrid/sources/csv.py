@@ -99,7 +99,8 @@ def rejected_lines(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     """The data lines of some sources that :func:`parse_lines` rejects, and why, from one scan."""
     data = lines.where(f"{one_of('source_name', [spec.name for spec in specs])} AND line_no > 1")
     by_source = (
-        f"WHEN {literal(spec.name)} THEN {_fields('line_text', len(spec.columns))}" for spec in specs
+        f"WHEN {literal(spec.name)} THEN {_fields('line_text', len(spec.columns))}"
+        for spec in specs
     )
     checked = computed_once(data, fields=f"CASE source_name {' '.join(by_source)} END")
     # One step per source keeps each generated method small enough for the JIT.

@@ -32,7 +32,8 @@ def checkpointed(df: DataFrame) -> DataFrame:
     # A checkpoint inherits the size estimate of its plan. Estimates multiply at each join, so in a
     # loop they would gain digits until planning stalls. A new frame over the same files has none.
     rows = stored.queryExecution().analyzed().rdd()
-    return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, stored.schema(), False), spark)
+    fresh = spark._jsparkSession.internalCreateDataFrame(rows, stored.schema(), False)
+    return DataFrame(fresh, spark)
 
 
 def checkpointed_with(df: DataFrame, *aggregates: str) -> tuple[DataFrame, Row]:

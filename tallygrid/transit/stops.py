@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame
 from tallygrid.functions.sql import decode, literal, one_of
 from tallygrid.functions.wkt import point_wkt
 from tallygrid.operators.frames import extend
-from tallygrid.operators.joins import broadcast_if_small, fits_in_broadcast, lookup_join, salted_join
+from tallygrid.operators.joins import (
+    broadcast_if_small,
+    fits_in_broadcast,
+    lookup_join,
+    salted_join,
+)
 from tallygrid.operators.layers import BOUNDS, make_points, make_polygons
 from tallygrid.operators.quality import find_values
 from tallygrid.operators.spatial import points_in_polygons

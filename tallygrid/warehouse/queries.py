@@ -177,7 +177,8 @@ def kpi_overall(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly trend from April 2018 to December 2020."""
     raw, months = read_sources(spark, data_dir), (201804, 202012)
-    return reports.kpi_by_month(star.star_from_raw(spark, raw, roll_up=False, months=months), *months)
+    in_range = star.star_from_raw(spark, raw, roll_up=False, months=months)
+    return reports.kpi_by_month(in_range, *months)
 
 
 def kpi_by_season(spark: SparkSession, data_dir: str) -> DataFrame:

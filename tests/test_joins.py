@@ -43,7 +43,7 @@ def test_salting_evens_out_the_tasks(skewed, lookup, no_broadcasts, spark_settin
 
 def test_every_hot_key_of_every_join_is_split_however_many_there_are(spark, spark_setting):
     spark_setting("spark.sql.shuffle.partitions", "1000")
-    table = spark.range(0, 6_000_000, numPartitions=1).selectExpr("id % 700 AS a", "id % 2 AS b", "id")
+    table = spark.range(6_000_000).selectExpr("id % 700 AS a", "id % 2 AS b", "id")
     sample = KeySample(table, ["a"], ["b"], ["id"])
     n_hot = [sum(map(len, sample.salts([key]).values())) for key in table.columns]
     assert n_hot == [700, 2, 0]

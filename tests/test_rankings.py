@@ -26,7 +26,7 @@ def test_a_ranking_is_cut_after_ties_are_broken_by_name(spark, report, density,
         spark,
         f"""mb_code21 string, areasqkm21 double, stop_count bigint, {reports.DENSITY} double,
             covered boolean, access_score double""",
-        [(code, 1.0, 1, density + LEVELS[name] / 8, False, LEVELS[name] / 8) for code, name in codes],
+        [(code, 1.0, 1, density + LEVELS[s] / 8, False, LEVELS[s] / 8) for code, s in codes],
     )
     ranking = report(blocks, frame(spark, "mb_code_2021 string, sal_name_2021 string", codes))
     expected = sorted(LEVELS, key=lambda name: (-LEVELS[name], name))[:listed]

@@ -86,7 +86,8 @@ def test_the_warehouse_command_resumes_and_repeats(spark, small_dir, tmp_path, c
     assert "Summer" in capsys.readouterr().out
 
     first_run = stored_tables(tmp_path)
-    for audit, statement in (("duplicate_keys", DUPLICATE_KEYS), ("missing_values", MISSING_VALUES)):
+    audits = {"duplicate_keys": DUPLICATE_KEYS, "missing_values": MISSING_VALUES}
+    for audit, statement in audits.items():
         assert_rows(first_run[f"clean/audit/{audit}"], sql_rows(statement, small_dir))
     without_id = sql_rows("FROM equipment_sales WHERE sales_id IS NULL", small_dir)
     assert_rows(first_run["clean/audit/sales_without_sales_id"], without_id)

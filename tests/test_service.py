@@ -22,12 +22,14 @@ def day(n: int) -> date:
 def test_running_days_equal_a_walk_through_the_calendar(spark):
     dice, calendar, exceptions, expected = random.Random(3), [], [], set()
     for service in map(str, range(60)):
-        flags, first, last = dice.choices([0, 1, 1, 2], k=7), dice.randrange(99), dice.randrange(200)
+        flags = dice.choices([0, 1, 1, 2], k=7)
+        first, last = dice.randrange(99), dice.randrange(200)
         changes = {n: dice.choice([1, 2, 3]) for n in dice.sample(range(-70, 270), 30)}
         calendar.append((service, *flags, day(first), day(last)))
         exceptions += [(service, day(n), kind) for n, kind in changes.items()]
         for n in range(-70, 270):
-            if changes.get(n) == 1 or changes.get(n) != 2 and first <= n <= last and flags[n % 7] == 1:
+            regular = first <= n <= last and flags[n % 7] == 1
+            if changes.get(n) == 1 or (regular and changes.get(n) != 2):
                 expected.add((service, {5: "saturday", 6: "sunday"}.get(n % 7, "weekday"), day(n)))
     found = running_days(
         frame(spark, tables.CALENDAR.ddl(), calendar),
@@ -59,7 +61,11 @@ def test_a_trip_counts_once_per_date_and_a_date_once_per_block(spark):
     nearby = frame(spark, "mb_code21 string, stop_id string", [("a", "x"), ("a", "y")])
     assert_rows(
         service_frequency(nearby.limit(1), nearby, feed).drop("mb_code21"),
-        [("weekday", 20, 15, 25_200, 90_600), ("saturday", 2, 2, None, None), ("sunday", 0, 0, None, None)],
+        [
+            ("weekday", 20, 15, 25_200, 90_600),
+            ("saturday", 2, 2, None, None),
+            ("sunday", 0, 0, None, None),
+        ],
     )
 
 

@@ -166,7 +166,8 @@ def test_rejections_cascade_through_a_folder_of_feed_files(spark, feed_dir, fold
     loaded = LoadedTables(folder)
     assert rows(loaded["trips"]) == [("ta", "ra", "s", "Two\nlines", 0, None)]
     assert rows(loaded["stops"]) == [("1", "Main St\nnorth, bay 2", -37.8, 145.0)]
-    assert rows(loaded["stop_times"]) == [("ta", "25:10:00", None, "1", 1, "To\r\ntown", 0, 0, None)]
+    call = ("ta", "25:10:00", None, "1", 1, "To\r\ntown", 0, 0, None)
+    assert rows(loaded["stop_times"]) == [call]
     reasons = loaded.quarantine("stop_times").select("reason")
     assert_rows(reasons, zip(["malformed", "repeated_row", "unknown_trip_id"]))
 

@@ -144,7 +144,8 @@ def test_mirrored_ties_all_go_to_the_smaller_id(spark):
     for n, offset in enumerate(offsets):
         east, north = 145.85 + n % 50 / 10, -38.25 + n // 50 / 10
         shapes.append([[box(*(round(v, 6) for v in (east - 0.002, north - 0.002, east, north)))]])
-        points += [(round(east + x / 1e6, 6), round(north + y / 1e6, 6)) for x, y in (offset, offset[::-1])]
+        for x, y in (offset, offset[::-1]):
+            points.append((round(east + x / 1e6, 6), round(north + y / 1e6, 6)))
     layers = point_layer(spark, points), polygon_layer(spark, shapes)
     found = sorted(rows(nearest_points(*layers, "key", "id", DEGREES)))
     assert [row[:2] for row in found] == [(n, 2 * n) for n in range(len(shapes))]

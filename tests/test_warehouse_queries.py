@@ -67,14 +67,20 @@ def test_query_copes_with_empty_tables(spark, empty_dir, query):
 
 @pytest.mark.parametrize(
     "query",
-    [queries.kpi_by_month, queries.revenue_reconciliation, queries.clean_hires, queries.star_slices],
+    [
+        queries.kpi_by_month,
+        queries.revenue_reconciliation,
+        queries.clean_hires,
+        queries.star_slices,
+    ],
 )
 def test_query_needs_no_broadcast(spark, awkward_dir, no_broadcasts, query):
     assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)
 
 
 @pytest.mark.parametrize(
-    ("query", "start"), [(queries.kpi_by_month, "2018-04-01"), (queries.year_activity, "2020-01-01")]
+    ("query", "start"),
+    [(queries.kpi_by_month, "2018-04-01"), (queries.year_activity, "2020-01-01")],
 )
 def test_date_ranges_reach_the_scans(spark, small_dir, no_broadcasts, query, start):
     plan = physical_plan(query(spark, small_dir))
