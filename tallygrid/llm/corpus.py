@@ -15,10 +15,11 @@ WHITESPACE = r"\x20\x09-\x0D"
 VALID_TEXT = "make_valid_utf8(coalesce(text, ''))"
 
 # Tells documents apart even where ids are null or repeated. It sorts by id, with null ids last.
-DOC_KEY = """named_struct(
-    'anonymous', doc_id IS NULL,
-    'id', coalesce(bigint(doc_id), 0L),
-    'text_hash', xxhash64(coalesce(text, '')))"""
+# The cast gives it the type that it has after a trip through Python or a file. A join of two such
+# keys then needs no conversion, and can reuse an earlier shuffle.
+DOC_KEY_TYPE = "struct<anonymous: boolean, id: bigint, text_hash: bigint>"
+DOC_KEY = f"""cast(
+    struct(doc_id IS NULL, coalesce(doc_id, 0), xxhash64(coalesce(text, ''))) AS {DOC_KEY_TYPE})"""
 
 
 def id_of(key: str) -> str:

@@ -15,7 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallygrid.llm.batches import lists_of
-from tallygrid.llm.corpus import DOC_KEY, WHITESPACE, id_of, keep_documents, salt_of, shuffled
+from tallygrid.llm.corpus import (
+    DOC_KEY,
+    DOC_KEY_TYPE,
+    WHITESPACE,
+    id_of,
+    keep_documents,
+    salt_of,
+    shuffled,
+)
 from tallygrid.operators.frames import aggregate, extend
 from tallygrid.sources.scratch import checkpointed
 
@@ -75,8 +83,8 @@ def _combine_locally(rows: DataFrame) -> DataFrame:
                 }
             )
 
-    key_type = rows.schema["doc"].dataType.simpleString()
-    groups = rows.mapInArrow(combine, f"digest binary, content binary, members array<{key_type}>")
+    schema = f"digest binary, content binary, members array<{DOC_KEY_TYPE}>"
+    groups = rows.mapInArrow(combine, schema)
     return extend(groups, local_winner="array_min(members)", salt=salt_of(rows, "local_winner"))
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from tallygrid.llm.batches import batches_of, lists_of, text_slices
 from tallygrid.llm.corpus import (
     DOC_KEY,
+    DOC_KEY_TYPE,
     VALID_TEXT,
     SaltedGroups,
     id_of,
@@ -121,8 +122,7 @@ def _sketched(keyed: DataFrame, method: OrderMinHash) -> DataFrame:
                 }
             )
 
-    key_type = keyed.schema["doc"].dataType.simpleString()
-    schema = f"doc {key_type}, words binary, size long, sketches array<long>"
+    schema = f"doc {DOC_KEY_TYPE}, words binary, size long, sketches array<long>"
     return extend(keyed.mapInArrow(sketch, schema), row="monotonically_increasing_id()")
 
 

@@ -4,10 +4,13 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from tallygrid.llm.corpus import DOC_KEY_TYPE, keep_documents
 from tallygrid.llm.exact_dedup import SHA256, drop_exact_duplicates, find_exact_duplicates
 from tests.llm.samples import ODD_ROWS, bag, documents, smallest_id
+from tests.support import physical_plan
 
-ROWS = [*ODD_ROWS, *((i, "hot" + " " * (1 + i % 3) + "text") for i in range(400, 100, -1)), *ODD_ROWS[:4]]
+HOT_GROUP = [(i, "hot" + " " * (1 + i % 3) + "text") for i in range(400, 100, -1)]
+ROWS = ODD_ROWS + HOT_GROUP + ODD_ROWS[:4]
 
 
 def normalised(text):
@@ -45,3 +48,9 @@ def test_dropping_keeps_one_unchanged_row_of_each_group(spark):
     assert rows <= bag(docs)
     expected = [(smallest_id(ids), text) for text, ids in groups_of(ROWS).items()]
     assert Counter((row[0], normalised(row[1])) for row in rows.elements()) == Counter(expected)
+
+
+def test_keeping_documents_shuffles_each_side_once(spark):
+    keys = spark.createDataFrame([((False, 1, 2),)], f"doc {DOC_KEY_TYPE}")
+    plan = physical_plan(keep_documents(documents(spark, ODD_ROWS[:3]), keys))
+    assert plan.count("hashpartitioning") == 2
