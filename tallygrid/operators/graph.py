@@ -19,17 +19,20 @@ _LEVELS_PER_UNION = 32
 def connected_components(memberships: DataFrame, member: str, group: str) -> DataFrame:
     """A ``component`` label, which is one of its members, for each member linked to another.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). At each step every node joins the neighbour with the least hash, and the
-    graph shrinks by a constant factor, so even a long chain takes a logarithmic number of steps.
+    The nodes are put in a random order by their hashes. At each step every node joins its first
+    neighbour in that order, and the graph shrinks by a constant factor, so even a long chain takes
+    a logarithmic number of steps (Łącki, Mirrokni and Włodarczyk, "Connected components at scale
+    via local contractions", 2018). The order stays the same throughout, so a large cluster, which
+    has an early leader, takes in all its neighbours at once.
     """
     rows = checkpointed(memberships.selectExpr(f"{member} AS a", f"{group} AS grp"))
-    leaders = aggregate(rows, ["grp"], b="min(a)", shared="min(a) < max(a)").where("shared")
+    first = "min_by(a, xxhash64(a))"
+    leaders = aggregate(rows, ["grp"], b=first, shared="min(a) < max(a)").where("shared")
     edges = _simple_edges(lookup_join(rows, leaders, ["grp"]))
 
     contractions = []
     while not edges.isEmpty():
-        parents = _choose_parents(edges, seed=len(contractions))
+        parents = _choose_parents(edges)
         contractions.append(parents)
         sample = KeySample(edges, ["a"], ["b"])
         ends = _replace_by_parent(edges, parents, "a", sample)
@@ -48,9 +51,9 @@ def _simple_edges(pairs: DataFrame) -> DataFrame:
     return checkpointed(edges.distinct())
 
 
-def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node a ``parent`` nearby, a few moves downhill in a fresh random order."""
-    ranked = ", ".join(f"struct(xxhash64({seed}, {end}) AS rank, {end} AS node)" for end in "ab")
+def _choose_parents(edges: DataFrame) -> DataFrame:
+    """For each node a ``parent`` nearby, a few moves downhill in the order of the hashes."""
+    ranked = ", ".join(f"struct(xxhash64({end}) AS rank, {end} AS node)" for end in "ab")
     ends = edges.selectExpr("explode(array(a, b)) AS node", f"least({ranked}) AS lowest")
     first = checkpointed(aggregate(ends, ["node"], parent="min(lowest).node"))
     paths = first.toDF("start", "via")
