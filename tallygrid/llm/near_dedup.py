@@ -41,6 +41,7 @@ from tallygrid.sources.scratch import checkpointed, checkpointed_with
 
 CROWDED_BUCKET = 16
 BLOCK_KMERS = 1 << 17
+BLOCK_TEXTS = 128
 
 _SLICE_BYTES = 4 << 20
 _TASK_KMERS = 1 << 21
@@ -208,7 +209,9 @@ class _Comparer:
 
     def _cells(self, entrants: DataFrame) -> DataFrame:
         """Cut each arena into cells, in which one block of probes meets one block of all nodes."""
-        sized = entrants.join(shuffled(self._texts.select("node", "size")), "node")
+        # A short text takes up more of a block than its k-mers, which bounds the texts in a cell.
+        size = f"greatest(size, {self._block_kmers // BLOCK_TEXTS}) AS size"
+        sized = entrants.join(shuffled(self._texts.selectExpr("node", size)), "node")
         by_arena = SaltedGroups(sized, ["arena"], spread_by="node")
         blocks = f"int(least(count({{0}}), ceil(sum({{0}}) / {self._block_kmers})))".format
         grids = by_arena.totals(
