@@ -13,16 +13,14 @@ that join two classes come out. The classes are the connected components of thes
 """
 
 from collections.abc import Iterator
-from itertools import groupby
-from operator import attrgetter
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from tallygrid.llm.batches import batches_of, lists_of, text_slices
+from tallygrid.llm.batches import lists_of, text_slices
+from tallygrid.llm.block_comparer import BLOCK_KMERS, BlockComparer
 from tallygrid.llm.corpus import (
     DOC_KEY,
     DOC_KEY_TYPE,
@@ -31,21 +29,16 @@ from tallygrid.llm.corpus import (
     id_of,
     keep_documents,
     shuffled,
-    tasks_for,
 )
-from tallygrid.llm.order_minhash import OrderMinHash, label_occurrences
+from tallygrid.llm.order_minhash import OrderMinHash
 from tallygrid.llm.prefix_groups import prefix_groups
 from tallygrid.operators.frames import aggregate, extend
 from tallygrid.operators.graph import connected_components
 from tallygrid.sources.scratch import checkpointed, checkpointed_with
 
 CROWDED_BUCKET = 16
-BLOCK_KMERS = 1 << 17
-BLOCK_TEXTS = 128
 
 _SLICE_BYTES = 4 << 20
-_TASK_KMERS = 1 << 21
-_LINKS = pa.schema({"a": pa.int64(), "b": pa.int64()})
 
 
 def find_near_duplicates(
@@ -97,8 +90,9 @@ def _classes(
     )
     members = buckets.where("NOT crowded").selectExpr("grp", "node", "0D AS oddity")
     if n_crowded:
-        members = checkpointed(members.union(prefix_groups(texts.where("crowded"), n_crowded, method)))
-    labels = _link(members, _Comparer(texts, method, n_kmers, block_kmers))
+        regrouped = prefix_groups(texts.where("crowded"), n_crowded, method)
+        members = checkpointed(members.union(regrouped))
+    labels = _link(members, BlockComparer(texts, method, n_kmers, block_kmers))
 
     labelled = _with_class(nodes.drop("sketches"), labels).withColumnRenamed("_salts", "row_salts")
     by_class = SaltedGroups(labelled, ["class"], spread_by="node")
@@ -108,7 +102,7 @@ def _classes(
 
 
 def _sketched(keyed: DataFrame, method: OrderMinHash) -> DataFrame:
-    """For each document a ``row`` number, a digest of its ``words``, its k-mer count and sketches."""
+    """Per document a ``row`` number, a digest of its ``words``, its k-mer count and sketches."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _SLICE_BYTES):
@@ -140,26 +134,26 @@ def _candidate_texts(keyed: DataFrame, nodes: DataFrame, buckets: DataFrame) ->
     """One ``text`` for each node in a shared bucket, and whether any of its buckets is crowded."""
     wanted = aggregate(buckets, ["node"], crowded="max(crowded)")
     wanted = nodes.selectExpr("node", "first.doc", "size").join(shuffled(wanted), "node")
-    once = extend(keyed, place="row_number() OVER (PARTITION BY doc ORDER BY doc)").where("place = 1")
-    return once.join(shuffled(wanted), "doc").select("node", "size", "crowded", "text")
+    numbered = extend(keyed, place="row_number() OVER (PARTITION BY doc ORDER BY doc)")
+    return numbered.where("place = 1").join(shuffled(wanted), "doc").drop("doc", "place")
 
 
-def _link(members: DataFrame, comparer: "_Comparer") -> DataFrame:
+def _link(members: DataFrame, comparer: BlockComparer) -> DataFrame:
     """A ``component`` label for each ``node`` that is similar to another in one of its groups."""
     by_group = SaltedGroups(members, ["grp"], spread_by="node")
     leaders = by_group.totals(leader="min(struct(oddity, node)).node")
     followers = by_group.join(leaders).where("node != leader").select("leader", "node")
     followers = checkpointed(followers.distinct())
-    with_leaders = followers.selectExpr("leader AS arena", "explode(array(leader, node)) AS node")
-    entrants = extend(with_leaders.distinct(), **{"class": "node", "probes": "node = arena"})
-    labels = _components(comparer.links(entrants))
+    probes = followers.selectExpr("leader AS arena", "leader AS node", "leader AS class").distinct()
+    targets = followers.selectExpr("leader AS arena", "node", "node AS class")
+    labels = _components(comparer.links(probes, targets))
 
     # The followers of leaders in one class meet in one arena, so a pair is not met again and again.
     by_leader = SaltedGroups(_with_class(followers, labels), ["leader"], spread_by="node")
     arenas = _with_class(by_leader.totals().withColumnRenamed("leader", "node"), labels)
-    entrants = by_leader.join(arenas.selectExpr("node AS leader", "class AS arena", "_salts"))
-    entrants = entrants.selectExpr("arena", "node", "class", "class != arena AS probes").distinct()
-    more_links = comparer.links(checkpointed(entrants))
+    targets = by_leader.join(arenas.selectExpr("node AS leader", "class AS arena", "_salts"))
+    targets = checkpointed(targets.select("arena", "node", "class").distinct())
+    more_links = comparer.links(targets.where("class != arena"), targets)
     if more_links.isEmpty():
         return labels
     return _components(more_links.union(labels.select("component", "node")))
@@ -173,83 +167,3 @@ def _components(links: DataFrame) -> DataFrame:
 def _with_class(rows: DataFrame, labels: DataFrame) -> DataFrame:
     joined = rows.join(shuffled(labels), "node", "left")
     return joined.selectExpr("* EXCEPT (component)", "coalesce(component, node) AS class")
-
-
-class _Entrant(NamedTuple):
-    cell: dict
-    label: int
-    probes: bool
-    kmers: np.ndarray
-
-
-class _Comparer:
-    """Aligns, in each ``arena``, the nodes that are ``probes`` with all nodes of another ``class``."""
-
-    def __init__(self, texts: DataFrame, method: OrderMinHash, n_kmers: int, block: int) -> None:
-        self._texts = texts
-        self._method = method
-        self._tasks = tasks_for(texts, n_kmers, _TASK_KMERS)
-        self._block_kmers = block
-
-    def links(self, entrants: DataFrame) -> DataFrame:
-        """Enough pairs ``a``, ``b`` of classes to connect all that hold similar texts."""
-        method = self._method
-
-        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[_Entrant]:
-            for batch in text_slices(batches, _SLICE_BYTES):
-                columns = (batch[name].to_pylist() for name in ("cell", "class", "probes"))
-                yield from map(_Entrant, *columns, method.kmers(batch["text"]))
-
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            cells = (list(cell) for _, cell in groupby(read(batches), attrgetter("cell")))
-            return batches_of((link for cell in cells for link in _links_in(cell, method)), _LINKS)
-
-        cells = self._cells(entrants).repartition(self._tasks, "cell").sortWithinPartitions("cell")
-        return checkpointed(cells.mapInArrow(compare, "a long, b long"))
-
-    def _cells(self, entrants: DataFrame) -> DataFrame:
-        """Cut each arena into cells, in which one block of probes meets one block of all nodes."""
-        # A short text takes up more of a block than its k-mers, which bounds the texts in a cell.
-        size = f"greatest(size, {self._block_kmers // BLOCK_TEXTS}) AS size"
-        sized = entrants.join(shuffled(self._texts.selectExpr("node", size)), "node")
-        by_arena = SaltedGroups(sized, ["arena"], spread_by="node")
-        blocks = f"int(least(count({{0}}), ceil(sum({{0}}) / {self._block_kmers})))".format
-        grids = by_arena.totals(
-            rows=blocks("if(probes, size, NULL)"),
-            columns=blocks("size"),
-            mixed="min(class) < max(class)",
-        ).where("mixed AND rows > 0")
-        placed = extend(
-            by_arena.join(grids),
-            row="int(pmod(xxhash64(1, node), rows))",
-            column="int(pmod(xxhash64(2, node), columns))",
-        )
-        down = "transform(sequence(0, rows - 1), i -> struct(arena, i AS i, column AS j))"
-        across = "transform(sequence(0, columns - 1), j -> struct(arena, row AS i, j AS j))"
-        cells = extend(
-            placed.join(shuffled(self._texts.select("node", "text")), "node"),
-            cell=f"explode(if(probes, array_union({down}, {across}), {down}))",
-        )
-        return cells.selectExpr("cell", "class", "probes AND cell.i = row AS probes", "text")
-
-
-def _links_in(cell: list[_Entrant], method: OrderMinHash) -> Iterator[tuple[int, int]]:
-    """Align each probe with the texts that share enough k-mers and are not yet linked to it."""
-    labelled = [label_occurrences(entrant.kmers) for entrant in cell]
-    sizes = np.array(list(map(len, labelled)))
-    starts = np.cumsum(sizes) - sizes
-    distinct, codes = np.unique(np.concatenate(labelled), return_inverse=True)
-    labels = np.array([entrant.label for entrant in cell])
-    waiting = np.ones(len(cell), bool)
-    for p, probe in enumerate(cell):
-        if not probe.probes or np.all(labels[waiting] == labels[p]):
-            continue
-        waiting[p] = False
-        in_probe = np.zeros(len(distinct), bool)
-        in_probe[codes[starts[p] : starts[p] + sizes[p]]] = True
-        shared = np.add.reduceat(in_probe.take(codes), starts, dtype=np.int32)
-        enough = shared >= method.threshold * np.maximum(sizes, sizes[p]) - 1e-6
-        for other in np.flatnonzero(waiting & enough):
-            if labels[other] != labels[p] and method.are_similar(probe.kmers, cell[other].kmers):
-                labels[labels == labels[other]] = labels[p]
-                yield probe.label, cell[other].label

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallygrid.llm import block_comparer
 from tallygrid.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from tallygrid.llm.order_minhash import OrderMinHash, banded_distance
 from tallygrid.llm.prefix_groups import prefix_groups
@@ -109,7 +110,8 @@ def test_a_shared_passage_alone_puts_no_texts_in_a_group(spark):
 
 
 @pytest.mark.parametrize("limits", [{}, {"crowded_bucket": 2, "block_kmers": 700}])
-def test_classes_equal_those_of_all_pairs(spark, corpus, limits):
+def test_classes_equal_those_of_all_pairs(spark, corpus, limits, monkeypatch):
+    monkeypatch.setattr(block_comparer, "MAX_COPIES_PER_TASK", 3)
     expected = Counter()
     for members in plain_classes(corpus):
         ids = [i for i, _ in members]
