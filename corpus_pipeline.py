@@ -1,9 +1,14 @@
 """From raw documents to packed training sequences: filter, deduplicate, redact and pack.
 
 Each stage takes all that the one before kept. Its result is written as Parquet to shared storage
-and read again, so a lost executor never sends the work back to an earlier stage.
+and read again, so a lost executor never sends the work back to an earlier stage. All stages but
+the last pass every column through, whatever its name, and no documents give no rows.
+
+    spark-submit corpus_pipeline.py INPUT OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,28 +19,43 @@ from tallygrid.llm.pii import redact_personal_data
 from tallygrid.llm.quality import drop_low_quality, fit_quality_classifier
 from tallygrid.llm.queries import QUALITY_HELD_OUT, WORD_VOCABULARY, read_table
 from tallygrid.llm.tokens import Encoding, vocabulary_path
+from tallygrid.operators.quality import table_row_counts
+from tallygrid.session import get_session
 from tallygrid.sources.scratch import scratch_folder
+from tallygrid.sources.tables import TableFolder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier rejects that learned from the folder's labelled documents."""
+    """Drop what a classifier rejects that learned from the folder's labelled documents.
+
+    Only the text counts, all of it, and a null text is judged as the empty one.
+    """
     labels = read_table(spark, sf_dir, "labels").where(f"NOT {QUALITY_HELD_OUT}")
     network = fit_quality_classifier(read_table(spark, sf_dir, "documents"), labels)
     return drop_low_quality(docs, network)
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ at most in white space, keep the one with the smallest id."""
+    """Of texts that differ at most in white space, keep the one with the smallest id.
+
+    Null and empty texts are equal, a null id loses to any other, and a repeated row stays once.
+    """
     return drop_exact_duplicates(docs)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of near duplicates, keep the document with the smallest id."""
+    """Of each class of near duplicates, keep the document with the smallest id.
+
+    Texts without words are one class, a null id loses to any other, and a repeated row stays once.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags. No document is dropped, and ``n_chars`` follows the text."""
+    """Replace personal data by tags. No document is dropped, and ``n_chars`` follows the text.
+
+    Texts without personal data, null and empty ones among them, stay exactly as they are.
+    """
     redacted = redact_personal_data(docs)
     if "n_chars" not in docs.columns:
         return redacted
@@ -43,7 +63,10 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its ids and its place in a 2,048-token sequence."""
+    """One row per piece of a document, with its ids and its place in a 2,048-token sequence.
+
+    Only longer documents are cut. A null or empty text is one piece with just the end id.
+    """
     encoding = Encoding(vocabulary_path(WORD_VOCABULARY), end_id=0, by_word=True)
     return pack_pieces(cut_into_pieces(docs, encoding)).selectExpr(
         "doc_id", "piece", "start", "length", "crc32(ids) ids_crc32", "sequence_id", "offset", "ids"
@@ -59,10 +82,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` in a folder, and return the result of the last."""
-    folder = scratch_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` in a folder, and return the result of the last.
+
+    Each stage's table goes into ``output_dir``, by default a new scratch folder.
+    """
+    folder = TableFolder(spark, output_dir) if output_dir else scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = folder.write(name, stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for one table per stage")
+    args, spark = parser.parse_args(), get_session()
+    run(spark, args.input, args.output)
+    table_row_counts(spark, TableFolder(spark, args.output)).show()
+
+
+if __name__ == "__main__":
+    main()
