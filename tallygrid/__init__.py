@@ -1,3 +1,3 @@
-"""A sales and hire warehouse and a transit access study, as PySpark jobs."""
+"""A sales and hire warehouse, a transit access study and a corpus pipeline, as PySpark jobs."""
 
 __version__ = "0.1.0"
