@@ -21,7 +21,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tallygrid.llm.batches import lengths_of, offsets_of, per_worker, text_slices
 from tallygrid.llm.corpus import texts_of
-from tallygrid.llm.tokens import SLICE_BYTES, WordCache, in_small_calls, with_end_id
+from tallygrid.llm.tokens import SLICE_BYTES, WordCache, id_lists, in_small_calls, with_end_id
 
 _SPACE_MARK = "▁"
 
@@ -92,11 +92,11 @@ class PieceModel:
                 ids.extend(self._byte_ids[byte] for byte in symbol.encode())
         return ids
 
-    def _merge_checked(self, stretches: list[str]) -> list[list[int]]:
+    def _merge_checked(self, stretches: list[str]) -> pa.ListArray:
         merged = list(map(self.merge, stretches))
         if merged != self._bare_library.encode(stretches):
             raise ValueError("the library encodes this text otherwise; is the model of type BPE?")
-        return merged
+        return id_lists(merged)
 
     def _stretches(self, texts: list[bytes]) -> pa.ListArray:
         data = np.frombuffer(b"".join(texts), np.uint8)

@@ -25,7 +25,7 @@ Encode = Callable[[pa.Array], pa.ListArray]
 
 # Text that a task encodes at once, text in one call of a library, and a worker's memory for words.
 SLICE_BYTES = 8 << 20
-CALL_BYTES = 64 << 10
+CALL_BYTES = 4 << 10
 CACHE_BYTES = 48 << 20
 
 _SPACING_PROBE = " It's a  probe,\tof 12 words\n\nor so: Straße. "
@@ -54,12 +54,11 @@ class Encoding:
     def on_workers(self, spark: SparkSession) -> Encode:
         """A function for tasks, from texts without nulls to the list of ids of each."""
         definition = Path(self.path).read_text(encoding="utf-8")
-        if self.by_word:
-            probe = pa.array([_SPACING_PROBE])
-            if _word_encoder(definition)(probe) != _text_encoder(definition)(probe):
-                raise ValueError(f"{self.path} encodes white space, so it cannot go word by word")
-        encoder = per_worker(spark, definition, _word_encoder if self.by_word else _text_encoder)
-        end_id = self.end_id
+        build, end_id = _word_encoder if self.by_word else _text_encoder, self.end_id
+        tokenizer, probe = _tokenizer(definition), pa.array([_SPACING_PROBE])
+        if build(tokenizer)(probe) != _text_encoder(tokenizer)(probe):
+            raise ValueError(f"{self.path} encodes white space, so it cannot go word by word")
+        encoder = per_worker(spark, definition, lambda text: build(_tokenizer(text)))
         return lambda texts: with_end_id(encoder()(texts), end_id)
 
 
@@ -101,12 +100,12 @@ def id_lists(rows: Sequence[Sequence[int]]) -> pa.ListArray:
     return lists_of(np.fromiter(chain.from_iterable(rows), np.int32), list(map(len, rows)))
 
 
-def in_small_calls(encode: Callable[[list[str]], Sequence[Sequence[int]]]) -> Encode:
+def in_small_calls(encode: Callable[[list[str]], pa.ListArray]) -> Encode:
     """Feed a function over Python strings so little at a time that its objects stay few."""
 
     def encode_array(texts: pa.Array) -> pa.ListArray:
         runs = runs_of_size(pc.binary_length(texts).to_numpy(), CALL_BYTES)
-        return pa.concat_arrays([id_lists([]), *(id_lists(encode(texts[r].tolist())) for r in runs)])
+        return pa.concat_arrays([id_lists([]), *(encode(texts[run].tolist()) for run in runs)])
 
     return encode_array
 
@@ -124,17 +123,30 @@ def packed_ids(ids: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets, data])
 
 
-def _text_encoder(definition: str) -> Encode:
+def _tokenizer(definition: str) -> Tokenizer:
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return in_small_calls(
-        lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    )
+    return tokenizer
 
 
-def _word_encoder(definition: str) -> Encode:
-    cache = WordCache(_text_encoder(definition))
+def _text_encoder(tokenizer: Tokenizer) -> Encode:
+    def encode_texts(texts: list[str]) -> pa.ListArray:
+        encoded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return id_lists([text.ids for text in encoded])
+
+    return in_small_calls(encode_texts)
+
+
+def _word_encoder(tokenizer: Tokenizer) -> Encode:
+    # The library has a fixed cost per text, so words go in as one and are told apart by offsets.
+    def encode_words(words: list[str]) -> pa.ListArray:
+        encoded = tokenizer.encode(" ".join(words), add_special_tokens=False)
+        word_ends = np.cumsum([len(word) + 1 for word in words])
+        owners = word_ends.searchsorted([start for start, _ in encoded.offsets], "right")
+        return lists_of(np.array(encoded.ids, np.int32), np.bincount(owners, minlength=len(words)))
+
+    cache = WordCache(in_small_calls(encode_words))
     return lambda texts: cache.encode(split_words(texts))
