@@ -14,6 +14,7 @@ from tallygrid.functions.kernels import small_slices
 from tallygrid.functions.metrics import METRES
 from tallygrid.functions.spots import SPOTS, reached_spots
 from tallygrid.operators.frames import aggregate, union_all
+from tallygrid.operators.joins import salted_join
 from tallygrid.operators.layers import BOUNDS
 from tallygrid.operators.spatial import points_around_boxes
 from tallygrid.sources.scratch import checkpointed
@@ -29,8 +30,8 @@ def covered_share(points: DataFrame, polygons: DataFrame, key: str, radius_m: fl
     near = points_around_boxes(positions, shapes.drop("geom"), BOUNDS, radius_m, METRES)
     # A null point for every polygon stands in for an outer join, whose hot keys Spark cannot split.
     reaching = union_all([near.drop(*BOUNDS), shapes.select(key)])
-    # A merge join keeps the pairs of a polygon together, so its spots are laid out only once.
-    pairs = reaching.join(shapes.select(key, "geom").hint("merge"), key)
+    # A merge join keeps the pairs of a polygon together, so its spots are laid out once per salt.
+    pairs = salted_join(reaching, shapes.select(key, "geom").hint("merge"), [key])
 
     def bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
