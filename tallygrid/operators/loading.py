@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from tallygrid.functions.sql import any_of, first_match, literal
 from tallygrid.functions.text import parsed_as
 from tallygrid.operators.frames import aggregate, computed_once, extend
-from tallygrid.operators.joins import KeySample, lookup_join
-from tallygrid.operators.quality import find_duplicate_keys, mark_known
+from tallygrid.operators.joins import KeySample, fits_in_broadcast, lookup_join, possible_matches
+from tallygrid.operators.quality import check_foreign_key, find_duplicate_keys, mark_known
 from tallygrid.operators.repair import update_where
 from tallygrid.sources.scratch import checkpointed
 from tallygrid.sources.specs import TableSpec
@@ -86,37 +86,62 @@ def screen_required(df: DataFrame, spec: TableSpec) -> DataFrame:
 def screen_key(screened: DataFrame, spec: TableSpec) -> DataFrame:
     """Reject all but one of identical rows, and then all rows that still share a key.
 
-    Identical rows are counted instead of ranked, so any number of copies shrinks to one row
-    before the shuffle. The added ``row_count`` tells how many input rows a row stands for; it is
-    1 for accepted rows.
+    Of a large table only the keys are shuffled, and the few rows whose key repeats. Identical rows
+    are counted instead of ranked, so any number of copies shrinks to one row before that. The added
+    ``row_count`` tells how many input rows a row stands for; it is 1 for accepted rows.
     """
     if not spec.key:
         return extend(screened, row_count="1L")
-    variants = checkpointed(aggregate(screened, screened.columns, _copies="count(*)"))
-    contested = find_duplicate_keys(variants.where("reason IS NULL"), spec.key)
-    contested = checkpointed(contested.selectExpr(*spec.key, "true AS _contested"))
+    if fits_in_broadcast(screened):
+        variants = aggregate(screened.repartition(*spec.key), screened.columns, _copies="count(*)")
+        rivals = f"count_if(reason IS NULL) OVER (PARTITION BY {', '.join(spec.key)})"
+        return _key_verdicts(extend(variants, _contested=f"{rivals} > 1"), screened.columns)
+
+    def repeated_keys(rows: DataFrame) -> DataFrame:
+        repeated = find_duplicate_keys(rows.where("reason IS NULL"), spec.key)
+        return checkpointed(repeated.selectExpr(*spec.key, "true AS _contested"))
+
+    stored = checkpointed(screened)
+    marked = possible_matches(stored, repeated_keys(stored), spec.key)
+    unique = marked.where("NOT _may_match").selectExpr(*stored.columns, "1L AS row_count")
+    suspects = marked.where("_may_match")
+    variants = checkpointed(aggregate(suspects, stored.columns, _copies="count(*)"))
+    compared = lookup_join(variants, repeated_keys(variants), spec.key, "left")
+    return unique.unionByName(_key_verdicts(compared, stored.columns))
+
+
+def _key_verdicts(variants: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Screened rows from distinct ones, with their ``_copies`` and a ``_contested`` flag."""
     verdicts = """
         CASE WHEN reason IS NOT NULL THEN map(reason, _copies)
              WHEN _contested THEN map('conflicting_key', 1L, 'repeated_row', _copies - 1)
              ELSE map('', 1L, 'repeated_row', _copies - 1) END"""
-    kept = [name for name in screened.columns if name != "reason"]
+    kept = [name for name in columns if name != "reason"]
     return (
-        lookup_join(variants, contested, spec.key, "left")
-        .selectExpr(*kept, f"explode({verdicts}) AS (_verdict, row_count)")
+        variants.selectExpr(*kept, f"explode({verdicts}) AS (_verdict, row_count)")
         .where("row_count > 0")
         .selectExpr(*kept, "nullif(_verdict, '') AS reason", "row_count")
     )
 
 
 def screen_links(screened: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
-    """Reject rows with a non-null link that matches no row of its parent table."""
+    """Reject rows with a non-null link that matches no row of its parent table.
+
+    A large parent meets only the distinct links. The rows are then joined to the unknown ones,
+    which are usually few enough to be broadcast.
+    """
     linked, sample = screened, KeySample(screened, *([column] for column in spec.links))
     for column, parent in spec.links.items():
-        linked = update_where(
-            mark_known(linked, parents[parent], column, "_known", sample),
-            f"reason IS NULL AND {column} IS NOT NULL AND _known IS NULL",
-            {"reason": literal(link_reason(column))},
-        ).select(*screened.columns)
+        if fits_in_broadcast(parents[parent]):
+            marked = mark_known(linked, parents[parent], column, "_known")
+            is_unknown = f"{column} IS NOT NULL AND _known IS NULL"
+        else:
+            unknown = checkpointed(check_foreign_key(screened, parents[parent], column))
+            marked = lookup_join(linked, unknown.toDF(column, "_rows"), [column], "left", sample)
+            is_unknown = "_rows IS NOT NULL"
+        reason = {"reason": literal(link_reason(column))}
+        rejecting = update_where(marked, f"reason IS NULL AND {is_unknown}", reason)
+        linked = rejecting.select(*screened.columns)
     return linked
 
 

@@ -87,7 +87,13 @@ def test_without_stops_no_block_is_covered_or_scored(spark, small_dir, tmp_path)
 
 
 @pytest.mark.parametrize(
-    "query", [queries.access_analysis, queries.stop_routes, queries.block_service_frequency]
+    "query",
+    [
+        queries.access_analysis,
+        queries.stop_routes,
+        queries.feed_rejection_reasons,
+        queries.block_service_frequency,
+    ],
 )
 def test_query_needs_no_broadcast(spark, awkward_dir, no_broadcasts, query):
     assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)
