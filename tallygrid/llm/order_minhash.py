@@ -101,9 +101,8 @@ def label_occurrences(kmers: np.ndarray) -> np.ndarray:
     ordered = np.sort(kmers)
     if np.any(ordered[1:] == ordered[:-1]):
         earlier = np.empty(len(kmers), np.uint64)
-        earlier[np.argsort(kmers, kind="stable")] = np.arange(len(kmers)) - ordered.searchsorted(
-            ordered
-        )
+        place_in_run = np.arange(len(kmers)) - ordered.searchsorted(ordered)
+        earlier[np.argsort(kmers, kind="stable")] = place_in_run
         kmers = kmers + earlier
     return _mix(kmers)
 
@@ -120,7 +119,7 @@ def banded_distance(a: Sequence[int], b: Sequence[int], band: int) -> int:
     # Rows above the matrix get the cost of their distance to it, which the recurrence preserves.
     falls = (2 << -low) - 1
     rises, cost_above = window ^ falls, 1 - low
-    for equal in _equal_rows(a, b, high, last):
+    for equal in _equal_rows(a, b, low, high):
         cost_above += 1 + (rises & 1) - (falls & 1)
         rises, falls = rises >> 1 | last, falls >> 1
         level = (((equal & rises) + rises) ^ rises) | equal | falls
@@ -130,19 +129,22 @@ def banded_distance(a: Sequence[int], b: Sequence[int], band: int) -> int:
     return cost_above + (rises & down_to_corner).bit_count() - (falls & down_to_corner).bit_count()
 
 
-def _equal_rows(a: Sequence[int], b: Sequence[int], high: int, last: int) -> Iterator[int]:
-    """For each symbol of ``b``, the rows of its window at which ``a`` has that symbol."""
-    seen: dict[int, tuple[int, int]] = {}
-    for row in range(len(b) + high):
-        if row < len(a):
-            mask, at = seen.get(a[row], (0, row))
-            seen[a[row]] = mask >> (row - at) | last, row
-        if row >= high:
-            mask, at = seen.get(b[row - high], (0, row))
-            yield mask >> (row - at)
-        gone = row - last.bit_length()
-        if 0 <= gone < len(a) and seen[a[gone]][1] == gone:
-            del seen[a[gone]]
+def _equal_rows(a: Sequence[int], b: Sequence[int], low: int, high: int) -> Iterator[int]:
+    """For each ``b[j]``, a bit for each row from ``j + low`` to ``j + high`` where ``a`` equals it.
+
+    A symbol's bits count from its own first row in the window, so a rare one takes little memory.
+    """
+    rows_of: dict[int, tuple[int, int]] = {}
+    for j in range(-high, len(b)):
+        if (entering := j + high) < len(a):
+            first, bits = rows_of.get(a[entering], (entering, 0))
+            rows_of[a[entering]] = first, bits | 1 << (entering - first)
+        if j >= 0:
+            first, bits = rows_of.get(b[j], (j, 0))
+            yield bits << (first - j - low)
+        if (leaving := j + low) >= 0 and (later := rows_of.pop(a[leaving])[1] - 1):
+            gap = (later & -later).bit_length() - 1
+            rows_of[a[leaving]] = leaving + gap, later >> gap
 
 
 def _without_common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
