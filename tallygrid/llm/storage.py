@@ -9,10 +9,19 @@ import uuid
 
 import pyarrow as pa
 import pyarrow.fs
+from pyspark.sql import SparkSession
+
+from tallygrid.sources import files
+from tallygrid.sources.tables import TableFolder
 
 MANIFEST = "manifest"
 
 
+def shared_folder(spark: SparkSession, path: str) -> TableFolder:
+    """A folder under its full name, so that Spark and PyArrow take it for the same place."""
+    return TableFolder(spark, files.qualified(spark, path))
+
+
 def attempt_file_name(partition: int, number: int, suffix: str) -> str:
     """A name for a task's ``number``-th file that no other attempt will use."""
     return f"{partition:06d}-{number:05d}-{uuid.uuid4().hex[:12]}{suffix}"

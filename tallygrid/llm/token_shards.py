@@ -14,12 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallygrid.llm.batches import lengths_of, offsets_of, runs_of_size, text_slices
 from tallygrid.llm.corpus import tasks_for, texts_of
-from tallygrid.llm.storage import MANIFEST, attempt_file_name, create_file, open_file
+from tallygrid.llm.storage import MANIFEST, attempt_file_name, create_file, open_file, shared_folder
 from tallygrid.llm.tokens import SLICE_BYTES, Encode, Encoding, packed_ids
 from tallygrid.llm.wavelet import WaveletMatrix, write_matrix
 from tallygrid.operators.frames import aggregate
 from tallygrid.sources.scratch import checkpointed
-from tallygrid.sources.tables import TableFolder
 
 SHARD_TOKENS = 1 << 22
 
@@ -38,7 +37,7 @@ def write_token_shards(
     all written, ordered by a hash of their texts. A shard ends with the document that takes it to
     ``shard_tokens``, so no document is split. No documents give a manifest without shards.
     """
-    folder = TableFolder(docs.sparkSession, path)
+    folder = shared_folder(docs.sparkSession, path)
     shard_folder = folder.path_of("shards")
     encode = encoding.on_workers(docs.sparkSession)
 
@@ -89,7 +88,7 @@ class TokenShards:
     """A folder that :func:`write_token_shards` wrote. Positions count through the whole corpus."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        folder = TableFolder(spark, path)
+        folder = shared_folder(spark, path)
         self.manifest = folder[MANIFEST]
         self._shard_folder = folder.path_of("shards")
 

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallygrid.llm.batches import batches_of, rows_of
 from tallygrid.llm.corpus import SaltedGroups, tasks_for
-from tallygrid.llm.storage import MANIFEST, attempt_file_name, create_file, open_file
+from tallygrid.llm.storage import MANIFEST, attempt_file_name, create_file, open_file, shared_folder
 from tallygrid.llm.warc_format import (
     Record,
     index_entries,
@@ -30,7 +30,6 @@ from tallygrid.llm.warc_format import (
 from tallygrid.llm.zip_directory import ZipPackage
 from tallygrid.operators.frames import extend
 from tallygrid.sources.scratch import checkpointed, checkpointed_with
-from tallygrid.sources.tables import TableFolder
 
 PACKAGE_RECORDS = 50_000
 TASK_BYTES = 16 << 20
@@ -61,7 +60,7 @@ def write_archives(
         min_revisit_bytes: Smaller payloads are always written out.
         captured_at: The UTC date of the records, by default now.
     """
-    folder = TableFolder(pages.sparkSession, path)
+    folder = shared_folder(pages.sparkSession, path)
     package_folder, date = folder.path_of("packages"), captured_at or datetime.now(UTC)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +89,7 @@ def write_archives(
 
 def list_archives(spark: SparkSession, path: str) -> DataFrame:
     """The ``path`` and ``n_records`` of each package that :func:`write_archives` committed."""
-    folder = TableFolder(spark, path)
+    folder = shared_folder(spark, path)
     location = F.concat(F.lit(folder.path_of("packages/")), "package")
     return folder[MANIFEST].select(location.alias("path"), "n_records")
 
