@@ -3,8 +3,8 @@
 E-mail addresses, IP addresses, card numbers and phone numbers are the seeds. The words around
 them are lexical patterns, such as ``reach me at _``. Patterns and the values that fill their slots
 form a graph: a pattern is as trustworthy as its values, and a value as the patterns around it.
-A few rounds over this graph discover identifiers that no recogniser describes, such as handles
-and local phone numbers (after Agichtein and Gravano, "Snowball", 2000).
+A few iterations over this graph discover identifiers that no recogniser describes, such as
+handles and local phone numbers (after Agichtein and Gravano, "Snowball", 2000).
 
 Everything here is built-in SQL. Positions count code points from 0, and ends are exclusive.
 """
@@ -75,7 +75,7 @@ class Bootstrapping:
     """How readily patterns are trusted.
 
     Attributes:
-        rounds: How many steps a discovery may be away from a seed. Few keep the meaning from
+        iterations: How many steps a discovery may be away from a seed. Few keep the meaning from
             drifting, and 0 leaves only the recognisers.
         min_support: A pattern needs this many distinct known values.
         min_confidence: It also needs this mean confidence over all its distinct values, with one
@@ -83,7 +83,7 @@ class Bootstrapping:
         decay: A discovered value has at most this confidence; a seed has 1.
     """
 
-    rounds: int = 3
+    iterations: int = 3
     min_support: int = 3
     min_confidence: float = 0.8
     decay: float = 0.95
@@ -199,9 +199,9 @@ def _discover(mentions: DataFrame, settings: Bootstrapping) -> DataFrame:
     graph = by_pattern.join(sizes.where(f"n_values > {settings.min_support}")).where("NOT is_seed")
     graph = checkpointed(extend(graph.drop("is_seed", "_salt"), confidence="0D"))
 
-    # Confidences never fall, so an unchanged total means that further rounds would change nothing.
+    # Confidences never fall, so once their total stands still, so does each of them.
     total = 0
-    for _ in range(settings.rounds):
+    for _ in range(settings.iterations):
         before, rescored = total, _rescore(graph, settings)
         graph, (total,) = checkpointed_with(rescored, "coalesce(sum(ceil(1e6 * confidence)), 0)")
         if total == before:
@@ -210,7 +210,7 @@ def _discover(mentions: DataFrame, settings: Bootstrapping) -> DataFrame:
 
 
 def _rescore(graph: DataFrame, settings: Bootstrapping) -> DataFrame:
-    """One round: score the patterns by their values, then the values by their trusted patterns."""
+    """Score the patterns by their values, and then the values by their trusted patterns."""
     by_pattern = SaltedGroups(graph, ["pattern"], spread_by="value")
     trusted = by_pattern.totals(
         support="max(n_seeds) + count_if(confidence > 0)",

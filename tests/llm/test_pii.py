@@ -9,7 +9,7 @@ import pytest
 from tallygrid.llm.pii import Bootstrapping, find_personal_data, redact_personal_data
 from tests.llm.samples import ODD_ROWS, bag, documents
 
-SEEDS_ONLY = Bootstrapping(rounds=0)
+SEEDS_ONLY = Bootstrapping(iterations=0)
 
 
 def digits(value):
@@ -61,8 +61,8 @@ def test_very_long_runs_and_very_many_matches_take_linear_time(spark):
     assert bag(redact_personal_data(docs, SEEDS_ONLY), "doc_id", "text") == Counter(expected)
 
 
-@pytest.mark.parametrize("rounds, n_discovered", [(1, 24), (3, 25)])
-def test_patterns_discover_values_which_then_teach_further_patterns(spark, rounds, n_discovered):
+@pytest.mark.parametrize("iterations, n_discovered", [(1, 24), (3, 25)])
+def test_patterns_discover_values_which_then_teach_more_patterns(spark, iterations, n_discovered):
     handles = [f"@user_{n}" for n in range(25)]
     texts = [f"Please contact: user{n}@mail.example" for n in range(120)]
     texts += [f"Please CONTACT: {handle}" for handle in handles[:24]]
@@ -70,7 +70,7 @@ def test_patterns_discover_values_which_then_teach_further_patterns(spark, round
     texts += [f"Released in version {n}.0.1-rc1" for n in range(30)]
     texts += [f"Released in version {n}.0.0.1" for n in range(5)]
     texts += ["Served from 10.0.0.1"] * 50 + ["Served from rack-0042"]
-    found = find_personal_data(documents(spark, list(enumerate(texts))), Bootstrapping(rounds))
+    found = find_personal_data(documents(spark, list(enumerate(texts))), Bootstrapping(iterations))
     spans = [(texts[row.doc_id], span) for row in found.collect() for span in row.spans]
     discovered = [(t[s.start : s.end], s.confidence) for t, s in spans if s.kind == "identifier"]
     assert {value for value, _ in discovered} == set(handles[:n_discovered])
