@@ -5,8 +5,8 @@
    hold every similar pair (see ``prefix_groups``).
 3. Each member is aligned with its group's leader. That settles a group of any size in linear time
    if it is one family of copies.
-4. Members that did not end up in their leader's class are compared with all members of other
-   classes, so that no link is lost.
+4. Members that did not end up in their group's largest class are compared with all members of
+   other classes, so that no link is lost.
 
 Pairs never become rows. Comparisons run in tasks, over bounded blocks of texts, and only the links
 that join two classes come out. The classes are the connected components of these links.
@@ -37,6 +37,7 @@ from tallygrid.operators.graph import connected_components
 from tallygrid.sources.scratch import checkpointed, checkpointed_with
 
 CROWDED_BUCKET = 16
+FIRST_PROBES = 1024
 
 _SLICE_BYTES = 4 << 20
 
@@ -152,11 +153,43 @@ def _link(members: DataFrame, comparer: BlockComparer) -> DataFrame:
     by_leader = SaltedGroups(_with_class(followers, labels), ["leader"], spread_by="node")
     arenas = _with_class(by_leader.totals().withColumnRenamed("leader", "node"), labels)
     targets = by_leader.join(arenas.selectExpr("node AS leader", "class AS arena", "_salts"))
-    targets = checkpointed(targets.select("arena", "node", "class").distinct())
-    more_links = comparer.links(targets.where("class != arena"), targets)
-    if more_links.isEmpty():
-        return labels
-    return _components(more_links.union(labels.select("component", "node")))
+    return _link_strays(targets.select("arena", "node", "class").distinct(), labels, comparer)
+
+
+def _link_strays(targets: DataFrame, labels: DataFrame, comparer: BlockComparer) -> DataFrame:
+    """Update the labels by comparing all nodes outside an arena's largest class with its others.
+
+    Where such strays are many, ever larger shares of them take their turn. If they are one family
+    that had a dissimilar leader, the first share links them all, and the rest are strays no more.
+    """
+    quota = FIRST_PROBES
+    while True:
+        marked, (n_waiting,) = checkpointed_with(
+            _choose_probes(targets, quota), "count_if(is_stray AND NOT has_turn)"
+        )
+        links = comparer.links(marked.where("has_turn")[targets.columns], marked[targets.columns])
+        if not links.isEmpty():
+            labels = _components(links.union(labels.select("component", "node")))
+        if not n_waiting:
+            return labels
+        targets = _with_class(marked.where("NOT has_turn").select("arena", "node"), labels)
+        quota *= 16
+
+
+def _choose_probes(targets: DataFrame, quota: int) -> DataFrame:
+    """Flag each node that ``is_stray``, and about ``quota`` of those per arena as ``has_turn``."""
+    targets = checkpointed(targets)
+    classes = aggregate(targets, ["arena", "class"], n="count(*)")
+    arenas = aggregate(
+        classes, ["arena"], largest="max(struct(n, class)).class", n_strays="sum(n) - max(n)"
+    )
+    by_arena = SaltedGroups(targets, ["arena"], spread_by="node")
+    unsettled = by_arena.totals().join(shuffled(arenas.where("n_strays > 0")), "arena")
+    return extend(
+        by_arena.join(unsettled),
+        is_stray="class != largest",
+        has_turn=f"is_stray AND pmod(xxhash64({quota}, node), n_strays) < {quota}",
+    )
 
 
 def _components(links: DataFrame) -> DataFrame:

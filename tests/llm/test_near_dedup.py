@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallygrid.llm import block_comparer
+from tallygrid.llm import block_comparer, near_dedup
 from tallygrid.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from tallygrid.llm.order_minhash import OrderMinHash, banded_distance
 from tallygrid.llm.prefix_groups import prefix_groups
@@ -112,6 +112,7 @@ def test_a_shared_passage_alone_puts_no_texts_in_a_group(spark):
 @pytest.mark.parametrize("limits", [{}, {"crowded_bucket": 2, "block_kmers": 700}])
 def test_classes_equal_those_of_all_pairs(spark, corpus, limits, monkeypatch):
     monkeypatch.setattr(block_comparer, "MAX_COPIES_PER_TASK", 3)
+    monkeypatch.setattr(near_dedup, "FIRST_PROBES", 8 if limits else 1024)
     expected = Counter()
     for members in plain_classes(corpus):
         ids = [i for i, _ in members]
@@ -120,6 +121,24 @@ def test_classes_equal_those_of_all_pairs(spark, corpus, limits, monkeypatch):
     assert bag(find_near_duplicates(documents(spark, corpus), **limits)) == expected
 
 
+def test_a_family_under_a_dissimilar_leader_is_not_compared_pairwise(spark, monkeypatch):
+    first, second, n_probes = prose(1, 60), prose(2, 60), []
+    links = block_comparer.BlockComparer.links
+
+    def counting(comparer, probes, targets):
+        n_probes.append(probes.count())
+        return links(comparer, probes, targets)
+
+    # With its halves swapped, a text has all the family's k-mers and hardly any of its own.
+    swapped = " ".join([second, first, *second.split()[:4]])
+    family = [(n, f"{first} {second} {prose(n, 8)}") for n in range(10, 610)]
+    monkeypatch.setattr(block_comparer.BlockComparer, "links", counting)
+    monkeypatch.setattr(near_dedup, "FIRST_PROBES", 16)
+    found = find_near_duplicates(documents(spark, [(1, swapped), *family]))
+    assert bag(found, "class_id") == Counter({(1,): 1, (10,): 600})
+    assert n_probes[1] > 0 and sum(n_probes[1:]) < 40
+
+
 def test_dropping_keeps_one_unchanged_row_of_each_class(spark):
     longest = max((text or "" for _, text in ODD_ROWS), key=len)
     docs = documents(spark, [*ODD_ROWS, (12, edited(longest, 1, 900))])
