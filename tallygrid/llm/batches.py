@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 Payload = TypeVar("Payload")
 Built = TypeVar("Built")
 
+# The text that a task works on at once, which bounds its temporary arrays.
+SLICE_BYTES = 4 << 20
+
 _ROWS_AT_ONCE = 256
 
 
@@ -22,11 +25,13 @@ def runs_of_size(sizes: np.ndarray, limit: int) -> list[slice]:
     return [slice(start, end) for start, end in pairwise(edges)]
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The batches in non-empty slices with about ``max_bytes`` of ``text``; no text is cut."""
+def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in non-empty slices with about ``SLICE_BYTES`` of ``text``; no text is cut."""
     for batch in batches:
-        for rows in runs_of_size(pc.binary_length(batch["text"]).to_numpy(), max_bytes):
+        for rows in runs_of_size(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
             yield batch[rows]
+        # Arrow would hold on to its freed memory for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:

@@ -21,7 +21,6 @@ BLOCK_TEXTS = 128
 # A text that has to meet more blocks than this is copied in two steps, with a shuffle between.
 MAX_COPIES_PER_TASK = 4096
 
-_SLICE_BYTES = 4 << 20
 _TASK_KMERS = 1 << 21
 _LINKS = pa.schema({"a": pa.int64(), "b": pa.int64()})
 
@@ -57,7 +56,7 @@ class BlockComparer:
         method = self._method
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[_Entrant]:
-            for batch in text_slices(batches, _SLICE_BYTES):
+            for batch in text_slices(batches):
                 columns = (batch[name].to_pylist() for name in ("cell", "class", "is_probe"))
                 yield from map(_Entrant, *columns, method.kmers(batch["text"]))
 

@@ -26,7 +26,6 @@ FEATURES = 1 << FEATURE_BITS
 # Bounds the broadcast model, in which a centroid takes a quarter of a megabyte.
 MAX_CENTROIDS = 1024
 
-_SLICE_BYTES = 4 << 20
 _CHUNK_CHARS = 1 << 20
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 
@@ -80,7 +79,7 @@ def fit_language_model(
     idf = _inverse_document_frequencies(rows, sum(n for _, n in sizes), count_ngrams)
 
     def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, _SLICE_BYTES):
+        for batch in text_slices(batches):
             vectors = [_unit_vector(count_ngrams(t), idf) for t in batch["text"].to_pylist()]
             lengths = [len(features) for features, _ in vectors]
             columns = [lists_of(np.concatenate(part), lengths) for part in zip(*vectors)]
@@ -130,7 +129,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = LanguageModel(**shared.value)
-        for batch in text_slices(batches, _SLICE_BYTES):
+        for batch in text_slices(batches):
             answers = [own.classify(count_ngrams(text)) for text in batch["text"].to_pylist()]
             columns = [batch["doc_id"], *map(pa.array, zip(*answers))]
             yield pa.record_batch(columns, ["doc_id", "lang_pred", "score", "rejected"])
@@ -178,7 +177,7 @@ def _inverse_document_frequencies(
 ) -> np.ndarray:
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         documents = np.zeros(FEATURES, np.int64)
-        for batch in text_slices(batches, _SLICE_BYTES):
+        for batch in text_slices(batches):
             for text in batch["text"].to_pylist():
                 documents[count_ngrams(text)[0]] += 1
         present = np.flatnonzero(documents)

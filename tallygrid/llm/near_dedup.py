@@ -39,8 +39,6 @@ from tallygrid.sources.scratch import checkpointed, checkpointed_with
 CROWDED_BUCKET = 16
 FIRST_PROBES = 1024
 
-_SLICE_BYTES = 4 << 20
-
 
 def find_near_duplicates(
     docs: DataFrame,
@@ -106,7 +104,7 @@ def _sketched(keyed: DataFrame, method: OrderMinHash) -> DataFrame:
     """Per document a ``row`` number, a digest of its ``words``, its k-mer count and sketches."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, _SLICE_BYTES):
+        for batch in text_slices(batches):
             sequences = method.kmers(batch["text"])
             sketches = np.concatenate(list(map(method.sketch, sequences))).view(np.int64)
             yield pa.record_batch(

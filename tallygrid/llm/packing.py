@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from tallygrid.llm.batches import lengths_of, offsets_of, text_slices
 from tallygrid.llm.bin_completion import pack_sizes
 from tallygrid.llm.corpus import column_named, texts_of
-from tallygrid.llm.tokens import SLICE_BYTES, Encoding, packed_ids
+from tallygrid.llm.tokens import Encoding, packed_ids
 from tallygrid.operators.frames import aggregate, extend
 from tallygrid.sources.scratch import checkpointed
 
@@ -35,7 +35,7 @@ def cut_into_pieces(
     encode = encoding.on_workers(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, SLICE_BYTES):
+        for batch in text_slices(batches):
             ids = encode(batch["text"])
             n_tokens = lengths_of(ids)
             n_pieces = -(-n_tokens // capacity)

@@ -21,7 +21,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tallygrid.llm.batches import lengths_of, offsets_of, per_worker, text_slices
 from tallygrid.llm.corpus import texts_of
-from tallygrid.llm.tokens import SLICE_BYTES, WordCache, id_lists, in_small_calls, with_end_id
+from tallygrid.llm.tokens import WordCache, id_lists, in_small_calls, with_end_id
 
 _SPACE_MARK = "▁"
 
@@ -128,7 +128,7 @@ class PieceCodec:
         get_model = self._model
 
         def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_slices(batches, SLICE_BYTES):
+            for batch in text_slices(batches):
                 model = get_model()
                 ids = with_end_id(model.encode(batch["text"].to_pylist()), model.library.eos_id())
                 decoded = {"decoded": model.decode(ids)} if decode else {}

@@ -6,14 +6,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.llm.batches import runs_of_size
+from tallygrid.llm.batches import SLICE_BYTES, runs_of_size
 from tallygrid.llm.byte_cnn import ByteNetwork, train_network
 from tallygrid.llm.corpus import shuffled
 from tallygrid.operators.frames import aggregate, extend
 from tallygrid.sources.scratch import checkpointed
 
-_SLICE_BYTES = 4 << 20
-
 
 def fit_quality_classifier(
     docs: DataFrame,
@@ -70,7 +68,7 @@ def drop_low_quality(docs: DataFrame, network: ByteNetwork, min_score: float = 0
 
 def _score(network: ByteNetwork) -> Column:
     def quality_score(texts: pa.Array) -> pa.Array:
-        runs = runs_of_size(pc.binary_length(texts).to_numpy(), _SLICE_BYTES)
+        runs = runs_of_size(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
         scores = [network.probabilities(texts[rows].to_pylist()) for rows in runs]
         return pa.array(np.concatenate([[], *scores]))
 

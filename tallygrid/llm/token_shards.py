@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallygrid.llm.batches import lengths_of, offsets_of, runs_of_size, text_slices
 from tallygrid.llm.corpus import tasks_for, texts_of
 from tallygrid.llm.storage import MANIFEST, attempt_file_name, create_file, open_file, shared_folder
-from tallygrid.llm.tokens import SLICE_BYTES, Encode, Encoding, packed_ids
+from tallygrid.llm.tokens import Encode, Encoding, packed_ids
 from tallygrid.llm.wavelet import WaveletMatrix, write_matrix
 from tallygrid.operators.frames import aggregate
 from tallygrid.sources.scratch import checkpointed
@@ -70,7 +70,7 @@ def _encoded_shards(
 ) -> Iterator[pa.RecordBatch]:
     """The ``doc_id`` and ``ids`` of a task's documents, regrouped into one batch per shard."""
     waiting, n_waiting = [], 0
-    for batch in text_slices(batches, SLICE_BYTES):
+    for batch in text_slices(batches):
         rows = pa.record_batch({"doc_id": batch["doc_id"], "ids": encode(batch["text"])})
         while len(rows):
             totals = n_waiting + np.cumsum(lengths_of(rows["ids"]))

@@ -23,8 +23,7 @@ from tallygrid.llm.batches import (
 
 Encode = Callable[[pa.Array], pa.ListArray]
 
-# Text that a task encodes at once, text in one call of a library, and a worker's memory for words.
-SLICE_BYTES = 8 << 20
+# The text in one call of a library, and a worker's memory for words.
 CALL_BYTES = 4 << 10
 CACHE_BYTES = 48 << 20
 
