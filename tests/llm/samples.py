@@ -32,7 +32,7 @@ ODD_ROWS = [
     (9, "One id, first text"),
     (9, "One id, second text"),
     (None, "No id at all"),
-    (-(2**63), "Straße İstanbul ΟΔΟΣ é 😀 漢字 no break \x00\x1c﻿ it's ▁ <s>"),
+    (-(2**63), "Straße İstanbul ΟΔΟΣ e\u0301 😀 漢字 no\u00a0break\u2028\x00\x1c\ufeff it's ▁ <s>"),
     (2**63 - 1, "12 345 ... <|endoftext|> ?!"),
     (10, prose(1, 60_000)),
     (11, "x" * 30_000),

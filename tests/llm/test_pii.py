@@ -80,7 +80,7 @@ def test_patterns_discover_values_which_then_teach_more_patterns(spark, iteratio
 
 def test_redaction_changes_only_the_spans(spark):
     changes = {
-        "😀 a@b.example﻿and 10.0.0.1.": "😀 [EMAIL]﻿and [IP].",
+        "😀 a@b.example\ufeffand 10.0.0.1.": "😀 [EMAIL]\ufeffand [IP].",
         "+1 192.168.10.10 then 4111-1111-1111-1111": "[PHONE] then [CARD]",
         "10.0.0.1@host.example": "[EMAIL]",
     }

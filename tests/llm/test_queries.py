@@ -123,7 +123,10 @@ def test_every_decision_of_the_pipeline_takes_effect(
         1002: f"{fresh} Write soon.",
         1003: fresh.replace(" ", "$$$ "),
     }
-    rows = [*texts.items(), *planted.items(), *ODD_ROWS]
+    # The sample's labels hold no junk of this kind, so other texts are spoiled alike and labelled.
+    taught = {2000 + n: texts[n].replace(" ", "$$$ ") for n in range(6)}
+    quality |= dict.fromkeys(taught, 0)
+    rows = [*texts.items(), *planted.items(), *taught.items(), *ODD_ROWS]
     own = dict.fromkeys(CLASHING_COLUMNS, "own")
     table = [{"doc_id": i, "text": t, "n_chars": t and len(t) or 0, **own} for i, t in rows]
     pq.write_table(pa.Table.from_pylist(table), tmp_path / "documents.parquet")

@@ -14,6 +14,7 @@ from tallygrid.llm.wavelet import WaveletMatrix, write_matrix
 from tests.llm.samples import ODD_ROWS, bag, documents, prose, word_encoding
 
 ROWS = [*ODD_ROWS, *((200 - i, prose(i, 40)) for i in range(60))]
+TRICKY = st.sampled_from("aAsté'Σİ1. \n\x00\x01\u0301\u00a0")
 
 
 def matrix_bytes(ids, block_bits=8):
@@ -74,7 +75,7 @@ def test_a_shard_that_was_cut_short_is_refused():
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.text(st.sampled_from("aAsté'Σİ1. \n\x00\x01́ ") | st.characters(codec="utf-8"))))
+@given(st.lists(st.text(TRICKY | st.characters(codec="utf-8"))))
 def test_encoding_word_by_word_equals_the_library(library, encode, texts):
     expected = [[*library.encode(text, add_special_tokens=False).ids, 1] for text in texts]
     assert encode(pa.array(texts, pa.string())).to_pylist() == expected

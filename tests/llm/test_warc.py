@@ -63,7 +63,7 @@ def test_pages_make_the_round_trip(spark, tmp_path, min_bytes):
     assert bag(records, "page_id", "payload") == written
     assert records.select("record_id").distinct().count() == len(PAGES)
     for path, n_records in packages.collect():
-        with zipfile.ZipFile(path) as package:
+        with zipfile.ZipFile(path.removeprefix("file:")) as package:
             plain = gzip.decompress(package.read("archive/data.warc.gz"))
         assert plain.count(b"\r\nWARC-Record-ID: ") == n_records <= 50
 
