@@ -6,6 +6,10 @@ form a graph: a pattern is as trustworthy as its values, and a value as the patt
 A few iterations over this graph discover identifiers that no recogniser describes, such as
 handles and local phone numbers (after Agichtein and Gravano, "Snowball", 2000).
 
+In a large corpus, any common word stands beside a few seeds by chance. So the wording of each
+pattern is counted over all texts, and one that mostly goes with ordinary words, such as ``the _``,
+never enters the graph.
+
 Everything here is built-in SQL. Positions count code points from 0, and ends are exclusive.
 """
 
@@ -22,12 +26,15 @@ from tallygrid.llm.corpus import (
     shuffled,
     unused_name,
 )
-from tallygrid.operators.frames import aggregate, extend
+from tallygrid.operators.frames import aggregate, computed_once, extend
+from tallygrid.operators.joins import possible_matches
 from tallygrid.sources.scratch import checkpointed, checkpointed_with
 
 DISCOVERED = "identifier"
 
 _CONTEXT_CHARS = 64
+# A term is a word with the punctuation and spacing after it. "@" and "+" can start a value.
+_TERM = r"[\p{L}0-9_@+]++[^\p{L}0-9_@+]*+"
 _DIGITS = "regexp_replace(value, '[^0-9]', '')"
 _LUHN_SUM = f"""aggregate(
     transform(split(reverse({_DIGITS}), ''), (digit, i) -> int(digit) * (1 + i % 2)),
@@ -78,14 +85,19 @@ class Bootstrapping:
         iterations: How many steps a discovery may be away from a seed. Few keep the meaning from
             drifting, and 0 leaves only the recognisers.
         min_support: A pattern needs this many distinct known values.
-        min_confidence: It also needs this mean confidence over all its distinct values, with one
-            more unknown value counted in.
+        min_specificity: At least this share of the places where its wording occurs must be beside
+            a seed or a candidate.
+        min_confidence: It also needs this score, ``known / (known + weight * unknown + 1)`` over
+            its distinct values, each of which is known to the degree of its confidence.
+        unknown_weight: That weight. An unknown value may well be right, so it counts for little.
         decay: A discovered value has at most this confidence; a seed has 1.
     """
 
     iterations: int = 3
     min_support: int = 3
+    min_specificity: float = 0.25
     min_confidence: float = 0.8
+    unknown_weight: float = 0.1
     decay: float = 0.95
 
 
@@ -95,7 +107,7 @@ def find_personal_data(docs: DataFrame, settings: Bootstrapping = Bootstrapping(
     Spans come in the order of ``KINDS``, then by start. Each recogniser takes its leftmost matches
     that do not overlap, and drops the invalid ones without a retry; different recognisers may
     overlap, but a discovery overlaps nothing. A null or empty text has no spans. Repeated rows
-    are each returned and count once as evidence. No rows give no rows.
+    are each returned, and their values support a pattern only once. No rows give no rows.
     """
     rank = f"array_position(array{KINDS}, kind)"
     span = f"struct({rank} AS rank, struct(kind, start, end, confidence) AS span)"
@@ -142,7 +154,8 @@ def _spans(docs: DataFrame, settings: Bootstrapping) -> DataFrame:
     columns = "doc", "kind", "start", "end"
     seeds = mentions.where("is_seed").selectExpr(*columns, "1D AS confidence")
     by_value = SaltedGroups(mentions.where("NOT is_seed"), ["value"], spread_by="doc, start")
-    discovered = by_value.totals().join(shuffled(_discover(mentions, settings)), "value")
+    values = _discover(_graph(docs, mentions, settings), settings)
+    discovered = by_value.totals().join(shuffled(values), "value")
     return seeds.union(by_value.join(discovered).select(*columns, "confidence"))
 
 
@@ -151,10 +164,10 @@ def _mentions(docs: DataFrame) -> DataFrame:
     suspects = docs.where("text RLIKE '[0-9@]'")
     rows = suspects.selectExpr(f"{DOC_KEY} AS doc", f"{VALID_TEXT} AS text")
     searches = ", ".join(_matches(kind, RECOGNISERS.get(kind, _CANDIDATE)) for kind in KINDS)
-    matches = rows.selectExpr("doc", f"inline(concat({searches}))").distinct()
+    matches = rows.selectExpr("doc", f"inline(concat({searches}))")
     tests = " ".join(f"WHEN '{kind}' THEN {r.is_valid}" for kind, r in RECOGNISERS.items())
     placed = extend(
-        matches,
+        aggregate(matches, matches.columns, copies="count(*)"),
         is_seed=f"CASE kind {tests} ELSE false END",
         end="int(sum(skipped + length(value)) OVER (PARTITION BY doc, kind ORDER BY ordinal))",
     )
@@ -165,17 +178,20 @@ def _mentions(docs: DataFrame) -> DataFrame:
         seed_after=f"min(if(is_seed, start, {2**31 - 1})) {so_far.format(' DESC')}",
     ).where(f"is_seed OR kind = '{DISCOVERED}' AND seed_before <= start AND end <= seed_after")
 
-    def words(side: str, pattern: str) -> str:
-        plain = f"regexp_replace(lower({side}), '[0-9]+', '0')"
-        return rf"nullif(regexp_replace(regexp_extract({plain}, r'{pattern}'), r'\s+', ' '), '')"
+    last, second_last = "try_element_at(earlier, -1)", "try_element_at(earlier, -2)"
+    patterns = f"""array(
+        struct('before' AS side, {last} AS wording),
+        struct('before' AS side, {second_last} || {last} AS wording),
+        struct('after' AS side, get(later, 0) || get(later, 1) AS wording))"""
+    listed = f"filter({patterns}, pattern -> pattern.wording IS NOT NULL) AS patterns"
+    worded = computed_once(clear, earlier=_terms("before"), later=_terms("after"))
+    return worded.selectExpr("doc", "kind", "start", "end", "value", "is_seed", "copies", listed)
 
-    patterns = (
-        words("before", r"(\w\S*\s*)$") + " || '_'",
-        words("before", r"(\S+\s+\S+\s*)$") + " || '_'",
-        "'_' || " + words("after", r"^(\S*\s+\S+\s+\S+)"),
-    )
-    listed = f"array_compact(array({', '.join(patterns)})) AS patterns"
-    return clear.selectExpr("doc", "kind", "start", "end", "value", "is_seed", listed)
+
+def _terms(text: str) -> str:
+    """SQL for the terms of a text in lower case, with each number as 0 and single spaces."""
+    spaced = rf"regexp_replace(lower({text}), r'\s(?:\s++|(?<! ))', ' ')"
+    return f"regexp_extract_all(regexp_replace({spaced}, '[0-9]++', '0'), r'{_TERM}', 0)"
 
 
 def _matches(kind: str, recogniser: Recogniser) -> str:
@@ -189,16 +205,39 @@ def _matches(kind: str, recogniser: Recogniser) -> str:
     return bind("gaps", gaps, f"transform({values}, (found, i) -> {match})")
 
 
-def _discover(mentions: DataFrame, settings: Bootstrapping) -> DataFrame:
-    """The ``confidence`` of each candidate ``value`` that a trusted pattern has extracted."""
-    uses = mentions.selectExpr("explode(patterns) AS pattern", "value", "is_seed")
-    edges = aggregate(uses, ["pattern", "value"], is_seed="max(is_seed)")
-    # Seeds never change, so they are counted once, and only the candidates' edges are iterated.
+def _graph(docs: DataFrame, mentions: DataFrame, settings: Bootstrapping) -> DataFrame:
+    """The edges between each candidate ``value`` and each ``pattern`` that could earn trust.
+
+    Seeds never change, so they are only counted, as a pattern's ``n_seeds`` of its ``n_values``.
+    """
+    uses = mentions.selectExpr("explode(patterns) AS pattern", "value", "is_seed", "copies")
+    edges = aggregate(uses, ["pattern", "value"], is_seed="max(is_seed)", copies="sum(copies)")
     by_pattern = SaltedGroups(edges, ["pattern"], spread_by="value")
-    sizes = by_pattern.totals(n_values="count(*)", n_seeds="count_if(is_seed)")
-    graph = by_pattern.join(sizes.where(f"n_values > {settings.min_support}")).where("NOT is_seed")
-    graph = checkpointed(extend(graph.drop("is_seed", "_salt"), confidence="0D"))
+    sizes = by_pattern.totals(n_values="count(*)", n_seeds="count_if(is_seed)", uses="sum(copies)")
+    promising = sizes.where(f"n_values > greatest(n_seeds, {settings.min_support})")
+    promising = checkpointed(extend(promising, wording="pattern.wording"))
+    specific = promising.join(shuffled(_count_wordings(docs, promising)), "wording", "left").where(
+        f"uses >= {settings.min_specificity!r}D * coalesce(n_places, 0)"
+    )
+    graph = by_pattern.join(specific).where("NOT is_seed")
+    return graph.select("pattern", "value", "n_seeds", "n_values")
 
+
+def _count_wordings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """In how many places of all texts each wanted ``wording``, one term or two, occurs.
+
+    A filter of fixed size drops most other wordings, and each task adds up the rest by itself.
+    """
+    texts = computed_once(docs.select("text"), terms=_terms(VALID_TEXT))
+    pairs = texts.selectExpr("inline(arrays_zip(terms, slice(terms, 2, size(terms)))) AS (a, b)")
+    places = pairs.selectExpr("explode(array(a, a || b)) AS wording")
+    likely = possible_matches(places, wanted, ["wording"]).where("_may_match")
+    return aggregate(likely, ["wording"], n_places="count(*)")
+
+
+def _discover(edges: DataFrame, settings: Bootstrapping) -> DataFrame:
+    """The ``confidence`` of each candidate ``value`` that a trusted pattern has extracted."""
+    graph = checkpointed(extend(edges, confidence="0D"))
     # Confidences never fall, so once their total stands still, so does each of them.
     total = 0
     for _ in range(settings.iterations):
@@ -212,9 +251,11 @@ def _discover(mentions: DataFrame, settings: Bootstrapping) -> DataFrame:
 def _rescore(graph: DataFrame, settings: Bootstrapping) -> DataFrame:
     """Score the patterns by their values, and then the values by their trusted patterns."""
     by_pattern = SaltedGroups(graph, ["pattern"], spread_by="value")
+    known = "(max(n_seeds) + sum(confidence))"
+    doubt = f"{settings.unknown_weight!r}D * (max(n_values) - {known}) + 1"
     trusted = by_pattern.totals(
         support="max(n_seeds) + count_if(confidence > 0)",
-        score="round((max(n_seeds) + sum(confidence)) / (max(n_values) + 1), 9)",
+        score=f"least(round({known} / ({known} + {doubt}), 9), 1 - 1e-9)",
     ).where(f"support >= {settings.min_support} AND score >= {settings.min_confidence!r}D")
     scored = by_pattern.join(trusted, "left").drop("confidence")
     by_value = SaltedGroups(scored, ["value"], spread_by="pattern")

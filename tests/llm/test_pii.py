@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from tallygrid.llm.pii import Bootstrapping, find_personal_data, redact_personal_data
-from tests.llm.samples import ODD_ROWS, bag, documents
+from tests.llm.samples import ODD_ROWS, bag, documents, prose
 
 SEEDS_ONLY = Bootstrapping(iterations=0)
 
@@ -78,6 +78,26 @@ def test_patterns_discover_values_which_then_teach_more_patterns(spark, iteratio
     assert all(0.7 < confidence <= 0.95 for _, confidence in discovered)
 
 
+def discoveries(spark, texts, settings=Bootstrapping()):
+    found = find_personal_data(documents(spark, list(enumerate(texts))), settings).collect()
+    spans = ((texts[row.doc_id], span) for row in found for span in row.spans)
+    return {text[s.start : s.end] for text, s in spans if s.kind == "identifier"}
+
+
+def test_a_common_word_beside_seeds_teaches_nothing(spark):
+    texts = [f"the 10.0.0.{n}" for n in range(20)] + ["Licensed under the Apache-2.0 terms"]
+    texts += [f"The  {word} and\nthe\t{word}" for word in prose(2, 40).split()]
+    assert discoveries(spark, texts, Bootstrapping(min_specificity=0)) == {"Apache-2.0"}
+    assert discoveries(spark, texts) == set()
+
+
+@pytest.mark.parametrize("wording", ["Schreib mir ÜBER: {}", "{} (private line) only"])
+def test_a_cue_discovers_more_values_than_it_has_seeds(spark, wording):
+    handles = {f"@user_{n}" for n in range(20)}
+    values = [*(f"user{n}@mail.example" for n in range(15)), *handles]
+    assert discoveries(spark, [wording.format(value) for value in values] * 2) == handles
+
+
 def test_redaction_changes_only_the_spans(spark):
     changes = {
         "😀 a@b.example\ufeffand 10.0.0.1.": "😀 [EMAIL]\ufeffand [IP].",
