@@ -160,4 +160,5 @@ def _record_for(row: dict) -> Record:
         refers_to_record=record_id(original, 0) if revisits else None,
         payload_digest=payload_digest(row["payload"]),
         payload=None if revisits else row["payload"],
+        refers_to_url=original["url"] if revisits else None,
     )

@@ -24,7 +24,7 @@ _GZIP = 16 + zlib.MAX_WBITS
 
 
 class Record(NamedTuple):
-    """A capture of a page. A revisit has no payload, but ``refers_to_record``, which has."""
+    """A capture of a page. A revisit has no payload, but names the record and URL that have."""
 
     record_id: str
     record_type: str
@@ -33,6 +33,7 @@ class Record(NamedTuple):
     refers_to_record: str | None
     payload_digest: str | None
     payload: bytes | None
+    refers_to_url: str | None = None
 
 
 def payload_digest(payload: bytes) -> str:
@@ -58,6 +59,9 @@ def format_record(record: Record, captured_at: str) -> bytes:
     if record.refers_to_record:
         fields["WARC-Profile"] = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
         fields["WARC-Refers-To"] = f"<{record.refers_to_record}>"
+        # Indexes are keyed by URL and date, so a replay needs both to find the payload.
+        fields["WARC-Refers-To-Target-URI"] = target_uri(record.refers_to_url)
+        fields["WARC-Refers-To-Date"] = captured_at
     head = "\r\n".join(["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items())])
     return head.encode() + _BLANK_LINE + block + _BLANK_LINE
 
@@ -92,6 +96,7 @@ def parse_record(data: bytes) -> Record:
         refers_to_record=fields.get("warc-refers-to", "").strip("<>") or None,
         payload_digest=digest,
         payload=payload,
+        refers_to_url=fields.get("warc-refers-to-target-uri"),
     )
 
 

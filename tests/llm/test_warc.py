@@ -62,6 +62,9 @@ def test_pages_make_the_round_trip(spark, tmp_path, min_bytes):
     assert bag(resolve_revisits(records), *columns) == expected
     assert bag(records, "page_id", "payload") == written
     assert records.select("record_id").distinct().count() == len(PAGES)
+    links = records.select("record_id", "url", "refers_to_record", "refers_to_url").collect()
+    urls = {row.record_id: row.url for row in links}
+    assert all(row.refers_to_url == urls.get(row.refers_to_record) for row in links)
     for path, n_records in packages.collect():
         with zipfile.ZipFile(path.removeprefix("file:")) as package:
             plain = gzip.decompress(package.read("archive/data.warc.gz"))
