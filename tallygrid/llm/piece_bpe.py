@@ -53,10 +53,13 @@ class PieceModel:
         self._cache = WordCache(in_small_calls(self._merge_checked))
         self._bare_library = SentencePieceProcessor(model_proto=serialised + _BARE, num_threads=1)
 
-    def encode(self, texts: list[str]) -> pa.ListArray:
-        """The ids of each text."""
+    def encode(self, texts: list[str], check_whole: bool = False) -> pa.ListArray:
+        """The ids of each text; ``check_whole`` also compares them with the library's for it."""
         normalised = [self.library.normalize(t).replace(_SPACE_MARK, " ").encode() for t in texts]
-        return self._cache.encode(self._stretches(normalised))
+        ids = self._cache.encode(self._stretches(normalised))
+        if check_whole and ids != id_lists(self.library.encode(texts)):
+            raise ValueError("the library encodes a whole text otherwise than its stretches")
+        return ids
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
@@ -116,7 +119,7 @@ class PieceCodec:
     def __init__(self, spark: SparkSession, model_path: str) -> None:
         self._model = per_worker(spark, Path(model_path).read_bytes(), PieceModel)
 
-    def encode(self, docs: DataFrame, decode: bool = False) -> DataFrame:
+    def encode(self, docs: DataFrame, decode: bool = False, check_whole: bool = False) -> DataFrame:
         """For each row its ``doc_id`` and ``ids``, which close with the model's end id.
 
         A null or empty text is just the end id. Rows are independent, so null and repeated ids
@@ -124,13 +127,16 @@ class PieceCodec:
 
         Args:
             decode: Add the ``decoded`` ids as well, without a second trip to Python.
+            check_whole: Besides every merged stretch, compare every whole text with the library,
+                and fail on a difference. This encodes twice, which is worth it for a new model.
         """
         get_model = self._model
 
         def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches):
                 model = get_model()
-                ids = with_end_id(model.encode(batch["text"].to_pylist()), model.library.eos_id())
+                ids = model.encode(batch["text"].to_pylist(), check_whole)
+                ids = with_end_id(ids, model.library.eos_id())
                 decoded = {"decoded": model.decode(ids)} if decode else {}
                 yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, **decoded})
 

@@ -42,9 +42,16 @@ def test_a_wrong_merge_fails_the_batch(path, monkeypatch):
         model.encode(["any text"])
 
 
+def test_a_wrong_cut_fails_the_check_of_whole_texts(path):
+    model = PieceModel(Path(path).read_bytes())
+    model._may_cut[ord("t"), ord("h")] = True
+    with pytest.raises(ValueError, match="whole text"):
+        model.encode(["the other"], check_whole=True)
+
+
 def test_odd_rows_make_the_round_trip_of_the_library(spark, path, library):
     codec = PieceCodec(spark, path)
-    encoded = codec.encode(documents(spark, ODD_ROWS), decode=True)
+    encoded = codec.encode(documents(spark, ODD_ROWS), decode=True, check_whole=True)
     ids = [(i, library.encode(text or "", add_eos=True)) for i, text in ODD_ROWS]
     expected = [(i, tuple(row), library.decode(row)) for i, row in ids]
     found = [(row.doc_id, tuple(row.ids), row.decoded) for row in encoded.collect()]
