@@ -5,7 +5,8 @@
 3. The salt winners, at most one per salt and text, are combined globally.
 
 Digests only route rows; every stage compares the full text. A first pass over the digests alone
-settles the texts that occur once, so that only copies go beyond the first shuffle.
+settles the texts that occur once. A Bloom filter of the repeated digests keeps most of these texts
+out of the first shuffle, and none goes beyond it.
 """
 
 from collections.abc import Iterator
@@ -24,7 +25,8 @@ from tallygrid.llm.corpus import (
     salt_of,
     shuffled,
 )
-from tallygrid.operators.frames import aggregate, extend
+from tallygrid.operators.frames import aggregate, computed_once, extend
+from tallygrid.operators.joins import possible_matches
 from tallygrid.sources.scratch import checkpointed
 
 SHA256 = "unhex(sha2(content, 256))"
@@ -56,14 +58,16 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def _verdicts(docs: DataFrame, digest: str) -> DataFrame:
     content = f"binary(regexp_replace(coalesce(text, ''), r'{_IRREGULAR_SPACE}', ' '))"
-    rows = extend(docs.selectExpr(f"{DOC_KEY} AS doc", f"{content} AS content"), digest=digest)
+    keyed = docs.selectExpr(f"{DOC_KEY} AS doc", f"{content} AS content")
+    rows = computed_once(keyed, digest=digest)
     salts = f"collect_set({salt_of(docs, 'doc')})"
     tally = checkpointed(aggregate(rows, ["digest"], n="count(*)", doc="min(doc)", salts=salts))
     singles = tally.where("n = 1").selectExpr(
         "doc", "doc AS winner", "n AS group_size", "true AS kept", "digest"
     )
     repeated = tally.where("n > 1").selectExpr("digest", "explode(salts) AS salt")
-    salted = checkpointed(_merge_within_salts(_combine_locally(rows), repeated))
+    suspects = possible_matches(rows, repeated, ["digest"]).where("_may_match").drop("_may_match")
+    salted = checkpointed(_merge_within_salts(_combine_locally(suspects), repeated))
     return singles.unionByName(_combine_salt_winners(salted))
 
 
