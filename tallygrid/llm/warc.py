@@ -8,6 +8,7 @@ huge package is read by many tasks and nothing is extracted.
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from functools import partial
 from itertools import chain, groupby, islice
 from operator import itemgetter
 
@@ -28,7 +29,8 @@ from tallygrid.llm.warc_format import (
     write_package,
 )
 from tallygrid.llm.zip_directory import ZipPackage
-from tallygrid.operators.frames import extend
+from tallygrid.operators.frames import computed_once, extend, union_all
+from tallygrid.operators.joins import possible_matches
 from tallygrid.sources.scratch import checkpointed, checkpointed_with
 
 PACKAGE_RECORDS = 50_000
@@ -71,20 +73,33 @@ def write_archives(
                 n = write_package(file, chain([first], islice(records, package_records - 1)), date)
             yield pa.RecordBatch.from_pylist([{"package": name, "n_records": n}])
 
+    planned = _with_originals(pages, min_revisit_bytes)
+    folder.write(MANIFEST, planned.mapInArrow(write, "package string, n_records long"))
+    return list_archives(pages.sparkSession, path)
+
+
+def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """Each ``page`` with its payload and, if others have that too, the ``original`` among them.
+
+    A first pass over the digests finds the repeated payloads. Only pages that may have one of
+    these are shuffled; all others are archived by the task that reads them.
+    """
     captures = pages.selectExpr(
         "struct(bigint(page_id) AS id, make_valid_utf8(url) AS url) AS page",
         "binary(coalesce(html, '')) AS payload",
     )
-    by_payload = SaltedGroups(extend(captures, sha256="sha2(payload, 256)"), ["sha256"], "page")
-    originals = by_payload.totals(original="max(page)", n="count(*)", size="max(length(payload))")
-    shared = originals.where(f"n > 1 AND size >= {min_revisit_bytes}").drop("n", "size")
+    hashed = computed_once(captures, sha256="sha2(payload, 256)")
+    by_payload = partial(SaltedGroups, keys=["sha256"], spread_by="page")
+    original = f"max(page) FILTER (WHERE length(payload) >= {min_revisit_bytes})"
+    groups = by_payload(hashed).totals(original=original, n="count(*)")
+    shared = checkpointed(groups.where("n > 1").drop("n"))
+    marked = possible_matches(hashed, shared, ["sha256"])
+    suspects = by_payload(marked.where("_may_match")).join(shared, "left")
     # Numbers the repeats of a row. The join has already brought them together.
     same_page = "OVER (PARTITION BY sha256, _salt ORDER BY page)"
-    planned = extend(
-        by_payload.join(shared, "left"), repetition=f"row_number() {same_page} - rank() {same_page}"
-    )
-    folder.write(MANIFEST, planned.mapInArrow(write, "package string, n_records long"))
-    return list_archives(pages.sparkSession, path)
+    numbered = extend(suspects, repetition=f"row_number() {same_page} - rank() {same_page}")
+    unique = extend(marked.where("NOT _may_match"), repetition="0")
+    return union_all([numbered, unique]).drop("_may_match", "_salt")
 
 
 def list_archives(spark: SparkSession, path: str) -> DataFrame:
