@@ -67,6 +67,15 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return df.hint("broadcast") if fits_in_broadcast(df) else df
 
 
+def shuffled_if_large(df: DataFrame) -> DataFrame:
+    """Mark ``df`` for a shuffle join unless it fits in a broadcast.
+
+    Spark sizes a few columns of a table as their share of its compressed files, and by that
+    estimate would gather millions of rows in one process.
+    """
+    return df if fits_in_broadcast(df) else df.hint("merge")
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -9,10 +9,11 @@ from tallygrid.operators.layers import make_polygons
 from tallygrid.operators.loading import LoadedTables
 from tallygrid.operators.quality import table_row_counts
 from tallygrid.plans.stages import Stage, run_stages
+from tallygrid.sources.scratch import checkpointed
 from tallygrid.sources.tables import LazyTables, Reader, TableFolder, Tables
 from tallygrid.transit import access, reports
 from tallygrid.transit.feed import load_tables, screen_extracts
-from tallygrid.transit.stops import DEFAULT_STUDY, Study, clipped_stops, served_stops
+from tallygrid.transit.stops import BLOCK, DEFAULT_STUDY, Study, clipped_stops, served_stops
 from tallygrid.transit.tables import LOADED
 
 REGION_TABLES = ("blocks", "stops", "clip_counts")
@@ -111,6 +112,10 @@ def publish_access(
     """Write the access measures and, under ``reports``, their reports; return the overview."""
     publish_measures(blocks, stops, suburbs, folder, study)
     density, by_shape, by_centroid, nearest, score = (folder[name] for name in ACCESS_TABLES)
+    # Most reports join the suburbs, so the list is narrowed to the studied blocks once for all.
+    studied = density.selectExpr(f"{BLOCK} AS mb_code_2021").hint("merge")
+    names = suburbs.select("mb_code_2021", "sal_name_2021")
+    suburbs = checkpointed(names.join(studied, "mb_code_2021", "left_semi"))
     suite = LazyTables(
         suburb_concentration=lambda: reports.suburb_concentration(density, suburbs),
         densest_blocks=lambda: reports.densest_blocks(density),

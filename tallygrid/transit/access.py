@@ -14,7 +14,7 @@ from tallygrid.functions.metrics import DEGREES, METRES, Metric
 from tallygrid.functions.numbers import min_max_scaled, rounded
 from tallygrid.operators.area import covered_share
 from tallygrid.operators.frames import aggregate, extend
-from tallygrid.operators.joins import broadcast_if_small, measured
+from tallygrid.operators.joins import broadcast_if_small
 from tallygrid.operators.layers import as_polygons, centroids, make_polygons
 from tallygrid.operators.nearest import nearest_points, nearest_search
 from tallygrid.operators.spatial import points_near_points, points_near_polygons
@@ -146,7 +146,8 @@ def _reached_by_nearest(
 
 def _without_stops(blocks: DataFrame, stops: DataFrame) -> DataFrame:
     """The polygon layer of the blocks that hold no stop, which are all that a search needs."""
-    holders = broadcast_if_small(measured(stops.select(BLOCK).distinct()))
+    # Block codes compress too well for their stored size to tell what a broadcast would take.
+    holders = stops.select(BLOCK).distinct().hint("merge")
     return make_polygons(blocks.join(holders, BLOCK, "left_anti"))
 
 

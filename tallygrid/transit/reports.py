@@ -270,8 +270,8 @@ def block_overview(
     """Every measure of every studied block in one row."""
     return (
         with_suburb(score, suburbs, "left")
-        .join(by_shape.toDF(BLOCK, "covered_by_shape"), BLOCK)
-        .join(by_centroid.toDF(BLOCK, "covered_by_centroid"), BLOCK)
+        .join(by_shape.toDF(BLOCK, "covered_by_shape").hint("merge"), BLOCK)
+        .join(by_centroid.toDF(BLOCK, "covered_by_centroid").hint("merge"), BLOCK)
         .select(
             BLOCK,
             "mb_cat21",

@@ -13,6 +13,7 @@ from tallygrid.operators.joins import (
     fits_in_broadcast,
     lookup_join,
     salted_join,
+    shuffled_if_large,
 )
 from tallygrid.operators.layers import BOUNDS, make_points, make_polygons
 from tallygrid.operators.quality import find_values
@@ -112,7 +113,7 @@ def routes_by_stop(feed: Tables, route_types: RouteTypes = None) -> DataFrame:
     routes = broadcast_if_small(named_routes(feed["routes"], route_types))
     trips = trips_of_types(feed, route_types).select("trip_id", "route_id")
     timetable = feed["stop_times"].select("stop_id", "trip_id")
-    calls = lookup_join(timetable, trips.distinct(), ["trip_id"])
+    calls = lookup_join(timetable, shuffled_if_large(trips.distinct()), ["trip_id"])
     pairs = calls.select("stop_id", "route_id").distinct().join(routes, "route_id")
     distinct = pairs.select("stop_id", *ROUTE, "route_type").distinct()
     return extend(distinct, vehicle=decode("route_type", VEHICLES, otherwise="Other"))
@@ -159,9 +160,13 @@ def _with_routes(listings: DataFrame, feed: Tables, route_types: RouteTypes) ->
 
 
 def with_suburb(blocks: DataFrame, suburbs: DataFrame, how: str = "inner") -> DataFrame:
-    """Add each block's ``suburb_name``. An inner join leaves out blocks that are not listed."""
+    """Add each block's ``suburb_name``. An inner join leaves out blocks that are not listed.
+
+    The list is never broadcast. It has a row for every block, and compresses so well that a few
+    megabytes of files can be hundreds in memory.
+    """
     names = suburbs.selectExpr(f"mb_code_2021 AS {BLOCK}", "sal_name_2021 AS suburb_name")
-    return blocks.join(broadcast_if_small(names), BLOCK, how)
+    return blocks.join(names.hint("merge"), BLOCK, how)
 
 
 def stops_in_blocks(stops: DataFrame, blocks: DataFrame, suburbs: DataFrame) -> DataFrame:
