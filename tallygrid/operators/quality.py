@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallygrid.functions.sql import Value, any_of, literal, one_of, quoted
 from tallygrid.operators.frames import aggregate, extend, literal_table, stack_labelled, union_all
-from tallygrid.operators.joins import KeySample, lookup_join
+from tallygrid.operators.joins import KeySample, lookup_join, shuffled_if_large
 from tallygrid.sources.tables import Tables
 
 
@@ -58,7 +58,7 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, key: str) -> DataFram
     The child is counted by key before the join, so its hot keys cost nothing.
     """
     used = value_counts(child.where(f"{key} IS NOT NULL"), [key])
-    missing = used.join(parent.select(key).distinct(), key, "left_anti")
+    missing = used.join(shuffled_if_large(parent.select(key).distinct()), key, "left_anti")
     return missing.toDF("missing_key", "child_rows")
 
 

@@ -3,7 +3,8 @@
 import pytest
 
 from tallygrid.operators import quality, repair
-from tests.support import assert_rows, frame
+from tallygrid.sources.sizes import stored_bytes
+from tests.support import assert_rows, frame, physical_plan
 
 
 @pytest.fixture
@@ -59,3 +60,11 @@ def test_profiles_measure_text_in_bytes(spark):
         ],
         ordered=True,
     )
+
+
+def test_the_keys_of_a_large_parent_are_not_broadcast(spark, folder, keys, spark_setting):
+    parent = folder.write("parent", spark.range(20_000).selectExpr("int(id) AS key", "'a' AS name"))
+    spark_setting("spark.sql.autoBroadcastJoinThreshold", str(stored_bytes(parent) - 1))
+    missing = quality.check_foreign_key(keys(1, -1, -1, None), parent, "key")
+    assert "Broadcast" not in physical_plan(missing)
+    assert_rows(missing, [(-1, 2)])
