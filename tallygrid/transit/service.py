@@ -23,6 +23,9 @@ _ADDED, _REMOVED = 1, 2
 _WORD_DAYS = 63
 _EVERY_WEEK = sum(1 << day for day in range(0, _WORD_DAYS, 7))
 
+# A trip's pattern: the set of stops at which it calls.
+_STOPS = "sort_array(array_distinct(calls.stop_id))"
+
 
 def running_days(calendar: DataFrame, exceptions: DataFrame) -> DataFrame:
     """For each ``service_id``, ``day_type`` and ``word``, the ``days`` on which the service runs.
@@ -62,44 +65,79 @@ def service_frequency(
     A trip counts once per date, however many of the block's stops it calls at. Departures are
     seconds from the start of the service date, so they may pass 86,400.
 
+    Single calls never meet the blocks. Runs are first added up over the trips with the same set of
+    stops, and dates and departures, to which repeats do no harm, are first combined per stop.
+
     Args:
         nearby_stops: Each block code with each ``stop_id`` that serves it.
         feed: The loaded feed.
     """
     nearby = checkpointed(nearby_stops.select(BLOCK, "stop_id"))
-    calls = feed["stop_times"].selectExpr(
-        "stop_id", "trip_id", f"{service_seconds('departure_time')} AS departure"
-    )
-    sample = KeySample(calls, ["trip_id"], ["stop_id"])
-    trips = trips_of_types(feed, route_types).select("trip_id", "service_id")
-    scheduled = lookup_join(calls, trips, ["trip_id"], keys_from=sample)
-    services = checkpointed(
-        aggregate(
-            lookup_join(scheduled, nearby, ["stop_id"], keys_from=sample),
-            [BLOCK, "service_id"],
-            trips="count(DISTINCT trip_id)",
-            earliest="min(departure)",
-            latest="max(departure)",
-        )
-    )
     days = checkpointed(running_days(feed["calendar"], feed["calendar_dates"]))
-    served = aggregate(
-        lookup_join(services, days, ["service_id"]),
-        [BLOCK, "day_type", "word"],
-        runs="sum(trips * bit_count(days))",
-        dates="bit_count(bit_or(days))",
-        earliest="min(earliest)",
-        latest="max(latest)",
+    trips = checkpointed(_trips_with_calls(feed, route_types, days))
+    run_sums = _per_day_type(runs="sum({day}_runs)")
+    alike = aggregate(
+        extend(trips, stops=_STOPS), ["stops"], services="collect_set(service_id)", **run_sums
+    )
+    patterns = checkpointed(extend(alike, pattern="monotonically_increasing_id()"))
+    visits = patterns.selectExpr("pattern", *run_sums, "explode(stops) AS stop_id")
+    runs = lookup_join(visits, nearby, ["stop_id"]).drop("stop_id").distinct()
+
+    extremes = _per_day_type(first="min({day}_first)", last="max({day}_last)")
+    around = _stop_service(trips, patterns, days).join(nearby, "stop_id").repartition(BLOCK)
+    words = around.selectExpr(BLOCK, *extremes, "inline(dates)")
+    served = aggregate(words, [BLOCK, "word"], days="bit_or(days)", **extremes)
+    totals = aggregate(
+        union_all([runs, served, blocks.select(BLOCK)]),
+        [BLOCK],
+        **run_sums,
+        **_per_day_type(days="sum(bit_count(days & {mask}))"),
+        **extremes,
     )
-    every_row = blocks.selectExpr(BLOCK, f"explode(array{tuple(DAY_TYPES)}) AS day_type")
-    return aggregate(
-        union_all([served, every_row]),
-        [BLOCK, "day_type"],
-        trip_runs="coalesce(sum(runs), 0)",
-        served_days="coalesce(sum(dates), 0)",
-        first_departure_s="min(earliest)",
-        last_departure_s="max(latest)",
+    rows = _per_day_type(
+        row="""struct('{day}' AS day_type,
+                      coalesce({day}_runs, 0) AS trip_runs, coalesce({day}_days, 0) AS served_days,
+                      {day}_first AS first_departure_s, {day}_last AS last_departure_s)"""
     )
+    return totals.selectExpr(BLOCK, f"inline(array({', '.join(rows.values())}))")
+
+
+def _trips_with_calls(feed: Tables, route_types: RouteTypes, days: DataFrame) -> DataFrame:
+    """One row per trip that ever runs: its service, its ``calls`` and its runs per type of day.
+
+    Trips with the same stops lie together, so that tasks can add them up ahead of a shuffle.
+    """
+    call = f"struct(stop_id, {service_seconds('departure_time')} AS departure)"
+    timed = feed["stop_times"].selectExpr("trip_id", f"{call} AS timed_call")
+    calls = aggregate(timed, ["trip_id"], calls="collect_list(timed_call)")
+    runs = aggregate(days, ["service_id"], **_per_day_type(runs="sum(bit_count(days & {mask}))"))
+    trips = trips_of_types(feed, route_types).select("trip_id", "service_id").distinct()
+    running = lookup_join(trips, runs, ["service_id"], keys_from=feed["trips"])
+    joined = extend(calls.join(running.hint("merge"), "trip_id"), _alike=f"hash({_STOPS})")
+    return joined.drop("trip_id").hint("rebalance", "_alike").drop("_alike")
+
+
+def _stop_service(trips: DataFrame, patterns: DataFrame, days: DataFrame) -> DataFrame:
+    """One row per stop: the words of its ``dates``, and first and last departure by type of day."""
+    services = patterns.selectExpr("pattern", "explode(services) AS service_id")
+    running = lookup_join(services, days, ["service_id"])
+    by_pattern = aggregate(running, ["pattern", "word"], days="bit_or(days)")
+    visits = extend(by_pattern.join(patterns, "pattern"), stop_id="explode(stops)")
+    by_stop = aggregate(visits, ["stop_id", "word"], days="bit_or(days)")
+    dates = aggregate(by_stop, ["stop_id"], dates="sort_array(collect_list(struct(word, days)))")
+    counted = "if({day}_runs > 0, departure, NULL)"
+    extremes = _per_day_type(first=f"min({counted})", last=f"max({counted})")
+    departures = aggregate(trips.selectExpr("*", "inline(calls)"), ["stop_id"], **extremes)
+    return dates.join(departures, "stop_id")
+
+
+def _per_day_type(**templates: str) -> dict[str, str]:
+    """Named SQL for each type of day, which fills in its name as ``day`` and bits as ``mask``."""
+    return {
+        f"{day}_{name}": sql.format(day=day, mask=f"{week * _EVERY_WEEK}L")
+        for name, sql in templates.items()
+        for day, week in DAY_TYPES.items()
+    }
 
 
 def _day_number(day: str) -> str:

@@ -85,3 +85,53 @@ def test_units_that_come_back_can_go_out_again_on_the_same_day(spark):
     hires = [(1, day(start), day(end), n) for start, end, n in spans] + [(1, day(0), None, 9)]
     ddl = "equipment_id bigint, start_date date, end_date date, quantity int"
     assert rows(peak_demand(frame(spark, ddl, hires))) == [(1, 4, 21, 5, 5, day(3))]
+
+
+def _line_feed(spark, n_trips: int) -> dict:
+    """Trips a minute apart along five stops; every other one runs on Saturdays and turns back."""
+    calls = [
+        (f"s{stop}", f"t{n}", f"{6 + stop}:{n:02d}:00")
+        for n in range(n_trips)
+        for stop in ([0, 1, 0] if n % 2 else range(5))
+    ]
+    trips = [(f"t{n}", "bus", "saturdays" if n % 2 else "daily") for n in range(n_trips)]
+    calendar = [
+        ("daily", 1, 1, 1, 1, 1, 1, 1, day(0), day(139)),
+        ("saturdays", 0, 0, 0, 0, 0, 1, 0, day(70), day(209)),
+    ]
+    return {
+        "stop_times": frame(spark, "stop_id string, trip_id string, departure_time string", calls),
+        "trips": frame(spark, "trip_id string, route_id string, service_id string", trips * 2),
+        "routes": frame(spark, "route_id string, route_type int", [("bus", 3)]),
+        "calendar": frame(spark, tables.CALENDAR.ddl(), calendar),
+        "calendar_dates": frame(spark, tables.CALENDAR_DATES.ddl(), []),
+    }
+
+
+def test_more_trips_along_the_same_stops_pair_no_more_rows_with_blocks(spark, monkeypatch):
+    pairs = [("town", "s0"), ("town", "s1"), ("farm", "s3"), ("farm", "s4"), ("idle", "s9")]
+    nearby = frame(spark, "mb_code21 string, stop_id string", pairs)
+    joins, join, paired = [], type(nearby).join, []
+
+    def recorded_join(*args):
+        joins.append(join(*args))
+        return joins[-1]
+
+    monkeypatch.setattr(type(nearby), "join", recorded_join)
+    for n_trips in (2, 60):
+        joins.clear()
+        found = service_frequency(nearby, nearby, _line_feed(spark, n_trips))
+        paired.append(sum(df.count() for df in joins if "mb_code21" in df.columns))
+    assert paired[1] == paired[0] > 0
+    assert_rows(
+        found,
+        [
+            ("town", "weekday", 3_000, 100, 21_600, 28_680),
+            ("town", "saturday", 1_200, 30, 21_600, 28_740),
+            ("town", "sunday", 600, 20, 21_600, 28_680),
+            ("farm", "weekday", 3_000, 100, 32_400, 39_480),
+            ("farm", "saturday", 600, 20, 32_400, 39_480),
+            ("farm", "sunday", 600, 20, 32_400, 39_480),
+            *(("idle", kind, 0, 0, None, None) for kind in ("weekday", "saturday", "sunday")),
+        ],
+    )
