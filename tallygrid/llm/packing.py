@@ -2,7 +2,8 @@
 
 The pieces are dealt evenly into pools, so that each pool has the corpus's mix of lengths, and a
 task packs each pool by bin completion. A pool makes thousands of sequences, so its one last,
-partly filled sequence costs next to nothing.
+partly filled sequence costs next to nothing. The search sees only lengths; token ids stay with
+Spark, which can spill them, and are joined to their places afterwards.
 """
 
 import math
@@ -12,10 +13,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql.types import NumericType
 
 from tallygrid.llm.batches import lengths_of, offsets_of, text_slices
 from tallygrid.llm.bin_completion import pack_sizes
-from tallygrid.llm.corpus import column_named, texts_of
+from tallygrid.llm.corpus import column_named, shuffled, texts_of, unused_name
 from tallygrid.llm.tokens import Encoding, packed_ids
 from tallygrid.operators.frames import aggregate, extend
 from tallygrid.sources.scratch import checkpointed
@@ -69,24 +71,28 @@ def pack_pieces(
     null, under 1 or over ``capacity`` is an error; :func:`cut_into_pieces` makes none.
 
     Args:
-        pool_pieces: About this many pieces are packed together, and held by one task.
+        pool_pieces: About this many pieces are packed together; one task holds their lengths.
         max_steps: The effort of the search in each pool. When it is spent, the best packing so
             far stands, which always holds every piece.
     """
+    row = unused_name(pieces, "row")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if pool := list(batches):
             table = pa.Table.from_batches(pool)
             sequences, offsets = _places(table["length"].to_numpy(), capacity, max_steps)
             first_id = TaskContext.get().partitionId() << 32
-            table = table.append_column("sequence_id", pa.array(first_id + sequences))
+            table = table.select([row]).append_column("sequence_id", pa.array(first_id + sequences))
             yield from table.append_column("offset", pa.array(offsets)).to_batches()
 
-    stored = checkpointed(pieces.drop("sequence_id", "offset"))
-    pools = stored.repartition(max(1, math.ceil(stored.count() / pool_pieces)))
+    unplaced = pieces.drop("sequence_id", "offset")
+    stored = checkpointed(extend(unplaced, **{row: "monotonically_increasing_id()"}))
+    numbers = [column_named(f.name) for f in stored.schema if isinstance(f.dataType, NumericType)]
+    pools = stored.select(numbers).repartition(max(1, math.ceil(stored.count() / pool_pieces)))
     # A repeated task must give each piece the same place, in whatever order the shuffle arrives.
-    ordered = pools.sortWithinPartitions(*map(column_named, stored.columns))
-    return ordered.mapInArrow(pack, extend(stored, sequence_id="0L", offset="0L").schema)
+    lengths = pools.sortWithinPartitions(numbers).select(row, "length")
+    schema = extend(stored.select(row), sequence_id="0L", offset="0L").schema
+    return stored.join(shuffled(lengths.mapInArrow(pack, schema)), row).drop(row)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

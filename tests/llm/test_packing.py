@@ -78,3 +78,22 @@ def test_every_piece_of_every_document_gets_a_gapless_place(spark):
         sequences[row.sequence_id] += row.ids
     assert len(sequences) <= 1.01 * sum(row.length for row in found) / capacity
     assert {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()} == sequences
+
+
+def test_only_lengths_reach_the_search_and_other_columns_stay_with_their_piece(spark, monkeypatch):
+    pieces = spark.range(200).selectExpr(
+        "id AS row", "1 + id % 8 AS length", "binary(repeat(string(id), 2000)) AS `token.ids`"
+    )
+    sent, map_in_arrow = [], type(pieces).mapInArrow
+
+    def recorded(df, *args):
+        sent.extend(kind for _, kind in df.dtypes)
+        return map_in_arrow(df, *args)
+
+    monkeypatch.setattr(type(pieces), "mapInArrow", recorded)
+    packed = pack_pieces(pieces.union(pieces), capacity=8, pool_pieces=150)
+    assert set(sent) == {"bigint"}
+    assert packed.columns == [*pieces.columns, "sequence_id", "offset"]
+    found = packed.collect()
+    assert sorted(row[:3] for row in found) == sorted(map(tuple, pieces.collect() * 2))
+    assert len({row[3:] for row in found}) == 400
