@@ -6,12 +6,17 @@ and a branch is cut once the room it has wasted, plus the room it must still was
 beating the incumbent. Items of equal size are interchangeable, so only sizes are handled here.
 """
 
+from collections import deque
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 
 Bin = list[int]
 
+# A branch is thousands of bins deep. Only this many keep their tables of sums; the others work
+# theirs out again if the search comes back to them.
+HELD_TABLES = 32
+
 
 def pack_sizes(sizes: Sequence[int], capacity: int, max_steps: int) -> list[Bin]:
     """Put all sizes into as few bins as ``max_steps`` examined completions can find.
@@ -52,6 +57,7 @@ class _Search:
         self._steps_left = max_steps
         self._counts = np.bincount(np.array(sizes, np.int64), minlength=capacity + 1)
         self._present = sum(1 << size for size in set(sizes))
+        self._tables: deque[list[int]] = deque()
 
     def improve(self, best: list[Bin]) -> list[Bin]:
         """Search depth first for packings with fewer bins than ``best``."""
@@ -97,7 +103,8 @@ class _Search:
         """
         largest = self._present.bit_length() - 1
         room = self._capacity - largest
-        reachable = self._reachable_sums(room, largest)
+        reachable: list[int] = []
+        self._fill_table(reachable, room, largest)
         for total in _bits_descending(reachable[-1]):
             for filling in self._fillings(total, room, largest, reachable):
                 self._steps_left -= 1
@@ -105,6 +112,15 @@ class _Search:
                     yield [largest, *filling]
                 if self._steps_left <= 0:
                     return
+                if not reachable:
+                    self._fill_table(reachable, room, largest)
+
+    def _fill_table(self, table: list[int], room: int, largest: int) -> None:
+        """Put the reachable sums into an empty table, and empty the oldest if too many are held."""
+        table.extend(self._reachable_sums(room, largest))
+        self._tables.append(table)
+        if len(self._tables) > HELD_TABLES:
+            self._tables.popleft().clear()
 
     def _spare(self, size: int, largest: int) -> int:
         return int(self._counts[size]) - (size == largest)

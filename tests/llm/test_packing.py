@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from functools import cache
 
@@ -52,6 +53,31 @@ def test_a_large_pool_is_improved_if_the_steps_allow(max_steps, n_bins):
     assert len(bins) == n_bins
 
 
+def test_a_deep_search_holds_only_a_few_kilobytes_per_bin():
+    draw = random.Random(0)
+    sizes = [draw.randint(300, 1100) for _ in range(1500)]
+    tracemalloc.start()
+    try:
+        bins = pack_sizes(sizes, 2048, max_steps=1500)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert_valid(bins, sizes, 2048)
+    assert len(bins) < len(best_fit_decreasing(sizes, 2048))
+    assert peak < 20_000 * len(bins)
+
+
+def test_forgetting_tables_of_sums_changes_no_packing(monkeypatch):
+    draw = random.Random(0)
+    pools = [[draw.randint(20, 52) for _ in range(120)] for _ in range(30)]
+
+    def packings(held_tables):
+        monkeypatch.setattr("tallygrid.llm.bin_completion.HELD_TABLES", held_tables)
+        return [pack_sizes(sizes, 100, max_steps=1000) for sizes in pools]
+
+    assert packings(1) == packings(5) == packings(10**6)
+
+
 def test_sizes_that_cannot_be_packed_are_refused():
     with pytest.raises(ValueError, match="between 1 and 8"):
         pack_sizes([3, 9], 8, 10)
