@@ -13,7 +13,14 @@ from tallygrid.sources.scratch import checkpointed
 from tallygrid.sources.tables import LazyTables, Reader, TableFolder, Tables
 from tallygrid.transit import access, reports
 from tallygrid.transit.feed import load_tables, screen_extracts
-from tallygrid.transit.stops import BLOCK, DEFAULT_STUDY, Study, clipped_stops, served_stops
+from tallygrid.transit.stops import (
+    BLOCK,
+    DEFAULT_STUDY,
+    Study,
+    clipped_stops,
+    routes_by_stop,
+    served_stops,
+)
 from tallygrid.transit.tables import LOADED
 
 REGION_TABLES = ("blocks", "stops", "clip_counts")
@@ -61,8 +68,11 @@ def publish_region(feed: Tables, folder: TableFolder, study: Study = DEFAULT_STU
     """
     polygons = make_polygons(study.region_blocks(feed["mesh_blocks"]))
     blocks = folder.write("blocks", by_position(polygons))
-    stops = folder.write("stops", by_position(clipped_stops(feed, blocks, study.route_types)))
-    counted = {"before_clip": served_stops(feed, study.route_types), "after_clip": stops}
+    # The layer and its counts share the routes, so that the timetable is reduced only once.
+    routes = checkpointed(routes_by_stop(feed, study.route_types))
+    clipped = clipped_stops(feed, blocks, study.route_types, routes)
+    stops = folder.write("stops", by_position(clipped))
+    counted = {"before_clip": served_stops(feed, study.route_types, routes), "after_clip": stops}
     folder.write("clip_counts", table_row_counts(folder.spark, counted))
     return stops
 
@@ -92,11 +102,13 @@ def publish_measures(
     folder.write_all(
         LazyTables(
             block_suburbs=lambda: suburbs,
-            coverage_by_shape=lambda: access.coverage_by_shape(density, stops, study.radius_m),
+            coverage_by_shape=lambda: access.coverage_by_shape(
+                density, stops, study.radius_m, counted=True
+            ),
             coverage_by_centroid=lambda: access.coverage_by_centroid(
                 density, stops, study.radius_m
             ),
-            nearest=lambda: access.with_nearest_distance(density, density, stops),
+            nearest=lambda: access.with_nearest_distance(density, density, stops, counted=True),
         )
     )
     folder.write("score", by_position(access.with_score(folder["nearest"])))

@@ -4,6 +4,9 @@
 result of :func:`tallygrid.transit.stops.clipped_stops` over at least these blocks; it is scanned
 several times, so it should be stored or checkpointed. Since it names the block that holds each
 stop, no measure has to test containment again.
+
+``counted`` tells that ``blocks`` is the stored :func:`stop_density` of the same ``stops``. Its
+counts then show which blocks hold no stop, and these are not worked out again.
 """
 
 from collections.abc import Callable
@@ -53,14 +56,18 @@ def stop_distances(blocks: DataFrame, stops: DataFrame, radius_m: float = WALK_M
 
 
 def coverage_by_shape(
-    blocks: DataFrame, stops: DataFrame, radius: float = WALK_M, metric: Metric = METRES
+    blocks: DataFrame,
+    stops: DataFrame,
+    radius: float = WALK_M,
+    metric: Metric = METRES,
+    counted: bool = False,
 ) -> DataFrame:
     """Each block's code and whether it is ``covered``: a stop is within the radius of any part.
 
     A radius that takes in a whole district would pair each block with all of its stops, so there
     the nearest stop decides. One that takes in the whole globe needs no search at all.
     """
-    others = _without_stops(blocks, stops)
+    others = _without_stops(blocks, stops, counted)
     if _is_wide(radius, metric):
         reached = _reached_by_nearest(others, stops, radius, metric)
     else:
@@ -91,25 +98,31 @@ def covered_area(blocks: DataFrame, stops: DataFrame, radius_m: float = WALK_M)
     return add_measure(blocks.select(BLOCK), shares)
 
 
-def nearest_stop(blocks: DataFrame, stops: DataFrame, rank_by: Metric = DEGREES) -> DataFrame:
+def nearest_stop(
+    blocks: DataFrame, stops: DataFrame, rank_by: Metric = DEGREES, counted: bool = False
+) -> DataFrame:
     """The ``stop_id`` nearest to each block that has a boundary, and ``nearest_stop_m``.
 
     Other blocks that hold a stop are listed too. By default the stop is chosen on the map, in
     degrees, so another may be closer in metres. Pass ``rank_by=METRES`` for that one.
     """
-    return nearest_stop_search(blocks, stops)(rank_by)
+    return nearest_stop_search(blocks, stops, counted)(rank_by)
 
 
-def nearest_stop_search(blocks: DataFrame, stops: DataFrame) -> Callable[[Metric], DataFrame]:
+def nearest_stop_search(
+    blocks: DataFrame, stops: DataFrame, counted: bool = False
+) -> Callable[[Metric], DataFrame]:
     """:func:`nearest_stop` as a function of the metric, so that several share one search tree."""
     inside = aggregate(stops, [BLOCK], stop_id="min(stop_id)", nearest_stop_m="0D")
-    outside = nearest_search(stops, _without_stops(blocks, stops), BLOCK, "stop_id")
+    outside = nearest_search(stops, _without_stops(blocks, stops, counted), BLOCK, "stop_id")
     return lambda rank_by: inside.union(outside(rank_by).select(BLOCK, "stop_id", "metres"))
 
 
-def with_nearest_distance(density: DataFrame, blocks: DataFrame, stops: DataFrame) -> DataFrame:
+def with_nearest_distance(
+    density: DataFrame, blocks: DataFrame, stops: DataFrame, counted: bool = False
+) -> DataFrame:
     """Add ``nearest_stop_m`` to the :func:`stop_density` of ``blocks``."""
-    return add_measure(density, nearest_stop(blocks, stops).drop("stop_id"))
+    return add_measure(density, nearest_stop(blocks, stops, counted=counted).drop("stop_id"))
 
 
 def with_score(nearest: DataFrame) -> DataFrame:
@@ -144,8 +157,10 @@ def _reached_by_nearest(
     return nearest.where(f"{metric.value} <= {radius}")
 
 
-def _without_stops(blocks: DataFrame, stops: DataFrame) -> DataFrame:
+def _without_stops(blocks: DataFrame, stops: DataFrame, counted: bool) -> DataFrame:
     """The polygon layer of the blocks that hold no stop, which are all that a search needs."""
+    if counted:
+        return make_polygons(blocks.where("stop_count = 0"))
     # Block codes compress too well for their stored size to tell what a broadcast would take.
     holders = stops.select(BLOCK).distinct().hint("merge")
     return make_polygons(blocks.join(holders, BLOCK, "left_anti"))

@@ -125,19 +125,28 @@ def stop_routes(feed: Tables) -> DataFrame:
     return _with_routes(broadcast_if_small(listings), feed, route_types=None)
 
 
-def served_stops(feed: Tables, route_types: RouteTypes) -> DataFrame:
-    """A point layer of each distinct listing of a stop with each route that serves it."""
-    return _with_routes(broadcast_if_small(_listings(feed)), feed, route_types)
+def served_stops(
+    feed: Tables, route_types: RouteTypes, routes: DataFrame | None = None
+) -> DataFrame:
+    """A point layer of each distinct listing of a stop with each route that serves it.
+
+    Args:
+        routes: The stored or checkpointed :func:`routes_by_stop` of this feed and these types, if
+            the caller has them. The timetable is then not read.
+    """
+    return _with_routes(broadcast_if_small(_listings(feed)), feed, route_types, routes)
 
 
-def clipped_stops(feed: Tables, blocks: DataFrame, route_types: RouteTypes) -> DataFrame:
+def clipped_stops(
+    feed: Tables, blocks: DataFrame, route_types: RouteTypes, routes: DataFrame | None = None
+) -> DataFrame:
     """:func:`served_stops` once per block that holds them, with that block's code.
 
     A stop on an edge between two blocks thus comes twice. Listings are placed before their routes
     are attached, so a stop is tested once however many routes it has.
     """
     polygons = make_polygons(blocks).select(BLOCK, "geom", *BOUNDS)
-    return _with_routes(points_in_polygons(_listings(feed), polygons), feed, route_types)
+    return _with_routes(points_in_polygons(_listings(feed), polygons), feed, route_types, routes)
 
 
 def export_stops(stops: DataFrame, once: bool = False) -> DataFrame:
@@ -150,12 +159,16 @@ def _listings(feed: Tables) -> DataFrame:
     return stop_layer(feed["stops"]).select("stop_id", "stop_name", "lon", "lat", "srid").distinct()
 
 
-def _with_routes(listings: DataFrame, feed: Tables, route_types: RouteTypes) -> DataFrame:
-    routes = routes_by_stop(feed, route_types)
+def _with_routes(
+    listings: DataFrame, feed: Tables, route_types: RouteTypes, stored: DataFrame | None = None
+) -> DataFrame:
+    routes = routes_by_stop(feed, route_types) if stored is None else stored
     if fits_in_broadcast(listings):
         return listings.join(routes, "stop_id")
-    # A stop has many routes only if it has many calls, and those are far cheaper to sample.
-    served = salted_join(routes, listings, ["stop_id"], keys_from=feed["stop_times"])
+    # A stop has many routes only if it has many calls, and those are far cheaper to sample than
+    # routes that have yet to be worked out.
+    sampled = feed["stop_times"] if stored is None else stored
+    served = salted_join(routes, listings, ["stop_id"], keys_from=sampled)
     return served.select(*listings.columns, *routes.drop("stop_id").columns)
 
 

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +22,18 @@ def frame(spark: SparkSession, ddl: str, data: Iterable[Sequence]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, schema), StructType.fromDDL(ddl))
 
 
+def metered(df: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how many of them all jobs have read so far."""
+    rows_read = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    return df.mapInArrow(count, df.schema), rows_read
+
+
 def physical_plan(df: DataFrame) -> str:
     """The text of a frame's physical plan, with the details of each operator."""
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
