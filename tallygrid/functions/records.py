feed_folder_load: read CSV files in fewer passes

Symptom: Every CSV source was read twice, and three times if a record crossed from one split into the next.
Evidence: Quotes were counted even where no file was cut into splits, and all of stop_times and lga went through the line joiner once more for a few crossing pieces.
Fix: Count quotes only where a file is cut, and keep the crossing pieces from that pass. Both passes share one planned scan, so their splits agree; only a piece over 16 KB still takes the third pass.
Effect: at 1 GB of input CPU 1577 -> 1606 s, shuffle 0.72 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 6.92 -> 6.18 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 511 -> 511 MB; at 6 GB of input CPU 6876 -> 6811 s, shuffle 4.24 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 53.74 -> 35.53 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1530 -> 1600 s, shuffle 0.72 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 6.95 -> 6.20 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 511 -> 511 MB.

@@ -10,6 +10,10 @@ import pyarrow.compute as pc
 
 RECORDS = """file long, split long, record string,
              is_header boolean, continues boolean, unfinished boolean"""
+EDGES = "file long, split long, odd_lines long, head string, tail string, tail_is_header boolean"
+
+# The most text that is kept of either end of a split, before it is known to be needed.
+MAX_EDGE_BYTES = 16 << 10
 
 # A file's id, and the byte at which a split of it starts.
 Split = tuple[int, int]
@@ -39,6 +43,43 @@ def join_lines(
             )
 
 
+def split_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``EDGES`` of each split, from the same rows as :func:`join_lines`.
+
+    Only a line with an odd number of quotes starts or ends a record of several lines. So a record
+    that enters the split takes its ``head``, up to the first odd line, and one that leaves it takes
+    its ``tail``, from the last. Either is null if it is longer than ``MAX_EDGE_BYTES``.
+    """
+    for (file, split), runs in groupby(_runs_of_lines(batches), itemgetter(0)):
+        odd_lines, tail, tail_is_header = 0, [], False
+        for _, lines in runs:
+            odd = np.flatnonzero(pc.count_substring(lines, '"').to_numpy() % 2)
+            if not odd_lines:
+                head = _edge([*tail, lines[: odd[0] + 1] if len(odd) else lines])
+            if len(odd):
+                tail_is_header = split == 0 and not tail and odd[-1] == 0
+                tail, lines = [], lines[odd[-1] :]
+            tail = [_edge([*tail, lines])]
+            odd_lines += len(odd)
+        yield pa.record_batch(
+            {
+                "file": [file],
+                "split": [split],
+                "odd_lines": [odd_lines],
+                "head": head,
+                "tail": tail[0],
+                "tail_is_header": [tail_is_header],
+            }
+        )
+
+
+def _edge(lines: list[pa.Array]) -> pa.Array:
+    """The lines as one text, which is null if it is too long or if one of them is null."""
+    if sum(run.nbytes for run in lines) > MAX_EDGE_BYTES:
+        return pa.nulls(1, pa.string())
+    return _joined(lines, [sum(map(len, lines))])
+
+
 def _runs_of_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Split, pa.Array]]:
     for batch in filter(len, batches):
         files, splits = batch["file"].to_numpy(), batch["split"].to_numpy()

@@ -2,17 +2,18 @@
 
 Spark reads such a file in one task, since a task that starts in the middle cannot know whether it
 is inside quotes. But that depends only on whether the quotes before it are odd in number. So a
-first pass counts the quotes of every split, and a second joins each split's lines into records
-where they lie. Only the pieces of records that cross from one split into the next are shuffled.
+first pass counts the quotes of every split and keeps the pieces of records that cross from one
+split into the next, and a second joins each split's other lines into records where they lie. Only
+the ends of splits are shuffled, and where no file is cut into splits, there is no first pass.
 """
 
-from collections import Counter
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallygrid.functions.records import RECORDS, join_lines
-from tallygrid.operators.frames import aggregate
+from tallygrid.functions.records import EDGES, RECORDS, join_lines, split_edges
+from tallygrid.operators.frames import aggregate, extend
+from tallygrid.sources.scratch import checkpointed
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -23,23 +24,45 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(path, lineSep="\n").selectExpr(
         "xxhash64(_metadata.file_path) AS file", "_metadata.file_block_start AS split", "value"
     )
-    quotes = """sum(octet_length(value) - octet_length(replace(value, '"')))"""
-    # One row per split, of which Spark already keeps a list to schedule the scan.
-    splits = sorted(aggregate(lines, ["file", "split"], quotes=quotes).collect())
-    quotes_before, inside_quotes = Counter(), set()
-    for file, split, n_quotes in splits:
-        if quotes_before[file] % 2:
-            inside_quotes.add((file, split))
-        quotes_before[file] += n_quotes
-
-    records = lines.mapInArrow(partial(join_lines, inside_quotes), RECORDS)
-    if inside_quotes:
-        whole = records.where("NOT continues AND NOT unfinished").select("record", "is_header")
-        records = whole.union(_stitched(records.where("continues OR unfinished")))
+    scan = lines._jdf.queryExecution().toRdd()
+    if any(split.start() for task in scan.partitions() for split in task.files()):
+        # Each plan sizes its splits by the cores at hand, and both passes must see the same ones.
+        fixed = spark._jsparkSession.internalCreateDataFrame(scan, lines._jdf.schema(), False)
+        records = _across_splits(DataFrame(fixed, spark))
+    else:
+        records = lines.mapInArrow(partial(join_lines, set()), RECORDS)
     without_cr = r"if(endswith(record, '\r'), left(record, length(record) - 1), record)"
     return records.selectExpr(f"{without_cr} AS record", "is_header")
 
 
+def _across_splits(lines: DataFrame) -> DataFrame:
+    """The records of files that are cut into splits."""
+    pieces = checkpointed(_crossing_pieces(lines))
+    # At most two rows per split, of which Spark already keeps a list to schedule the scan.
+    found = pieces.selectExpr("file", "split", "continues", "record IS NULL AS too_long").collect()
+    inside_quotes = {(piece.file, piece.split) for piece in found if piece.continues}
+    records = lines.mapInArrow(partial(join_lines, inside_quotes), RECORDS)
+    if not inside_quotes:
+        return records
+    # A piece that was too long to keep takes a third pass.
+    if any(piece.too_long for piece in found):
+        pieces = records.where("continues OR unfinished")
+    whole = records.where("NOT continues AND NOT unfinished").select("record", "is_header")
+    return whole.union(_stitched(pieces))
+
+
+def _crossing_pieces(lines: DataFrame) -> DataFrame:
+    """The head of each split that a record enters, and the tail of each that a new one leaves."""
+    splits = extend(
+        lines.mapInArrow(split_edges, EDGES),
+        odd_so_far="sum(odd_lines) OVER (PARTITION BY file ORDER BY split)",
+    )
+    both_ends = """stack(2, (odd_so_far - odd_lines) % 2 = 1, head, true, false,
+                            odd_so_far % 2 = 1 AND odd_lines > 0, tail, false, tail_is_header)
+                   AS (crosses, record, continues, is_header)"""
+    return splits.selectExpr("file", "split", both_ends).where("crosses").drop("crosses")
+
+
 def _stitched(pieces: DataFrame) -> DataFrame:
     """Join each piece that ``continues`` a record to those before it; a split has at most two."""
     in_order = "PARTITION BY file ORDER BY split, continues DESC"
