@@ -1,7 +1,7 @@
 """When the timetable runs, and so how often, how early and how late each block is served.
 
 The days of a service are kept as bits, 63 days (nine whole weeks) to a word. A year is then six
-rows instead of 365, and the days of several services are united with a bitwise OR.
+words instead of 365 rows, and the days of several services are united with a bitwise OR.
 """
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tallygrid.functions.dates import service_seconds
 from tallygrid.operators.frames import aggregate, extend, union_all
 from tallygrid.operators.joins import KeySample, lookup_join
-from tallygrid.sources.scratch import checkpointed
+from tallygrid.sources.scratch import checkpointed, checkpointed_with
 from tallygrid.sources.tables import Tables
 from tallygrid.transit.stops import BLOCK, BUS, RouteTypes, trips_of_types
 from tallygrid.transit.tables import WEEKDAYS
@@ -23,6 +23,9 @@ _ADDED, _REMOVED = 1, 2
 _WORD_DAYS = 63
 _EVERY_WEEK = sum(1 << day for day in range(0, _WORD_DAYS, 7))
 
+# The most words that one row holds as columns: a *page*, of just over two years.
+_PAGE_WORDS = 12
+
 # A trip's pattern: the set of stops at which it calls.
 _STOPS = "sort_array(array_distinct(calls.stop_id))"
 
@@ -73,7 +76,9 @@ def service_frequency(
         feed: The loaded feed.
     """
     nearby = checkpointed(nearby_stops.select(BLOCK, "stop_id"))
-    days = checkpointed(running_days(feed["calendar"], feed["calendar_dates"]))
+    days, (used_words,) = checkpointed_with(
+        running_days(feed["calendar"], feed["calendar_dates"]), "collect_set(word)"
+    )
     trips = checkpointed(_trips_with_calls(feed, route_types, days))
     run_sums = _per_day_type(runs="sum({day}_runs)")
     alike = aggregate(
@@ -83,17 +88,16 @@ def service_frequency(
     visits = patterns.selectExpr("pattern", *run_sums, "explode(stops) AS stop_id")
     runs = lookup_join(visits, nearby, ["stop_id"]).drop("stop_id").distinct()
 
+    dates, page, words = _words_as_columns(days, used_words)
+    around = _stop_service(trips, patterns, dates, page, words).join(nearby, "stop_id")
     extremes = _per_day_type(first="min({day}_first)", last="max({day}_last)")
-    around = _stop_service(trips, patterns, days).join(nearby, "stop_id").repartition(BLOCK)
-    words = around.selectExpr(BLOCK, *extremes, "inline(dates)")
-    served = aggregate(words, [BLOCK, "word"], days="bit_or(days)", **extremes)
-    totals = aggregate(
-        union_all([runs, served, blocks.select(BLOCK)]),
-        [BLOCK],
-        **run_sums,
-        **_per_day_type(days="sum(bit_count(days & {mask}))"),
-        **extremes,
-    )
+    parts = union_all([runs, around, blocks.select(BLOCK)])
+    served = aggregate(parts, [BLOCK, *page], **run_sums, **words, **extremes)
+    n_days = " + ".join(f"bit_count({word} & {{mask}})" for word in words)
+    totals = extend(served, **_per_day_type(days=f"bigint({n_days})"))
+    if page:
+        day_sums = _per_day_type(days="sum({day}_days)")
+        totals = aggregate(totals, [BLOCK], **run_sums, **day_sums, **extremes)
     rows = _per_day_type(
         row="""struct('{day}' AS day_type,
                       coalesce({day}_runs, 0) AS trip_runs, coalesce({day}_days, 0) AS served_days,
@@ -117,18 +121,38 @@ def _trips_with_calls(feed: Tables, route_types: RouteTypes, days: DataFrame) ->
     return joined.drop("trip_id").hint("rebalance", "_alike").drop("_alike")
 
 
-def _stop_service(trips: DataFrame, patterns: DataFrame, days: DataFrame) -> DataFrame:
-    """One row per stop: the words of its ``dates``, and first and last departure by type of day."""
+def _words_as_columns(
+    days: DataFrame, used_words: list[int]
+) -> tuple[DataFrame, list[str], dict[str, str]]:
+    """Each service's words side by side, any further key of its rows, and SQL to unite the words.
+
+    Only a calendar that needs several pages has ``page`` as a key. Without it, the shuffle that
+    groups rows by pattern or stop also serves the join that follows.
+    """
+    if len(used_words) <= _PAGE_WORDS:
+        page, slots = [], [f"word = {word}" for word in sorted(used_words or [0])]
+    else:
+        page, slots = ["page"], [f"word = page + {n}" for n in range(_PAGE_WORDS)]
+    paged = extend(days, page=f"word - pmod(word, {_PAGE_WORDS})")
+    columns = {f"word_{n}": f"bit_or(if({slot}, days, 0))" for n, slot in enumerate(slots)}
+    dates = aggregate(paged, ["service_id", *page], **columns)
+    return dates, page, {name: f"bit_or({name})" for name in columns}
+
+
+def _stop_service(
+    trips: DataFrame, patterns: DataFrame, dates: DataFrame, page: list[str], words: dict[str, str]
+) -> DataFrame:
+    """For each stop and page: the words of its dates, and first and last departure by day type."""
     services = patterns.selectExpr("pattern", "explode(services) AS service_id")
-    running = lookup_join(services, days, ["service_id"])
-    by_pattern = aggregate(running, ["pattern", "word"], days="bit_or(days)")
-    visits = extend(by_pattern.join(patterns, "pattern"), stop_id="explode(stops)")
-    by_stop = aggregate(visits, ["stop_id", "word"], days="bit_or(days)")
-    dates = aggregate(by_stop, ["stop_id"], dates="sort_array(collect_list(struct(word, days)))")
+    running = lookup_join(services, dates, ["service_id"])
+    by_pattern = aggregate(running, ["pattern", *page], **words)
+    visits = by_pattern.join(patterns, "pattern").selectExpr(
+        *page, *words, "explode(stops) AS stop_id"
+    )
+    calls = trips.selectExpr("*", "inline(calls)")
     counted = "if({day}_runs > 0, departure, NULL)"
     extremes = _per_day_type(first=f"min({counted})", last=f"max({counted})")
-    departures = aggregate(trips.selectExpr("*", "inline(calls)"), ["stop_id"], **extremes)
-    return dates.join(departures, "stop_id")
+    return aggregate(union_all([visits, calls]), ["stop_id", *page], **words, **extremes)
 
 
 def _per_day_type(**templates: str) -> dict[str, str]:

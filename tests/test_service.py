@@ -1,6 +1,7 @@
 """Service calendars, route paths and the hire fleet, on hand-made rows."""
 
 import random
+import re
 from datetime import date, timedelta
 
 import pytest
@@ -10,7 +11,7 @@ from tallygrid.transit.paths import route_paths
 from tallygrid.transit.service import running_days, service_frequency
 from tallygrid.warehouse.fleet import peak_demand
 from tests.brute_force import geodesic
-from tests.support import assert_rows, frame, rows
+from tests.support import assert_rows, frame, physical_plan, rows
 
 MONDAY = date(2024, 1, 1)
 
@@ -135,3 +136,48 @@ def test_more_trips_along_the_same_stops_pair_no_more_rows_with_blocks(spark, mo
             *(("idle", kind, 0, 0, None, None) for kind in ("weekday", "saturday", "sunday")),
         ],
     )
+
+
+def test_dates_and_departures_share_one_shuffle_by_stop_and_one_by_block(spark, no_broadcasts):
+    nearby = frame(spark, "mb_code21 string, stop_id string", [("town", "s0"), ("town", "s1")])
+    plan = physical_plan(service_frequency(nearby, nearby, _line_feed(spark, 2)))
+    keys = re.findall(r"Arguments: hashpartitioning\((.*), \d+\)", re.sub(r"#\d+L?", "", plan))
+    assert not [key for key in keys if "word" in key]
+    # The other two shuffles by stop pair the patterns with their blocks, and one moves the pairs.
+    assert keys.count("stop_id") <= 4 and keys.count("mb_code21") == 1
+
+
+@pytest.mark.parametrize("last_day", [-1, 200, 2_000])
+def test_frequency_equals_a_walk_through_a_calendar_of_any_length(spark, either_join, last_day):
+    # Null, repeated and unmatched ids, made up for the test.
+    spans = {"early": (0, last_day // 2), "late": (abs(last_day) // 3, last_day)}
+    calendar = [(name, *[1] * 7, day(first), day(last)) for name, (first, last) in spans.items()]
+    trips = [("t1", "early")] * 2 + [("t2", "late"), ("t3", None), (None, "late"), ("t4", "gone")]
+    calls = [("x", "t1", 7)] * 2 + [("y", "t1", 8), ("y", "t2", 9), ("z", "t2", None)]
+    calls += [(None, "t1", 1), ("x", None, 2), ("x", "t3", 3), ("x", "t4", 4)]
+    near = {"both": ["x", "x", "y"], "one": ["x"], None: ["z"], "idle": [None, "unused"]}
+    timed = [(stop, trip, hour and f"{hour}:00:00") for stop, trip, hour in calls]
+    bus_trips = [(trip, "bus", service) for trip, service in trips]
+    feed = {
+        "stop_times": frame(spark, "stop_id string, trip_id string, departure_time string", timed),
+        "trips": frame(spark, "trip_id string, route_id string, service_id string", bus_trips),
+        "routes": frame(spark, "route_id string, route_type int", [("bus", 3)]),
+        "calendar": frame(spark, tables.CALENDAR.ddl(), calendar),
+        "calendar_dates": frame(spark, tables.CALENDAR_DATES.ddl(), []),
+    }
+    expected = []
+    for block, stops in near.items():
+        for kind, weekdays in {"weekday": range(5), "saturday": [5], "sunday": [6]}.items():
+            served = {
+                (trip, n, hour)
+                for trip, (first, last) in {"t1": spans["early"], "t2": spans["late"]}.items()
+                for stop, caller, hour in calls
+                for n in range(first, last + 1)
+                if caller == trip and stop and stop in stops and n % 7 in weekdays
+            }
+            counts = len({(trip, n) for trip, n, _ in served}), len({n for _, n, _ in served})
+            times = [3_600 * hour for *_, hour in served if hour] or [None]
+            expected.append((block, kind, *counts, min(times), max(times)))
+    pairs = [(block, stop) for block, stops in near.items() for stop in stops]
+    nearby = frame(spark, "mb_code21 string, stop_id string", pairs)
+    assert_rows(service_frequency(nearby, nearby, feed), expected)
